@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +42,7 @@ def cluster_units(shares: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     units = measure(shares)
     if units.n_rows == 0:
         return _with_distance(units.frame.withColumn(CLUSTER, F.lit(0)))
-    points = units.frame.withColumn("features", array_of(SHARES))
+    points = units.frame.withColumn("features", array_to_vector(array_of(SHARES)))
     model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-3, predictionCol=CLUSTER).fit(points)
     assigned = model.transform(points).drop("features")
     occupied = {number for number, size in enumerate(model.summary.clusterSizes) if size}
