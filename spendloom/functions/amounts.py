@@ -48,9 +48,14 @@ def is_plain_number(cell: Column) -> Column:
     return is_usual_zero(cell) | cell.rlike(_PLAIN_NUMBER)
 
 
+def _to_money(cell: Column) -> Column:
+    # The cast takes a zero with a large exponent, such as 0e50, for an overflow.
+    return F.coalesce(cell.try_cast(MONEY), F.when(cell.try_cast("double") == 0, zero()))
+
+
 def number(cell: Column) -> Column:
     """The number in a cell; null if the cell is blank or junk."""
-    return F.when(is_usual_zero(cell), zero()).when(cell.rlike(_NUMBER), cell.try_cast(MONEY))
+    return F.when(is_usual_zero(cell), zero()).when(cell.rlike(_NUMBER), _to_money(cell))
 
 
 def number_or_zero(cell: Column) -> Column:
@@ -66,7 +71,7 @@ def strict_number(cell: Column) -> Column:
 
 def screened_number(cell: Column) -> Column:
     """The number in a cell that is already known not to be junk; 0 if it is blank."""
-    return F.when(is_blank(cell) | is_usual_zero(cell), zero()).otherwise(cell.try_cast(MONEY))
+    return F.when(is_blank(cell) | is_usual_zero(cell), zero()).otherwise(_to_money(cell))
 
 
 def unrounded_sign(cell: Column, value: Column) -> Column:

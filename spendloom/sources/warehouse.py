@@ -101,7 +101,7 @@ class Release:
         reader = self.spark.read.schema(schema).format(stored.file_format).options(**_READ_OPTIONS[stored.file_format])
         if not stored.partition_by:
             return reader.load(paths)
-        return reduce(DataFrame.union, map(reader.load, paths)).selectExpr(*map(quote, schema.names))
+        return reduce(DataFrame.unionByName, map(reader.load, paths)).selectExpr(*map(quote, schema.names))
 
     def _write_part(self, table: str, df: DataFrame, partition_by: Sequence[str], file_format: str) -> StoredTable:
         part = f"{table}/{self.number:06d}-{uuid.uuid4().hex[:12]}"

@@ -60,10 +60,12 @@ def stored_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
-def run_sql(data_dir: str, statement: str) -> pa.Table:
+def run_sql(data_dir: str, statement: str, **replaced: pa.Table) -> pa.Table:
+    """Run DuckDB over the tables of a data folder, some of them perhaps replaced."""
     with duckdb.connect() as connection:
         for name in (*EXTRACTS, *OTHER_TABLES):
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+            path = f"{data_dir}/{name}.parquet"
+            (connection.from_arrow(replaced[name]) if name in replaced else connection.read_parquet(path)).create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
