@@ -6,6 +6,9 @@ An amount cell is one of three things:
 * a **number**: an optional sign, ASCII digits with an optional point and exponent, perhaps with
   white space around, that fits ``decimal(18,2)`` once rounded to cents, halves away from zero;
 * **junk**: anything else, such as ``N/D``, ``1,250.00``, ``NaN`` or a lone space.
+
+The readers take a column name and are written as SQL text, because they are applied to up to 98
+columns at a time and each Column call is a trip to the JVM.
 """
 
 from __future__ import annotations
@@ -15,17 +18,37 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spendloom.functions.columns import array_of
+from spendloom.functions.columns import array_of, quote
 
 MONEY = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
 
 # Spark's own cast is wider than this: it also takes non-ASCII digits and control characters.
 # Exponents stop at four digits, because rounding 1e-99999999 would keep a task busy for minutes.
-_NUMBER = r"\A[ \t\r\n]*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?[ \t\r\n]*+\z"
-_PLAIN_NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?\z"
-_NONZERO_MANTISSA = r"\A[^eE1-9]*+[1-9]"
-_BLANK_OR_SHORT_NUMBER = r"(?:-?[0-9]{1,15}+(?:\.[0-9]++)?+)?+"
+_NUMBER = r"[ \t\r\n]*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?[ \t\r\n]*+"
+_PLAIN_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?"
+_SHORT_NUMBER = r"-?[0-9]{1,15}+(?:\.[0-9]++)?+"
+_NONZERO_MANTISSA = r"[^;eE1-9]*+[1-9]"
+
+_ZERO = f"CAST(0 AS {MONEY})"
+
+
+def _is_usual_zero(cell: str) -> str:
+    return f"({cell} = '0.0' OR {cell} = '0')"
+
+
+def _screened_number(cell: str) -> str:
+    # Besides blanks, the cast refuses only a zero with a large exponent, such as 0e50.
+    return f"IF({_is_usual_zero(cell)}, {_ZERO}, coalesce(try_cast(nullif({cell}, '') AS {MONEY}), {_ZERO}))"
+
+
+def _number(cell: str) -> str:
+    value = f"coalesce(try_cast({cell} AS {MONEY}), IF(try_cast({cell} AS DOUBLE) = 0, {_ZERO}, NULL))"
+    return rf"CASE WHEN {_is_usual_zero(cell)} THEN {_ZERO} WHEN {cell} RLIKE r'\A{_NUMBER}\z' THEN {value} END"
+
+
+def _is_junk(cell: str) -> str:
+    return f"coalesce({cell}, '') != '' AND {_number(cell)} IS NULL"
 
 
 def zero(money_type: str = MONEY) -> Column:
@@ -33,53 +56,45 @@ def zero(money_type: str = MONEY) -> Column:
     return F.lit(0).cast(money_type)
 
 
-def is_blank(cell: Column) -> Column:
-    """Whether a cell is null or empty."""
-    return cell.isNull() | (cell == "")
-
-
-def is_usual_zero(cell: Column) -> Column:
+def is_usual_zero(column: str) -> Column:
     """Whether a cell is one of the two spellings of zero that fill most of an extract."""
-    return (cell == "0.0") | (cell == "0")
+    return F.expr(_is_usual_zero(quote(column)))
 
 
-def is_plain_number(cell: Column) -> Column:
+def is_plain_number(column: str) -> Column:
     """Whether a cell is just an optional minus, digits and an optional fraction; null for null."""
-    return is_usual_zero(cell) | cell.rlike(_PLAIN_NUMBER)
-
-
-def _to_money(cell: Column) -> Column:
-    # The cast takes a zero with a large exponent, such as 0e50, for an overflow.
-    return F.coalesce(cell.try_cast(MONEY), F.when(cell.try_cast("double") == 0, zero()))
+    return is_usual_zero(column) | F.col(quote(column)).rlike(rf"\A{_PLAIN_NUMBER}\z")
 
 
-def number(cell: Column) -> Column:
+def number(column: str) -> Column:
     """The number in a cell; null if the cell is blank or junk."""
-    return F.when(is_usual_zero(cell), zero()).when(cell.rlike(_NUMBER), _to_money(cell))
+    return F.expr(_number(quote(column)))
 
 
-def number_or_zero(cell: Column) -> Column:
+def number_or_zero(column: str) -> Column:
     """The number in a cell; 0 if the cell is blank or junk."""
-    return F.coalesce(number(cell), zero())
+    return F.expr(f"coalesce({_number(quote(column))}, {_ZERO})")
 
 
-def strict_number(cell: Column) -> Column:
+def strict_number(column: str) -> Column:
     """The number in a cell; null if it is blank. Junk fails the job."""
-    failure = F.raise_error(F.concat(F.lit("Not an amount: '"), cell, F.lit("'")))
-    return F.when(~is_blank(cell), F.coalesce(number(cell), failure))
+    cell = F.col(quote(column))
+    failure = F.raise_error(F.format_string("Not an amount in %s: '%s'", F.lit(column), cell))
+    return F.when(cell != "", F.coalesce(number(column), failure))
 
 
-def screened_number(cell: Column) -> Column:
+def screened_number(column: str) -> Column:
     """The number in a cell that is already known not to be junk; 0 if it is blank."""
-    return F.when(is_blank(cell) | is_usual_zero(cell), zero()).otherwise(_to_money(cell))
+    return F.expr(_screened_number(quote(column)))
 
 
-def unrounded_sign(cell: Column, value: Column) -> Column:
+def unrounded_sign(column: str, value: Column) -> Column:
     """The sign, -1, 0 or 1, of a number as written, given its ``value`` in cents.
 
     ``0.004`` is positive although it rounds to 0.00. Without a value the sign is 0.
     """
-    below_half_a_cent = (value == 0) & cell.rlike(_NONZERO_MANTISSA)
+    cell = F.col(quote(column))
+    below_half_a_cent = (value == 0) & cell.rlike(rf"\A{_NONZERO_MANTISSA}")
     return (
         F.when(value > 0, 1)
         .when(value < 0, -1)
@@ -88,21 +103,32 @@ def unrounded_sign(cell: Column, value: Column) -> Column:
     )
 
 
-def is_junk(cell: Column) -> Column:
+def is_junk(column: str) -> Column:
     """Whether a cell is neither blank nor a number; never null."""
-    return ~is_blank(cell) & number(cell).isNull()
+    return F.expr(_is_junk(quote(column)))
+
+
+def junk_flags(columns: Sequence[str]) -> Column:
+    """An array that tells for each of the named cells whether it is junk."""
+    return F.expr(f"transform(array({', '.join(map(quote, columns))}), cell -> {_is_junk('cell')})")
 
 
 def has_junk(columns: Sequence[str]) -> Column:
     """Whether any of the named cells of a row is junk.
 
-    One match on the joined row clears nearly all rows; only the rest are read cell by cell. The
-    pattern counts the separators, so a cell that contains one cannot pass as two.
+    The cells are joined and judged together, so the generated code stays small for any number of
+    columns, and one match clears nearly every row. The patterns count the separators, so a cell that
+    contains one cannot pass as two.
     """
-    cells = array_of(columns)
-    ordinary_row = rf"\A(?:{_BLANK_OR_SHORT_NUMBER};){{{len(columns)}}}+\z"
-    is_ordinary = F.concat(F.array_join(cells, ";", ""), F.lit(";")).rlike(ordinary_row)
-    return F.when(is_ordinary, False).otherwise(F.exists(cells, is_junk))
+    row = F.array_join(F.array_append(array_of(columns), ""), ";", "")
+
+    def all_blank_or(cell: str) -> Column:
+        return row.rlike(rf"\A(?:(?:{cell})?+;){{{len(columns)}}}+\z")
+
+    nonzero = F.regexp_extract_all(row, F.lit(f"(?<![^;]){_NONZERO_MANTISSA}[^;]*+"), 0)
+    # Nulls sort first, and the cast gives one for a number that is too large.
+    too_large = F.sort_array(F.array_append(nonzero, "0").try_cast(f"array<{MONEY}>"))[0].isNull()
+    return F.when(all_blank_or(_SHORT_NUMBER), False).when(all_blank_or(_NUMBER), too_large).otherwise(True)
 
 
 def total(amount: Column | str) -> Column:

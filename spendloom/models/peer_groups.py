@@ -26,7 +26,7 @@ def budget_shares(raw: DataFrame) -> DataFrame:
     columns = Layout.of(raw.columns).only(["pim"]).amount_names
     lines = raw.select(trimmed_or_null(UNIT).alias(UNIT), F.trim("generica").alias("generica"), *columns)
     lines = lines.where(F.isnotnull(UNIT) & F.col("generica").isin(*EXPENSE_GROUPS))
-    positive = read_amounts(lines, columns, lambda cell: F.greatest(amounts.number(cell), amounts.zero()))
+    positive = read_amounts(lines, columns, lambda name: F.greatest(amounts.number(name), amounts.zero()))
     budget = F.col("budget")
     by_group = (F.sum(F.when(F.col("generica") == group, budget).otherwise(0)) for group in EXPENSE_GROUPS)
     return (

@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 
 from spendloom.errors import HeaderError
 from spendloom.functions import amounts, text
-from spendloom.functions.columns import any_null, array_of, compute_once, constant_array, quote, sum_of, where_wide
+from spendloom.functions.columns import any_null, array_of, constant_array, quote, sum_of, where_wide
 from spendloom.layout import Layout
 
-CellReader = Callable[[Column], Column]
-
 REASON = "reject_reason"
 
 HEADER_STYLES = {
@@ -64,22 +62,14 @@ def clean_labels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.withColumns({name: text.clean_label(quote(name)) for name in columns})
 
 
-def read_amounts(df: DataFrame, columns: Sequence[str], reader: CellReader) -> DataFrame:
-    """Replace text columns by what ``reader`` makes of each cell.
-
-    The cells are read in one loop over an array. An expression per column would generate a method
-    too large for the JVM to compile, and would be repeated in every later filter.
-    """
-    place = {name: index for index, name in enumerate(columns)}
-    parsed = compute_once(df, "_amounts", F.transform(array_of(columns), lambda cell: reader(cell)))
-    return parsed.selectExpr(
-        *(f"_amounts[{place[name]}] AS {quote(name)}" if name in place else quote(name) for name in df.columns)
-    )
+def read_amounts(df: DataFrame, columns: Sequence[str], reader: Callable[[str], Column]) -> DataFrame:
+    """Replace text columns by what a reader of :mod:`spendloom.functions.amounts` makes of them."""
+    return df.withColumns({name: reader(name) for name in columns})
 
 
 def amounts_blank_as_zero(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Amounts as decimals; a blank is 0 and junk fails the job."""
-    return read_amounts(df, columns, lambda cell: F.coalesce(amounts.strict_number(cell), amounts.zero()))
+    return read_amounts(df, columns, lambda name: F.coalesce(amounts.strict_number(name), amounts.zero()))
 
 
 def amounts_blank_as_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -100,13 +90,14 @@ def screen_rows(df: DataFrame, required: Sequence[str] = ()) -> Screened:
     columns = Layout.of(df.columns).amount_names
     unusable = any_null(required) | amounts.has_junk(columns)
 
-    def complaint(problem: str, names: Sequence[str], is_bad: CellReader) -> Column:
-        cells = array_of(names)
-        bad = F.filter(constant_array(names, "string"), lambda _, place: is_bad(F.get(cells, place)))
-        return F.when(F.size(bad) > 0, F.concat(F.lit(problem), F.array_join(bad, ", ")))
+    def complaint(problem: str, names: Sequence[str], flags: Column) -> Column:
+        flagged = F.zip_with(flags, constant_array(names, "string"), F.when)
+        return F.concat(F.lit(problem), F.nullif(F.array_join(flagged, ", "), F.lit("")))
 
     reason = F.concat_ws(
-        "; ", complaint("null in ", required, F.isnull), complaint("junk amount in ", columns, amounts.is_junk)
+        "; ",
+        complaint("null in ", required, F.transform(array_of(required), F.isnull)),
+        complaint("junk amount in ", columns, amounts.junk_flags(columns)),
     )
     return Screened(where_wide(df, ~unusable), where_wide(df, unusable).withColumn(REASON, reason))
 

@@ -7,14 +7,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.functions.columns import constant_rows
-from spendloom.functions.keys import row_digest
+from spendloom.functions.columns import array_of, compute_once, constant_rows
 from spendloom.layout import YEAR
 from spendloom.operators.duplicates import rows_with_duplicate_key
-from spendloom.operators.profiling import PLACE, cells_of, per_column
-from spendloom.runtime import checkpoint
+from spendloom.operators.profiling import CELL, PLACE, cells_of, per_column
+from spendloom.runtime import checkpoint, measure, rows_per_task
 
 _GROUP = "_group"
+_CELLS = "_cells"
 
 
 def varying_attributes(df: DataFrame, key: Sequence[str], counts: Mapping[str, str]) -> DataFrame:
@@ -44,23 +44,25 @@ def discover_grain(df: DataFrame, key: str, candidates: Sequence[str]) -> DataFr
     """Starting from ``key``, keep adding the column that tells most further rows apart.
 
     One row per step, until no column adds anything; ties go to the lower name. Null is a value.
-    Each step works on less: a row that is alone in its group stays alone, and a column that splits
-    no group never will, so both are dropped.
+    A row that is alone in its group stays alone, so such rows are dropped along the way and each
+    step works on less.
     """
-    rows = df.select(row_digest([key]).alias(_GROUP), *candidates)
-    n_rows, n_distinct = rows.agg(F.count("*"), F.count_distinct(_GROUP)).first()
-    steps = [(key, n_distinct)]
-    candidates = sorted(candidates)
-    while candidates:
-        rows = checkpoint(rows_with_duplicate_key(rows, [_GROUP]))
-        gains = _new_groups_by_column(rows, candidates)
-        if not gains:
+    n_rows, n_distinct = df.agg(F.count("*"), F.count_distinct(F.struct(key))).first()
+    steps, names = [(key, n_distinct)], [key, *candidates]
+    rows, chosen, n_left = df.select(array_of(names).alias(_CELLS)), [0], n_rows
+    while True:
+        if n_left * len(names) > rows_per_task(df.sparkSession):
+            ambiguous = measure(rows_with_duplicate_key(_grouped(rows, chosen), [_GROUP]).drop(_GROUP))
+            rows, n_left = ambiguous.frame, ambiguous.n_rows
+        counts = _combinations_by_place(_grouped(rows, chosen))
+        best = min(counts, key=lambda place: (-counts[place], names[place]), default=0)
+        # The key, in place 0, splits no group and so counts the groups that there are now.
+        gain = counts.get(best, 0) - counts.get(0, 0)
+        if gain == 0:
             break
-        best = min(gains, key=lambda name: (-gains[name], name))
-        n_distinct += gains.pop(best)
-        steps.append((best, n_distinct))
-        candidates = sorted(gains)
-        rows = rows.select(row_digest([_GROUP, best]).alias(_GROUP), *candidates)
+        chosen.append(best)
+        n_distinct += gain
+        steps.append((names[best], n_distinct))
 
     report = (
         {"step_no": number, "column_name": name, "n_distinct": reached, "n_surplus": n_rows - reached}
@@ -74,12 +76,13 @@ def _values_per_group(df: DataFrame, group: str, columns: Sequence[str]) -> Data
     return cells_of(df, columns, group).distinct().groupBy(group, PLACE).agg(F.count("*").alias("n_values"))
 
 
-def _new_groups_by_column(rows: DataFrame, columns: Sequence[str]) -> dict[str, int]:
-    """For each column that splits some group, how many groups it would add.
+def _grouped(rows: DataFrame, chosen: list[int]) -> DataFrame:
+    """Add a digest of the cells in the chosen places."""
+    values = F.to_json(F.transform(F.lit(chosen), lambda place: F.col(_CELLS)[place]))
+    return compute_once(rows, _GROUP, F.unhex(F.sha2(values, 256)))
 
-    A constant column in place 0 splits nothing, and so counts the groups there are now.
-    """
-    cells = cells_of(rows.withColumn("_constant", F.lit("")), ["_constant", *columns], _GROUP)
-    combinations = dict(cells.distinct().groupBy(PLACE).count().collect())
-    gains = {name: combinations.get(place, 0) - combinations.get(0, 0) for place, name in enumerate(columns, 1)}
-    return {name: gain for name, gain in gains.items() if gain > 0}
+
+def _combinations_by_place(rows: DataFrame) -> dict[int, int]:
+    """For each column, how many groups there would be if it were chosen next."""
+    cells = rows.select(_GROUP, F.posexplode(_CELLS).alias(PLACE, CELL))
+    return dict(cells.distinct().groupBy(PLACE).count().collect())

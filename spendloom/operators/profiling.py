@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions import amounts
-from spendloom.functions.columns import array_of, compute_once, constant_rows
+from spendloom.functions.columns import array_of, constant_rows, quote
 from spendloom.functions.keys import row_digest
 from spendloom.layout import YEAR, Layout
 
@@ -41,17 +41,15 @@ def per_column(cells: DataFrame, columns: Sequence[str], *figures: Column) -> Da
 
 def profile_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: all rows, the values that are not plain numbers, and those that no load can read."""
-    cell = F.col(CELL)
-    not_plain = ~amounts.is_plain_number(cell)
-    cells = cells_of(df, columns).withColumn("not_plain", not_plain)
+    cells = cells_of(df, columns).withColumn("not_plain", ~amounts.is_plain_number(CELL))
     # A plain number can only be junk by having too many digits.
-    may_be_junk = F.col("not_plain") | (F.octet_length(cell) > 16)
+    may_be_junk = F.col("not_plain") | (F.octet_length(CELL) > 16)
     profile = per_column(
         cells,
         columns,
         F.count("*").alias("total_registros"),
         F.count_if("not_plain").alias("basura"),
-        F.count_if(F.when(may_be_junk, amounts.is_junk(cell))).alias("n_junk"),
+        F.count_if(F.when(may_be_junk, amounts.is_junk(CELL))).alias("n_junk"),
     )
     return profile.drop("measure", YEAR).fillna(0)
 
@@ -61,30 +59,29 @@ def column_completeness(df: DataFrame) -> DataFrame:
 
     The extra row ``*`` counts the rows with at least one such cell.
     """
-    flaws = {"n_null": 1, "n_empty": 2, "n_padded": 4}
-
-    def describe(cell: Column) -> Column:
-        trimmed = F.octet_length(F.trim(cell))
-        flaw = (
-            F.when(cell.isNull(), flaws["n_null"])
-            .when(trimmed == 0, flaws["n_empty"])
-            .when(trimmed < F.octet_length(cell), flaws["n_padded"])
-        )
-        return F.struct(flaw.otherwise(0).alias("flaws"), F.length(cell).alias("length"))
-
-    whole_row = F.struct(
-        F.aggregate("cells.flaws", F.lit(0), lambda seen, flaw: seen.bitwiseOR(flaw)).alias("flaws"),
-        F.array_max("cells.length").alias("length"),
+    flaws = {
+        "n_null": "{0} IS NULL",
+        "n_empty": "trim({0}) = ''",
+        "n_padded": "octet_length(trim({0})) BETWEEN 1 AND octet_length({0}) - 1",
+    }
+    in_row = (
+        F.expr(" OR ".join(test.format(quote(column)) for column in df.columns)).alias(f"row_{name}")
+        for name, test in flaws.items()
     )
-    described = compute_once(df, "cells", F.transform(array_of(df.columns), describe))
     profile = per_column(
-        described.select(F.posexplode(F.array_append("cells", whole_row)).alias(PLACE, CELL)),
-        [*df.columns, "*"],
+        cells_of(df.select("*", *in_row), df.columns, *(f"row_{name}" for name in flaws)),
+        df.columns,
         F.count("*").alias("n_rows"),
-        *(F.count_if(F.col("cell.flaws").bitwiseAND(bit) > 0).alias(name) for name, bit in flaws.items()),
-        F.max("cell.length").alias("max_length"),
+        F.max(F.length(CELL)).alias("max_length"),
+        *(F.count_if(F.expr(test.format(CELL))).alias(name) for name, test in flaws.items()),
+        *(F.count_if(f"row_{name}").alias(f"row_{name}") for name in flaws),
     )
-    return profile.drop("measure", YEAR).fillna(0, ["n_rows", *flaws])
+    is_summary = F.grouping("column_name") == 1
+    counts = (F.when(is_summary, F.max(f"row_{name}")).otherwise(F.max(name)).alias(name) for name in flaws)
+    report = profile.rollup("column_name").agg(
+        F.max("n_rows").alias("n_rows"), *counts, F.max("max_length").alias("max_length")
+    )
+    return report.fillna({"column_name": "*", "n_rows": 0, **dict.fromkeys(flaws, 0)})
 
 
 def control_totals(df: DataFrame) -> DataFrame:
@@ -93,7 +90,7 @@ def control_totals(df: DataFrame) -> DataFrame:
     A column without numbers has a null total; a measure's row, where ``anio`` is null, then has 0.
     """
     columns = Layout.of(df.columns).amount_names
-    numbers = cells_of(df, columns).withColumn(CELL, amounts.number(F.col(CELL)))
+    numbers = cells_of(df, columns).withColumn(CELL, amounts.number(CELL))
     yearly = per_column(numbers, columns, F.sum(CELL).alias("total"), F.count(CELL).alias("n_numbers"))
     total = F.when(F.grouping(YEAR) == 1, amounts.total_or_zero("total")).otherwise(amounts.total("total"))
     return yearly.groupingSets([["measure", YEAR], ["measure"]], "measure", YEAR).agg(
@@ -107,7 +104,7 @@ def duplicate_overstatement(df: DataFrame) -> DataFrame:
     copies = df.groupBy(row_digest(df.columns).alias("_digest"), *columns).agg(F.count("*").alias("copies"))
     value, surplus = F.col("value"), F.col("copies") - 1
     profile = per_column(
-        cells_of(copies, columns, "copies").withColumn("value", amounts.number(F.col(CELL))),
+        cells_of(copies, columns, "copies").withColumn("value", amounts.number(CELL)),
         columns,
         amounts.total(value).alias("total_distinct"),
         amounts.total(F.when(surplus > 0, value * surplus)).alias("overstated"),

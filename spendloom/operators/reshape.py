@@ -56,7 +56,7 @@ def melt_measures(df: DataFrame) -> DataFrame:
         "*",
         constant_array((c.measure for c in layout.amounts), "string")[F.col("_place")].alias("tipo_metrica"),
         constant_array((c.year for c in layout.amounts), "int")[F.col("_place")].alias(YEAR),
-        amounts.number_or_zero(F.col("_cell")).alias("monto"),
+        amounts.number_or_zero("_cell").alias("monto"),
     ).drop("_place", "_cell", *layout.amount_names)
 
 
@@ -72,15 +72,15 @@ def melt_nonzero(
     columns = sorted(Layout.of(df.columns, prefix).amounts, key=lambda column: column.name)
     slots = [(column.year, amount_type(column)) for column in columns]
     precedence = [slots[:index].count(slot) for index, slot in enumerate(slots)]
-    cell, place = F.col("_cell"), F.col("_place")
+    place = F.col("_place")
     cells = df.select(*ids, F.posexplode(array_of([column.name for column in columns])).alias("_place", "_cell"))
-    numbers = compute_once(cells.where(~amounts.is_usual_zero(cell)), "monto", amounts.number(cell))
+    numbers = compute_once(cells.where(~amounts.is_usual_zero("_cell")), "monto", amounts.number("_cell"))
     return numbers.select(
         *ids,
         constant_array((year for year, _ in slots), "int")[place].alias(YEAR),
         constant_array((kind for _, kind in slots), "string")[place].alias("tipo_monto"),
         "monto",
-        amounts.unrounded_sign(cell, F.col("monto")).alias("sign"),
+        amounts.unrounded_sign("_cell", F.col("monto")).alias("sign"),
         constant_array(precedence, "int")[place].alias("precedence"),
     ).where("sign != 0")
 

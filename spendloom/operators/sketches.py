@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from spendloom.functions import amounts
-from spendloom.functions.columns import compute_once
+from spendloom.functions.columns import compute_once, quote
 from spendloom.layout import YEAR, Layout
 from spendloom.operators.profiling import CELL, PLACE, cells_of, per_column
 from spendloom.runtime import checkpoint
@@ -17,8 +17,8 @@ from spendloom.runtime import checkpoint
 _MERGE_LANES = 256
 
 
-def _sketches(cells: DataFrame, *figures: Column) -> DataFrame:
-    return cells.withColumn("_lane", F.spark_partition_id() % _MERGE_LANES).groupBy(PLACE, "_lane").agg(*figures)
+def _in_lanes(df: DataFrame, *keys: str) -> GroupedData:
+    return df.withColumn("_lane", F.spark_partition_id() % _MERGE_LANES).groupBy("_lane", *keys)
 
 
 def column_cardinality(df: DataFrame, log2_buckets: int = 14) -> DataFrame:
@@ -26,13 +26,20 @@ def column_cardinality(df: DataFrame, log2_buckets: int = 14) -> DataFrame:
 
     The default size gives a standard error below 1%.
     """
-    # The sketch skips empty strings, so it is fed hashes.
-    hashed = F.when(F.col(CELL).isNotNull(), F.xxhash64(CELL))
-    partial = _sketches(
-        cells_of(df, df.columns), F.count(CELL).alias("n"), F.hll_sketch_agg(hashed, log2_buckets).alias("sketch")
+
+    def sketched(name: str) -> str:
+        # The sketch skips empty strings, so it is fed hashes.
+        hashed = f"nvl2({quote(name)}, xxhash64({quote(name)}), NULL)"
+        return f"struct(count({quote(name)}) AS n, hll_sketch_agg({hashed}, {log2_buckets}) AS sketch)"
+
+    partial = _in_lanes(df).agg(F.expr(f"array({', '.join(map(sketched, df.columns))})").alias("columns"))
+    profile = per_column(
+        partial.select(F.posexplode("columns").alias(PLACE, CELL)),
+        df.columns,
+        F.sum("cell.n").alias("n_filled"),
+        F.hll_sketch_estimate(F.hll_union_agg("cell.sketch")).alias("approx_distinct"),
     )
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct")
-    return per_column(partial, df.columns, F.sum("n").alias("n_filled"), estimate).drop("measure", YEAR).fillna(0)
+    return profile.drop("measure", YEAR).fillna(0)
 
 
 def amount_quantiles(df: DataFrame, percents: Sequence[int] = (50, 90, 99), sketch_size: int = 4096) -> DataFrame:
@@ -42,10 +49,8 @@ def amount_quantiles(df: DataFrame, percents: Sequence[int] = (50, 90, 99), sket
     keeps the error in rank near 0.07% of the count.
     """
     columns = Layout.of(df.columns).amount_names
-    cell = F.col(CELL)
-    values = compute_once(cells_of(df, columns).where(~amounts.is_usual_zero(cell)), "value", amounts.number(cell))
-    partial = _sketches(
-        values.where("value > 0"),
+    values = compute_once(cells_of(df, columns).where(~amounts.is_usual_zero(CELL)), "value", amounts.number(CELL))
+    partial = _in_lanes(values.where("value > 0"), PLACE).agg(
         F.count("*").alias("n"),
         F.max("value").alias("largest"),
         F.kll_sketch_agg_bigint((F.col("value") * 100).cast("bigint"), sketch_size).alias("sketch"),

@@ -33,7 +33,7 @@ def history_melt(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
 def layout_union(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Stack the three header layouts into one long table with common column names."""
-    years = history.stack_layouts({name: read_table(spark, data_dir, name) for name in EXTRACTS})
+    years = history.stack_layouts({name: read_table(spark, data_dir, name, spread=True) for name in EXTRACTS})
     return pack_labels(publish_rejects(Warehouse(spark, out_dir), "layout_union", years, strict=strict))
 
 

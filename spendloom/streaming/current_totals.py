@@ -33,7 +33,7 @@ def track_current_totals(
 
     Junk rows and rows without a source key are ignored. Nothing is dropped for being late.
     """
-    figures = (amounts.screened_number(F.col(f"{measure}_{year}")).alias(measure) for measure in TRACKED_MEASURES)
+    figures = (amounts.screened_number(f"{measure}_{year}").alias(measure) for measure in TRACKED_MEASURES)
     versions = screen_rows(revisions, [SOURCE_KEY]).accepted.select(*LINE_KEY, "published_at", "arrival_id", *figures)
     return publish_batches(versions, warehouse, CURRENT_TOTALS, _apply_versions, interval=interval)
 

@@ -4,7 +4,6 @@ import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import functions as F
 
 from spendloom.functions import amounts
 from spendloom.operators.cleaning import amounts_blank_as_null, amounts_blank_as_zero, amounts_lenient, screen_rows
@@ -24,7 +23,7 @@ CELLS = st.none() | st.text("0123456789.+-eE ;", max_size=6) | st.decimals(place
 @given(st.lists(CELLS, min_size=200, max_size=400))
 @example(EDGES)
 def test_cells_read_as_in_plain_python(spark, cells):
-    cell = F.col("cell")
+    cell = "cell"
     read = frame(spark, "cell string, other string", ((text, "0") for text in cells)).select(
         cell,
         amounts.number(cell),
@@ -44,7 +43,7 @@ def test_strict_policies_differ_on_blanks_and_fail_on_junk(spark, policy, blank)
     clean = frame(spark, "a string, b string, c string", [(None, "", "1.005")])
     assert_rows(policy(clean, ["a", "b", "c"]), [(blank, blank, Decimal("1.01"))])
 
-    with pytest.raises(SparkRuntimeException, match="Not an amount: ' '"):
+    with pytest.raises(SparkRuntimeException, match="Not an amount in a: ' '"):
         policy(frame(spark, "a string", [(" ",)]), ["a"]).collect()
 
 
