@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions import amounts
-from spendloom.functions.columns import array_of, constant_rows, quote
+from spendloom.functions.columns import array_of, constant_array, constant_rows, quote, where_wide
 from spendloom.functions.keys import row_digest
 from spendloom.layout import YEAR, Layout
 
@@ -54,6 +54,15 @@ def profile_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return profile.drop("measure", YEAR).fillna(0)
 
 
+def junk_spellings(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each text that no load can read as an amount, with its cells and the columns it occurs in."""
+    cells = cells_of(where_wide(df, amounts.has_junk(columns)), columns).where(amounts.is_junk(CELL))
+    name = constant_array(columns, "string")[F.col(PLACE)]
+    return cells.groupBy(F.col(CELL).alias("junk_text")).agg(
+        F.count("*").alias("n_cells"), F.sort_array(F.collect_set(name)).alias("column_names")
+    )
+
+
 def column_completeness(df: DataFrame) -> DataFrame:
     """Per text column: null, empty and padded cells, and the longest value.
 

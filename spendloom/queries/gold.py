@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendloom.layout import SOURCE_KEY, UNIT
 from spendloom.operators import grain, totals
 from spendloom.operators.cleaning import is_active
-from spendloom.plans import gold, gold_audits
+from spendloom.plans import gold, gold_audits, route_comparison
 from spendloom.queries.results import pack_amounts, pack_labels
 from spendloom.sources.parquet import read_table
 from spendloom.sources.warehouse import Warehouse
@@ -77,3 +77,13 @@ def route_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys on which the staged and the unified gold tables disagree."""
     raw = _raw(spark, data_dir)
     return gold_audits.compare_routes(gold.staged_gold(raw).accepted, gold.unified_gold(raw).accepted)
+
+
+def route_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set the totals that the silver, unified, staged and star routes report side by side."""
+    return route_comparison.totals_by_route(_raw(spark, data_dir))
+
+
+def key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count rows, distinct values and null rows for each candidate key of raw and gold."""
+    return route_comparison.key_candidates(read_table(spark, data_dir, "spend_raw"))

@@ -71,6 +71,11 @@ def silver_fact_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return silver.load_silver(read_table(spark, data_dir, "spend_bronze", spread=True), Warehouse(spark, out_dir))
 
 
+def silver_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the repeated keys that keep silver from being keyed, and whether their amounts agree."""
+    return silver.repeated_keys(read_table(spark, data_dir, "spend_bronze"))
+
+
 def revision_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Store bronze, then merge the republished lines into it so that each line's newest version wins."""
     warehouse = Warehouse(spark, out_dir)
@@ -102,8 +107,8 @@ def database_bulk_load(
     a database inside this process.
     """
     database = jdbc.Database(url) if url else jdbc.embedded_database(spark)
-    bronze = read_table(spark, data_dir, "spend_bronze", spread=True)
+    bronze = read_table(spark, data_dir, "spend_bronze")
     for _ in range(loads):
         jdbc.write_jdbc(bronze, database, table, mode="replace")
     # Source keys are hexadecimal, so these cuts give ranges of about equal size.
-    return pack_amounts(jdbc.read_jdbc(spark, database, table, SOURCE_KEY, cuts=[*"2468ACE"]))
+    return pack_amounts(jdbc.read_jdbc(spark, database, table, SOURCE_KEY, cuts=[*"123456789ABCDEF"]))

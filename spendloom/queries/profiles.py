@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendloom.layout import SOURCE_KEY, UNIT, Layout
+from spendloom.layout import RAW_LINE_KEY, SOURCE_KEY, UNIT, Layout
 from spendloom.operators import duplicates, grain, profiling, sketches
 from spendloom.operators.ordering import preview
 from spendloom.queries.results import pack_amounts
@@ -22,6 +22,12 @@ def amount_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_numeric(raw, Layout.of(raw.columns).amount_names)
 
 
+def junk_amount_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the texts that get rows rejected, to take up with the publisher."""
+    raw = read_table(spark, data_dir, "spend_raw")
+    return profiling.junk_spellings(raw, Layout.of(raw.columns).amount_names)
+
+
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the null, empty and padded cells of every column, and the rows affected."""
     return profiling.column_completeness(read_table(spark, data_dir, "spend_raw", spread=True))
@@ -42,6 +48,11 @@ def duplicate_source_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.ranked_duplicate_keys(read_table(spark, data_dir, "spend_raw"), [SOURCE_KEY])
 
 
+def source_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show beside every budget line how many rows share its source key."""
+    return duplicates.with_key_count(read_table(spark, data_dir, "spend_raw").select(*RAW_LINE_KEY), [SOURCE_KEY])
+
+
 def grain_clash_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show all rows of the five most repeated source keys, ordered by their 2024 accruals as text."""
     shown = ["ejecutora_nombre", "programa_ppto_nombre", "meta", "especifica_det_nombre", "fuente_financ_nombre"]

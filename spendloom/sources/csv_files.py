@@ -58,6 +58,6 @@ def scan_delimited(spark: SparkSession, path: str, separator: str) -> DataFrame:
     return scan_text_csv(spark, path, separator=separator, multi_line=True)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, *, separator: str = ",") -> None:
     """Write a new folder of CSV files, each with a header, without changing any value."""
-    df.write.options(**WRITE_OPTIONS).csv(path)
+    df.write.options(**WRITE_OPTIONS).csv(path, sep=separator)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from spendloom.sources.files import Files
 
+_MAX_SPREAD_TASKS = 64
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a data folder."""
@@ -16,17 +18,22 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder.
+    """Read ``<data_dir>/<name>.parquet``; see :func:`read_parquet`."""
+    return read_parquet(spark, table_path(data_dir, name), spread=spread)
+
+
+def read_parquet(spark: SparkSession, path: str, *, spread: bool = False) -> DataFrame:
+    """Read a Parquet file or folder.
 
     A task reads whole row groups, so a table with very few of them leaves most cores idle. Jobs
     that do much work per row pass ``spread`` to deal such a table out first. A table with enough
     files or row groups is never shuffled for this.
     """
-    files, path = Files(spark), table_path(data_dir, name)
+    files = Files(spark)
     files.require(path)
     table = spark.read.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    return table.repartition(cores) if spread and _has_fewer_row_groups(table, files, min(cores // 2, 16)) else table
+    tasks = min(spark.sparkContext.defaultParallelism, _MAX_SPREAD_TASKS)
+    return table.repartition(tasks) if spread and _has_fewer_row_groups(table, files, tasks // 2) else table
 
 
 def _has_fewer_row_groups(table: DataFrame, files: Files, wanted: int) -> bool:
