@@ -87,7 +87,9 @@ def _add_query_arguments(parser: argparse.ArgumentParser, function: Callable[...
     parser.set_defaults(command=function)
 
 
-def _load(spark: SparkSession, route: str, source: str, out_dir: str, prefix: str, strict: bool, rebuild: bool) -> DataFrame:
+def _load(
+    spark: SparkSession, route: str, source: str, out_dir: str, prefix: str, strict: bool, rebuild: bool
+) -> DataFrame:
     warehouse = Warehouse(spark, out_dir)
     if route == "silver":
         return silver.load_silver_by_file(read_records(spark, source, prefix), warehouse, strict=strict)

@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions.amounts import ratio
+from spendloom.functions.columns import compute_once
 from spendloom.layout import MEASURES, SHORT_MEASURE_NAMES, SOURCE_KEY, UNIT, YEAR
 from spendloom.operators.joins import null_safe_lookup_join
 from spendloom.plans.gold import SUPER_ID
-from spendloom.runtime import checkpoint
 
 PEERS = (YEAR, "nivel_gobierno", "generica")
 
@@ -53,22 +53,31 @@ def _traits() -> list[Column]:
 def score_lines(gold: DataFrame) -> DataFrame:
     """Every gold row with its ``score``, its number of peers and the ``reason`` that scores most.
 
-    A line that is like most of its peers in every trait scores 0 and has no reason.
+    A line that is like most of its peers in every trait scores 0 and has no reason. ``gold`` is read
+    twice: once for the histograms and once to score.
     """
     shown = [SUPER_ID, SOURCE_KEY, UNIT, *PEERS, "pia", "pim", "devengado"]
-    lines = checkpoint(gold.select(*shown, F.array(*_traits()).alias("bands")))
+    lines = compute_once(gold, "bands", F.array(*_traits())).select(*shown, "bands")
+    bits = F.transform("bands", lambda band: F.col("bits_of_band")[band])
+    scored = null_safe_lookup_join(lines, _peer_norms(lines), PEERS).withColumn("bits", bits)
 
-    histograms = lines.select(*PEERS, F.posexplode("bands").alias("trait", "band")).groupBy(*PEERS, "trait", "band").count()
-    trait = Window.partitionBy(*PEERS, "trait")
-    surprises = histograms.withColumns(
-        {"bits": F.log2(F.max("count").over(trait) / F.col("count")), "n_peers": F.sum("count").over(trait)}
-    )
-    norms = surprises.groupBy(*PEERS).agg(
-        F.max("n_peers").alias("n_peers"), F.map_from_entries(F.collect_list(F.struct("band", "bits"))).alias("bits_of")
-    )
-
-    scored = null_safe_lookup_join(lines, norms, PEERS).withColumn("bits", F.transform("bands", lambda band: F.col("bits_of")[band]))
     most = F.array_max("bits")
     reason = F.when(most > 0, F.element_at("bands", F.array_position("bits", most).cast("int")))
-    score = F.aggregate("bits", F.lit(0.0), lambda so_far, bits: so_far + bits)
+    score = F.aggregate("bits", F.lit(0.0), lambda so_far, more: so_far + more)
     return scored.select(*shown, "n_peers", score.alias("score"), reason.alias("reason"))
+
+
+def _peer_norms(lines: DataFrame) -> DataFrame:
+    """One row per peer group: its size, and the surprise of each band that occurs in it."""
+    bands = lines.select(*PEERS, F.posexplode("bands").alias("trait", "band"))
+    trait = Window.partitionBy(*PEERS, "trait")
+    histograms = (
+        bands.groupBy(*PEERS, "trait", "band")
+        .count()
+        .withColumn("bits", F.log2(F.max("count").over(trait) / F.col("count")))
+        .withColumn("n_peers", F.sum("count").over(trait))
+    )
+    return histograms.groupBy(*PEERS).agg(
+        F.max("n_peers").alias("n_peers"),
+        F.map_from_entries(F.collect_list(F.struct("band", "bits"))).alias("bits_of_band"),
+    )

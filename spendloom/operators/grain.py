@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.columns import array_of, compute_once, constant_rows
 from spendloom.layout import YEAR
-from spendloom.operators.duplicates import rows_with_duplicate_key
+from spendloom.operators.duplicates import duplicate_keys, rows_with_duplicate_key
+from spendloom.operators.joins import null_safe_lookup_join
 from spendloom.operators.profiling import CELL, PLACE, cells_of, per_column
 from spendloom.runtime import checkpoint, measure, rows_per_task
 
@@ -44,17 +45,15 @@ def discover_grain(df: DataFrame, key: str, candidates: Sequence[str]) -> DataFr
     """Starting from ``key``, keep adding the column that tells most further rows apart.
 
     One row per step, until no column adds anything; ties go to the lower name. Null is a value.
-    A row that is alone in its group stays alone, so such rows are dropped along the way and each
-    step works on less.
+    Copies never come apart and a row that is alone in its group stays alone, so both are dropped
+    along the way and each step works on less.
     """
     n_rows, n_distinct = df.agg(F.count("*"), F.count_distinct(F.struct(key))).first()
     steps, names = [(key, n_distinct)], [key, *candidates]
-    rows, chosen, n_left = df.select(array_of(names).alias(_CELLS)), [0], n_rows
+    repeated = null_safe_lookup_join(df, duplicate_keys(df, [key]), [key], "left_semi")
+    rows, chosen = measure(repeated.select(array_of(names).alias(_CELLS)).distinct()), [0]
     while True:
-        if n_left * len(names) > rows_per_task(df.sparkSession):
-            ambiguous = measure(rows_with_duplicate_key(_grouped(rows, chosen), [_GROUP]).drop(_GROUP))
-            rows, n_left = ambiguous.frame, ambiguous.n_rows
-        counts = _combinations_by_place(_grouped(rows, chosen))
+        counts = _combinations_by_place(_grouped(rows.frame, chosen))
         best = min(counts, key=lambda place: (-counts[place], names[place]), default=0)
         # The key, in place 0, splits no group and so counts the groups that there are now.
         gain = counts.get(best, 0) - counts.get(0, 0)
@@ -63,6 +62,8 @@ def discover_grain(df: DataFrame, key: str, candidates: Sequence[str]) -> DataFr
         chosen.append(best)
         n_distinct += gain
         steps.append((names[best], n_distinct))
+        if rows.n_rows * len(names) > rows_per_task(df.sparkSession):
+            rows = measure(rows_with_duplicate_key(_grouped(rows.frame, chosen), [_GROUP]).drop(_GROUP))
 
     report = (
         {"step_no": number, "column_name": name, "n_distinct": reached, "n_surplus": n_rows - reached}

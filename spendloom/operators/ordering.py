@@ -77,7 +77,7 @@ def _with_weight_before(df: DataFrame, order_by: Sequence[str], weight: Column,
     ranged = checkpoint(ranged)
     range_totals = ranged.groupBy("_range", *within).agg(F.sum(weight).alias("_weight"))
     shifts = range_totals.select("_range", *within, _sum_before(F.col("_weight"), within, ["_range"]).alias("_shift"))
-    shifted = null_safe_lookup_join(ranged, shifts, ["_range", *within])
+    shifted = null_safe_lookup_join(ranged, shifts, ["_range", *within]).repartitionById(n_ranges, "_range")
     return shifted.withColumn("_before", F.col("_shift") + in_range).drop("_range", "_shift")
 
 

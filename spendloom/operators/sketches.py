@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from spendloom.functions import amounts
-from spendloom.functions.columns import compute_once, quote
+from spendloom.functions.columns import compute_once, constant_array, quote
 from spendloom.layout import YEAR, Layout
 from spendloom.operators.profiling import CELL, PLACE, cells_of, per_column
-from spendloom.runtime import checkpoint
 
 # Sketches are merged in two steps, so that no task receives one from every input partition.
 _MERGE_LANES = 256
@@ -73,14 +72,16 @@ def amount_quantiles(df: DataFrame, percents: Sequence[int] = (50, 90, 99), sket
 def frequent_values(df: DataFrame, columns: Sequence[str], one_in: int = 1000) -> DataFrame:
     """The non-null values that fill at least one in ``one_in`` rows of a column, with their rows.
 
-    A first pass keeps ``2 * one_in`` counters per column, which cannot miss such a value. A second
-    counts just those candidates, so the mass of rare keys is never shuffled.
+    A first pass counts rows per hash bucket. Only a bucket that reaches the threshold can hold such a
+    value, and a column has at most ``one_in`` of those. A second pass counts just their values, so
+    the mass of rare keys is never shuffled and the counts come out exact.
     """
-    summary = df.stat.freqItems([*columns], 1 / (2 * one_in))
-    candidates = checkpoint(cells_of(summary, summary.columns).select(PLACE, F.explode(CELL).alias(CELL)))
-    counted = cells_of(df, columns).join(F.broadcast(candidates), [PLACE, CELL]).groupBy(PLACE, CELL).count()
-    return counted.where(F.col("count") * one_in >= df.agg(F.count("*")).scalar()).select(
-        F.lit([*columns])[F.col(PLACE)].alias("column_name"),
+    is_frequent = F.col("count") * one_in >= df.count()
+    cells = cells_of(df, columns).dropna().withColumn("bucket", F.pmod(F.xxhash64(CELL), F.lit(16 * one_in)))
+    heavy = cells.groupBy(PLACE, "bucket").count().where(is_frequent)
+    counted = cells.join(F.broadcast(heavy), [PLACE, "bucket"], "left_semi").groupBy(PLACE, CELL).count()
+    return counted.where(is_frequent).select(
+        constant_array(columns, "string")[F.col(PLACE)].alias("column_name"),
         F.col(CELL).alias("key_text"),
         F.col("count").alias("approx_rows"),
     )

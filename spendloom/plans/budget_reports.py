@@ -66,8 +66,10 @@ def funding_shares(gold: DataFrame) -> DataFrame:
     place = [YEAR, "nivel_gobierno", "departamento_ejecutora"]
     sources = gold.groupBy(*place, "fuente_financ_agregada").agg(*amounts.totals("pim", "devengado"))
     pim, all_sources = F.col("pim"), Window.partitionBy(*place)
-    return sources.withColumns(
-        {"pim_share": _share_of_positive(pim, F.sum(pim).over(all_sources)), "is_main": pim == F.max(pim).over(all_sources)}
+    return sources.select(
+        "*",
+        _share_of_positive(pim, F.sum(pim).over(all_sources)).alias("pim_share"),
+        (pim == F.max(pim).over(all_sources)).alias("is_main"),
     )
 
 
@@ -95,5 +97,7 @@ def stage_excesses(lines: DataFrame) -> DataFrame:
     steps = F.array(*(step(bound, stage) for bound, stage in pairwise(BOUNDED_STAGES)))
     breaches = unpivot_years(lines, BOUNDED_STAGES).select(UNIT, YEAR, F.inline(steps)).where("excess > 0")
     return breaches.groupBy(UNIT, YEAR, "stage").agg(
-        F.count("*").alias("n_lines"), *amounts.totals("excess"), F.max("excess").cast(amounts.TOTAL).alias("max_excess")
+        F.count("*").alias("n_lines"),
+        amounts.total("excess").alias("excess"),
+        F.max("excess").cast(amounts.TOTAL).alias("max_excess"),
     )

@@ -50,7 +50,7 @@ def recover_payloads(responses: DataFrame) -> DataFrame:
     valid = F.col("check.valid")
     return checked.select(
         "request_id",
-        F.when(valid, F.when(is_bare_object(body), "plain").otherwise("recovered")).otherwise("failed").alias("outcome"),
+        F.when(~valid, "failed").when(is_bare_object(body), "plain").otherwise("recovered").alias("outcome"),
         F.when(valid, F.col("candidate")).alias("json_text"),
         "check.success",
     )
@@ -126,7 +126,7 @@ def map_periods(answers: DataFrame) -> DataFrame:
     name = _or_empty(F.col("resource.name"))
     resources = listed.select(
         "request_id",
-        F.coalesce(F.regexp_substr(name, F.lit(MAPPED_PERIOD)), F.replace(name, F.lit(" "), F.lit("_"))).alias("period"),
+        F.coalesce(F.regexp_substr(name, F.lit(MAPPED_PERIOD)), F.translate(name, " ", "_")).alias("period"),
         "dataset",
         F.col("resource.id").alias("resource_id"),
         "resource.url",

@@ -130,9 +130,9 @@ def extend_dimension(rows: DataFrame, warehouse: Warehouse, dimension: Dimension
     Returns the dimension afterwards; ``is_new`` marks what this call added.
     """
     with warehouse.publish(dataset, update=True) as release:
-        stored = release.read(dimension.table)
+        known = dimension.ids_by_key(release.read(dimension.table))
         last_id = release.tables[dimension.table].n_rows
-        unknown = null_safe_lookup_join(dimension.members(rows), dimension.ids_by_key(stored), dimension.key, "left_anti")
+        unknown = null_safe_lookup_join(dimension.members(rows), known, dimension.key, "left_anti")
         release.append(dimension.table, dimension.numbered(unknown, start=last_id + 1))
     return release.read(dimension.table).withColumn("is_new", F.col(dimension.id_column) > last_id)
 

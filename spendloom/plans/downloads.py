@@ -55,7 +55,9 @@ def _pieces(stem: Column, shape: Column) -> Column:
     return F.filter(cuts, lambda piece: piece.startswith(shape["initial"]) & (F.length(piece) == shape["length"]))
 
 
-def plan_downloads(responses: DataFrame, listing: DataFrame, warehouse: Warehouse, *, rediscover: bool = False) -> DataFrame:
+def plan_downloads(
+    responses: DataFrame, listing: DataFrame, warehouse: Warehouse, *, rediscover: bool = False
+) -> DataFrame:
     """Store and return the periods without a file, each with its address and target file.
 
     The resource map is saved as JSON, and a later run reuses it unless asked to ``rediscover``.

@@ -10,6 +10,8 @@ from spendloom.functions.columns import compute_once
 from spendloom.operators.joins import lookup_join
 from spendloom.sources.csv_records import FILE, file_headers
 
+_FLAW_COUNTS = ("n_empty", "n_bad_quotes", "n_long", "n_short")
+
 
 def header_report(records: DataFrame) -> DataFrame:
     """One row per header field: its new names, where it would be stored, and whether it collides."""
@@ -39,7 +41,8 @@ def validate_files(records: DataFrame) -> DataFrame:
         FILE, "header_no", F.size("raw_names").alias("n_fields"), F.col("header").startswith("<").alias("is_page")
     )
     record, is_data = F.col("raw_record"), F.col("record_no") > F.col("header_no")
-    split = compute_once(lookup_join(records, headers, [FILE]), "fields", csv_text.split_fields(csv_text.lossy_text(record)))
+    fields = csv_text.split_fields(csv_text.lossy_text(record))
+    split = compute_once(lookup_join(records, headers, [FILE]), "fields", fields)
     flaw = (
         F.when(F.length(record) == 0, "n_empty")
         .when(csv_text.has_odd_quotes(F.element_at("fields", -1)), "n_bad_quotes")
@@ -51,7 +54,7 @@ def validate_files(records: DataFrame) -> DataFrame:
         .groupBy(FILE, "n_fields", "is_page")
         .agg(
             F.count_if(is_data).alias("n_records"),
-            *(F.count_if(F.col("flaw") == name).alias(name) for name in ("n_empty", "n_bad_quotes", "n_long", "n_short")),
+            *(F.count_if(F.col("flaw") == name).alias(name) for name in _FLAW_COUNTS),
             F.count_if(is_data & ~csv_text.is_utf8(record)).alias("n_bad_utf8"),
         )
     )

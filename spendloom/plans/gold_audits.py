@@ -101,9 +101,8 @@ def reconcile_units(raw: DataFrame, gold: DataFrame) -> DataFrame:
 
 def compare_routes(staged: DataFrame, unified: DataFrame) -> DataFrame:
     """The hash keys for which the two gold tables have different row counts or budgets."""
-    both = union_all(
-        gold.select(SUPER_ID, YEAR, F.col("pim").alias(route)) for route, gold in (("staged", staged), ("unified", unified))
-    )
+    routes = {"staged": staged, "unified": unified}
+    both = union_all(gold.select(SUPER_ID, YEAR, F.col("pim").alias(route)) for route, gold in routes.items())
     sums = both.groupBy(SUPER_ID, YEAR).agg(
         F.count("staged").alias("n_staged"),
         F.count("unified").alias("n_unified"),

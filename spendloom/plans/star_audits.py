@@ -93,8 +93,11 @@ def amount_fates(bronze: DataFrame) -> DataFrame:
             IF(lost IS NULL, 'key_conflict', NULL), n_cells - 1, CAST(total - winner AS DECIMAL(28,2))
         ) AS (fate, n_cells, total)""",
     )
-    occurring = fates.where("fate IS NOT NULL AND n_cells > 0")
-    return occurring.groupBy(YEAR, "tipo_monto", "fate").agg(F.sum("n_cells").alias("n_cells"), *amounts.totals("total"))
+    return (
+        fates.where("fate IS NOT NULL AND n_cells > 0")
+        .groupBy(YEAR, "tipo_monto", "fate")
+        .agg(F.sum("n_cells").alias("n_cells"), amounts.total("total").alias("total"))
+    )
 
 
 def check_fact_key(bronze: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -41,7 +41,8 @@ def spend_by_department(star: Star) -> DataFrame:
     kind = F.col("tipo_monto")
     facts = star.fact.where(kind.isin("PIM", "DEVENGADO"))
     for dimension, attribute in ((GEOGRAPHY, "dpto_cod"), (CLASSIFIER, "generica")):
-        facts = lookup_join(facts, star.dimensions[dimension].select(dimension.id_column, attribute), [dimension.id_column])
+        members = star.dimensions[dimension].select(dimension.id_column, attribute)
+        facts = lookup_join(facts, members, [dimension.id_column])
     sums = facts.groupBy("dpto_cod", "generica", YEAR).agg(
         amounts.total_or_zero(F.when(kind == "PIM", F.col("monto"))).alias("pim"),
         amounts.total_or_zero(F.when(kind == "DEVENGADO", F.col("monto"))).alias("devengado"),

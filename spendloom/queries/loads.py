@@ -68,7 +68,7 @@ def csv_to_silver_run(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def silver_fact_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn bronze into the dense silver fact: one hash-keyed row per line, year and measure."""
-    return silver.load_silver(read_table(spark, data_dir, "spend_bronze", spread=True), Warehouse(spark, out_dir))
+    return silver.load_silver(read_table(spark, data_dir, "spend_bronze"), Warehouse(spark, out_dir))
 
 
 def silver_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:

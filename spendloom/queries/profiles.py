@@ -74,7 +74,7 @@ def varying_columns_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grain_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find step by step which columns must join the source key to identify a budget line."""
-    raw = read_table(spark, data_dir, "spend_raw", spread=True)
+    raw = read_table(spark, data_dir, "spend_raw")
     return grain.discover_grain(raw, SOURCE_KEY, _attributes(raw))
 
 
@@ -90,4 +90,5 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the source keys, units, projects and activities that hold a thousandth of the rows or more."""
-    return sketches.frequent_values(read_table(spark, data_dir, "spend_raw"), [SOURCE_KEY, UNIT, "act_proy", "componente"])
+    raw = read_table(spark, data_dir, "spend_raw")
+    return sketches.frequent_values(raw, [SOURCE_KEY, UNIT, "act_proy", "componente"])

@@ -49,7 +49,9 @@ def star_fact_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return star.load_star(_bronze(spark, data_dir, spread=True), Warehouse(spark, out_dir), strict=strict).fact
 
 
-def fact_insert_ignore(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+def fact_insert_ignore(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Add the revisions to the stored fact, skipping loaded keys; builds the star first if need be."""
     warehouse = Warehouse(spark, out_dir)
     if warehouse.current(star.STAR) is None:

@@ -18,10 +18,10 @@ from spendloom.streaming.daily_quality import DAILY_QUALITY, monitor_daily_quali
 from spendloom.streaming.fact_feed import STREAMED_FACT, feed_fact
 from spendloom.streaming.resource_registry import RESOURCE_REGISTRY, track_resources
 
+StreamingJob = Callable[[DataFrame, Warehouse], StreamingQuery]
 
-def _catch_up(
-    log: DataFrame, order_by: str, job: Callable[[DataFrame, Warehouse], StreamingQuery], dataset: str, out_dir: str | None
-) -> DataFrame:
+
+def _catch_up(log: DataFrame, order_by: str, job: StreamingJob, dataset: str, out_dir: str | None) -> DataFrame:
     warehouse = Warehouse(log.sparkSession, out_dir)
     backfill(log, order_by, f"{warehouse.root}/{dataset}/backfill", lambda stream: job(stream, warehouse))
     return warehouse.read(dataset)

@@ -7,8 +7,8 @@ last, says which folders now make up the dataset::
     <root>/<dataset>/<table>/<part>/...     ordinary Spark output
     <root>/<dataset>/_releases/<n>.json     the highest n is current
 
-A job that stops midway has changed nothing that a reader can see. Nothing is ever deleted; folders
-that the current release does not name can be expired by a storage policy. Each dataset has one
+A job that stops midway has changed nothing that a reader can see. Nothing is ever deleted here;
+:meth:`Warehouse.superseded` lists the folders that a storage policy may expire. Each dataset has one
 writer at a time.
 """
 
@@ -16,10 +16,11 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from spendloom.errors import ConcurrentWriteError, MissingInputError
 from spendloom.functions.columns import quote
-from spendloom.runtime import scratch_folder
+from spendloom.runtime import run_together, scratch_folder
 from spendloom.sources import csv_files
 from spendloom.sources.files import Files
 
@@ -78,6 +79,24 @@ class Release:
         self.tables[table] = self._write_part(table, df, partition_by, file_format)
         return self.read(table)
 
+    def write_partitions(
+        self, table: str, partition_by: Sequence[str], partitions: Mapping[tuple[object, ...], DataFrame]
+    ) -> DataFrame:
+        """Like :meth:`write`, from one DataFrame per combination of partition values.
+
+        ``partitionBy`` makes every task sort its output. These go straight to their folders.
+        """
+        part = self._new_part(table)
+
+        def save(values: tuple[object, ...], df: DataFrame) -> int:
+            folders = (f"{name}={_escape(str(value))}" for name, value in zip(partition_by, values))
+            return _save(df.drop(*partition_by), "/".join([self.folder, part, *folders]))
+
+        counts = run_together(self.spark, *(partial(save, *partition) for partition in partitions.items()))
+        fields = next(iter(partitions.values())).schema.jsonValue()["fields"]
+        self.tables[table] = StoredTable([part], fields, sum(counts), "parquet", [*partition_by])
+        return self.read(table)
+
     def append(self, table: str, df: DataFrame) -> DataFrame:
         """Add rows to a table without touching its files, and return the added rows as stored.
 
@@ -104,11 +123,26 @@ class Release:
         return reduce(DataFrame.unionByName, map(reader.load, paths)).selectExpr(*map(quote, schema.names))
 
     def _write_part(self, table: str, df: DataFrame, partition_by: Sequence[str], file_format: str) -> StoredTable:
-        part = f"{table}/{self.number:06d}-{uuid.uuid4().hex[:12]}"
-        written = Observation()
-        writer = df.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by)
-        writer.format(file_format).options(**_WRITE_OPTIONS[file_format]).save(f"{self.folder}/{part}")
-        return StoredTable([part], df.schema.jsonValue()["fields"], written.get["rows"], file_format, [*partition_by])
+        part = self._new_part(table)
+        n_rows = _save(df, f"{self.folder}/{part}", partition_by, file_format)
+        return StoredTable([part], df.schema.jsonValue()["fields"], n_rows, file_format, [*partition_by])
+
+    def _new_part(self, table: str) -> str:
+        return f"{table}/{self.number:06d}-{uuid.uuid4().hex[:12]}"
+
+
+def _escape(value: str) -> str:
+    """A partition value as Spark spells it in a folder name."""
+    escaped = (c if c.isalnum() or c == "_" or not c.isascii() else f"%{ord(c):02X}" for c in value)
+    return "".join(escaped) or "__HIVE_DEFAULT_PARTITION__"
+
+
+def _save(df: DataFrame, path: str, partition_by: Sequence[str] = (), file_format: str = "parquet") -> int:
+    """Write a new folder and return the number of rows in it."""
+    written = Observation()
+    writer = df.observe(written, F.count("*").alias("rows")).write.partitionBy(*partition_by)
+    writer.format(file_format).options(**_WRITE_OPTIONS[file_format]).save(path)
+    return written.get["rows"]
 
 
 class Warehouse:
@@ -121,13 +155,16 @@ class Warehouse:
 
     def current(self, dataset: str) -> Release | None:
         """The latest release of a dataset, if it has been published."""
-        folder = f"{self.root}/{dataset}"
-        published = [name for name in self._files.names(f"{folder}/_releases") if name.endswith(".json")]
-        if not published:
+        # Releases are numbered without gaps, and a stream makes too many of them to list each time.
+        beyond = 1
+        while self._has_release(dataset, beyond):
+            beyond *= 2
+        number = bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not self._has_release(dataset, n))
+        if number == 0:
             return None
-        content = json.loads(self._files.read_text(f"{folder}/_releases/{published[-1]}"))
+        content = json.loads(self._files.read_text(self._release_file(dataset, number)))
         tables = {name: StoredTable(**stored) for name, stored in content["tables"].items()}
-        return Release(self.spark, folder, content["number"], tables, content["notes"])
+        return Release(self.spark, f"{self.root}/{dataset}", number, tables, content["notes"])
 
     def require(self, dataset: str) -> Release:
         """The latest release of a dataset that a job cannot do without."""
@@ -153,8 +190,8 @@ class Warehouse:
         yield draft
         tables = {name: asdict(stored) for name, stored in draft.tables.items()}
         pending = f"{draft.folder}/_releases/{uuid.uuid4().hex}.pending"
-        self._files.write_text(pending, json.dumps({"number": draft.number, "tables": tables, "notes": draft.notes}))
-        if not self._files.move(pending, f"{draft.folder}/_releases/{draft.number:010d}.json"):
+        self._files.write_text(pending, json.dumps({"tables": tables, "notes": draft.notes}))
+        if not self._files.move(pending, self._release_file(dataset, draft.number)):
             raise ConcurrentWriteError(f"Another job published release {draft.number} of {draft.folder} first.")
 
     def write_table(
@@ -175,3 +212,27 @@ class Warehouse:
             else:
                 release.write(name, df, partition_by=partition_by, file_format=file_format)
         return release.read(name)
+
+    def compact(self, dataset: str) -> None:
+        """Rewrite each table that has been appended to as one folder. Stop its stream first."""
+        with self.publish(dataset, update=True) as release:
+            for name, stored in [*release.tables.items()]:
+                if len(stored.parts) > 1:
+                    rows = release.read(name)
+                    release.write(name, rows, partition_by=stored.partition_by, file_format=stored.file_format)
+
+    def superseded(self, dataset: str) -> list[str]:
+        """The table folders of earlier releases and stopped runs, which the current release does not use."""
+        release = self.require(dataset)
+        return [
+            f"{release.folder}/{table}/{name}"
+            for table, stored in release.tables.items()
+            for name in self._files.names(f"{release.folder}/{table}")
+            if f"{table}/{name}" not in stored.parts and int(name.partition("-")[0]) <= release.number
+        ]
+
+    def _release_file(self, dataset: str, number: int) -> str:
+        return f"{self.root}/{dataset}/_releases/{number:010d}.json"
+
+    def _has_release(self, dataset: str, number: int) -> bool:
+        return self._files.exists(self._release_file(dataset, number))

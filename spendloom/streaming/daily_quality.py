@@ -24,7 +24,11 @@ _MICROSECOND = timedelta(microseconds=1)
 
 
 def monitor_daily_quality(
-    revisions: DataFrame, warehouse: Warehouse, *, late_after: timedelta = timedelta(hours=24), interval: str | None = None
+    revisions: DataFrame,
+    warehouse: Warehouse,
+    *,
+    late_after: timedelta = timedelta(hours=24),
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Maintain, per UTC day of publication, the rows that came and the late, junk and keyless ones.
 

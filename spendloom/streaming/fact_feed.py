@@ -7,10 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendloom.layout import SOURCE_KEY
 from spendloom.operators.cleaning import screen_rows
-from spendloom.operators.duplicates import insert_ignore
 from spendloom.plans.dimensions import DimensionLookups, DimensionTables
 from spendloom.plans.rejects import REJECTED
-from spendloom.plans.star import FACT_KEY, fact_candidates
+from spendloom.plans.star import new_facts
 from spendloom.runtime import run_together
 from spendloom.sources.warehouse import Release, Warehouse
 from spendloom.streaming.sink import publish_batches
@@ -30,12 +29,11 @@ def feed_fact(
 
     def append_new_keys(batch: DataFrame, release: Release) -> None:
         accepted, rejected = screen_rows(batch, [SOURCE_KEY])
-
-        def append_facts() -> None:
-            candidates = fact_candidates(accepted, lookups, ["arrival_id"])
-            new = insert_ignore(candidates, release.get(STREAMED_FACT), [FACT_KEY], ["arrival_id", "precedence"])
-            release.append(STREAMED_FACT, new.drop("precedence"))
-
-        run_together(release.spark, append_facts, lambda: release.append(REJECTED, rejected))
+        fact, order_by = release.get(STREAMED_FACT), ["arrival_id", "precedence"]
+        run_together(
+            release.spark,
+            lambda: release.append(STREAMED_FACT, new_facts(accepted, lookups, fact, order_by)),
+            lambda: release.append(REJECTED, rejected),
+        )
 
     return publish_batches(lines, warehouse, STREAMED_FACT, append_new_keys, interval=interval)

@@ -33,7 +33,8 @@ def track_resources(
         F.max("requested_at").alias("last_seen"),
         F.count("*").alias("n_responses"),
     )
-    with session_setting(spark, "spark.sql.shuffle.partitions", state_partitions or spark.sparkContext.defaultParallelism):
+    state_partitions = state_partitions or spark.sparkContext.defaultParallelism
+    with session_setting(spark, "spark.sql.shuffle.partitions", state_partitions):
         return publish_batches(registry, warehouse, RESOURCE_REGISTRY, _upsert, interval=interval, output_mode="update")
 
 

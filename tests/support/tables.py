@@ -65,7 +65,8 @@ def run_sql(data_dir: str, statement: str, **replaced: pa.Table) -> pa.Table:
     with duckdb.connect() as connection:
         for name in (*EXTRACTS, *OTHER_TABLES):
             path = f"{data_dir}/{name}.parquet"
-            (connection.from_arrow(replaced[name]) if name in replaced else connection.read_parquet(path)).create_view(name)
+            table = connection.from_arrow(replaced[name]) if name in replaced else connection.read_parquet(path)
+            table.create_view(name)
         return connection.sql(statement).to_arrow_table()
 
 
@@ -83,8 +84,8 @@ def _comparable(value: object) -> object:
 def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
     """The same rows, each as often, in any order."""
     found, wanted = Counter(map(_comparable, rows_of(actual))), Counter(map(_comparable, expected))
-    missing, unexpected = list(wanted - found), list(found - wanted)
-    assert not (missing or unexpected), f"{len(missing)} missing {missing[:2]}; {len(unexpected)} extra {unexpected[:2]}"
+    missing, extra = list(wanted - found), list(found - wanted)
+    assert not (missing or extra), f"{len(missing)} missing {missing[:2]}; {len(extra)} extra {extra[:2]}"
 
 
 def physical_plan(df: DataFrame) -> str:

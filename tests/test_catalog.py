@@ -11,7 +11,14 @@ import pytest
 from spendloom.plans import downloads
 from spendloom.queries import catalog, streams
 from spendloom.sources.parquet import read_table
-from tests.support.plain_catalog import between_braces, by_period, declared_results, result_of, usable_answers, whole_object
+from tests.support.plain_catalog import (
+    between_braces,
+    by_period,
+    declared_results,
+    result_of,
+    usable_answers,
+    whole_object,
+)
 from tests.support.tables import assert_rows, moment, stored_rows
 
 NAMES = ["b 2022-2026", "a 2022_2026", "x 12022", "2022", "2022", "Guía de uso", "", None, "a.*%_(", "😀" * 50, "\uffff"]
@@ -66,7 +73,8 @@ def periods(data_dir, responses):
     latest = {response["subject"]: resources for response, resources in usable_answers(responses)}
 
     def sizes(dataset, period):
-        return [file["size_bytes"] for file in listing if file["dataset"] == dataset and period in file["file_name"][:-4]]
+        own_files = (file for file in listing if file["dataset"] == dataset)
+        return [file["size_bytes"] for file in own_files if period in file["file_name"][:-4]]
 
     return [
         (dataset, period, resource, sizes(dataset, period))
@@ -83,7 +91,8 @@ def test_payload_recovery(spark, data_dir, responses):
         success = answer.get("success") if isinstance(answer.get("success"), bool) else None
         return "plain" if body.strip() == candidate else "recovered", candidate, success
 
-    assert_rows(catalog.recover_json(spark, data_dir), [(row["request_id"], *recovered(row["body"])) for row in responses])
+    expected = [(row["request_id"], *recovered(row["body"])) for row in responses]
+    assert_rows(catalog.recover_json(spark, data_dir), expected)
 
 
 def test_found_packages(spark, data_dir, responses):
@@ -101,7 +110,8 @@ def test_found_packages(spark, data_dir, responses):
 def test_listed_resources(spark, data_dir, responses):
     expected = []
     for request, result in declared_results(responses, "package"):
-        texts = [[item.get(field) or "" for field in ("name", "id", "format")] for item in result.get("resources") or []]
+        items = result.get("resources") or []
+        texts = [[item.get(field) or "" for field in ("name", "id", "format")] for item in items]
         for number, (name, *rest) in enumerate(sorted(texts, key=lambda item: item[0], reverse=True), 1):
             period = next(iter(re.findall(r"20\d\d(?:_20\d\d)?", name)), "N/A")
             expected.append((request, number, period, *rest, name[:45]))
@@ -144,7 +154,8 @@ def test_download_plan_reuses_its_saved_map_unless_told_to_rediscover(spark, dat
     ]
     assert_rows(catalog.missing_period_plan(spark, data_dir, warehouse.root), missing)
 
-    silence, listing = read_table(spark, data_dir, "catalog_responses").limit(0), read_table(spark, data_dir, "landing_listing")
+    silence = read_table(spark, data_dir, "catalog_responses").limit(0)
+    listing = read_table(spark, data_dir, "landing_listing")
     assert_rows(downloads.plan_downloads(silence, listing, warehouse), missing)
     assert_rows(downloads.plan_downloads(silence, listing, warehouse, rediscover=True), [])
 

@@ -34,7 +34,8 @@ def test_bronze_load_matches_plain_python(spark, medium_data):
     assert_rows(loads.bronze_csv_load(spark, medium_data), packed(expected, BRONZE_COLUMNS))
 
 
-PIECES = [b",", b",", b'"', b'""', b"\n", b"\\", b" ", b"NA", "ñ".encode(), b"\xff", b"\xe2\x82", b"\xed\xa0\x80", b"\xf0"]
+INVALID_UTF8 = [b"\xff", b"\xe2\x82", b"\xed\xa0\x80", b"\xf0"]
+PIECES = [b",", b",", b'"', b'""', b"\n", b"\\", b" ", b"NA", "ñ".encode(), *INVALID_UTF8]
 
 
 @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=9).map(b"".join), min_size=200, max_size=400))

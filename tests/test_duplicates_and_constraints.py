@@ -29,11 +29,12 @@ def test_key_count_is_added_to_every_row(table):
 
 def test_clash_report_sorts_amounts_as_text_with_nulls_first(table):
     report = duplicates.grain_clash(table, "key", ["value"], ["-value"], k=3)
-    assert rows_of(report) == [("a", None, 3, 1), ("a", "1", 3, 2), ("a", "1", 3, 2), ("b", "9", 2, 4), ("b", "10", 2, 5)]
+    assert rows_of(report) == [("a", None, 3, 1), *[("a", "1", 3, 2)] * 2, ("b", "9", 2, 4), ("b", "10", 2, 5)]
 
 
 def test_most_common_never_mixes_rows(spark):
-    table = frame(spark, "key string, a string, b string", [("k", "1", "9"), ("k", "2", "2"), ("k", "2", "2"), ("k", "9", "1")])
+    rows = [("k", "1", "9"), ("k", "2", "2"), ("k", "2", "2"), ("k", "9", "1")]
+    table = frame(spark, "key string, a string, b string", rows)
     assert_rows(duplicates.most_common(table, ["key"], ["a", "b"]), [("k", "2", "2")])
 
 

@@ -42,6 +42,8 @@ def test_fixed_rows_stay(spark, empty_data, name, n_rows, last_figures):
     assert {row[-width:] for row in rows} == last_figures
 
 
-@pytest.mark.parametrize("name", ["fact_insert_ignore", "silver_fact_load", "stream_daily_quality", "unit_spending_clusters"])
+@pytest.mark.parametrize(
+    "name", ["fact_insert_ignore", "silver_fact_load", "stream_daily_quality", "unit_spending_clusters"]
+)
 def test_jobs_finish_without_rows(spark, empty_data, name):
     assert rows_of(named_queries()[name](spark, empty_data)) == []

@@ -9,7 +9,8 @@ from spendloom.errors import ConstraintError, MissingInputError
 from spendloom.sources import csv_files, jdbc
 from tests.support.tables import assert_rows, frame
 
-AWKWARD = [None, "", " ", " a ", '"', '""', 'a"b', "a,b", "a\nb", "a\r\nb", "\r", "a\r", "\\", 'a\\"', "#", "NaN", "007"]
+LINE_BREAKS = ["a\nb", "a\r\nb", "\r", "a\r"]
+AWKWARD = [None, "", " ", " a ", '"', '""', 'a"b', "a,b", *LINE_BREAKS, "\\", 'a\\"', "#", "NaN", "007"]
 VALUES = st.none() | st.text(' \t\r\n",\\#aÑ\u0303\xa0\ufeff😀', max_size=5)
 
 

@@ -18,7 +18,8 @@ def rates_of(rows, year):
     sums = defaultdict(lambda: np.zeros(2, dtype=object))
     for row in rows:
         sums[row["key_value"]] += [cents(row[f"{measure}_{year}"]) or Decimal(0) for measure in ("pim", "devengado")]
-    return {key: min(1.0, max(0.0, float(accrued / pim))) for key, (pim, accrued) in sums.items() if key is not None and pim > 0}
+    sums.pop(None, None)
+    return {key: min(1.0, max(0.0, float(accrued / pim))) for key, (pim, accrued) in sums.items() if pim > 0}
 
 
 @pytest.fixture(scope="module")
@@ -82,8 +83,15 @@ def test_planted_oddities_outscore_their_peers_and_are_explained(spark):
     def line(key, amount="1000", **changed):
         return {"key_value": key, "generica": None, **{f"{measure}_2024": amount for measure in MEASURES}, **changed}
 
-    planted = [line("huge", "90000000"), line("overpaid", girado_2024="2000"), line("elsewhere", "90000000", generica="6")]
-    scored = unusual_lines.score_lines(gold.staged_gold(extract(spark, RAW_COLUMNS, *[line("usual")] * 63, *planted)).accepted)
+    raw = extract(
+        spark,
+        RAW_COLUMNS,
+        *[line("usual")] * 63,
+        line("huge", "90000000"),
+        line("overpaid", girado_2024="2000"),
+        line("elsewhere", "90000000", generica="6"),
+    )
+    scored = unusual_lines.score_lines(gold.staged_gold(raw).accepted)
     assert_rows(
         scored.select("key_value", "n_peers", "score", "reason"),
         [
@@ -113,9 +121,9 @@ def test_label_variants_merge_and_a_foreign_label_does_not(spark):
     def units(code, names):
         return extract(spark, RAW_COLUMNS, *({"sec_ejec": code, "ejecutora_nombre": label} for label in names))
 
-    matched = labels.match_labels(
-        {"new": units("70", [name, name, "HOSPITAL CENTRAL", None, " "]), "old": units(" 070", [*variants, *["OFICINA DE RIE"] * 9])}
-    )
+    new = units("70", [name, name, "HOSPITAL CENTRAL", None, " "])
+    old = units(" 070", [*variants, *["OFICINA DE RIE"] * 9])
+    matched = labels.match_labels({"new": new, "old": old})
     assert_rows(
         matched.where("kind = 'unit' AND code = '70'").select("label", "preferred_label", "relation"),
         [

@@ -69,7 +69,8 @@ def test_quantiles_are_real_values_near_their_rank(spark, rough_data):
 
 def test_quantiles_keep_cents_that_a_double_would_lose(spark):
     base, count = Decimal("9000000000000000.01"), 200_000
-    table = spark.range(count).select((F.col("id") + base).cast("string").alias("pim_2024"), F.lit("-1").alias("pia_2024"))
+    amount = (F.col("id") + base).cast("string")
+    table = spark.range(count).select(amount.alias("pim_2024"), F.lit("-1").alias("pia_2024"))
     empty, filled = sorted(rows_of(sketches.amount_quantiles(table)))
 
     assert empty == ("pia", 2024, 0, None, None, None, None)

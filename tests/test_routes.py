@@ -48,7 +48,8 @@ def test_gold_load_reports_repeats_and_a_strict_one_publishes_nothing(spark, war
 
     gold.load_staged_gold(raw, warehouse)
     assert warehouse.require("gold").notes == {"repeated_super_ids": 1}
-    assert_rows(warehouse.read("gold", "rejected").select("pim_2024", "reject_reason"), [("N/D", "junk amount in pim_2024")])
+    rejected = warehouse.read("gold", "rejected")
+    assert_rows(rejected.select("pim_2024", "reject_reason"), [("N/D", "junk amount in pim_2024")])
 
 
 def test_the_audit_reaches_every_verdict(spark):
@@ -67,7 +68,10 @@ def test_the_audit_reaches_every_verdict(spark):
         filtered=sound.filtered.withColumn("pia_2022", F.lit(None).cast("decimal(18,2)")),
         gold=sound.gold.union(sound.gold),
     )
-    assert verdicts(broken) == [review, "ℹ️ Cleaned: 3 empty rows", review, review, "⚠️ 4 rows have nulls", *[review] * 4]
+    assert verdicts(broken) == [
+        *(review, "ℹ️ Cleaned: 3 empty rows", review, review, "⚠️ 4 rows have nulls"),
+        *(review, review, review, review),
+    ]
 
 
 @pytest.mark.parametrize(("twin", "keyed"), [("FULL", False), ("full ", True)])
@@ -102,7 +106,11 @@ def test_star_totals_and_their_reconciliation(spark, warehouse, either_scale):
     )
 
 
-@pytest.mark.parametrize("damage", [lambda fact: fact.union(fact), lambda fact: fact.withColumn("id_programa", F.lit(9))])
+@pytest.mark.parametrize(
+    "damage",
+    [lambda fact: fact.union(fact), lambda fact: fact.withColumn("id_programa", F.lit(9))],
+    ids=["repeated key", "unknown id"],
+)
 def test_a_star_with_broken_keys_is_not_published(spark, warehouse, monkeypatch, damage):
     sound = star.star_fact
     monkeypatch.setattr(star, "star_fact", lambda *inputs: damage(sound(*inputs)))

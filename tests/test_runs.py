@@ -75,9 +75,9 @@ def test_silver_run_matches_plain_python(spark, medium_data):
 
 
 def test_a_rerun_replaces_the_silver_rows_of_its_own_files_only(spark, warehouse):
-    def load(**amount_by_file):
+    def load(**amounts):
         header = ",".join([*LINE_KEY, "pim_2024"]).encode()
-        files = {path: [header, b"k,,,,," + amount] if amount else [b"<html>"] for path, amount in amount_by_file.items()}
+        files = {path: [header, b"k,,,,," + amount] if amount else [b"<html>"] for path, amount in amounts.items()}
         return silver.load_silver_by_file(record_table(spark, files), warehouse).select("file_path", "status", "total")
 
     assert_rows(load(page=None), [("page", "rejected", 0)])

@@ -25,8 +25,11 @@ def test_a_backfill_that_fails_within_a_batch_resumes_in_order(spark, warehouse,
         if len(batches) == 2:
             raise RuntimeError("executor lost")
 
+    def start(ids):
+        return publish_batches(ids, warehouse, "log", apply_batch)
+
     def run():
-        backfill(spark.range(9), "id", str(tmp_path / "feed"), lambda ids: publish_batches(ids, warehouse, "log", apply_batch))
+        backfill(spark.range(9), "id", str(tmp_path / "feed"), start)
 
     with pytest.raises(StreamingQueryException, match="executor lost"):
         run()

@@ -63,7 +63,8 @@ def test_known_headers_are_those_of_the_extracts(spark, small_data):
 
 
 def test_hash_keys_differ_in_how_they_treat_null_and_case(spark):
-    table, parts = frame(spark, "a string, b string, year int", [("x", "y", 2024), ("x", None, 2024)]), ["a", "b", "year"]
+    table = frame(spark, "a string, b string, year int", [("x", "y", 2024), ("x", None, 2024)])
+    parts = ["a", "b", "year"]
     assert_rows(
         table.select(keys.super_key(parts), keys.super_key(parts, "|"), keys.folded_key(parts), keys.fact_key(parts)),
         [
@@ -74,6 +75,7 @@ def test_hash_keys_differ_in_how_they_treat_null_and_case(spark):
 
 
 def test_row_digest_tells_apart_rows_whose_joined_text_is_the_same(spark):
-    rows = [("1", "12"), ("11", "2"), (None, "1"), ("1", None), ("", "1"), ("\ufffd", "1"), ("", "\ufffd1"), (None, None)]
+    values = [None, "", "1", "11", "12", "2", "\ufffd", "\ufffd1"]
+    rows = [(first, second) for first in values for second in values]
     table = frame(spark, "a string, b string", rows * 2)
     assert table.select(keys.row_digest(["a", "b"])).distinct().count() == len(rows)

@@ -31,6 +31,30 @@ def test_a_stopped_release_changes_none_of_its_tables(spark, warehouse):
     assert [warehouse.read("pair", table).count() for table in "ab"] == [1, 1]
 
 
+def test_compaction_keeps_rows_and_notes_and_supersedes_the_appended_folders(spark, warehouse):
+    for number in range(1, 6):
+        with warehouse.publish("t", update=True) as release:
+            release.append("t", spark.range(number, number + 1))
+            release.notes["last"] = number
+        assert warehouse.require("t").number == number
+    assert warehouse.superseded("t") == []
+
+    warehouse.compact("t")
+
+    assert_rows(warehouse.read("t"), [(number,) for number in range(1, 6)])
+    assert warehouse.require("t").notes == {"last": 5}
+    with warehouse.publish("t") as running:
+        running.write("t", spark.range(1))
+        assert warehouse.superseded("t") == release.paths("t")
+
+
+def test_partitions_written_one_by_one_keep_odd_values(spark, warehouse):
+    values = ["plain", "a/b=c %20", "año"]
+    with warehouse.publish("t") as release:
+        partitions = {(value,): frame(spark, "kind string, n int", [(value, 1)]) for value in values}
+        assert_rows(release.write_partitions("t", ["kind"], partitions), [(value, 1) for value in values])
+
+
 def test_the_slower_of_two_writers_is_refused(spark, warehouse):
     with pytest.raises(ConcurrentWriteError), warehouse.publish("t") as slow:
         slow.write("t", spark.range(1))
