@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions.columns import quote
-from spendloom.operators.joins import lookup_join, null_safe_lookup_join
+from spendloom.operators.joins import lookup_join, narrow_to_keys, null_safe_lookup_join
 from spendloom.operators.ordering import preview, sort_order, sort_report, with_rank
 from spendloom.runtime import Measured, checkpoint, measure
 
@@ -88,9 +88,7 @@ def unseen_rows(new: Measured, existing: DataFrame | None, key: Sequence[str]) -
     """
     if existing is None:
         return new.frame
-    known = existing.select(*key)
-    if new.fits_broadcast:
-        known = known.join(F.broadcast(new.frame.select(*key)), [*key], "left_semi")
+    known = narrow_to_keys(existing.select(*key), new, key)
     return new.frame.join(known, [*key], "left_anti").select(*new.frame.columns)
 
 

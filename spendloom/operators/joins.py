@@ -40,6 +40,14 @@ def null_safe_lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str],
     return joined.drop("_whole_key")
 
 
+def narrow_to_keys(rows: DataFrame, keys: Measured, on: Sequence[str]) -> DataFrame:
+    """Drop the rows that cannot match ``keys`` if that takes no shuffle; otherwise keep them all.
+
+    This only saves work ahead of a join that does the real matching.
+    """
+    return rows.join(F.broadcast(keys.frame.select(*on)), [*on], "left_semi") if keys.fits_broadcast else rows
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
     """Shuffle join in which a hot key's lookup row is repeated once per share of its rows.
 

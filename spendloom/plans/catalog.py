@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.columns import compute_once
 from spendloom.functions.json_text import inspect_object, is_bare_object, outer_braces, parse_json
-from spendloom.operators.duplicates import distinct_on
 
 # A year or a span of years in a resource's name. Listings know only the underscore form of a span.
 LISTED_PERIOD = "20[0-9]{2}(_20[0-9]{2})?"
@@ -31,15 +30,15 @@ def _or_empty(text: Column) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def _result(json_text: Column, fields: str) -> Column:
-    """The ``result`` of a well-formed answer that reports success, else null."""
-    return F.when(inspect_object(json_text)["success"], parse_json(json_text, f"result struct<{fields}>")["result"])
+def _result(payload: Column, fields: str) -> Column:
+    return parse_json(payload, f"result struct<{fields}>")["result"]
 
 
 def _json_answers(responses: DataFrame, endpoint: str, fields: str) -> DataFrame:
-    """The ``result`` of each answer of an endpoint that is declared as JSON."""
+    """The ``result`` of each answer of an endpoint that is declared as JSON; null unless it succeeded."""
+    body = F.col("body")
     declared = responses.where((F.col("endpoint") == endpoint) & F.col("content_type").ilike("%json%"))
-    return compute_once(declared, "result", _result(F.col("body"), fields))
+    return compute_once(declared, "result", F.when(inspect_object(body)["success"], _result(body, fields)))
 
 
 def recover_payloads(responses: DataFrame) -> DataFrame:
@@ -96,8 +95,7 @@ def probed_fields(responses: DataFrame) -> DataFrame:
     body = F.col("body")
     probes = responses.where(F.col("endpoint") == "records")
     probes = compute_once(probes, "succeeded", F.when(F.col("http_status") == 200, inspect_object(body)["success"]))
-    records = parse_json(body, f"result struct<{_RECORDS_RESULT}>")["result"]["records"]
-    probes = compute_once(probes, "records", F.when(F.col("succeeded"), records))
+    probes = compute_once(probes, "records", F.when(F.col("succeeded"), _result(body, _RECORDS_RESULT)["records"]))
     has_records = F.array_size("records") > 0
     return probes.select(
         "request_id",
@@ -108,30 +106,38 @@ def probed_fields(responses: DataFrame) -> DataFrame:
 
 
 def dataset_answers(responses: DataFrame) -> DataFrame:
-    """The usable answers about a ``dataset``, even those wrapped in HTML, with their ``resources``."""
+    """The usable answers about a ``dataset``, even those wrapped in HTML, with their JSON ``payload``."""
     packages = responses.where(F.col("endpoint") == "package")
-    payload = F.col("payload")
-    usable = compute_once(packages, "payload", outer_braces(F.col("body"))).where(inspect_object(payload)["success"])
-    resources = parse_json(payload, f"result struct<{_PACKAGE_RESULT}>")["result"]["resources"]
-    parsed = compute_once(usable, "resources", resources)
-    return parsed.select("request_id", "requested_at", F.col("subject").alias("dataset"), "resources")
+    candidates = compute_once(packages, "payload", outer_braces(F.col("body")))
+    usable = candidates.where(inspect_object(F.col("payload"))["success"])
+    return usable.select("request_id", "requested_at", F.col("subject").alias("dataset"), "payload")
+
+
+def resources_of(payload: Column) -> Column:
+    """The resources that an answer about a dataset lists."""
+    return _result(payload, _PACKAGE_RESULT)["resources"]
 
 
 def map_periods(answers: DataFrame) -> DataFrame:
-    """One resource per answer and period: the last one listed.
+    """One resource per answer and period: the last one listed. It is chosen within the row.
 
     A resource without a year in its name is its own period, with underscores for spaces.
     """
-    listed = answers.select("request_id", "dataset", F.posexplode("resources").alias("place", "resource"))
-    name = _or_empty(F.col("resource.name"))
-    resources = listed.select(
-        "request_id",
-        F.coalesce(F.regexp_substr(name, F.lit(MAPPED_PERIOD)), F.translate(name, " ", "_")).alias("period"),
-        "dataset",
-        F.col("resource.id").alias("resource_id"),
-        "resource.url",
-        name.alias("resource_name"),
-        F.upper(_or_empty(F.col("resource.format"))).alias("file_format"),
-        "place",
-    )
-    return distinct_on(resources, ["request_id", "period"], [F.desc("place")]).drop("place")
+
+    def described(resource: Column, place: Column) -> Column:
+        name = _or_empty(resource["name"])
+        return F.struct(
+            F.coalesce(F.regexp_substr(name, F.lit(MAPPED_PERIOD)), F.translate(name, " ", "_")).alias("period"),
+            place.alias("place"),
+            F.col("dataset"),
+            resource["id"].alias("resource_id"),
+            resource["url"].alias("url"),
+            name.alias("resource_name"),
+            F.upper(_or_empty(resource["format"])).alias("file_format"),
+        )
+
+    def is_last_of_period(resource: Column, index: Column) -> Column:
+        return ~F.get("by_period", index + 1)["period"].eqNullSafe(resource["period"])
+
+    by_period = compute_once(answers, "by_period", F.sort_array(F.transform(resources_of(F.col("payload")), described)))
+    return by_period.select("request_id", F.inline(F.filter("by_period", is_last_of_period))).drop("place")

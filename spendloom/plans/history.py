@@ -23,11 +23,11 @@ from spendloom.layout import (
 )
 from spendloom.operators.cleaning import Screened, amounts_lenient, screen_rows
 from spendloom.operators.components import component_roots
-from spendloom.operators.joins import lookup_join
+from spendloom.operators.joins import lookup_join, narrow_to_keys
 from spendloom.operators.reshape import melt_positive, union_all, unpivot_years, whole_measure
 from spendloom.plans.budget_reports import INVESTMENT_PROJECT
 from spendloom.plans.gold import with_decimal_amounts
-from spendloom.runtime import checkpoint
+from spendloom.runtime import checkpoint, measure
 
 BUDGET_AND_ACCRUALS = ("pim", "devengado")
 
@@ -73,7 +73,9 @@ def restatements(raw: DataFrame, history: DataFrame) -> DataFrame:
         sums = (amounts.total(c.name).alias(f"{c.measure}_{side}_{c.year}") for c in columns)
         return amounts_lenient(once.distinct(), names).groupBy(SOURCE_KEY).agg(*sums)
 
-    both = stated(with_bronze_names(raw), "raw").join(stated(with_bronze_names(history), "history"), SOURCE_KEY)
+    in_history = measure(stated(with_bronze_names(history), "history"))
+    in_raw = stated(narrow_to_keys(raw, in_history, [SOURCE_KEY]), "raw")
+    both = in_raw.join(in_history.frame, SOURCE_KEY)
     compared = unpivot_years(both, ["pim_raw", "pim_history", "devengado_raw", "devengado_history"])
     return compared.where("pim_raw != pim_history OR devengado_raw != devengado_history")
 

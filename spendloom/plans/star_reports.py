@@ -33,7 +33,9 @@ def pivot_to_wide(fact: DataFrame, layout: Layout) -> DataFrame:
     """One row per source key, with a column for each year and type of ``layout``, in stage order."""
     stage = {measure: place for place, measure in enumerate(MEASURES)}
     columns = sorted(layout.amounts, key=lambda column: (column.year, stage.get(column.measure, len(stage))))
-    return conditional_totals(fact, dict.fromkeys((first_word(c), c.year) for c in columns), by=[SOURCE_KEY])
+    cells = dict.fromkeys((first_word(column), column.year) for column in columns)
+    # A key has at most one fact per cell, and those narrow rows are cheaper to move than half-empty wide ones.
+    return conditional_totals(fact.repartition(SOURCE_KEY), cells, by=[SOURCE_KEY])
 
 
 def spend_by_department(star: Star) -> DataFrame:

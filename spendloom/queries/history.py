@@ -39,8 +39,7 @@ def layout_union(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
 def history_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the source keys and years that the raw and the long-run extract state differently."""
-    raw = read_table(spark, data_dir, "spend_raw", spread=True)
-    return history.restatements(raw, read_table(spark, data_dir, "spend_history"))
+    return history.restatements(read_table(spark, data_dir, "spend_raw"), read_table(spark, data_dir, "spend_history"))
 
 
 def project_cumulative_spend(spark: SparkSession, data_dir: str) -> DataFrame:

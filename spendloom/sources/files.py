@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -44,6 +45,16 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
+    def data_files(self, path: str) -> Iterator[str]:
+        """The files under ``path`` that Spark would read, listed only as far as they are consumed."""
+        system, location = self._locate(path)
+        entries = system.listStatusIterator(location)
+        while entries.hasNext():
+            entry = entries.next()
+            if not entry.getPath().getName().startswith(("_", ".")):
+                child = entry.getPath().toString()
+                yield from self.data_files(child) if entry.isDirectory() else [child]
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents."""
         system, location = self._locate(path)

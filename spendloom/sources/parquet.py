@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,12 +33,13 @@ def read_parquet(spark: SparkSession, path: str, *, spread: bool = False) -> Dat
     files.require(path)
     table = spark.read.parquet(path)
     tasks = min(spark.sparkContext.defaultParallelism, _MAX_SPREAD_TASKS)
-    return table.repartition(tasks) if spread and _has_fewer_row_groups(table, files, tasks // 2) else table
+    return table.repartition(tasks) if spread and _has_fewer_row_groups(path, files, tasks // 2) else table
 
 
-def _has_fewer_row_groups(table: DataFrame, files: Files, wanted: int) -> bool:
-    paths = table.inputFiles()
-    return len(paths) < wanted and sum(files.row_groups(unquote(path)) for path in paths) < wanted
+def _has_fewer_row_groups(path: str, files: Files, wanted: int) -> bool:
+    """Reads footers only until enough are found. A pattern is taken to match enough."""
+    running_total = accumulate(map(files.row_groups, files.data_files(path)))
+    return files.exists(path) and all(found < wanted for found in running_total)
 
 
 def listing_signature(spark: SparkSession, path: str) -> str:

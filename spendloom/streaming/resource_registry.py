@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendloom.plans.catalog import dataset_answers
+from spendloom.plans.catalog import dataset_answers, resources_of
 from spendloom.runtime import checkpoint, session_setting
 from spendloom.sources.warehouse import Release, Warehouse
 from spendloom.streaming.sink import publish_batches
@@ -26,7 +26,7 @@ def track_resources(
     for good; the default is one per core.
     """
     spark = responses.sparkSession
-    ids = F.array_distinct(F.array_compact("resources.id"))
+    ids = F.array_distinct(F.array_compact(resources_of(F.col("payload"))["id"]))
     listings = dataset_answers(responses).select("dataset", "requested_at", F.explode(ids).alias("resource_id"))
     registry = listings.groupBy(*_RESOURCE).agg(
         F.min("requested_at").alias("first_seen"),
