@@ -38,11 +38,12 @@ def _is_usual_zero(cell: str) -> str:
 
 
 def _screened_number(cell: str) -> str:
-    # Besides blanks, the cast refuses only a zero with a large exponent, such as 0e50.
-    return f"IF({_is_usual_zero(cell)}, {_ZERO}, coalesce(try_cast(nullif({cell}, '') AS {MONEY}), {_ZERO}))"
+    # The prefixes of '0.0' cover most cells. Of the rest, the cast refuses only zeros such as 0e50.
+    return f"coalesce(IF(startswith('0.0', {cell}), NULL, try_cast({cell} AS {MONEY})), {_ZERO})"
 
 
 def _number(cell: str) -> str:
+    # The cast takes a zero with a large exponent, such as 0e50, for an overflow.
     value = f"coalesce(try_cast({cell} AS {MONEY}), IF(try_cast({cell} AS DOUBLE) = 0, {_ZERO}, NULL))"
     return rf"CASE WHEN {_is_usual_zero(cell)} THEN {_ZERO} WHEN {cell} RLIKE r'\A{_NUMBER}\z' THEN {value} END"
 

@@ -63,8 +63,16 @@ def clean_labels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def read_amounts(df: DataFrame, columns: Sequence[str], reader: Callable[[str], Column]) -> DataFrame:
-    """Replace text columns by what a reader of :mod:`spendloom.functions.amounts` makes of them."""
-    return df.withColumns({name: reader(name) for name in columns})
+    """Replace text columns by what a reader of :mod:`spendloom.functions.amounts` makes of them.
+
+    As the output of a generator, each cell is read once, and in a method of its own. In a plain
+    projection, the casts and whatever uses them grow into one method too large for the JVM to compile.
+    """
+    if not columns:
+        return df
+    values = F.inline(F.array(F.struct(*(reader(name).alias(name) for name in columns))))
+    others = (quote(name) for name in df.columns if name not in columns)
+    return df.select(*others, values).selectExpr(*map(quote, df.columns))
 
 
 def amounts_blank_as_zero(df: DataFrame, columns: Sequence[str]) -> DataFrame:

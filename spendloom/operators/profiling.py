@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions import amounts
-from spendloom.functions.columns import array_of, constant_array, constant_rows, quote, where_wide
+from spendloom.functions.columns import array_of, constant_array, constant_rows, where_wide
 from spendloom.functions.keys import row_digest
 from spendloom.layout import YEAR, Layout
 
@@ -68,29 +68,38 @@ def column_completeness(df: DataFrame) -> DataFrame:
 
     The extra row ``*`` counts the rows with at least one such cell.
     """
-    flaws = {
-        "n_null": "{0} IS NULL",
-        "n_empty": "trim({0}) = ''",
-        "n_padded": "octet_length(trim({0})) BETWEEN 1 AND octet_length({0}) - 1",
-    }
-    in_row = (
-        F.expr(" OR ".join(test.format(quote(column)) for column in df.columns)).alias(f"row_{name}")
-        for name, test in flaws.items()
+    bits = {"n_null": 1, "n_empty": 2, "n_padded": 4}
+
+    def flaw(cell: Column) -> Column:
+        spaced = F.when(F.trim(cell) == "", bits["n_empty"]).otherwise(bits["n_padded"])
+        has_edge = (cell == "") | cell.startswith(" ") | cell.endswith(" ")
+        return F.when(cell.isNull(), bits["n_null"]).when(has_edge, spaced).otherwise(0)
+
+    def count_with(flaws: str, bit: int) -> Column:
+        return F.sum(F.when(F.col(flaws).bitwiseAND(bit) > 0, F.col("n")))
+
+    row_flaws = F.aggregate("cells", F.lit(0), lambda so_far, cell: so_far.bitwiseOR(flaw(cell)))
+    tallies = (
+        df.select(array_of(df.columns).alias("cells"))
+        .withColumn("row_flaws", row_flaws)
+        .select("row_flaws", F.posexplode("cells").alias(PLACE, CELL))
+        .groupBy(PLACE, "row_flaws", flaw(F.col(CELL)).alias("cell_flaw"))
+        .agg(F.count("*").alias("n"), F.max(F.length(CELL)).alias("max_length"))
     )
     profile = per_column(
-        cells_of(df.select("*", *in_row), df.columns, *(f"row_{name}" for name in flaws)),
+        tallies,
         df.columns,
-        F.count("*").alias("n_rows"),
-        F.max(F.length(CELL)).alias("max_length"),
-        *(F.count_if(F.expr(test.format(CELL))).alias(name) for name, test in flaws.items()),
-        *(F.count_if(f"row_{name}").alias(f"row_{name}") for name in flaws),
+        F.sum("n").alias("n_rows"),
+        F.max("max_length").alias("max_length"),
+        *(count_with("cell_flaw", bit).alias(name) for name, bit in bits.items()),
+        *(count_with("row_flaws", bit).alias(f"row_{name}") for name, bit in bits.items()),
     )
     is_summary = F.grouping("column_name") == 1
-    counts = (F.when(is_summary, F.max(f"row_{name}")).otherwise(F.max(name)).alias(name) for name in flaws)
+    counts = (F.when(is_summary, F.max(f"row_{name}")).otherwise(F.max(name)).alias(name) for name in bits)
     report = profile.rollup("column_name").agg(
         F.max("n_rows").alias("n_rows"), *counts, F.max("max_length").alias("max_length")
     )
-    return report.fillna({"column_name": "*", "n_rows": 0, **dict.fromkeys(flaws, 0)})
+    return report.fillna({"column_name": "*", "n_rows": 0, **dict.fromkeys(bits, 0)})
 
 
 def control_totals(df: DataFrame) -> DataFrame:

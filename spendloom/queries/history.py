@@ -27,7 +27,7 @@ def dictionary_conformance(spark: SparkSession, data_dir: str, separator: str =
 
 def history_melt(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Turn the fourteen-year layout into a sparse long table that keeps all seven measures apart."""
-    cells = history.melt_history(read_table(spark, data_dir, "spend_history"))
+    cells = history.melt_history(read_table(spark, data_dir, "spend_history", spread=True))
     return publish_rejects(Warehouse(spark, out_dir), "history_melt", cells, strict=strict)
 
 
