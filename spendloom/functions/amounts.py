@@ -92,7 +92,7 @@ def screened_number(column: str) -> Column:
 def unrounded_sign(column: str, value: Column) -> Column:
     """The sign, -1, 0 or 1, of a number as written, given its ``value`` in cents.
 
-    ``0.004`` is positive although it rounds to 0.00. Without a value the sign is 0.
+    ``0.004`` is positive although its value is 0.00. Without a value the sign is 0.
     """
     cell = F.col(quote(column))
     below_half_a_cent = (value == 0) & cell.rlike(rf"\A{_NONZERO_MANTISSA}")
@@ -117,7 +117,7 @@ def junk_flags(columns: Sequence[str]) -> Column:
 def has_junk(columns: Sequence[str]) -> Column:
     """Whether any of the named cells of a row is junk.
 
-    The cells are joined and judged together, so the generated code stays small for any number of
+    The cells are joined and tested together, so the generated code stays small for any number of
     columns, and one match clears nearly every row. The patterns count the separators, so a cell that
     contains one cannot pass as two.
     """

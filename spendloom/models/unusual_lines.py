@@ -21,14 +21,15 @@ from spendloom.plans.gold import SUPER_ID
 
 PEERS = (YEAR, "nivel_gobierno", "generica")
 
+_SIZE = 0
 _STAGES = [SHORT_MEASURE_NAMES.get(measure, measure) for measure in MEASURES]
 
 
 def _traits() -> list[Column]:
-    """Each trait as the name of its band. The bands of a trait are few, whatever the data."""
+    """The band of a line's size, execution, budget change and stage order. Each has few bands."""
     pia, pim, accrued = F.col("pia"), F.col("pim"), F.col("devengado")
     largest = F.greatest(*map(F.abs, _STAGES), F.lit(1))
-    size = F.format_string("largest amount has %d digits", F.floor(F.log10(largest)) + 1)
+    size = F.format_string("amounts in the order of 1e%02d", F.floor(F.log10(largest)))
     fifths = F.least(F.floor(ratio(accrued, pim) * 5), F.lit(4))
     execution = (
         F.when(accrued <= 0, "nothing accrued")
@@ -71,10 +72,12 @@ def _peer_norms(lines: DataFrame) -> DataFrame:
     """One row per peer group: its size, and the surprise of each band that occurs in it."""
     bands = lines.select(*PEERS, F.posexplode("bands").alias("trait", "band"))
     trait = Window.partitionBy(*PEERS, "trait")
+    # Being smaller than usual is no reason for an audit. The names of the size bands sort by size.
+    is_small = (F.col("trait") == _SIZE) & (F.col("band") < F.max_by("band", F.struct("count", "band")).over(trait))
     histograms = (
         bands.groupBy(*PEERS, "trait", "band")
         .count()
-        .withColumn("bits", F.log2(F.max("count").over(trait) / F.col("count")))
+        .withColumn("bits", F.when(is_small, 0.0).otherwise(F.log2(F.max("count").over(trait) / F.col("count"))))
         .withColumn("n_peers", F.sum("count").over(trait))
     )
     return histograms.groupBy(*PEERS).agg(

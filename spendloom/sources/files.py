@@ -45,6 +45,12 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The last path, in name order, that matches a pattern."""
+        system, location = self._locate(pattern)
+        matches = system.globStatus(location)
+        return matches[-1].getPath().toString() if matches else None
+
     def data_files(self, path: str) -> Iterator[str]:
         """The files under ``path`` that Spark would read, listed only as far as they are consumed."""
         system, location = self._locate(path)

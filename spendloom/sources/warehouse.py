@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import json
 import uuid
-from bisect import bisect_left
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -155,16 +154,13 @@ class Warehouse:
 
     def current(self, dataset: str) -> Release | None:
         """The latest release of a dataset, if it has been published."""
-        # Releases are numbered without gaps, and a stream makes too many of them to list each time.
-        beyond = 1
-        while self._has_release(dataset, beyond):
-            beyond *= 2
-        number = bisect_left(range(1, beyond), True, beyond // 2, key=lambda n: not self._has_release(dataset, n))
-        if number == 0:
+        folder = f"{self.root}/{dataset}"
+        latest = self._files.last_match(f"{folder}/_releases/[0-9]*.json")
+        if latest is None:
             return None
-        content = json.loads(self._files.read_text(self._release_file(dataset, number)))
+        content = json.loads(self._files.read_text(latest))
         tables = {name: StoredTable(**stored) for name, stored in content["tables"].items()}
-        return Release(self.spark, f"{self.root}/{dataset}", number, tables, content["notes"])
+        return Release(self.spark, folder, content["number"], tables, content["notes"])
 
     def require(self, dataset: str) -> Release:
         """The latest release of a dataset that a job cannot do without."""
@@ -190,8 +186,8 @@ class Warehouse:
         yield draft
         tables = {name: asdict(stored) for name, stored in draft.tables.items()}
         pending = f"{draft.folder}/_releases/{uuid.uuid4().hex}.pending"
-        self._files.write_text(pending, json.dumps({"tables": tables, "notes": draft.notes}))
-        if not self._files.move(pending, self._release_file(dataset, draft.number)):
+        self._files.write_text(pending, json.dumps({"number": draft.number, "tables": tables, "notes": draft.notes}))
+        if not self._files.move(pending, f"{draft.folder}/_releases/{draft.number:010d}.json"):
             raise ConcurrentWriteError(f"Another job published release {draft.number} of {draft.folder} first.")
 
     def write_table(
@@ -230,9 +226,3 @@ class Warehouse:
             for name in self._files.names(f"{release.folder}/{table}")
             if f"{table}/{name}" not in stored.parts and int(name.partition("-")[0]) <= release.number
         ]
-
-    def _release_file(self, dataset: str, number: int) -> str:
-        return f"{self.root}/{dataset}/_releases/{number:010d}.json"
-
-    def _has_release(self, dataset: str, number: int) -> bool:
-        return self._files.exists(self._release_file(dataset, number))

@@ -1,5 +1,6 @@
 from collections import defaultdict
 from decimal import Decimal
+from math import log2
 
 import numpy as np
 import pytest
@@ -88,6 +89,7 @@ def test_planted_oddities_outscore_their_peers_and_are_explained(spark):
         RAW_COLUMNS,
         *[line("usual")] * 63,
         line("huge", "90000000"),
+        line("tiny", "1"),
         line("overpaid", girado_2024="2000"),
         line("elsewhere", "90000000", generica="6"),
     )
@@ -95,9 +97,10 @@ def test_planted_oddities_outscore_their_peers_and_are_explained(spark):
     assert_rows(
         scored.select("key_value", "n_peers", "score", "reason"),
         [
-            *[("usual", 65, 0.0, None)] * 63,
-            ("huge", 65, 6.0, "largest amount has 8 digits"),
-            ("overpaid", 65, 6.0, "girado above devengado"),
+            *[("usual", 66, 0.0, None)] * 63,
+            ("tiny", 66, 0.0, None),
+            ("huge", 66, log2(64), "amounts in the order of 1e07"),
+            ("overpaid", 66, log2(65), "girado above devengado"),
             ("elsewhere", 1, 0.0, None),
         ],
     )

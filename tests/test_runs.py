@@ -9,6 +9,7 @@ import pytest
 from spendloom import cli
 from spendloom.layout import BRONZE_COLUMNS, LINE_KEY, RAW_COLUMNS
 from spendloom.plans import gold, runs, silver
+from spendloom.plans.dimensions import JOIN_CODES
 from spendloom.queries import loads, sql
 from tests.support import plain_csv
 from tests.support.plain_amounts import cents
@@ -88,6 +89,24 @@ def test_a_rerun_replaces_the_silver_rows_of_its_own_files_only(spark, warehouse
     assert_rows(warehouse.read(silver.SILVER_BY_FILE).select("file_path", "monto"), [("a", 10), ("b", 2)])
 
 
+def test_odd_header_names_stop_neither_the_silver_nor_the_star_run(spark, tmp_path):
+    extra = ["anio", "monto", "???", "a.b`c", "saldo_2024"]
+    names = [*dict.fromkeys([*LINE_KEY, *JOIN_CODES]), *extra]
+    files = {"v2/odd.csv": [",".join(names).encode(), ",".join(["7"] * len(names)).encode()]}
+    record_table(spark, files).write.parquet(str(tmp_path / "csv_records.parquet"))
+
+    assert_rows(loads.csv_to_silver_run(spark, str(tmp_path)), [("v2/odd.csv", "keyed", 1, 7, 0)])
+    assert_rows(loads.csv_to_star_run(spark, str(tmp_path)), [(2024, "SALDO", 1, 7, 1)])
+
+
+def test_runs_over_nothing_but_error_pages_give_empty_tables(spark, tmp_path):
+    files = {"v1/page.csv": [b"<html>", b"</html>"], "v2/page.csv": [b"<html>"]}
+    record_table(spark, files).write.parquet(str(tmp_path / "csv_records.parquet"))
+
+    assert_rows(loads.csv_to_gold_run(spark, str(tmp_path)).drop("layer"), [(0, 0, 0, 0)] * 5)
+    assert_rows(loads.csv_to_star_run(spark, str(tmp_path)), [])
+
+
 def test_stages_are_built_again_only_when_something_before_them_changed(spark, warehouse):
     stages = {name: lambda name=name: warehouse.write_table(name, spark.range(1)) for name in "abc"}
 
