@@ -48,23 +48,22 @@ def foreign_key_violations(df: DataFrame, keys: Sequence[ForeignKey]) -> DataFra
     def tagged(key: ForeignKey) -> list[Column]:
         return [F.lit(key.name).alias("dimension_name"), array_of(key.columns).cast("array<string>").alias("member")]
 
-    used = df.select(F.inline(F.array(*(F.struct(*tagged(key)) for key in keys))))
-    counted = used.groupBy("dimension_name", "member").agg(F.count("*").alias("rows"))
-    members = union_all(key.parent.select(*tagged(key), F.lit(True).alias("found")) for key in keys).distinct()
-    has_null = F.exists("member", F.isnull)
-    missing = ~has_null & F.col("found").isNull()
-    report = (
-        counted.join(members, ["dimension_name", "member"], "left")
-        .groupBy("dimension_name")
-        .agg(
-            F.sum(F.when(has_null, F.col("rows"))).alias("n_null"),
-            F.sum(F.when(~has_null, F.col("rows"))).alias("n_checked"),
-            F.sum(F.when(missing, F.col("rows"))).alias("n_violations"),
-            F.count_if(missing).alias("n_missing_keys"),
-        )
-    )
+    used = df.select(F.inline(F.array(*(F.struct(*tagged(key)) for key in keys))), F.lit(1).alias("rows"))
+    known = (key.parent.select(*tagged(key), F.lit(True).alias("found")) for key in keys)
     names = constant_rows(df.sparkSession, ({"dimension_name": key.name} for key in keys), "dimension_name: string")
-    return names.join(report, "dimension_name", "left").fillna(0)
+    members = (
+        union_all([used, *known, names])
+        .groupBy("dimension_name", "member")
+        .agg(F.count("rows").alias("rows"), F.max("found").alias("found"))
+    )
+    rows, has_null = F.col("rows"), F.exists("member", F.isnull)
+    is_missing = ~has_null & F.isnull("found")
+    return members.groupBy("dimension_name").agg(
+        F.sum(F.when(has_null, rows).otherwise(0)).alias("n_null"),
+        F.sum(F.when(~has_null, rows).otherwise(0)).alias("n_checked"),
+        F.sum(F.when(is_missing, rows).otherwise(0)).alias("n_violations"),
+        F.count_if(is_missing).alias("n_missing_keys"),
+    )
 
 
 def verify_foreign_keys(df: DataFrame, keys: Sequence[ForeignKey]) -> None:

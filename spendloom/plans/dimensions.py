@@ -111,17 +111,17 @@ def build_dimensions(bronze: DataFrame, dimensions: Sequence[Dimension] = DIMENS
     return dict(zip(dimensions, tables))
 
 
-def write_dimension(release: Release, dimension: Dimension, bronze: DataFrame) -> DataFrame:
+def write_dimension(release: Release, dimension: Dimension, table: DataFrame) -> DataFrame:
     """Store a dimension in a release, and stop unless its id is a primary key."""
-    table = release.write(dimension.table, dimension.build(bronze))
-    verify_primary_key(table, [dimension.id_column])
-    return table
+    stored = release.write(dimension.table, table)
+    verify_primary_key(stored, [dimension.id_column])
+    return stored
 
 
 def load_dimension(bronze: DataFrame, warehouse: Warehouse, dimension: Dimension) -> DataFrame:
     """Replace a dimension that is published on its own."""
     with warehouse.publish(dimension.table) as release:
-        return write_dimension(release, dimension, bronze)
+        return write_dimension(release, dimension, dimension.build(bronze))
 
 
 def extend_dimension(rows: DataFrame, warehouse: Warehouse, dimension: Dimension, dataset: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -14,24 +15,29 @@ from spendloom.sources.warehouse import Release, Warehouse
 REJECTED = "rejected"
 
 
-def set_aside(release: Release, rejected: DataFrame, *, strict: bool = False, table: str = REJECTED) -> None:
-    """Store rejected rows. A strict load stops if there are any, which abandons its release."""
+def set_aside(
+    release: Release, rejected: DataFrame, *alongside: Callable[[], object], strict: bool = False, table: str = REJECTED
+) -> None:
+    """Store rejected rows, and run the load's other writes ``alongside``.
+
+    A strict load stores them first. If there are any it stops there, which abandons its release.
+    """
+    if not strict:
+        run_together(release.spark, *alongside, lambda: release.write(table, rejected))
+        return
     release.write(table, rejected)
-    count = release.tables[table].n_rows
-    if strict and count:
+    if count := release.tables[table].n_rows:
         raise RejectedRowsError(f"{count} rows were rejected and nothing was published; see {release.paths(table)[0]}.")
+    run_together(release.spark, *alongside)
 
 
 def write_screened(
     release: Release, table: str, rows: Screened, *, strict: bool = False, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Write the accepted rows as ``table`` and the others aside; return the table as stored."""
-    stored, _ = run_together(
-        release.spark,
-        lambda: release.write(table, rows.accepted, partition_by=partition_by),
-        lambda: set_aside(release, rows.rejected, strict=strict),
-    )
-    return stored
+    write_accepted = partial(release.write, table, rows.accepted, partition_by=partition_by)
+    set_aside(release, rows.rejected, write_accepted, strict=strict)
+    return release.read(table)
 
 
 def publish_screened(

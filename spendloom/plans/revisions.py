@@ -12,7 +12,7 @@ from spendloom.operators.joins import null_safe_lookup_join
 from spendloom.operators.reshape import union_all
 from spendloom.plans.ingest import BRONZE
 from spendloom.plans.rejects import set_aside
-from spendloom.runtime import checkpoint, run_together
+from spendloom.runtime import checkpoint
 from spendloom.sources.warehouse import Warehouse
 
 REJECTED_REVISIONS = "rejected_revisions"
@@ -52,10 +52,9 @@ def upsert_revisions(revisions: DataFrame, warehouse: Warehouse, *, strict: bool
     """
     accepted, rejected = screen_rows(revisions, [SOURCE_KEY])
     with warehouse.publish(BRONZE, update=True) as release:
-        stored = release.read(BRONZE)
-        merged, _ = run_together(
-            release.spark,
-            lambda: release.write(BRONZE, merge_revisions(stored, accepted)),
-            lambda: set_aside(release, rejected, strict=strict, table=REJECTED_REVISIONS),
-        )
-    return merged
+
+        def write_merged() -> None:
+            release.write(BRONZE, merge_revisions(release.read(BRONZE), accepted))
+
+        set_aside(release, rejected, write_merged, strict=strict, table=REJECTED_REVISIONS)
+    return release.read(BRONZE)

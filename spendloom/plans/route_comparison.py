@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,10 +46,12 @@ def key_candidates(raw: DataFrame) -> DataFrame:
         (gold.GOLD, gold.staged_gold(raw).accepted, [gold.SUPER_ID]),
         (gold.UNIFIED_GOLD, gold.unified_gold(raw).accepted, [gold.SUPER_ID]),
     ]
-    report = union_all(
-        side_by_side(key_uniqueness(table, key), null_rows(table, key).drop("n_rows")).select(
-            F.lit(name).alias("table_name"), F.lit(", ".join(key)).alias("key_columns"), "*"
-        )
-        for name, table, key in candidates
-    )
+    report = union_all(_key_figures(*candidate) for candidate in candidates).fillna(0)
     return report.withColumn("is_primary_key", F.col("n_rows") == F.col("n_keys"))
+
+
+def _key_figures(name: str, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    figures = key_uniqueness(table, key)
+    if any(table.schema[column].nullable for column in key):
+        figures = side_by_side(figures, null_rows(table, key).drop("n_rows"))
+    return figures.select(F.lit(name).alias("table_name"), F.lit(", ".join(key)).alias("key_columns"), "*")

@@ -1,4 +1,5 @@
-SELECT table_name, key_columns, count(*) AS n_rows, count(DISTINCT parts) FILTER (list_count(parts) = len(parts)) AS n_keys,
+SELECT table_name, key_columns, count(*) AS n_rows,
+       count(DISTINCT parts) FILTER (list_count(parts) = len(parts)) AS n_keys,
        count(*) FILTER (list_count(parts) < len(parts)) AS n_null_rows, n_rows = n_keys AS is_primary_key
 FROM (
     SELECT 'raw', 'key_value', [key_value] FROM spend_raw

@@ -15,7 +15,8 @@ raw AS (
             act_proy AS producto_proyecto, act_proy_nombre AS producto_proyecto_nombre,
             componente AS actividad_accion_obra, componente_nombre AS actividad_accion_obra_nombre,
             fuente_financ AS rubro, fuente_financ_nombre AS rubro_nombre,
-            fuente_financ_agregada AS fuente_financiamiento, fuente_financ_agregada_nombre AS fuente_financiamiento_nombre,
+            fuente_financ_agregada AS fuente_financiamiento,
+            fuente_financ_agregada_nombre AS fuente_financiamiento_nombre,
             categ_gasto AS categoria_gasto, categ_gasto_nombre AS categoria_gasto_nombre
         )
         FROM ({{typed_raw}})

@@ -4,7 +4,10 @@ WITH wide AS (
     WHERE trim(tipo_act_proy, ' ') = '2' AND project <> ''
 ),
 sums AS (SELECT project, anio, sum(COLUMNS('^(pim|devengado)$'))::DECIMAL(28,2) FROM ({{by_year}}) GROUP BY ALL),
-spans AS (SELECT project, min(anio) AS since, max(anio) AS until FROM sums WHERE pim <> 0 OR devengado <> 0 GROUP BY ALL),
+spans AS (
+    SELECT project, min(anio) AS since, max(anio) AS until
+    FROM sums WHERE pim <> 0 OR devengado <> 0 GROUP BY ALL
+),
 runs AS (
     SELECT *, sum(devengado) OVER so_far AS cumulative, count(*) FILTER (devengado > 0) OVER so_far AS run
     FROM sums JOIN spans USING (project)

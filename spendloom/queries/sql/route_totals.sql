@@ -9,7 +9,10 @@ cells AS (
     FROM ({{nonzero_cells}}) WHERE sign > 0 GROUP BY key_value, anio, tipo_monto
     UNION ALL
     SELECT route, anio, regexp_replace(measure, '^comp', 'comprometido'), amount
-    FROM (SELECT 'staged' AS route, * FROM ({{staged_gold}}) UNION ALL BY NAME SELECT 'unified' AS route, * FROM ({{unified_gold}}))
+    FROM (
+        SELECT 'staged' AS route, * FROM ({{staged_gold}})
+        UNION ALL BY NAME SELECT 'unified' AS route, * FROM ({{unified_gold}})
+    )
     UNPIVOT (amount FOR measure IN (pia, pim, certificado, comp_anual, comp, devengado, girado))
 )
 SELECT anio, measure, coalesce(COLUMNS(* EXCLUDE (anio, measure)), 0)::DECIMAL(28,2)

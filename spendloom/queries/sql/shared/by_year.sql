@@ -1,6 +1,7 @@
 -- One row per row of the table named wide and year. Each measure's columns are in order of year.
 SELECT {{descriptive}},
-       unnest(list_transform(struct_keys(struct_pack(*COLUMNS('pia_[0-9]{4}$'))), lambda name: right(name, 4)::INT)) AS anio,
+       unnest(list_transform(struct_keys(struct_pack(*COLUMNS('pia_[0-9]{4}$'))),
+           lambda name: right(name, 4)::INT)) AS anio,
        unnest([*COLUMNS('pia_[0-9]{4}$')]) AS pia,
        unnest([*COLUMNS('pim_[0-9]{4}$')]) AS pim,
        unnest([*COLUMNS('certificado_[0-9]{4}$')]) AS certificado,

@@ -1,2 +1,3 @@
-SELECT key_value, sec_ejec, meta, fuente_financ, especifica_det, count(*) OVER (PARTITION BY key_value) AS repeticiones_id
+SELECT key_value, sec_ejec, meta, fuente_financ, especifica_det,
+       count(*) OVER (PARTITION BY key_value) AS repeticiones_id
 FROM spend_raw

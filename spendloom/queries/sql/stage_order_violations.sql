@@ -1,6 +1,7 @@
 WITH wide AS ({{typed_raw}}),
 steps AS (
-    SELECT sec_ejec, anio, unnest(['certificado', 'comprometido_anual', 'comprometido', 'devengado', 'girado']) AS stage,
+    SELECT sec_ejec, anio,
+           unnest(['certificado', 'comprometido_anual', 'comprometido', 'devengado', 'girado']) AS stage,
            unnest([certificado, comp_anual, comp, devengado, girado])::DECIMAL(28,2)
                - unnest([pim, certificado, comp_anual, comp, devengado]) AS difference
     FROM ({{by_year}})

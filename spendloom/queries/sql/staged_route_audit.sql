@@ -4,10 +4,12 @@ gold AS ({{staged_gold}}),
 clean AS ({{typed_raw}}),
 figures (validation, side, figure) AS (
     SELECT '1. Raw-Homogenized Integrity', 'a', count(*) FROM spend_raw
-    UNION ALL SELECT unnest(['1. Raw-Homogenized Integrity', '2. Zero-Row Filtering (Clean)']), unnest(['b', 'a']), count(*)
+    UNION ALL SELECT unnest(['1. Raw-Homogenized Integrity', '2. Zero-Row Filtering (Clean)']), unnest(['b', 'a']),
+                     count(*)
               FROM clean
     UNION ALL SELECT '2. Zero-Row Filtering (Clean)', 'b', count(*) FROM wide
-    UNION ALL SELECT '4. Super ID Uniqueness (Primary Key)', unnest(['a', 'b']), unnest([count(*), count(DISTINCT super_id)])
+    UNION ALL SELECT '4. Super ID Uniqueness (Primary Key)', unnest(['a', 'b']),
+                     unnest([count(*), count(DISTINCT super_id)])
               FROM gold
     UNION ALL SELECT '5. Null Values in Filtered Table', unnest(['a', 'b']),
                      unnest([count(*), count(*) FILTER (list_count([pia_2022, pia_2023, pia_2024, pia_2025]) < 4)])

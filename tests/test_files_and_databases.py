@@ -72,6 +72,12 @@ def test_database_load_appends_and_replaces_without_changing_text(spark, databas
     assert_rows(stored(), rows)
 
 
+def test_a_database_with_a_named_class_and_one_connection(spark, database):
+    single = jdbc.Database(database.url, {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}, max_connections=1)
+    jdbc.write_jdbc(frame(spark, "key string", [("a",), (None,)]), single, "one_by_one")
+    assert_rows(jdbc.read_jdbc(spark, single, "one_by_one", "key", cuts=["m"]), [("a",), (None,)])
+
+
 def test_a_load_that_does_not_count_right_leaves_the_old_table(spark, database, monkeypatch):
     jdbc.write_jdbc(frame(spark, "key string", [("old",)]), database, "counted")
     doubled = frame(spark, "key string", [("new",), ("new",)])

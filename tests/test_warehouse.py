@@ -2,7 +2,7 @@ import pytest
 
 from spendloom import Warehouse
 from spendloom.errors import ConcurrentWriteError, MissingInputError
-from spendloom.runtime import measure, run_together, shared_folder
+from spendloom.runtime import shared_folder
 from spendloom.sources.parquet import read_table
 from tests.support.tables import assert_rows, frame
 
@@ -79,19 +79,3 @@ def test_a_warehouse_without_a_root_is_new_and_in_the_shared_folder(spark):
     first, second = Warehouse(spark).root, Warehouse(spark).root
     assert first != second
     assert first.startswith(shared_folder(spark))
-
-
-def test_measured_size_grows_with_the_text(spark):
-    short, long = (measure(frame(spark, "a string, b array<string>", [(text, [text])] * 2)) for text in ("", "x" * 500))
-    assert (short.n_rows, long.n_bytes - short.n_bytes) == (2, 2000)
-
-
-def test_actions_run_together_keep_the_job_group_and_report_errors(spark):
-    context = spark.sparkContext
-    context.setLocalProperty("spark.jobGroup.id", "nightly")
-    try:
-        assert run_together(spark, lambda: 1, lambda: context.getLocalProperty("spark.jobGroup.id")) == [1, "nightly"]
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    with pytest.raises(ZeroDivisionError):
-        run_together(spark, lambda: 1, lambda: 1 / 0)
