@@ -18,34 +18,43 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def homogenize_spend(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """Clean the codes and labels of the raw extract, and give its amounts a decimal type."""
+    """Replace the homogenized table: raw with uniform text and decimal amounts, junk rows set aside."""
     return pack_amounts(gold.load_homogenized(_raw(spark, data_dir), Warehouse(spark, out_dir), strict=strict))
 
 
 def filter_active_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep the cleaned rows that carry money."""
+    """Replace the filtered table: the homogenized rows whose amounts, net, are above 0."""
     active = gold.active_rows(gold.homogenize(_raw(spark, data_dir)).accepted)
     return pack_amounts(Warehouse(spark, out_dir).write_table(gold.FILTERED, active))
 
 
 def gold_staged(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """Build gold in stages: clean, drop inactive rows, turn years into rows and add a hash key."""
+    """Replace the gold table by the staged route, and return it.
+
+    One row per cleaned line and year with budget or spending, keyed by ``super_id``.
+    """
     return pack_labels(gold.load_staged_gold(_raw(spark, data_dir), Warehouse(spark, out_dir), strict=strict))
 
 
 def gold_unified(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """Build gold straight from raw, with codes as written and all measures deciding which years stay."""
+    """Replace the gold table of the unified route, and return it.
+
+    Unlike the staged route it hashes codes as written, and any of the seven measures can keep a year.
+    """
     return pack_labels(gold.load_unified_gold(_raw(spark, data_dir), Warehouse(spark, out_dir), strict=strict))
 
 
 def filter_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how many rows the activity filter removes."""
+    """Count the readable rows, those that pass the activity filter, and the difference."""
     rows = gold.with_decimal_amounts(_raw(spark, data_dir)).accepted
     return totals.filter_impact(rows, is_active(rows, gold.ROW_ACTIVITY))
 
 
 def varying_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the units, goals, funding sources and expense lines of active rows with a repeated key."""
+    """Gauge what hides behind repeated source keys, in one row.
+
+    Over all active rows with such a key, it counts the distinct units, goals, sources and expense lines.
+    """
     counts = {
         "ejecutoras_distintas": UNIT,
         "metas_distintas": "meta",
@@ -58,23 +67,26 @@ def varying_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List gold's repeated hash keys, and tell true repeats from lines whose key text collides."""
+    """List the ``super_id`` values that repeat, with how many different lines stand behind each."""
     return gold_audits.repeated_super_ids(gold.staged_gold(_raw(spark, data_dir)).accepted)
 
 
 def staged_route_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the staged route: row counts, money, key uniqueness and nulls, each with a verdict."""
+    """Check that rows and money are conserved from raw to gold, with a verdict per check."""
     return gold_audits.audit_layers(gold.staged_layers(_raw(spark, data_dir)))
 
 
 def unit_materiality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the opening budget between raw and gold for every spending unit and year."""
+    """Locate the units and years whose opening budget differs between raw and gold.
+
+    Errors that cancel in the overall audit show up here.
+    """
     raw = _raw(spark, data_dir)
     return gold_audits.reconcile_units(raw, gold.staged_gold(raw).accepted)
 
 
 def route_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the keys on which the staged and the unified gold tables disagree."""
+    """List the hash keys whose rows or budget depend on which gold route is taken."""
     raw = _raw(spark, data_dir)
     return gold_audits.compare_routes(gold.staged_gold(raw).accepted, gold.unified_gold(raw).accepted)
 

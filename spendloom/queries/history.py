@@ -14,41 +14,47 @@ EXTRACTS = ("spend_bronze", "spend_raw", "spend_history")
 
 
 def dictionary_clean(spark: SparkSession, data_dir: str, out_dir: str | None = None, separator: str = ";") -> DataFrame:
-    """Read the untidy data dictionary and publish its distinct entries as a clean CSV."""
+    """Publish the data dictionary as a plain CSV of its distinct variables, types and descriptions."""
     entries = dictionary.dictionary_entries(read_table(spark, data_dir, "dictionary_lines"), separator)
     return Warehouse(spark, out_dir).write_table("dictionary", entries, file_format="csv")
 
 
 def dictionary_conformance(spark: SparkSession, data_dir: str, separator: str = ";") -> DataFrame:
-    """Check the long-run extract against its dictionary: missing or extra columns, and bad numbers."""
+    """Check that the long-run extract has the columns, and the numbers, that its dictionary promises."""
     entries = dictionary.dictionary_entries(read_table(spark, data_dir, "dictionary_lines"), separator)
     return dictionary.check_conformance(read_table(spark, data_dir, "spend_history"), entries)
 
 
 def history_melt(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """Turn the fourteen-year layout into a sparse long table that keeps all seven measures apart."""
+    """Reduce the 98 mostly empty amount columns of the long-run extract to one row per positive cell."""
     cells = history.melt_history(read_table(spark, data_dir, "spend_history", spread=True))
     return publish_rejects(Warehouse(spark, out_dir), "history_melt", cells, strict=strict)
 
 
 def layout_union(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """Stack the three header layouts into one long table with common column names."""
+    """Put the active years of all three extracts under the second layout's column names.
+
+    ``source_table`` tells where a row came from; a line that two extracts hold appears twice.
+    """
     years = history.stack_layouts({name: read_table(spark, data_dir, name, spread=True) for name in EXTRACTS})
     return pack_labels(publish_rejects(Warehouse(spark, out_dir), "layout_union", years, strict=strict))
 
 
 def history_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the source keys and years that the raw and the long-run extract state differently."""
+    """Find the figures that the publisher changed between the raw and the long-run extract.
+
+    One row per source key and year whose budget or accruals differ.
+    """
     return history.restatements(read_table(spark, data_dir, "spend_raw"), read_table(spark, data_dir, "spend_history"))
 
 
 def project_cumulative_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each investment project over the years: accruals, their running total and idle time."""
+    """Trace each investment project year by year, to see what it has cost and whether it has stalled."""
     return history.project_timelines(read_table(spark, data_dir, "spend_history"))
 
 
 def unit_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the codes that one spending unit has had, to follow its figures across recodings."""
+    """Map each unit code to a lineage of codes that share source keys, to bridge recodings."""
     return history.unit_lineages(read_table(spark, data_dir, "spend_raw"), read_table(spark, data_dir, "spend_history"))
 
 

@@ -22,23 +22,32 @@ SECOND_LAYOUT_FILES = "v2/"
 
 
 def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every downloaded file for error pages, cut-off or ragged records and bad encoding."""
+    """Give each download a verdict, so that a bad one is fetched again before it is loaded.
+
+    One row per file, with its counts of empty, cut-off, ragged and badly encoded records.
+    """
     return file_checks.validate_files(read_table(spark, data_dir, "csv_records"))
 
 
 def header_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the header of every downloaded file is renamed and reordered, and what collides."""
+    """Preview the column names that the loaders would give each file.
+
+    One row per header field. A file in which two fields collide will be skipped by the bronze load.
+    """
     return file_checks.header_report(read_table(spark, data_dir, "csv_records"))
 
 
 def raw_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """Load the first-layout CSV files into the all-text raw table."""
+    """Replace the raw table from the ``v1/`` files, and return it.
+
+    Everything stays text, so codes keep their leading zeros. Unusable files and records are stored beside it.
+    """
     records = read_records(spark, table_path(data_dir, "csv_records"), FIRST_LAYOUT_FILES)
     return pack_amounts(ingest.load_raw(records, Warehouse(spark, out_dir), strict=strict))
 
 
 def bronze_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """Load the second-layout CSV files, whatever their headers and years, into the bronze table.
+    """Replace the bronze table from the ``v2/`` files, whatever their headers and years.
 
     The result has the layout's usual columns; any others are stored but not returned.
     """
@@ -48,26 +57,35 @@ def bronze_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def csv_to_gold_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """Take the first-layout files through every stored layer to gold, and summarize the layers."""
+    """Run the whole staged route on the ``v1/`` files, resuming if ``out_dir`` holds an earlier attempt.
+
+    One row per stored layer, with its rows, source keys and money, to show where either is lost.
+    """
     source, warehouse = table_path(data_dir, "csv_records"), Warehouse(spark, out_dir)
     return runs.summarize_layers(runs.run_staged_route(source, warehouse, prefix=FIRST_LAYOUT_FILES, strict=strict))
 
 
 def csv_to_star_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """Take the second-layout files through bronze to the star and its checks, and total the fact."""
+    """Run the whole star route on the ``v2/`` files, resuming if ``out_dir`` holds an earlier attempt.
+
+    One row per year and amount type of the stored fact. The star's checks are stored with it.
+    """
     source, warehouse = table_path(data_dir, "csv_records"), Warehouse(spark, out_dir)
     star = runs.run_star_route(source, warehouse, prefix=SECOND_LAYOUT_FILES, strict=strict)
     return star_reports.totals_with_institutions(star.fact)
 
 
 def csv_to_silver_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Take each second-layout file straight to silver rows, and tell whether its key holds."""
+    """Melt each ``v2/`` file into silver rows without going through bronze.
+
+    One row per file: ``keyed``, ``unkeyed`` if some primary key repeats within it, or ``rejected``.
+    """
     records = read_records(spark, table_path(data_dir, "csv_records"), SECOND_LAYOUT_FILES)
     return silver.load_silver_by_file(records, Warehouse(spark, out_dir))
 
 
 def silver_fact_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Turn bronze into the dense silver fact: one hash-keyed row per line, year and measure."""
+    """Replace the silver table, in which every amount cell of bronze is a row, and return it."""
     return silver.load_silver(read_table(spark, data_dir, "spend_bronze"), Warehouse(spark, out_dir))
 
 
@@ -77,7 +95,10 @@ def silver_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revision_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """Store bronze, then merge the republished lines into it so that each line's newest version wins."""
+    """Store bronze, then bring it up to date with the newest version of each republished line.
+
+    Returns the merged table; ``change_kind`` tells kept rows from updated and inserted ones.
+    """
     warehouse = Warehouse(spark, out_dir)
     bronze = warehouse.write_table(ingest.BRONZE, read_table(spark, data_dir, "spend_bronze", spread=True))
     merged = revisions.upsert_revisions(read_table(spark, data_dir, "spend_revisions"), warehouse, strict=strict)
@@ -85,7 +106,10 @@ def revision_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def bronze_clustered_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store bronze ordered by its eight join codes; count the rows and files of each combination."""
+    """Write bronze sorted by its dimension codes, so that a search for one unit opens few files.
+
+    One row per combination of the codes, with the rows and files that hold it.
+    """
     clustered = cluster_by(read_table(spark, data_dir, "spend_bronze"), JOIN_CODES)
     stored = Warehouse(spark, out_dir).write_table("bronze_clustered", clustered)
     files = F.count_distinct("_metadata.file_name").alias("n_files")
@@ -93,7 +117,7 @@ def bronze_clustered_layout(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def csv_export_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export bronze as CSV for a bulk loader, and read the files back."""
+    """Hand bronze over as standard CSV, and return what those files read back as."""
     bronze = read_table(spark, data_dir, "spend_bronze", spread=True)
     return pack_amounts(Warehouse(spark, out_dir).write_table("bronze_export", bronze, file_format="csv"))
 

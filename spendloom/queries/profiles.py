@@ -17,7 +17,10 @@ def _attributes(extract: DataFrame) -> list[str]:
 
 
 def amount_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per amount column, the values that are not plain numbers and those that are junk."""
+    """Tell how clean each amount column is before anything is cast.
+
+    ``basura`` counts whatever is not written as a plain number, ``n_junk`` what cannot be read at all.
+    """
     raw = read_table(spark, data_dir, "spend_raw")
     return profiling.profile_numeric(raw, Layout.of(raw.columns).amount_names)
 
@@ -29,22 +32,31 @@ def junk_amount_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the null, empty and padded cells of every column, and the rows affected."""
+    """Tell for each column how often it is null, empty or padded, and how long its values get.
+
+    The row ``*`` counts the table rows with at least one such cell.
+    """
     return profiling.column_completeness(read_table(spark, data_dir, "spend_raw", spread=True))
 
 
 def wide_column_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take control totals of every amount column, and of each measure over all years."""
+    """Sum every amount column as delivered, as the figures that later layers are held against.
+
+    A row without a year covers all years of its measure.
+    """
     return profiling.control_totals(read_table(spark, data_dir, "spend_raw", spread=True))
 
 
 def duplicate_overstatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure by how much exactly repeated rows overstate each budget figure."""
+    """Put a price on the rows that the publisher delivered more than once.
+
+    One row per amount column, with its total with and without the extra copies.
+    """
     return profiling.duplicate_overstatement(read_table(spark, data_dir, "spend_raw", spread=True))
 
 
 def duplicate_source_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the repeated values of the source key, most repeated first."""
+    """Rank the source keys that occur more than once. A true primary key would give no rows."""
     return duplicates.ranked_duplicate_keys(read_table(spark, data_dir, "spend_raw"), [SOURCE_KEY])
 
 
@@ -54,41 +66,50 @@ def source_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grain_clash_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show all rows of the five most repeated source keys, ordered by their 2024 accruals as text."""
+    """Lay out the rows behind the five most repeated source keys, to see how they differ.
+
+    Within a key they are ordered by their 2024 accruals, descending as text.
+    """
     shown = ["ejecutora_nombre", "programa_ppto_nombre", "meta", "especifica_det_nombre", "fuente_financ_nombre"]
     return duplicates.grain_clash(read_table(spark, data_dir, "spend_raw"), SOURCE_KEY, shown, ["-devengado_2024"])
 
 
 def repeated_key_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Extract every row whose source key occurs more than once, and store a preview of ten."""
+    """Return in full the rows that share their source key with another, and store ten as a preview."""
     rows = duplicates.rows_with_duplicate_key(read_table(spark, data_dir, "spend_raw"), [SOURCE_KEY])
     Warehouse(spark, out_dir).write_table("repeated_key_preview", preview(rows, 10), file_format="csv")
     return pack_amounts(rows)
 
 
 def varying_columns_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find which columns change between the rows of one source key."""
+    """Count for each column the source keys within which it takes several values.
+
+    The columns with high counts are the ones that the key is missing.
+    """
     raw = read_table(spark, data_dir, "spend_raw", spread=True)
     return grain.varying_columns(raw, SOURCE_KEY, _attributes(raw))
 
 
 def grain_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find step by step which columns must join the source key to identify a budget line."""
+    """Search greedily for the columns that, with the source key, identify a budget line.
+
+    One row per column added, with the rows that still cannot be told apart.
+    """
     raw = read_table(spark, data_dir, "spend_raw")
     return grain.discover_grain(raw, SOURCE_KEY, _attributes(raw))
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct values of every column, to find key candidates and size dimensions."""
+    """Sketch how many different values each column has, in one pass. Useful for sizing dimensions."""
     return sketches.column_cardinality(read_table(spark, data_dir, "spend_raw", spread=True))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and upper percentiles of the positive values of every amount column."""
+    """Sketch the typical and the extreme size of the positive values in each amount column."""
     return sketches.amount_quantiles(read_table(spark, data_dir, "spend_raw", spread=True))
 
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the source keys, units, projects and activities that hold a thousandth of the rows or more."""
+    """Name the hot keys: values of four key columns that hold a thousandth of the rows or more."""
     raw = read_table(spark, data_dir, "spend_raw")
     return sketches.frequent_values(raw, [SOURCE_KEY, UNIT, "act_proy", "componente"])

@@ -14,46 +14,49 @@ def _gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def execution_rate_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much of its budget each unit executed each year, and who left most unspent."""
+    """Set each unit's accruals against its budget per year, and rank the units by what is left over."""
     return budget_reports.unit_execution(_gold(spark, data_dir))
 
 
 def institution_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total budget and spending at every level of the institutional hierarchy."""
+    """Give yearly subtotals by level of government, sector, agency and unit, for drilling down."""
     return budget_reports.roll_up_institutions(_gold(spark, data_dir))
 
 
 def budget_change_by_function(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each function's budget was raised and cut within the year, and how it grew."""
+    """Split each function's budget changes into raises and cuts, and compare it with the year before."""
     return budget_reports.function_budget_changes(_gold(spark, data_dir))
 
 
 def funding_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show from which sources each level of government is funded in each department."""
+    """Give each funding source's share of the budget, per year, level of government and department."""
     return budget_reports.funding_shares(_gold(spark, data_dir))
 
 
 def top_projects_per_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten investment projects with most accruals in each department and year."""
+    """List the ten costliest investment projects, by accruals, of each department served and year."""
     return budget_reports.top_projects(_gold(spark, data_dir), k=10)
 
 
 def stage_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the units whose lines show a spending stage larger than the one that should bound it."""
+    """Sum up, per unit and year, where a stage exceeds the one before it, such as paid over accrued."""
     raw = read_table(spark, data_dir, "spend_raw", spread=True)
     return budget_reports.stage_excesses(gold.with_decimal_amounts(raw).accepted)
 
 
 def execution_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each source key's execution rate in the last year from the years before."""
+    """Forecast each source key's execution rate in the last year from the years before.
+
+    The actual rate stands beside the forecast, so the result also measures the model.
+    """
     return execution_rate.backtest(read_table(spark, data_dir, "spend_raw"))
 
 
 def unit_spending_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the units into five peer groups by how they divide their budget among expense groups."""
+    """Sort the units into five groups with a similar mix of expenses, to compare like with like."""
     return peer_groups.cluster_units(peer_groups.budget_shares(read_table(spark, data_dir, "spend_raw")), k=5)
 
 
 def unusual_line_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every gold row by how unusual its amounts and stage pattern are among its peers."""
+    """Score every gold row by how far it stands out from its peers, as a worklist for auditors."""
     return unusual_lines.score_lines(_gold(spark, data_dir))

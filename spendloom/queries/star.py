@@ -17,27 +17,33 @@ def _bronze(spark: SparkSession, data_dir: str, *, spread: bool = False) -> Data
 
 
 def dim_institution(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the institution dimension, one numbered row per spending unit."""
+    """Publish the dimension of who spends: units with their agency, sector and level of government."""
     return dimensions.load_dimension(_bronze(spark, data_dir), Warehouse(spark, out_dir), INSTITUTION)
 
 
 def dim_geography(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the geography dimension, one numbered row per district where a unit sits."""
+    """Publish the dimension of where units sit: districts with their province and department."""
     return dimensions.load_dimension(_bronze(spark, data_dir), Warehouse(spark, out_dir), GEOGRAPHY)
 
 
 def dim_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the expense classifier dimension, one numbered row per top-level and detail code."""
+    """Publish the dimension of what is bought, by expense group and detail code.
+
+    The levels in between are not part of the key, so different expense lines can share a member.
+    """
     return dimensions.load_dimension(_bronze(spark, data_dir), Warehouse(spark, out_dir), CLASSIFIER)
 
 
 def dim_program(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the programme dimension, one numbered row per activity."""
+    """Publish the dimension of what spending is for: activities with a project and programme name."""
     return dimensions.load_dimension(_bronze(spark, data_dir), Warehouse(spark, out_dir), PROGRAM)
 
 
 def dimension_extend_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the institution dimension, then add the revisions' new units without changing any id."""
+    """Store the institution dimension, then append the units that only the revisions have.
+
+    New units are numbered after the old ones, so stored facts keep pointing at the right member.
+    """
     warehouse = Warehouse(spark, out_dir)
     dimensions.load_dimension(_bronze(spark, data_dir), warehouse, INSTITUTION)
     delivery = read_table(spark, data_dir, "spend_revisions")
@@ -45,14 +51,17 @@ def dimension_extend_ids(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def star_fact_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """Build and publish the star schema: four dimensions and the sparse fact, which is returned."""
+    """Publish the four dimensions and the fact as one release, and return the fact."""
     return star.load_star(_bronze(spark, data_dir, spread=True), Warehouse(spark, out_dir), strict=strict).fact
 
 
 def fact_insert_ignore(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Add the revisions to the stored fact, skipping loaded keys; builds the star first if need be."""
+    """Append the fact keys that the revisions bring for the first time, and return the whole fact.
+
+    The star is built first if ``out_dir`` has none. Stored amounts never change.
+    """
     warehouse = Warehouse(spark, out_dir)
     if warehouse.current(star.STAR) is None:
         star.load_star(_bronze(spark, data_dir, spread=True), warehouse, strict=strict)
@@ -60,54 +69,63 @@ def fact_insert_ignore(
 
 
 def dimension_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the size of each of the four dimensions."""
+    """Count the members that each dimension gets from bronze, in one row."""
     return star_audits.count_members(dimensions.distinct_keys(_bronze(spark, data_dir)))
 
 
 def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the dimension keys that come with several names."""
+    """List the members that have several names in bronze, of which a dimension keeps only one.
+
+    ``n_cleaned`` tells how many remain once case, accents and padding are evened out.
+    """
     return dimensions.conflicting_labels(_bronze(spark, data_dir))
 
 
 def join_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the bronze rows that find no dimension row and so cannot reach the fact."""
+    """Count, per dimension and for all four together, the bronze rows that the fact's joins lose."""
     bronze = _bronze(spark, data_dir)
     return star_audits.orphan_report(bronze, dimensions.distinct_keys(bronze))
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """List the null and repeated keys that the fact's primary key would meet."""
+    """Store and return the fact keys that are null or claimed by several cells.
+
+    The star load settles such conflicts silently; this shows what it had to choose from.
+    """
     return star_audits.check_fact_key(_bronze(spark, data_dir, spread=True), Warehouse(spark, out_dir))
 
 
 def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, per dimension, the revisions that point at a member which bronze does not have."""
+    """Count, per dimension, the revisions that point at a member which bronze does not have.
+
+    Those rows cannot reach the fact until the dimension is extended.
+    """
     keys = dimensions.natural_keys(dimensions.distinct_keys(_bronze(spark, data_dir)))
     return constraints.foreign_key_violations(read_table(spark, data_dir, "spend_revisions"), keys)
 
 
 def star_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile opening budget, modified budget and accruals between bronze and the fact."""
+    """Hold the fact's budget and accrual totals for 2024 and 2025 against those of bronze."""
     bronze = _bronze(spark, data_dir, spread=True)
     return star_audits.reconcile_star(bronze, star.fact_amounts(bronze))
 
 
 def star_loss_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain the gap between bronze and the fact by giving every amount its fate."""
+    """Account for every non-zero bronze amount: loaded into the fact, or lost and why."""
     return star_audits.amount_fates(_bronze(spark, data_dir, spread=True))
 
 
 def fact_totals_by_type_and_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how much was budgeted and spent per stage and year."""
+    """Total the fact by spending stage and year."""
     return star_reports.totals_by_type_and_year(star.fact_amounts(_bronze(spark, data_dir, spread=True)))
 
 
 def fact_pivot_to_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the long fact back into one wide row per source key."""
+    """Spread the fact over one column per type and year, so that a key's years stand side by side."""
     bronze = _bronze(spark, data_dir, spread=True)
     return star_reports.pivot_to_wide(star.fact_amounts(bronze), Layout.of(bronze.columns))
 
 
 def star_spend_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Query the star: budget and accruals by department, expense group and year."""
+    """Join the fact to its dimensions to total budget and accruals by department and expense group."""
     return star_reports.spend_by_department(star.build_star(_bronze(spark, data_dir, spread=True)))

@@ -28,25 +28,25 @@ def _catch_up(log: DataFrame, order_by: str, job: StreamingJob, dataset: str, ou
 
 
 def stream_fact_insert_ignore(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Feed a fact from the stream of revisions, keeping the first amount seen for each key."""
+    """Build a fact from the revisions as they arrived; the first amount seen for a key stays."""
     job = partial(feed_fact, dimensions=build_dimensions(read_table(spark, data_dir, "spend_bronze")))
     return _catch_up(read_table(spark, data_dir, "spend_revisions"), "arrival_id", job, STREAMED_FACT, out_dir)
 
 
 def stream_current_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep each unit's budget and spending of the latest year current while lines are republished."""
+    """Maintain each unit's totals for the latest year over the newest version of every line."""
     revisions = read_table(spark, data_dir, "spend_revisions")
     job = partial(track_current_totals, year=Layout.of(revisions.columns).years[-1])
     return _catch_up(revisions, "arrival_id", job, CURRENT_TOTALS, out_dir)
 
 
 def stream_daily_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Monitor each day's publication: volume, lateness, junk, missing keys and redeliveries."""
+    """Maintain per publication day the rows received, and the late, junk, keyless and repeated ones."""
     revisions = read_table(spark, data_dir, "spend_revisions")
     return _catch_up(revisions, "arrival_id", monitor_daily_quality, DAILY_QUALITY, out_dir)
 
 
 def stream_resource_registry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Track from the stream of catalog answers when each resource was first and last listed."""
+    """Maintain the span of time over which the catalog has listed each resource."""
     responses = read_table(spark, data_dir, "catalog_responses")
     return _catch_up(responses, "request_id", track_resources, RESOURCE_REGISTRY, out_dir)
