@@ -18,6 +18,16 @@ from spendloom.sources.landing import read_records
 from spendloom.sources.warehouse import Warehouse
 from spendloom.streaming.new_files import ingest_new_files
 
+_OPTION_HELP = {
+    "out_dir": "the root of the warehouse; by default a new folder under spark.checkpoint.dir",
+    "strict": "publish nothing if any row is rejected",
+    "rediscover": "build the resource map again instead of using the saved one",
+    "separator": "the field separator of the dictionary",
+    "url": "the JDBC URL of the target database",
+    "table": "the name of the target table",
+    "loads": "how many times to load the table",
+}
+
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of :mod:`spendloom.queries`, by name."""
@@ -56,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("source", help="a folder of CSV files, or a record table ending in .parquet")
     load.add_argument("out_dir", help="the root of the warehouse")
     load.add_argument("--prefix", default="", help="load only the files whose relative path starts like this")
-    load.add_argument("--strict", action="store_true", help="stop instead of setting rejected rows aside")
+    load.add_argument("--strict", action="store_true", help=_OPTION_HELP["strict"])
     load.add_argument("--rebuild", action="store_true", help="do not resume from finished stages")
     load.set_defaults(command=_load)
 
@@ -79,11 +89,11 @@ def _add_query_arguments(parser: argparse.ArgumentParser, function: Callable[...
     parser.add_argument("data_dir", help="the folder with the input tables")
     parser.add_argument("--save", help="write the whole result to this new Parquet folder")
     for name, parameter in list(inspect.signature(function).parameters.items())[2:]:
-        flag, default = "--" + name.replace("_", "-"), parameter.default
+        flag, default, meaning = "--" + name.replace("_", "-"), parameter.default, _OPTION_HELP.get(name)
         if isinstance(default, bool):
-            parser.add_argument(flag, action="store_true")
+            parser.add_argument(flag, action="store_true", help=meaning)
         else:
-            parser.add_argument(flag, default=default, type=str if default is None else type(default))
+            parser.add_argument(flag, default=default, type=str if default is None else type(default), help=meaning)
     parser.set_defaults(command=function)
 
 

@@ -40,6 +40,12 @@ def rows_with_duplicate_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
     return lookup_join(df, duplicate_keys(df, key).select(*key), key, "left_semi")
 
 
+def preview_duplicates(df: DataFrame, key: Sequence[str], n: int = 10) -> DataFrame:
+    """The first ``n`` of :func:`rows_with_duplicate_key` in key order, without joining all of them."""
+    first_keys = preview(duplicate_keys(df, key).dropna(), n, key)
+    return preview(df.join(F.broadcast(first_keys), [*key], "left_semi"), n, key)
+
+
 def with_key_count(df: DataFrame, key: Sequence[str], name: str = "repeticiones_id") -> DataFrame:
     """Add the number of rows that share the row's key, null being a value."""
     repeated = duplicate_keys(df, key).withColumnRenamed(REPEATS, name)

@@ -15,33 +15,33 @@ def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recover_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the JSON payload from catalog answers that may be wrapped in HTML."""
+    """Dig the JSON object out of each answer, since those saved from a browser come inside a page."""
     return catalog.recover_payloads(_responses(spark, data_dir))
 
 
 def catalog_packages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the datasets that each catalog search found."""
+    """Flatten the search answers into one row per hit, to find the name of a dataset."""
     return catalog.found_packages(_responses(spark, data_dir))
 
 
 def catalog_resources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the resources of each inspected dataset, with the year or span in their names."""
+    """Flatten the dataset answers into one row per resource, with the period that its name gives."""
     return catalog.listed_resources(_responses(spark, data_dir))
 
 
 def record_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find which fields each probed resource offers, and tell an empty one from a failed request."""
+    """Read the field names off each sample of records, to know a layout before downloading it."""
     return catalog.probed_fields(_responses(spark, data_dir))
 
 
 def resource_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Map each period of every dataset answer to one resource, save the map as JSON and reload it."""
+    """Pick the resource to download for each period of each answer, and publish that as JSON."""
     periods = catalog.map_periods(catalog.dataset_answers(_responses(spark, data_dir)))
     return Warehouse(spark, out_dir).write_table("resource_map", periods, file_format="json")
 
 
 def period_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each published period whether its CSV files are on disk, and how large they are."""
+    """Hold the catalog's current periods against the download folders: files found, and megabytes."""
     periods = checkpoint(downloads.current_resource_map(_responses(spark, data_dir)).select("dataset", "period"))
     covered = downloads.cover_periods(periods, read_table(spark, data_dir, "landing_listing"))
     return covered.select("dataset", "period", "present", "n_files", "size_mb")
@@ -50,6 +50,6 @@ def period_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_period_plan(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rediscover: bool = False
 ) -> DataFrame:
-    """List the published periods that still have to be fetched. Nothing is downloaded."""
+    """Publish a worklist for the downloader: the address and target file of each absent period."""
     listing, warehouse = read_table(spark, data_dir, "landing_listing"), Warehouse(spark, out_dir)
     return downloads.plan_downloads(_responses(spark, data_dir), listing, warehouse, rediscover=rediscover)

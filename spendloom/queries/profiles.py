@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.layout import RAW_LINE_KEY, SOURCE_KEY, UNIT, Layout
 from spendloom.operators import duplicates, grain, profiling, sketches
-from spendloom.operators.ordering import preview
 from spendloom.queries.results import pack_amounts
 from spendloom.sources.parquet import read_table
 from spendloom.sources.warehouse import Warehouse
@@ -76,9 +75,10 @@ def grain_clash_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_key_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Return in full the rows that share their source key with another, and store ten as a preview."""
-    rows = duplicates.rows_with_duplicate_key(read_table(spark, data_dir, "spend_raw"), [SOURCE_KEY])
-    Warehouse(spark, out_dir).write_table("repeated_key_preview", preview(rows, 10), file_format="csv")
-    return pack_amounts(rows)
+    raw = read_table(spark, data_dir, "spend_raw")
+    first_ten = duplicates.preview_duplicates(raw, [SOURCE_KEY], 10)
+    Warehouse(spark, out_dir).write_table("repeated_key_preview", first_ten, file_format="csv")
+    return pack_amounts(duplicates.rows_with_duplicate_key(raw, [SOURCE_KEY]))
 
 
 def varying_columns_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

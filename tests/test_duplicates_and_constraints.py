@@ -22,6 +22,11 @@ def test_rows_with_a_null_key_are_never_duplicates(table, either_scale):
     assert_rows(duplicates.rows_with_duplicate_key(table, ["key"]), [row for row in ROWS if row[0] in ("a", "b")])
 
 
+@pytest.mark.parametrize(("n", "keys"), [(4, "aaab"), (10, "aaabb")])
+def test_the_preview_shows_rows_of_one_key_together(table, n, keys):
+    assert [key for key, _ in rows_of(duplicates.preview_duplicates(table, ["key"], n))] == [*keys]
+
+
 def test_key_count_is_added_to_every_row(table):
     expected = [(key, value, sum(other == key for other, _ in ROWS)) for key, value in ROWS]
     assert_rows(duplicates.with_key_count(table, ["key"]), expected)
