@@ -40,6 +40,15 @@ def null_safe_lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str],
     return joined.drop("_whole_key")
 
 
+def broadcast_if_small(df: DataFrame | Measured) -> DataFrame:
+    """``df`` computed once, and marked for broadcast if its measured size allows that.
+
+    For joins whose other side has no hot key; otherwise use :func:`lookup_join`.
+    """
+    measured = measure(df)
+    return F.broadcast(measured.frame) if measured.fits_broadcast else measured.frame
+
+
 def narrow_to_keys(rows: DataFrame, keys: Measured, on: Sequence[str]) -> DataFrame:
     """Drop the rows that cannot match ``keys`` if that takes no shuffle; otherwise keep them all.
 

@@ -44,7 +44,7 @@ def cluster_by(df: DataFrame, keys: Sequence[str], n_files: int | None = None) -
 
 def surrogate_ids(df: DataFrame, order_by: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Number rows from ``start`` without gaps. ``order_by`` must identify a row."""
-    numbered = _with_weight_before(df, order_by, F.lit(1), within=())
+    numbered = with_weight_before(df, order_by, F.lit(1), "_before")
     return numbered.withColumn(name, (F.col("_before") + start).cast("int")).drop("_before")
 
 
@@ -55,30 +55,32 @@ def with_rank(df: DataFrame, order_by: Sequence[str], name: str, within: Sequenc
     """
     columns = [*within, *(key.removeprefix("-") for key in order_by)]
     ties = df.groupBy(*columns).agg(F.count("*").alias("_tied"))
-    ranked = _with_weight_before(ties, order_by, F.col("_tied"), within)
+    ranked = with_weight_before(ties, order_by, F.col("_tied"), "_before", within)
     return null_safe_lookup_join(df, ranked.select(*columns, (F.col("_before") + 1).alias(name)), columns)
 
 
-def _with_weight_before(df: DataFrame, order_by: Sequence[str], weight: Column, within: Sequence[str]) -> DataFrame:
-    """Add ``_before``, the summed weight of the earlier rows of the same group.
+def with_weight_before(
+    df: DataFrame, order_by: Sequence[str], weight: Column, name: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``name``, the summed weight of the earlier rows of the same ``within`` group.
 
     The rows are cut into sorted ranges of bounded size. Each range is summed on its own, and then
     shifted by the totals of the ranges before it.
     """
     rows = measure(df)
-    n_ranges = max(1, math.ceil(rows.n_rows / rows_per_task(df.sparkSession)))
-    ranged = rows.frame.repartitionByRange(n_ranges, *sort_order([*within, *order_by]))
-    ranged = ranged.withColumn("_range", F.spark_partition_id())
+    n_ranges = math.ceil(rows.n_rows / rows_per_task(df.sparkSession))
     in_range = _sum_before(weight, ["_range", *within], order_by)
-    if n_ranges == 1:
-        return ranged.withColumn("_before", in_range).drop("_range")
+    if n_ranges <= 1:
+        ranged = rows.frame.repartition(1).withColumn("_range", F.spark_partition_id())
+        return ranged.withColumn(name, in_range).drop("_range")
 
     # Range bounds come from a sample, so they are fixed here before they are used twice.
-    ranged = checkpoint(ranged)
+    ranged = rows.frame.repartitionByRange(n_ranges, *sort_order([*within, *order_by]))
+    ranged = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
     range_totals = ranged.groupBy("_range", *within).agg(F.sum(weight).alias("_weight"))
     shifts = range_totals.select("_range", *within, _sum_before(F.col("_weight"), within, ["_range"]).alias("_shift"))
     shifted = null_safe_lookup_join(ranged, shifts, ["_range", *within]).repartitionById(n_ranges, "_range")
-    return shifted.withColumn("_before", F.col("_shift") + in_range).drop("_range", "_shift")
+    return shifted.withColumn(name, F.col("_shift") + in_range).drop("_range", "_shift")
 
 
 def _sum_before(weight: Column, within: Sequence[str], order_by: Sequence[str]) -> Column:

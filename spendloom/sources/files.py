@@ -38,6 +38,11 @@ class Files:
         system, location = self._locate(path)
         return system.makeQualified(location).toUri().getPath()
 
+    def qualified(self, path: str) -> str:
+        """``path`` with its scheme and host, so that it means the same on every machine."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def names(self, folder: str) -> list[str]:
         """The names in a folder, sorted; none if the folder does not exist."""
         system, location = self._locate(folder)
@@ -77,10 +82,14 @@ class Files:
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small UTF-8 file; fails if there is one already."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file; fails if there is one already."""
         system, location = self._locate(path)
         stream = system.create(location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
