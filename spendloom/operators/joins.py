@@ -15,20 +15,29 @@ from spendloom.runtime import Measured, checkpoint, measure, rows_per_task
 MAX_SALTED_KEYS = 50_000
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame | Measured, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame | Measured,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
     """Join ``rows``, whose keys may be badly skewed, to a table with one row per key.
 
     The lookup is measured first. A small one is broadcast and ``rows`` is not shuffled at all.
     Otherwise both sides are shuffled, and each hot key is split over as many tasks as it needs.
     A null key matches nothing. Columns keep their order, those of ``rows`` first.
+
+    Where ``rows`` is costly to compute, ``keys_like`` names a cheaper table to count the hot keys in.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup keeps or filters its left side; {how!r} does neither.")
     lookup = measure(lookup)
     if lookup.fits_broadcast:
-        joined = rows.join(F.broadcast(lookup.frame), [*on], how)
+        joined = rows.join(F.broadcast(lookup.compact), [*on], how)
     else:
-        joined = _salted_join(rows, lookup.frame, [*on], how)
+        joined = _salted_join(rows, lookup.frame, [*on], how, rows if keys_like is None else keys_like)
     added = [name for name in joined.columns if name not in rows.columns]
     return joined.selectExpr(*map(quote, [*rows.columns, *added]))
 
@@ -46,7 +55,7 @@ def broadcast_if_small(df: DataFrame | Measured) -> DataFrame:
     For joins whose other side has no hot key; otherwise use :func:`lookup_join`.
     """
     measured = measure(df)
-    return F.broadcast(measured.frame) if measured.fits_broadcast else measured.frame
+    return F.broadcast(measured.compact) if measured.fits_broadcast else measured.frame
 
 
 def narrow_to_keys(rows: DataFrame, keys: Measured, on: Sequence[str]) -> DataFrame:
@@ -54,17 +63,17 @@ def narrow_to_keys(rows: DataFrame, keys: Measured, on: Sequence[str]) -> DataFr
 
     This only saves work ahead of a join that does the real matching.
     """
-    return rows.join(F.broadcast(keys.frame.select(*on)), [*on], "left_semi") if keys.fits_broadcast else rows
+    return rows.join(F.broadcast(keys.compact.select(*on)), [*on], "left_semi") if keys.fits_broadcast else rows
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, keys_like: DataFrame) -> DataFrame:
     """Shuffle join in which a hot key's lookup row is repeated once per share of its rows.
 
     The salt is the input partition, not a hash of the row, so exact copies are split too, and not
     a random number, so a recomputed task sends its rows to the same place again.
     """
     shares = F.ceil(F.count("*") / rows_per_task(rows.sparkSession)).cast("int").alias("_shares")
-    counted = rows.groupBy(*on).agg(shares).where("_shares > 1")
+    counted = keys_like.groupBy(*on).agg(shares).where("_shares > 1")
     hot_keys = F.broadcast(checkpoint(counted.orderBy(F.desc("_shares")).limit(MAX_SALTED_KEYS)))
 
     def with_shares(side: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ Text sorts by code point, and null counts as the largest value.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from spendloom.operators.joins import null_safe_lookup_join
 from spendloom.runtime import checkpoint, measure, rows_per_task
 
+# An aggregate that also combines its own results, such as a sum or a maximum, and the value it is taken of.
+RunningFigure = tuple[Callable[[str], Column], Column]
+
 
 def sort_order(keys: Sequence[str]) -> list[Column]:
     """Sort expressions for column names; a leading ``-`` means descending."""
@@ -62,27 +65,35 @@ def with_rank(df: DataFrame, order_by: Sequence[str], name: str, within: Sequenc
 def with_weight_before(
     df: DataFrame, order_by: Sequence[str], weight: Column, name: str, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``name``, the summed weight of the earlier rows of the same ``within`` group.
+    """Add ``name``, the summed weight of the earlier rows of the same ``within`` group."""
+    return with_earlier(df, order_by, {name: (F.sum, weight)}, within).fillna({name: 0})
+
+
+def with_earlier(
+    df: DataFrame, order_by: Sequence[str], figures: Mapping[str, RunningFigure], within: Sequence[str] = ()
+) -> DataFrame:
+    """Add each figure, taken over the earlier rows of the same ``within`` group; null for the first row.
 
-    The rows are cut into sorted ranges of bounded size. Each range is summed on its own, and then
-    shifted by the totals of the ranges before it.
+    The rows are cut into sorted ranges of bounded size. Each range is scanned on its own, starting from
+    the totals of the ranges before it.
     """
     rows = measure(df)
     n_ranges = math.ceil(rows.n_rows / rows_per_task(df.sparkSession))
-    in_range = _sum_before(weight, ["_range", *within], order_by)
+    valued = rows.frame.withColumns({name: value for name, (_, value) in figures.items()})
+
+    def scanned(frame: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+        earlier = Window.partitionBy(*groups).orderBy(*sort_order(order)).rowsBetween(Window.unboundedPreceding, -1)
+        return frame.withColumns({name: combine(name).over(earlier) for name, (combine, _) in figures.items()})
+
     if n_ranges <= 1:
-        ranged = rows.frame.repartition(1).withColumn("_range", F.spark_partition_id())
-        return ranged.withColumn(name, in_range).drop("_range")
+        ranged = valued.coalesce(1).withColumn("_range", F.spark_partition_id())
+        return scanned(ranged, ["_range", *within], order_by).drop("_range")
 
     # Range bounds come from a sample, so they are fixed here before they are used twice.
-    ranged = rows.frame.repartitionByRange(n_ranges, *sort_order([*within, *order_by]))
+    ranged = valued.repartitionByRange(n_ranges, *sort_order([*within, *order_by]))
     ranged = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
-    range_totals = ranged.groupBy("_range", *within).agg(F.sum(weight).alias("_weight"))
-    shifts = range_totals.select("_range", *within, _sum_before(F.col("_weight"), within, ["_range"]).alias("_shift"))
-    shifted = null_safe_lookup_join(ranged, shifts, ["_range", *within]).repartitionById(n_ranges, "_range")
-    return shifted.withColumn(name, F.col("_shift") + in_range).drop("_range", "_shift")
-
-
-def _sum_before(weight: Column, within: Sequence[str], order_by: Sequence[str]) -> Column:
-    earlier = Window.partitionBy(*within).orderBy(*sort_order(order_by)).rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(weight).over(earlier), F.lit(0))
+    totals = ranged.groupBy("_range", *within).agg(*(combine(name).alias(name) for name, (combine, _) in figures.items()))
+    # What came before enters each range as one more row, which sorts first.
+    carried = scanned(totals, within, ["_range"]).withColumn("_carried", F.lit(True))
+    both = ranged.unionByName(carried, allowMissingColumns=True).repartitionById(n_ranges, "_range")
+    return scanned(both, ["_range", *within], ["_carried", *order_by]).where("_carried IS NULL").drop("_range", "_carried")

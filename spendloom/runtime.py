@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -23,6 +24,7 @@ BROADCAST_BYTES = "spark.spendloom.broadcastBytes"
 ROWS_PER_TASK = "spark.spendloom.rowsPerTask"
 
 _CONCURRENT_ACTIONS = 8
+_BYTES_PER_TASK = 64 * 1024 * 1024
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -107,6 +109,12 @@ class Measured:
         """Whether a copy may be sent to every executor."""
         return self.n_bytes <= broadcast_bytes(self.frame.sparkSession)
 
+    @property
+    def compact(self) -> DataFrame:
+        """The rows in no more partitions than their size needs. A single one is grouped without a shuffle."""
+        n_tasks = max(1, self.n_rows / rows_per_task(self.frame.sparkSession), self.n_bytes / _BYTES_PER_TASK)
+        return self.frame.coalesce(math.ceil(n_tasks))
+
 
 def measure(df: DataFrame | Measured) -> Measured:
     """Checkpoint ``df`` and take its size in the same pass."""
