@@ -71,22 +71,23 @@ def describe_passages(texts: pa.Array) -> Bags:
     spans = np.where(np.diff(text, append=-1) == 0, np.diff(words.starts, append=0), words.lengths)
     byte_kinds = np.frombuffer(b"".join(value.strip() for value in utf8_values(texts)).translate(_KIND_OF_BYTE), np.uint8)
     hashes = words.hashes()
-    repeats = (_occurs_again(combine(text.view(np.uint64), run_hashes(hashes, width))) for width in _REPEAT_WIDTHS)
     columns = [
         shares(np.repeat(passage, spans), byte_kinds, _N_BYTE_KINDS),
         shares(passage, (hashes % _N_WORD_BUCKETS).view(np.int64), _N_WORD_BUCKETS),
         shares(passage, np.minimum(words.lengths, _N_WORD_LENGTHS) - 1, _N_WORD_LENGTHS),
-        *(shares(passage, repeated, 2)[:, 1] for repeated in repeats),
+        *(shares(passage, _occurs_again(hashes, text, width), 2)[:, 1] for width in _REPEAT_WIDTHS),
         np.log1p(np.bincount(passage, minlength=n)) / 4,
         np.log1p(np.repeat(words.counts, counts)) / 8,
     ]
     return Bags(np.column_stack(columns).astype(np.float32), counts)
 
 
-def _occurs_again(values: np.ndarray) -> np.ndarray:
-    order = np.argsort(values)
-    ordered = values[order]
-    ties = np.flatnonzero(ordered[1:] == ordered[:-1])
-    again = np.zeros(len(values), np.bool_)
+def _occurs_again(hashes: np.ndarray, text: np.ndarray, width: int) -> np.ndarray:
+    """Whether the run of ``width`` words from each word on stands elsewhere in the same text too."""
+    runs = combine(text.view(np.uint64), run_hashes(hashes, width))
+    within_text = np.flatnonzero(text == np.append(text, [-1] * (width - 1))[width - 1 :])
+    order = within_text[np.argsort(runs[within_text])]
+    ties = np.flatnonzero(np.diff(runs[order]) == 0)
+    again = np.zeros(len(runs), np.bool_)
     again[order[ties]] = again[order[ties + 1]] = True
     return again
