@@ -113,9 +113,9 @@ def fit_languages(
         by_hash = Window.partitionBy("lang").orderBy(F.xxhash64(key), key)
         return df.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= n).drop("place")
 
-    rows = labelled.select("doc_id", F.col("lang").cast("string"), or_empty("text")).dropna()
+    rows = labelled.select("doc_id", F.col("lang").cast("string"), or_empty("text")).dropna(subset=["doc_id", "lang"])
     chosen = measure(first_per_language(rows.select("doc_id", "lang"), "doc_id", docs_per_language))
-    if (n_languages := chosen.frame.select("lang").distinct().count()) > max_languages:
+    if (n_languages := chosen.compact.select("lang").distinct().count()) > max_languages:
         raise ValueError(f"{n_languages} language labels are more than max_languages={max_languages}.")
 
     passage = F.explode_outer(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_CHARS}}}"), 0))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from spendloom.llm.documents import WHITESPACE, or_empty
 from spendloom.operators.joins import null_safe_lookup_join
 from spendloom.operators.ordering import surrogate_ids, with_weight_before
-from spendloom.runtime import checkpoint
+from spendloom.runtime import measure
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,7 @@ class Mix:
 def word_sizes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``source`` and ``size``, the number of words, computed once. A null text has none."""
     size = F.regexp_count(or_empty("text"), F.lit(f"[^{WHITESPACE}]+")).cast("long")
-    return checkpoint(docs.select("doc_id", F.col("source").cast("string"), size.alias("size")))
+    return measure(docs.select("doc_id", F.col("source").cast("string"), size.alias("size"))).compact
 
 
 def cyclic_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -57,7 +57,7 @@ def mix_sources(sizes: DataFrame, weights: DataFrame, share: float = 1.0, max_ep
     document whose size is null or 0. Repeated rows are separate documents. An empty table gives an empty mix.
     """
     size = F.coalesce(F.col("size").cast("long"), F.lit(0)).alias("size")
-    rows = checkpoint(sizes.select("doc_id", "source", size, F.monotonically_increasing_id().alias("row")))
+    rows = measure(sizes.select("doc_id", "source", size, F.monotonically_increasing_id().alias("row"))).compact
     budget = share * (rows.agg(F.sum("size")).first()[0] or 0)
     rows = null_safe_lookup_join(rows, source_targets(rows, weights, budget, max_epochs), ["source"])
 
@@ -81,7 +81,7 @@ def source_targets(sizes: DataFrame, weights: DataFrame, budget: float, max_epoc
     """
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     weighted = null_safe_lookup_join(totals, weights.select("source", "weight"), ["source"], "left")
-    sources = checkpoint(weighted.withColumn("weight", F.greatest(F.col("weight").cast("double"), F.lit(0.0))))
+    sources = measure(weighted.withColumn("weight", F.greatest(F.col("weight").cast("double"), F.lit(0.0)))).compact
     limit = F.col("source_size") * max_epochs
 
     per_weight = 0.0
