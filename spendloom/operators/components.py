@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.operators.joins import lookup_join
-from spendloom.runtime import checkpoint
+from spendloom.runtime import measure, scratch_table
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -20,9 +20,9 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     first, second = links.columns
     edges = links.select(F.greatest(first, second).alias("high"), F.least(first, second).alias("low"))
-    edges = checkpoint(edges.where("high != low").distinct())
+    edges = measure(edges.where("high != low").distinct()).compact
     while not _is_star_forest(edges):
-        edges = checkpoint(_small_star(checkpoint(_large_star(edges))))
+        edges = measure(_small_star(measure(_large_star(edges)).compact), scratch_table).compact
     return edges.toDF("node", "root")
 
 

@@ -96,9 +96,20 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, as a Parquet table, for the state of a loop.
+
+    A checkpoint keeps its plan's size estimate. A loop that joins its state to itself squares that number
+    in every pass, until computing with it stalls the planner.
+    """
+    path = scratch_folder(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Measured:
-    """A checkpointed DataFrame whose size is known."""
+    """A stored DataFrame whose size is known."""
 
     frame: DataFrame
     n_rows: int
@@ -116,12 +127,12 @@ class Measured:
         return self.frame.coalesce(math.ceil(n_tasks))
 
 
-def measure(df: DataFrame | Measured) -> Measured:
-    """Checkpoint ``df`` and take its size in the same pass."""
+def measure(df: DataFrame | Measured, store: Callable[[DataFrame], DataFrame] = checkpoint) -> Measured:
+    """Store ``df``, by default as a checkpoint, and take its size in the same pass."""
     if isinstance(df, Measured):
         return df
     size = Observation()
-    frame = checkpoint(df.observe(size, F.count("*").alias("rows"), F.sum(_row_bytes(df)).alias("bytes")))
+    frame = store(df.observe(size, F.count("*").alias("rows"), F.sum(_row_bytes(df)).alias("bytes")))
     figures = size.get
     return Measured(frame, figures["rows"], figures["bytes"] or 0)
 
