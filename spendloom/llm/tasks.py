@@ -22,6 +22,7 @@ from spendloom.sources.files import Files
 
 Batches = Iterable[pa.RecordBatch]
 
+_ROWS_PER_BATCH = 256
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied_contexts: WeakSet[SparkContext] = WeakSet()
 
@@ -39,19 +40,23 @@ def map_columns(df: DataFrame, task: Callable[[Batches], Iterable[tuple]], schem
     return df.mapInArrow(run, schema)
 
 
-def map_rows(df: DataFrame, task: Callable[[Batches], Iterable[tuple]], schema: str, batch_rows: int = 256) -> DataFrame:
+def map_rows(df: DataFrame, task: Callable[[Batches], Iterable[tuple]], schema: str) -> DataFrame:
     """Like :func:`map_columns`, for a task that yields one row at a time."""
+    return map_columns(df, lambda batches: (zip(*rows) for rows in batched(task(batches), _ROWS_PER_BATCH)), schema)
 
-    def transposed(batches: Batches) -> Iterator[tuple]:
-        rows = iter(task(batches))
-        while some_rows := list(islice(rows, batch_rows)):
-            yield tuple(zip(*some_rows))
 
-    return map_columns(df, transposed, schema)
+def batched(items: Iterable, n: int) -> Iterator[list]:
+    """The items in lists of ``n``; the last may be shorter."""
+    remaining = iter(items)
+    while some := list(islice(remaining, n)):
+        yield some
 
 
-def small_batches(batches: Batches, column: str, n_bytes: int = 1 << 19) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that ``column`` holds about ``n_bytes`` in each, plus at most one long value."""
+def small_batches(batches: Batches, column: str, n_bytes: int = 1 << 17) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that ``column`` holds about ``n_bytes`` in each, plus at most one long value.
+
+    The default keeps the arrays that are derived from a batch within the processor's cache.
+    """
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         part = (np.cumsum(lengths, dtype=np.int64) - lengths) // n_bytes

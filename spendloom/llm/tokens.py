@@ -3,70 +3,92 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from spendloom.llm.documents import texts_of
-from spendloom.llm.tasks import Batches, map_columns, small_batches
-from spendloom.llm.words import positions_within
+from spendloom.llm.tasks import Batches, batched, map_columns, small_batches
+from spendloom.llm.words import Words, positions_within, utf8_values
 from spendloom.sources.files import Files
 
-_ID_LISTS = pa.large_list(pa.uint32())
 _PROBE = " It's one  word\tor\ntwo,\r\n3 45 ?! é "
 _SEPARATOR = "\x01"
 _WORDS_PER_CALL = 200
-_REMEMBERED_WORDS = 1_500_000
+
+# The ids of several texts one after the other, and how many each text has.
+Encoded = tuple[np.ndarray, np.ndarray]
 
 
 class Encoder:
-    """Encodes texts exactly as the tokenizer does.
+    """Gives the tokenizer's own ids, without added special tokens.
 
-    A tokenizer that drops white space encodes each word on its own. Then only the words not seen before
-    are sent to it, which is many times faster. Any other tokenizer gets the whole texts.
+    A tokenizer that drops white space encodes each word on its own. Then only the words that are not
+    remembered by their 64-bit hash are sent to it, which is several times faster. The memory for that is
+    fixed, at 100 MB by default. Any other tokenizer gets the whole texts.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, slot_bits: int = 22, remembered_ids: int = 1 << 23) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, separator, *words = self._ids_of([_PROBE, _SEPARATOR, *_PROBE.split()])
-        self._separator_id = separator[0] if len(separator) == 1 and whole == [*chain(*words)] else None
-        self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
-
-    def encode(self, texts: pa.Array) -> pa.LargeListArray:
-        """The ids of each text, without added special tokens."""
+        separator = self._ids_of(_SEPARATOR)
+        is_wordwise = self._ids_of(_PROBE) == [*chain(*map(self._ids_of, _PROBE.split()))]
+        self._separator_id = separator[0] if is_wordwise and len(separator) == 1 else None
+        self._slot_shift = 64 - slot_bits
+        self._slots = np.zeros(1 << slot_bits, [("hash", np.uint64), ("start", np.int32), ("count", np.int32)])
+        self._ids, self._n_ids = np.zeros(remembered_ids, np.uint32), 0
+
+    def encode(self, texts: pa.Array) -> Encoded:
+        """The ids of the texts."""
         if self._separator_id is None:
-            return pa.array(self._ids_of(texts.to_pylist()), _ID_LISTS)
-        words = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
-        per_word = self._look_up(words.flatten())
-        return pa.LargeListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
-
-    def _look_up(self, words: pa.Array) -> pa.LargeListArray:
-        # The words seen first are mostly the frequent ones, so those are kept when the memory is full.
-        known, known_ids = self._words[:_REMEMBERED_WORDS], self._word_ids[:_REMEMBERED_WORDS]
-        coded = pa.concat_arrays([known, words]).dictionary_encode()
-        new = coded.dictionary[len(known) :].to_pylist()
-        calls = (new[first : first + _WORDS_PER_CALL] for first in range(0, len(new), _WORDS_PER_CALL))
-        self._words, self._word_ids = coded.dictionary, pa.concat_arrays([known_ids, *map(self._encode_words, calls)])
-        return self._word_ids.take(coded.indices[len(known) :])
-
-    def _encode_words(self, words: list[str]) -> pa.LargeListArray:
+            return self._one_by_one(texts.to_pylist())
+        words = Words.of(utf8_values(texts))
+        entries = self._look_up(words)
+        ids = self._ids[np.repeat(entries["start"], entries["count"]) + positions_within(entries["count"])]
+        return ids, np.diff(np.append(0, np.cumsum(entries["count"]))[np.cumsum(words.counts)], prepend=0)
+
+    def _look_up(self, words: Words) -> np.ndarray:
+        """For each word, where its ids are remembered. A new word takes the slot of any earlier one."""
+        if self._n_ids + len(words.joined) > len(self._ids):
+            self._slots[:], self._n_ids = 0, 0
+        hashes = words.hashes(keep_case=True)
+        entries = self._slots.take((hashes >> self._slot_shift).view(np.int64))
+        missing = np.flatnonzero(entries["hash"] != hashes)
+        new_hashes, first, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
+        if len(missing):
+            spelled = words.spell(missing[first])
+            ids, counts = map(np.concatenate, zip(*map(self._together, batched(spelled, _WORDS_PER_CALL))))
+            new = np.rec.fromarrays([new_hashes, self._remember(ids) + np.cumsum(counts) - counts, counts], entries.dtype)
+            self._slots[new_hashes >> self._slot_shift], entries[missing] = new, new[which]
+        return entries
+
+    def _remember(self, ids: np.ndarray) -> int:
+        start, self._n_ids = self._n_ids, self._n_ids + len(ids)
+        if self._n_ids > len(self._ids):
+            self._ids = np.resize(self._ids, self._n_ids)
+        self._ids[start : self._n_ids] = ids
+        return start
+
+    def _together(self, words: Sequence[str]) -> Encoded:
         """Encode the words as one text with a separator after each, unless one of them has its id too."""
-        ids = np.array(self._ids_of([f" {_SEPARATOR} ".join([*words, ""])])[0], np.uint32)
+        ids = np.array(self._ids_of(f" {_SEPARATOR} ".join([*words, ""])), np.uint32)
         ends = np.flatnonzero(ids == self._separator_id)
         if len(ends) != len(words):
-            return pa.array(self._ids_of(words), _ID_LISTS)
-        return pa.LargeListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+            return self._one_by_one(words)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
+    def _one_by_one(self, texts: Sequence[str]) -> Encoded:
+        each = [*map(self._ids_of, texts)]
+        return np.fromiter(chain(*each), np.uint32), np.array([len(ids) for ids in each])
 
-    def _ids_of(self, texts: list[str]) -> list[list[int]]:
-        return [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int) -> DataFrame:
@@ -80,11 +102,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
     definition = spark.sparkContext.broadcast(Files(spark).read_text(tokenizer_file))
 
     def cut(batches: Batches) -> Iterator[tuple]:
-        for batch in small_batches(batches, "text", 1 << 23):
-            encoded = _encoder(definition.value).encode(batch["text"])
-            bounds = encoded.offsets.to_numpy()
-            ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id).astype("<u4", copy=False)
-            n_ids = np.diff(bounds) + 1
+        for batch in small_batches(batches, "text", 1 << 18):
+            ids, counts = _encoder(definition.value).encode(batch["text"])
+            ids, n_ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4", copy=False), counts + 1
             n_pieces = -(-n_ids // max_tokens)
             owner, piece = np.repeat(np.arange(len(n_ids)), n_pieces), positions_within(n_pieces)
             lengths = np.minimum(max_tokens, n_ids[owner] - piece * max_tokens)

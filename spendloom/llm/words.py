@@ -60,10 +60,15 @@ class Words:
         text_ends = np.cumsum([len(text) + 1 for text in texts])
         return cls(joined, starts, ends - starts, np.diff(np.searchsorted(starts, text_ends), prepend=0))
 
-    def hashes(self) -> np.ndarray:
-        """One hash per word, with A to Z lower-cased. Words of any length are read whole."""
-        lowered = self.joined.lower()
-        eight_bytes_at = np.ndarray(len(lowered) - 7, "<u8", lowered, strides=(1,))
+    def spell(self, indexes: np.ndarray) -> list[str]:
+        """The text of some of the words."""
+        places = zip(self.starts[indexes].tolist(), self.lengths[indexes].tolist())
+        return [self.joined[start : start + length].decode() for start, length in places]
+
+    def hashes(self, *, keep_case: bool = False) -> np.ndarray:
+        """One hash per word, by default with A to Z lower-cased. Words of any length are read whole."""
+        text = self.joined if keep_case else self.joined.lower()
+        eight_bytes_at = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
         n_blocks = (self.lengths + 7) >> 3
         skipped = positions_within(n_blocks) << 3
         blocks = eight_bytes_at[np.repeat(self.starts, n_blocks) + skipped]
