@@ -16,7 +16,7 @@ from spendloom.llm.jaccard.ordering import count_shingles
 from spendloom.llm.jaccard.settings import Similarity, Tuning
 from spendloom.llm.jaccard.verification import spanning_links
 from spendloom.operators.components import component_roots
-from spendloom.runtime import checkpoint
+from spendloom.runtime import measure
 
 __all__ = ["Similarity", "Tuning", "similar_groups"]
 
@@ -33,9 +33,9 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), tunin
     ``doc_id`` count as one document with all their links and the largest size. A null ``doc_id`` takes
     no part and gets 0 and null. An empty table gives an empty result.
     """
-    texts = texts_of(docs).dropna()
+    texts = texts_of(docs).dropna(subset="doc_id")
     order = count_shingles(texts, similarity, tuning)
-    postings = checkpoint(shared_postings(texts, order, similarity, tuning))
+    postings = measure(shared_postings(texts, order, similarity, tuning)).compact
     links = spanning_links(texts, neighbourhoods(postings), similarity, tuning)
 
     sizes = postings.where("is_first").groupBy("doc_id").agg(F.max("size").cast("long").alias("size"))

@@ -18,7 +18,7 @@ from spendloom.llm.jaccard.settings import SUBSET_SIZE, Similarity, Tuning
 from spendloom.llm.tasks import Batches, map_columns, small_batches
 from spendloom.llm.words import combine, positions_within, scramble, shingle_sets
 from spendloom.operators.joins import lookup_join
-from spendloom.runtime import checkpoint
+from spendloom.runtime import measure
 
 # Long texts share some rare shingles by chance, so one more hit is asked for per so many shingles.
 _SHINGLES_PER_HIT = 200
@@ -65,7 +65,7 @@ def neighbourhoods(postings: DataFrame) -> DataFrame:
 def _scanned_members(postings: DataFrame) -> DataFrame:
     """Count how often two sets meet in short lists, and put the pairs that meet often enough together."""
     can_match = "a.signature = b.signature AND a.doc_id < b.doc_id AND a.size <= b.largest AND b.size <= a.largest"
-    pairs = checkpoint(
+    pairs = measure(
         postings.alias("a")
         .join(postings.alias("b"), F.expr(can_match))
         .groupBy(F.col("a.doc_id").alias("low"), F.col("b.doc_id").alias("high"))
@@ -77,7 +77,7 @@ def _scanned_members(postings: DataFrame) -> DataFrame:
         .where("enough")
     )
     # A document has at most a short list of partners per prefix shingle, which bounds this window.
-    placed = pairs.withColumn("hood", F.min("low").over(Window.partitionBy("high")))
+    placed = pairs.compact.withColumn("hood", F.min("low").over(Window.partitionBy("high")))
     return placed.selectExpr("hood", "stack(2, low, low_size, high, high_size) AS (doc_id, size)")
 
 

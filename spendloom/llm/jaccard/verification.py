@@ -20,25 +20,25 @@ from spendloom.llm.jaccard.settings import Similarity, Tuning
 from spendloom.llm.tasks import Batches, map_rows, rows_of, small_batches
 from spendloom.llm.words import shingle_sets
 from spendloom.operators.joins import broadcast_if_small, lookup_join
-from spendloom.runtime import checkpoint, measure
+from spendloom.runtime import measure
 
 _MATRIX_CELLS = 1 << 22
 
 
 def spanning_links(texts: DataFrame, members: DataFrame, similarity: Similarity, tuning: Tuning) -> DataFrame:
     """Pairs (``doc_id``, ``root``) that connect exactly what the similar pairs within the neighbourhoods do."""
-    members = checkpoint(members)
+    members = measure(members).compact
     pivot = F.max_by("doc_id", F.struct("votes", F.xxhash64("doc_id"))).alias("pivot")
     members = lookup_join(members, members.groupBy("hood").agg(pivot, _n_blocks(tuning).alias("n_blocks")), ["hood"])
     is_pivot = F.col("doc_id") == F.col("pivot")
     own_tiles = F.when(is_pivot, _all_blocks("n_blocks")).otherwise(F.array(_own_block("n_blocks")))
     placed = members.select("hood", F.explode(own_tiles).alias("tile"), "doc_id", is_pivot.alias("is_pivot"))
-    compared = checkpoint(_compare_tiles(texts, placed, similarity))
+    compared = measure(_compare_tiles(texts, placed, similarity)).compact
 
     split = members.where("n_blocks > 1")
-    left_over = measure(split.join(compared.where("NOT with_pivot"), ["hood", "doc_id"], "left_semi"))
+    left_over = measure(lookup_join(split, compared.where("NOT with_pivot"), ["hood", "doc_id"], "left_semi"))
     if left_over.n_rows:
-        compared = compared.union(_compare_tiles(texts, _across_blocks(left_over.frame, split, tuning), similarity))
+        compared = compared.union(_compare_tiles(texts, _across_blocks(left_over.compact, split, tuning), similarity))
     return compared.select("doc_id", "root")
 
 
