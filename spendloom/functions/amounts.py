@@ -24,8 +24,7 @@ MONEY = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
 
 # Spark's own cast is wider than this: it also takes non-ASCII digits and control characters.
-# Exponents stop at four digits, because rounding 1e-99999999 would keep a task busy for minutes.
-_NUMBER = r"[ \t\r\n]*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?0*[0-9]{1,4})?[ \t\r\n]*+"
+_NUMBER = r"[ \t\r\n]*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+[ \t\r\n]*+"
 _PLAIN_NUMBER = r"-?[0-9]+(?:\.[0-9]+)?"
 _SHORT_NUMBER = r"-?[0-9]{1,15}+(?:\.[0-9]++)?+"
 _NONZERO_MANTISSA = r"[^;eE1-9]*+[1-9]"
@@ -37,15 +36,24 @@ def _is_usual_zero(cell: str) -> str:
     return f"({cell} = '0.0' OR {cell} = '0')"
 
 
+def _cents(cell: str) -> str:
+    """A well-formed number as money; null if it is too large.
+
+    A double tells at once whether an exponent of any length puts it far out of range. The decimal cast
+    would take minutes over ``1e-99999999``, and takes ``0e50`` for an overflow.
+    """
+    size = f"IF(contains({cell}, 'e') OR contains({cell}, 'E'), abs(try_cast({cell} AS DOUBLE)), 1D)"
+    return f"CASE WHEN {size} < 1e-3 THEN {_ZERO} WHEN {size} < 1e17 THEN try_cast({cell} AS {MONEY}) END"
+
+
 def _screened_number(cell: str) -> str:
-    # The prefixes of '0.0' cover most cells. Of the rest, the cast refuses only zeros such as 0e50.
-    return f"coalesce(IF(startswith('0.0', {cell}), NULL, try_cast({cell} AS {MONEY})), {_ZERO})"
+    # The prefixes of '0.0' cover most cells.
+    return f"coalesce(IF(startswith('0.0', {cell}), NULL, {_cents(cell)}), {_ZERO})"
 
 
 def _number(cell: str) -> str:
-    # The cast takes a zero with a large exponent, such as 0e50, for an overflow.
-    value = f"coalesce(try_cast({cell} AS {MONEY}), IF(try_cast({cell} AS DOUBLE) = 0, {_ZERO}, NULL))"
-    return rf"CASE WHEN {_is_usual_zero(cell)} THEN {_ZERO} WHEN {cell} RLIKE r'\A{_NUMBER}\z' THEN {value} END"
+    is_number = rf"{cell} RLIKE r'\A{_NUMBER}\z'"
+    return f"CASE WHEN {_is_usual_zero(cell)} THEN {_ZERO} WHEN {is_number} THEN {_cents(cell)} END"
 
 
 def _is_junk(cell: str) -> str:
@@ -126,7 +134,11 @@ def has_junk(columns: Sequence[str]) -> Column:
     def all_blank_or(cell: str) -> Column:
         return row.rlike(rf"\A(?:(?:{cell})?+;){{{len(columns)}}}+\z")
 
-    nonzero = F.regexp_extract_all(row, F.lit(f"(?<![^;]){_NONZERO_MANTISSA}[^;]*+"), 0)
+    # An exponent well beyond the row's length outweighs all digits, so the cast is given a short one instead.
+    ample = (F.octet_length(row) + 20).cast("string")
+    longer_exponent = F.format_string("([eE][+-]?+)0*+[0-9]{%d}[0-9]++", F.length(ample))
+    shortened = F.regexp_replace(row, longer_exponent, F.concat(F.lit("$1"), ample))
+    nonzero = F.regexp_extract_all(shortened, F.lit(f"(?<![^;]){_NONZERO_MANTISSA}[^;]*+"), 0)
     # Nulls sort first, and the cast gives one for a number that is too large.
     too_large = F.sort_array(F.array_append(nonzero, "0").try_cast(f"array<{MONEY}>"))[0].isNull()
     return F.when(all_blank_or(_SHORT_NUMBER), False).when(all_blank_or(_NUMBER), too_large).otherwise(True)

@@ -4,6 +4,7 @@ import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from spendloom.functions import amounts
 from spendloom.operators.cleaning import amounts_blank_as_null, amounts_blank_as_zero, amounts_lenient, screen_rows
@@ -16,6 +17,8 @@ EDGES = [
     *("1.005", "-2.675", "0.004", "-0.004", "0.005", "1,000", "1;2", ";", "NaN", "Infinity", "0x10", "1d", "1_0"),
     *("١٢", "１２", "\x0012", "12\xa0", "9999999999999999.99", "9999999999999999.995", "9" * 20, "1e16", "1e-400"),
     *("0" * 50 + "7", "0." + "0" * 60 + "1", "0." + "4" * 50, "0e50", "1e0003"),
+    *("1e-10000", "0e10000", "1e10000", "1e-99999999", "-1E-99999999", "1e99999999", "1e2147483647", "1e-" + "9" * 15),
+    *("0e" + "9" * 15, "1e" + "9" * 15, "25" + "0" * 10_000 + "e-10001", "0." + "0" * 10_000 + "7e10001", "5e-3"),
 ]
 CELLS = st.none() | st.text("0123456789.+-eE ;", max_size=6) | st.decimals(places=3).map(str)
 
@@ -30,12 +33,16 @@ def test_cells_read_as_in_plain_python(spark, cells):
         amounts.is_junk(cell),
         amounts.has_junk(["cell", "other"]),
         amounts.unrounded_sign(cell, amounts.number(cell)),
+        F.when(~amounts.is_junk(cell), amounts.screened_number(cell)),
     )
 
     def sign(text):
         return int((exact(text) or Decimal(0)).compare(0))
 
-    assert_rows(read, [(text, cents(text), is_junk(text), is_junk(text), sign(text)) for text in cells])
+    def screened(text):
+        return None if is_junk(text) else cents(text) or 0
+
+    assert_rows(read, [(text, cents(text), is_junk(text), is_junk(text), sign(text), screened(text)) for text in cells])
 
 
 @pytest.mark.parametrize(("policy", "blank"), [(amounts_blank_as_zero, 0), (amounts_blank_as_null, None)])
