@@ -1,17 +1,22 @@
-"""Well-formed CSV files of one layout, through Spark's own reader and writer.
+"""Reading CSV files straight into a DataFrame, and writing standard CSV.
 
-Every column is text, so leading zeros survive. For downloads that may be damaged or differ in
-layout, see :mod:`spendloom.sources.csv_records`.
+Every column is text, so leading zeros survive. A file of any size is shared among tasks, also if its
+fields hold line breaks, and the columns of several files are matched by name.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import logging
+from collections.abc import Callable
 
-from spendloom.functions.columns import quote
-from spendloom.functions.csv_text import MISSING_TOKENS, null_if_missing
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from spendloom.errors import HeaderError
+from spendloom.functions import csv_text
+from spendloom.runtime import measure, scratch_folder
+from spendloom.sources.csv_records import FILE, CsvRules, parse_records, repeats_any
 from spendloom.sources.files import Files
+from spendloom.sources.landing import ALL_FILES, read_lines, records_of_lines
 
 # Spark reads a quoted empty field as null unless some other text is declared to mean null.
 _UNUSED_NULL_MARK = "\x00no-value-3f0c5d1e-8f6b-4c53-9a7e-b1d24e6a90c7\x00"
@@ -25,39 +30,60 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Without ``enforceSchema``, files with different headers would be matched by position.
-_READ_OPTIONS = {"header": True, "escape": '"', "nullValue": _UNUSED_NULL_MARK, "enforceSchema": False}
+# For Spark's own reader on part files written with the options above, each of which fits one task.
+READ_BACK_OPTIONS = {**WRITE_OPTIONS, "nullValue": _UNUSED_NULL_MARK, "enforceSchema": False, "multiLine": True}
 
-READ_BACK_OPTIONS = {**_READ_OPTIONS, "multiLine": True, "lineSep": "\n"}
+logger = logging.getLogger(__name__)
 
 
-def scan_lossy_csv(spark: SparkSession, path: str, *, separator: str = ",", multi_line: bool = False) -> DataFrame:
-    """Read CSV as text, with U+FFFD for invalid UTF-8. Only an unquoted empty field is null.
+def scan_lossy_csv(spark: SparkSession, path: str, *, separator: str = ",", rejected_to: str | None = None) -> DataFrame:
+    """Read a file, folder or pattern as text, with U+FFFD for invalid UTF-8. Only an unquoted empty field is null.
 
-    ``multi_line`` allows quoted line breaks, at the price of one task per file.
+    Records with damaged quoting or too many fields are written, with a warning, to the new Parquet folder
+    ``rejected_to``, by default one in the shared folder. A damaged or ambiguous header stops the scan.
     """
-    Files(spark).require(path)
-    return spark.read.options(**_READ_OPTIONS).csv(path, sep=separator, multiLine=multi_line)
+    return _scan(spark, path, separator, csv_text.verbatim_value, rejected_to)
 
 
 def scan_text_csv(
     spark: SparkSession,
     path: str,
     *,
-    missing_tokens: tuple[str, ...] = MISSING_TOKENS,
+    missing_tokens: tuple[str, ...] = csv_text.MISSING_TOKENS,
     separator: str = ",",
-    multi_line: bool = False,
+    rejected_to: str | None = None,
 ) -> DataFrame:
-    """Read CSV as text, with null for empty fields and for tokens such as ``NA``."""
-    table = scan_lossy_csv(spark, path, separator=separator, multi_line=multi_line)
-    return table.select(*(null_if_missing(F.col(quote(name)), missing_tokens).alias(name) for name in table.columns))
+    """Like :func:`scan_lossy_csv`, with null for all empty fields and for tokens such as ``NA``."""
+
+    def read_field(field: Column) -> Column:
+        return csv_text.null_if_missing(csv_text.verbatim_value(field), missing_tokens)
+
+    return _scan(spark, path, separator, read_field, rejected_to)
 
 
-def scan_delimited(spark: SparkSession, path: str, separator: str) -> DataFrame:
-    """Read a spreadsheet export: any separator, quoted line breaks, perhaps a byte-order mark."""
-    return scan_text_csv(spark, path, separator=separator, multi_line=True)
+def scan_delimited(spark: SparkSession, path: str, separator: str, *, rejected_to: str | None = None) -> DataFrame:
+    """Read a spreadsheet export: any separator, perhaps a byte-order mark."""
+    return scan_text_csv(spark, path, separator=separator, rejected_to=rejected_to)
 
 
 def write_csv(df: DataFrame, path: str, *, separator: str = ",") -> None:
     """Write a new folder of CSV files, each with a header, without changing any value."""
     df.write.options(**WRITE_OPTIONS).csv(path, sep=separator)
+
+
+def _scan(
+    spark: SparkSession, path: str, separator: str, read_field: Callable[[Column], Column], rejected_to: str | None
+) -> DataFrame:
+    Files(spark).require(path)
+    records = records_of_lines(read_lines(spark, spark.read, path, ALL_FILES), separator)
+    rules = CsvRules(lambda name: name, read_field, repeats_any, separator=separator, arrange=list)
+    parsed = parse_records(records, rules)
+    if skipped := parsed.skipped.first():
+        raise HeaderError(f"{skipped[FILE]} cannot be read: {skipped.skip_reason}.")
+    rejected = measure(parsed.rejected)
+    if rejected.n_rows or rejected_to:
+        rejected_to = rejected_to or scratch_folder(spark)
+        rejected.frame.write.parquet(rejected_to)
+    if rejected.n_rows:
+        logger.warning("%d records of %s were set aside in %s.", rejected.n_rows, path, rejected_to)
+    return parsed.rows.drop(FILE)

@@ -56,6 +56,12 @@ def record_table(spark: SparkSession, files: Mapping[str, Sequence[bytes]]) -> D
     return frame(spark, "file_path string, record_no bigint, raw_record binary", reversed(rows))
 
 
+def packed(rows: Iterable[Mapping], columns: Sequence[str]) -> list[tuple]:
+    """Loaded rows as a load returns them: the file, the descriptive columns and a list of the amounts."""
+    layout = Layout.of(["file_path", *columns])
+    return [(*map(row.get, layout.descriptive), [*map(row.get, layout.amount_names)]) for row in rows]
+
+
 def stored_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 

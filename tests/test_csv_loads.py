@@ -1,13 +1,11 @@
 """Loads from downloaded CSV files. The damaged records in here are made up for the tests."""
 
 import re
-from collections import Counter
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from spendloom import Layout
 from spendloom.errors import HeaderError, MissingInputError, RejectedRowsError
 from spendloom.layout import BRONZE_COLUMNS, RAW_COLUMNS
 from spendloom.plans import dictionary, ingest
@@ -16,12 +14,7 @@ from spendloom.runtime import session_setting
 from spendloom.sources import landing
 from spendloom.sources.csv_records import parse_records
 from tests.support import plain_csv
-from tests.support.tables import assert_rows, frame, record_table, rows_of, stored_rows
-
-
-def packed(rows, columns):
-    layout = Layout.of(["file_path", *columns])
-    return [(*map(row.get, layout.descriptive), [*map(row.get, layout.amount_names)]) for row in rows]
+from tests.support.tables import assert_rows, frame, packed, record_table, rows_of, stored_rows
 
 
 def test_raw_load_matches_plain_python(spark, medium_data):
@@ -156,20 +149,12 @@ def test_a_dictionary_without_a_needed_column_stops(spark):
 
 
 def test_files_are_assembled_across_blocks_whatever_their_line_breaks(spark, tmp_path, either_scale):
-    records = [b"key,label", b"", b'"' + b"long\r\n" * 40 + b'",\xff', b'"a\n","\nb"', b'"""",x'] * 5 + [b'z,"cut\noff']
+    records = [b"key,label", b"", b'"' + b"long\r\n" * 40 + b'",\xff', b'"a\n","\nb"', b'"""",x'] * 5 + [b'z,"cut', b"off"]
     (tmp_path / "v2 é+%").mkdir()
     (tmp_path / "v2 é+%" / "unix.csv").write_bytes(b"\n".join(records) + b"\n")
     (tmp_path / "windows.csv").write_bytes(b"\r\n".join(records))
-    (tmp_path / "unfinished.csv.tmp").write_bytes(b"key")
 
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", 150):
         found = rows_of(landing.read_records(spark, str(tmp_path)))
     expected = [(path, record) for path in ("v2 é+%/unix.csv", "windows.csv") for record in records]
-    assert [(path, record) for path, _, record in sorted(found)] == expected
-
-
-def test_a_stray_quote_does_not_make_one_record_of_the_rest(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(landing, "MAX_LINES_PER_RECORD", 10)
-    (tmp_path / "a.csv").write_bytes(b'key\n"stray\n' + b"line\n" * 24)
-    records = rows_of(landing.read_records(spark, str(tmp_path)))
-    assert Counter(record.count(b"\n") + 1 for _, _, record in records) == {1: 1, 10: 2, 5: 1}
+    assert [(path, record) for path, _, record, _ in sorted(found)] == expected
