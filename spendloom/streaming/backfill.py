@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spendloom.errors import ConcurrentWriteError
+from spendloom.operators.joins import broadcast_if_small
 from spendloom.sources.files import Files
 
 
@@ -19,23 +21,37 @@ def backfill(
 
     A file source knows no order but modification time. So the ranges are staged under ``folder`` and
     released to its inbox one at a time, and ``start`` must return a query that ends when it has caught
-    up. Called again with the same folder, the backfill goes on where it stopped.
+    up. Called again with the same folder, the backfill goes on where it stopped, and then feeds the rows
+    whose ``order_by`` it has not seen, which must identify a row.
     """
     spark, files = log.sparkSession, Files(log.sparkSession)
     staged, inbox = f"{folder}/staged", f"{folder}/inbox"
-    if not files.exists(staged):
-        attempt = f"{folder}/staging-{uuid.uuid4().hex}"
-        _stage(log, order_by, attempt, n_batches)
-        files.move(attempt, staged)
-
     files.make_folder(inbox)
     stream = spark.readStream.schema(log.schema).option("recursiveFileLookup", True).parquet(inbox)
+
+    def move(source: str, target: str) -> None:
+        if not files.move(source, target):
+            raise ConcurrentWriteError(f"Could not move {source} to {target}; is another backfill running?")
+
+    def release_staged() -> None:
+        for delivery in files.names(staged):
+            for name in files.names(f"{staged}/{delivery}"):
+                if name.startswith("batch="):
+                    move(f"{staged}/{delivery}/{name}", f"{inbox}/{delivery}-{name.removeprefix('batch=')}")
+                    start(stream).awaitTermination()
+
     if files.names(inbox):
         start(stream).awaitTermination()
-    for name in files.names(staged):
-        if name.startswith("batch="):
-            files.move(f"{staged}/{name}", f"{inbox}/{name}")
-            start(stream).awaitTermination()
+    release_staged()
+    if files.names(inbox):
+        seen = spark.read.schema(log.schema).option("recursiveFileLookup", True).parquet(inbox)
+        log = log.join(broadcast_if_small(log.select(order_by).subtract(seen.select(order_by))), order_by, "left_semi")
+        if log.isEmpty():
+            return
+    attempt = f"{folder}/staging-{uuid.uuid4().hex}"
+    _stage(log, order_by, attempt, n_batches)
+    move(attempt, f"{staged}/{len(files.names(staged)):06d}")
+    release_staged()
 
 
 def _stage(log: DataFrame, order_by: str, folder: str, n_batches: int) -> None:

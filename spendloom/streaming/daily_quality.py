@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendloom.functions.amounts import has_junk
+from spendloom.functions.dates import MICROSECOND, utc_date
 from spendloom.functions.keys import row_digest
 from spendloom.layout import SOURCE_KEY, Layout
 from spendloom.operators.duplicates import unseen_rows
@@ -20,8 +21,6 @@ from spendloom.streaming.sink import add_to_totals, publish_batches
 DAILY_QUALITY = "daily_quality"
 SEEN_ROWS = "seen_rows"
 
-_MICROSECOND = timedelta(microseconds=1)
-
 
 def monitor_daily_quality(
     revisions: DataFrame,
@@ -38,21 +37,15 @@ def monitor_daily_quality(
     published, landed = F.unix_micros("published_at"), F.unix_micros("landed_at")
     content = [name for name in revisions.columns if name not in ("arrival_id", "landed_at", "published_at")]
     flagged = revisions.withColumn("published", published).select(
-        _utc_date(published).alias("published_on"),
+        utc_date("published_at").alias("published_on"),
         row_digest(["published", *content]).alias("digest"),
-        (landed - published > late_after // _MICROSECOND).alias("is_late"),
+        (landed - published > late_after // MICROSECOND).alias("is_late"),
         has_junk(Layout.of(content).amount_names).alias("is_junk"),
         F.isnull(SOURCE_KEY).alias("has_null_key"),
     )
     return publish_batches(flagged, warehouse, DAILY_QUALITY, _count_batch, interval=interval)
 
 
-def _utc_date(microseconds: Column) -> Column:
-    """The date of an instant in UTC, whatever the session's time zone."""
-    day = F.lit(timedelta(days=1) // _MICROSECOND)
-    return F.date_from_unix_date(((microseconds - F.pmod(microseconds, day)) / day).cast("int"))
-
-
 def _count_batch(flagged: DataFrame, release: Release) -> None:
     contents = measure(
         flagged.groupBy("published_on", "digest").agg(
