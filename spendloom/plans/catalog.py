@@ -21,8 +21,8 @@ NO_PERIOD = "N/A"
 TITLE_WIDTH = 48
 NAME_WIDTH = 45
 
-_SEARCH_RESULT = "count: bigint, results: array<struct<name: string, title: string, resources: array<string>>>"
-_PACKAGE_RESULT = "resources: array<struct<id: string, url: string, name: string, format: string>>"
+_PACKAGE = "struct<name: string, title: string, resources: array<string>>"
+_RESOURCE = "struct<id: string, url: string, name: string, format: string>"
 _RECORDS_RESULT = "records: array<string>"
 
 
@@ -34,11 +34,21 @@ def _result(payload: Column, fields: str) -> Column:
     return parse_json(payload, f"result struct<{fields}>")["result"]
 
 
-def _json_answers(responses: DataFrame, endpoint: str, fields: str) -> DataFrame:
-    """The ``result`` of each answer of an endpoint that is declared as JSON; null unless it succeeded."""
+def _objects(payload: Column, name: str, element: str) -> Column:
+    """The list ``name`` of a result, in which an element that is no object has only null fields.
+
+    Spark gives up a whole list at such an element, so then the elements are parsed one by one.
+    """
+    texts = _result(payload, f"{name}: array<string>")[name]
+    one_by_one = F.transform(texts, lambda text: parse_json(text, element))
+    return F.coalesce(_result(payload, f"{name}: array<{element}>")[name], one_by_one)
+
+
+def _json_answers(responses: DataFrame, endpoint: str, name: str, element: str) -> DataFrame:
+    """The answers of an endpoint that are declared as JSON, with their list ``name``; null unless they succeeded."""
     body = F.col("body")
     declared = responses.where((F.col("endpoint") == endpoint) & F.col("content_type").ilike("%json%"))
-    return compute_once(declared, "result", F.when(inspect_object(body)["success"], _result(body, fields)))
+    return compute_once(declared, name, F.when(inspect_object(body)["success"], _objects(body, name, element)))
 
 
 def recover_payloads(responses: DataFrame) -> DataFrame:
@@ -57,9 +67,9 @@ def recover_payloads(responses: DataFrame) -> DataFrame:
 
 def found_packages(responses: DataFrame) -> DataFrame:
     """One row per dataset that a search found."""
-    found = _json_answers(responses, "search", _SEARCH_RESULT).select(
-        "request_id", "result.count", F.posexplode("result.results").alias("place", "package")
-    )
+    answers = _json_answers(responses, "search", "results", _PACKAGE)
+    counted = compute_once(answers, "count", _result(F.col("body"), "count: bigint")["count"])
+    found = counted.select("request_id", "count", F.posexplode("results").alias("place", "package"))
     return found.select(
         "request_id",
         (F.col("place") + 1).alias("list_no"),
@@ -76,8 +86,8 @@ def listed_resources(responses: DataFrame) -> DataFrame:
     def sortable(resource: Column, place: Column) -> Column:
         return F.struct(_or_empty(resource["name"]).alias("name"), -place, resource.alias("resource"))
 
-    by_name = F.sort_array(F.transform("result.resources", sortable), asc=False)
-    listed = _json_answers(responses, "package", _PACKAGE_RESULT).select(
+    by_name = F.sort_array(F.transform("resources", sortable), asc=False)
+    listed = _json_answers(responses, "package", "resources", _RESOURCE).select(
         "request_id", F.posexplode(by_name).alias("place", "item")
     )
     return listed.select(
@@ -115,7 +125,7 @@ def dataset_answers(responses: DataFrame) -> DataFrame:
 
 def resources_of(payload: Column) -> Column:
     """The resources that an answer about a dataset lists."""
-    return _result(payload, _PACKAGE_RESULT)["resources"]
+    return _objects(payload, "resources", _RESOURCE)
 
 
 def map_periods(answers: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from spendloom.plans import downloads
+from spendloom.plans.catalog import dataset_answers, found_packages, listed_resources, map_periods
 from spendloom.queries import catalog, streams
 from spendloom.sources.parquet import read_table
 from tests.support.plain_catalog import (
@@ -19,7 +20,7 @@ from tests.support.plain_catalog import (
     usable_answers,
     whole_object,
 )
-from tests.support.tables import assert_rows, moment, stored_rows
+from tests.support.tables import assert_rows, frame, moment, stored_rows
 
 NAMES = ["b 2022-2026", "a 2022_2026", "x 12022", "2022", "2022", "Guía de uso", "", None, "a.*%_(", "😀" * 50, "\uffff"]
 RESULT = {
@@ -167,3 +168,17 @@ def test_streamed_registry(spark, data_dir, responses):
             listed[response["subject"], resource_id].append(response["requested_at"])
     expected = [(*key, min(times), max(times), len(times)) for key, times in listed.items()]
     assert_rows(streams.stream_resource_registry(spark, data_dir), expected)
+
+
+def test_an_element_that_is_no_object_leaves_its_neighbours_alone(spark):
+    elements = ["x", {"name": "b 2024", "resources": [1, {}]}, 7, [{"name": "nested"}]]
+    body = json.dumps({"success": True, "result": {"results": elements, "resources": elements, "count": 4}})
+    schema = "request_id long, requested_at timestamp, endpoint string, subject string, content_type string, body string"
+    log = frame(spark, schema, [(1, moment(1), endpoint, "s", "json", body) for endpoint in ("search", "package")])
+
+    assert_rows(
+        found_packages(log).select("list_no", "slug", "n_resources", "total_hits"),
+        [(1, "", 0, 4), (2, "b 2024", 2, 4), (3, "", 0, 4), (4, "", 0, 4)],
+    )
+    assert_rows(listed_resources(log).select("period"), [("2024",), *[("N/A",)] * 3])
+    assert_rows(map_periods(dataset_answers(log)).select("period"), [("2024",), ("",)])
