@@ -27,6 +27,11 @@ NAMED_THINGS = {
 # Spanish articles, prepositions and conjunctions, which rewordings swap freely.
 FUNCTION_WORDS = ("A", "AL", "CON", "DE", "DEL", "E", "EL", "EN", "LA", "LAS", "LOS", "O", "PARA", "POR", "Y")
 
+# A longer wording replaces the most used one only if it adds more characters than a slip of the hand
+# does, or if it has several rows and this share of the most used one's.
+TYPO_CHARACTERS = 2
+SUPPORTING_SHARE = 0.2
+
 _THING = ("kind", "code")
 
 
@@ -94,12 +99,15 @@ def _count_labels(extracts: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _preferred(wordings: DataFrame) -> DataFrame:
-    """The most used wording of each code, unless it stops in the middle of a word of another."""
+    """The most used wording of each code, unless it stops in the middle of a word of a credible other one."""
     most_used = [F.desc("weight"), F.length("form").desc(), "form"]
-    leaders = distinct_on(wordings, _THING, most_used).select(*_THING, F.col("form").alias("leader"))
+    leaders = distinct_on(wordings, _THING, most_used).selectExpr(*_THING, "form AS leader", "weight AS leader_weight")
     form, leader = F.col("form"), F.col("leader")
     completes = form.startswith(leader) & (F.substr(form, F.length(leader) + 1, F.lit(1)) != " ")
-    best = distinct_on(lookup_join(wordings, leaders, _THING).where(completes), _THING, [form == leader, *most_used])
+    is_no_typo = F.length(form) - F.length(leader) > TYPO_CHARACTERS
+    has_support = (F.col("weight") > 1) & (F.col("weight") >= SUPPORTING_SHARE * F.col("leader_weight"))
+    rivals = lookup_join(wordings, leaders, _THING).where((form == leader) | (completes & (is_no_typo | has_support)))
+    best = distinct_on(rivals, _THING, [form == leader, *most_used])
     return best.select(*_THING, form.alias("best_form"), F.col("spelling").alias("best_label"))
 
 

@@ -137,6 +137,19 @@ def test_label_variants_merge_and_a_foreign_label_does_not(spark):
     )
 
 
+@pytest.mark.parametrize(
+    ("usual", "longer", "n_longer", "preferred"),
+    [
+        ("HOSPITAL REGIONAL", "HOSPITAL REGIONALL", 1, "HOSPITAL REGIONAL"),
+        ("HOSPITAL REGIONA", "HOSPITAL REGIONAL", 200, "HOSPITAL REGIONAL"),
+        ("HOSPITAL REGIONAL DE AYA", "HOSPITAL REGIONAL DE AYAVIRI", 1, "HOSPITAL REGIONAL DE AYAVIRI"),
+    ],
+)
+def test_a_longer_name_needs_evidence_to_beat_the_usual_one(spark, usual, longer, n_longer, preferred):
+    rows = extract(spark, RAW_COLUMNS, *({"ejecutora_nombre": name} for name in [usual] * 500 + [longer] * n_longer))
+    assert_rows(labels.match_labels({"only": rows}).where("kind = 'unit'").select("preferred_label"), [(preferred,)] * 2)
+
+
 def test_each_code_has_exactly_one_preferred_label(spark, rough_data):
     matched = history.label_variant_matching(spark, rough_data).toPandas()
     merged = matched[matched["relation"] != "unrelated"].groupby(["kind", "code"])
