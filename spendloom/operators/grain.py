@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendloom.functions.columns import array_of, compute_once, constant_rows
-from spendloom.layout import YEAR
-from spendloom.operators.duplicates import duplicate_keys, rows_with_duplicate_key
-from spendloom.operators.joins import null_safe_lookup_join
-from spendloom.operators.profiling import CELL, PLACE, cells_of, per_column
+from spendloom.functions.columns import array_of, compute_once, constant_array, constant_rows
+from spendloom.functions.keys import row_digest
+from spendloom.operators.duplicates import REPEATS, duplicate_keys, rows_with_duplicate_key
+from spendloom.operators.joins import lookup_join, null_safe_lookup_join
+from spendloom.operators.profiling import CELL, PLACE, per_column
 from spendloom.runtime import checkpoint, measure, rows_per_task
 
 _GROUP = "_group"
+_PART = "_part"
 _CELLS = "_cells"
 
 
@@ -30,15 +31,14 @@ def varying_attributes(df: DataFrame, key: Sequence[str], counts: Mapping[str, s
 
 def varying_columns(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Per column, in how many repeated keys it has several values, and the most it has in one."""
-    values = _values_per_group(rows_with_duplicate_key(df.select(key, *columns), [key]), key, columns)
-    profile = per_column(
-        values,
-        columns,
-        F.count("*").alias("n_repeated_keys"),
-        F.count_if(F.col("n_values") > 1).alias("n_varying_keys"),
-        F.max("n_values").alias("max_values"),
+    repeated_keys = measure(duplicate_keys(df, [key]).select(key).dropna())
+    rows = _deviations(lookup_join(df, repeated_keys, [key], "left_semi"), key, columns)
+    others = rows.select(_GROUP, F.inline(_CELLS)).distinct().groupBy(_GROUP, PLACE).count()
+    profile = per_column(others, columns, F.count("*").alias("n_varying_keys"), F.max("count").alias("n_others"))
+    n_keys = repeated_keys.n_rows
+    return profile.fillna(0).selectExpr(
+        "column_name", f"{n_keys}L AS n_repeated_keys", "n_varying_keys", f"n_others + {min(n_keys, 1)} AS max_values"
     )
-    return profile.drop("measure", YEAR).fillna(0)
 
 
 def discover_grain(df: DataFrame, key: str, candidates: Sequence[str]) -> DataFrame:
@@ -49,21 +49,16 @@ def discover_grain(df: DataFrame, key: str, candidates: Sequence[str]) -> DataFr
     along the way and each step works on less.
     """
     n_rows, n_distinct = df.agg(F.count("*"), F.count_distinct(F.struct(key))).first()
-    steps, names = [(key, n_distinct)], [key, *candidates]
+    steps = [(key, n_distinct)]
     repeated = null_safe_lookup_join(df, duplicate_keys(df, [key]), [key], "left_semi")
-    rows, chosen = measure(repeated.select(array_of(names).alias(_CELLS)).distinct()), [0]
-    while True:
-        counts = _combinations_by_place(_grouped(rows.frame, chosen))
-        best = min(counts, key=lambda place: (-counts[place], names[place]), default=0)
-        # The key, in place 0, splits no group and so counts the groups that there are now.
-        gain = counts.get(best, 0) - counts.get(0, 0)
-        if gain == 0:
-            break
+    rows, chosen = measure(_deviations(repeated, key, candidates).distinct()), []
+    while gains := _further_groups(_split(rows.compact, chosen)):
+        best = min(gains, key=lambda place: (-gains[place], candidates[place]))
         chosen.append(best)
-        n_distinct += gain
-        steps.append((names[best], n_distinct))
-        if rows.n_rows * len(names) > rows_per_task(df.sparkSession):
-            rows = measure(rows_with_duplicate_key(_grouped(rows.frame, chosen), [_GROUP]).drop(_GROUP))
+        n_distinct += gains[best]
+        steps.append((candidates[best], n_distinct))
+        if rows.n_rows > rows_per_task(df.sparkSession):
+            rows = measure(rows_with_duplicate_key(_split(rows.compact, chosen), [_PART]).drop(_PART))
 
     report = (
         {"step_no": number, "column_name": name, "n_distinct": reached, "n_surplus": n_rows - reached}
@@ -73,17 +68,34 @@ def discover_grain(df: DataFrame, key: str, candidates: Sequence[str]) -> DataFr
     return constant_rows(df.sparkSession, report, schema)
 
 
-def _values_per_group(df: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
-    return cells_of(df, columns, group).distinct().groupBy(group, PLACE).agg(F.count("*").alias("n_values"))
+def _deviations(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Each row as its key's group and the few cells in which it differs from one fixed row of that key.
+
+    A cell is its place and a 64-bit digest, which only ever meets those of the same key and column.
+    """
+    digests = F.transform(array_of(columns), lambda cell: F.xxhash64(cell))
+    rows = checkpoint(df.select(row_digest([key]).alias(_GROUP), digests.alias("digests")))
+    compared = lookup_join(rows, rows.groupBy(_GROUP).agg(F.min("digests").alias("fixed")), [_GROUP])
+
+    def if_different(digest: Column, place: Column) -> Column:
+        return F.when(digest != F.col("fixed")[place], F.struct(place.alias(PLACE), digest.alias(CELL)))
+
+    return compared.select(_GROUP, F.array_compact(F.transform("digests", if_different)).alias(_CELLS))
 
 
-def _grouped(rows: DataFrame, chosen: list[int]) -> DataFrame:
-    """Add a digest of the cells in the chosen places."""
-    values = F.to_json(F.transform(F.lit(chosen), lambda place: F.col(_CELLS)[place]))
-    return compute_once(rows, _GROUP, F.unhex(F.sha2(values, 256)))
+def _split(rows: DataFrame, chosen: list[int]) -> DataFrame:
+    """Add a digest of the row's key and of its deviations in the chosen places."""
+    places = constant_array(chosen, "int")
+    values = F.to_json(F.filter(_CELLS, lambda cell: F.array_contains(places, cell[PLACE]))).cast("binary")
+    return compute_once(rows, _PART, F.unhex(F.sha2(F.concat(_GROUP, values), 256)))
 
 
-def _combinations_by_place(rows: DataFrame) -> dict[int, int]:
-    """For each column, how many groups there would be if it were chosen next."""
-    cells = rows.select(_GROUP, F.posexplode(_CELLS).alias(PLACE, CELL))
-    return dict(cells.distinct().groupBy(PLACE).count().collect())
+def _further_groups(rows: DataFrame) -> dict[int, int]:
+    """For each column that still varies, by how much the number of groups would rise if it were chosen."""
+    # Every row gets a cell in a place of its own, which counts the rows of each group.
+    tally = F.struct(F.lit(-1).alias(PLACE), F.lit(0).cast("long").alias(CELL))
+    cells = rows.select(_PART, F.inline(F.array_append(_CELLS, tally)))
+    columns = cells.groupBy(_PART, PLACE).agg(F.count_distinct(CELL).alias("n_values"), F.count("*").alias("n"))
+    # The rows that do not deviate make one more value, unless there are none.
+    gain = F.col("n_values") - (F.col("n") == F.max("n").over(Window.partitionBy(_PART))).cast("int")
+    return dict(columns.withColumn("gain", gain).where("gain > 0").groupBy(PLACE).sum("gain").collect())
