@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -85,10 +86,16 @@ def count_orphans(df: DataFrame, keys: Sequence[ForeignKey]) -> DataFrame:
     members = (key.parent.select(*key.columns, F.lit(True).alias(flags[key.name])).distinct() for key in keys)
     for key, lookup in zip(keys, run_together(df.sparkSession, *(partial(measure, frame) for frame in members))):
         combinations = lookup_join(combinations, lookup, key.columns, "left")
+    return count_null_keys(combinations, {name: [flag] for name, flag in flags.items()}, F.col("_rows"))
 
-    def check(name: str, needed: Sequence[str]) -> Column:
-        orphans = F.sum(F.when(any_null(needed), F.col("_rows")))
-        return F.struct(F.lit(name).alias("check_name"), F.sum("_rows").alias("n_rows"), orphans.alias("n_orphans"))
 
-    checks = [*(check(name, [flag]) for name, flag in flags.items()), check("all", [*flags.values()])]
-    return combinations.agg(F.array(*checks).alias("checks")).select(F.inline("checks")).fillna(0)
+def count_null_keys(df: DataFrame, keys: Mapping[str, Sequence[str]], weight: Column | None = None) -> DataFrame:
+    """Per named key, and for ``all`` together, the rows that no join can match because the key holds a null."""
+    weight = F.lit(1) if weight is None else weight
+
+    def check(name: str, columns: Sequence[str]) -> Column:
+        orphans = F.sum(F.when(any_null(columns), weight))
+        return F.struct(F.lit(name).alias("check_name"), F.sum(weight).alias("n_rows"), orphans.alias("n_orphans"))
+
+    checks = [*starmap(check, keys.items()), check("all", [*chain(*keys.values())])]
+    return df.agg(F.array(*checks).alias("checks")).select(F.inline("checks")).fillna(0)

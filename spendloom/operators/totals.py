@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions import amounts
-from spendloom.functions.columns import any_null, sum_of
+from spendloom.functions.columns import any_null, quote
 from spendloom.operators.materiality import side_by_side
 
 
@@ -17,9 +17,9 @@ def column_totals(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.agg(*amounts.totals(*columns))
 
 
-def grand_total(df: DataFrame, columns: Sequence[str], name: str = "total") -> DataFrame:
-    """The sum of several decimal columns together. A null cell does not hide its row's others."""
-    return df.fillna(0, [*columns]).agg(amounts.total(sum_of(columns)).alias(name))
+def grand_total(columns: Sequence[str]) -> Column:
+    """The sum of several decimal columns together, as an aggregate. A null cell does not hide its row's others."""
+    return amounts.total(sum(F.zeroifnull(quote(name)) for name in columns))
 
 
 def key_uniqueness(df: DataFrame, key: Sequence[str]) -> DataFrame:

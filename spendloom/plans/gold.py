@@ -56,11 +56,16 @@ def with_decimal_amounts(extract: DataFrame) -> Screened:
 
 
 def homogenize(raw: DataFrame) -> Screened:
-    """Decimal amounts, and clean codes and labels. The source key and the unit stay as written."""
-    layout = Layout.of(raw.columns)
+    """Decimal amounts, and clean codes and labels."""
     typed, rejected = with_decimal_amounts(raw)
+    return Screened(clean_text(typed), rejected)
+
+
+def clean_text(rows: DataFrame) -> DataFrame:
+    """Clean codes and labels. The source key and the unit stay as written."""
+    layout = Layout.of(rows.columns)
     codes = [name for name in layout.codes if name not in (SOURCE_KEY, UNIT)]
-    return Screened(clean_labels(clean_codes(typed, codes), layout.labels), rejected)
+    return clean_labels(clean_codes(rows, codes), layout.labels)
 
 
 def active_rows(homogenized: DataFrame) -> DataFrame:

@@ -6,13 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions import amounts
-from spendloom.functions.columns import any_null, struct_of
-from spendloom.layout import UNIT, YEAR, Layout
-from spendloom.operators.cleaning import amounts_lenient
+from spendloom.functions.columns import any_null, compute_once, struct_of, sum_of
+from spendloom.functions.keys import super_key
+from spendloom.layout import RAW_LINE_KEY, UNIT, YEAR, Layout
+from spendloom.operators.cleaning import amounts_lenient, is_active, read_amounts
 from spendloom.operators.duplicates import REPEATS
 from spendloom.operators.materiality import materiality, pair_totals, side_by_side
 from spendloom.operators.reshape import union_all, unpivot_years
-from spendloom.plans.gold import IDENTITY, SUPER_ID, StagedLayers
+from spendloom.operators.totals import grand_total
+from spendloom.plans.gold import IDENTITY, ROW_ACTIVITY, SUPER_ID, YEAR_ACTIVITY, StagedLayers, clean_text
 
 # The published wording of the audit's checks. Check 3 says PIM, but has always compared the PIA.
 ROW_COUNT_CHECK = "1. Raw-Homogenized Integrity"
@@ -33,18 +35,18 @@ REVIEW = "❌ REVIEW REQUIRED"
 
 
 def audit_layers(layers: StagedLayers) -> DataFrame:
-    """Compare row counts, opening budget, key uniqueness and nulls across the layers.
+    """Compare row counts, opening budget, key uniqueness and nulls across the stored layers.
 
     Each layer is aggregated once, however many checks use it.
     """
-    pia = {column.year: column.name for column in Layout.of(layers.filtered.columns).only(["pia"]).amounts}
+    pia = _opening_budgets(layers.filtered)
     summary = side_by_side(
         layers.raw.agg(F.count("*").alias("raw_rows")),
         layers.homogenized.agg(F.count("*").alias("homogenized_rows")),
         layers.filtered.agg(
             F.count("*").alias("filtered_rows"),
             F.count_if(any_null([*pia.values()])).alias("null_rows"),
-            amounts.total(sum(F.zeroifnull(name) for name in pia.values())).alias("filtered_pia"),
+            grand_total([*pia.values()]).alias("filtered_pia"),
             *amounts.totals(*pia.values()),
         ),
         layers.gold.agg(
@@ -54,6 +56,48 @@ def audit_layers(layers: StagedLayers) -> DataFrame:
             *(amounts.total(F.when(F.col(YEAR) == year, F.col("pia"))).alias(f"gold_{year}") for year in pia),
         ),
     )
+    return _verdicts(summary, pia)
+
+
+def audit_route(raw: DataFrame) -> DataFrame:
+    """What :func:`audit_layers` would say of the layers of ``raw``, from one scan and without building them.
+
+    Each row and year is flagged with how far it gets. A hash key ends in its year, so the years' counts
+    of distinct keys add up.
+    """
+    pia, columns = _opening_budgets(raw), Layout.of(raw.columns).amount_names
+    lines = compute_once(clean_text(raw.select(*RAW_LINE_KEY, *columns)), "is_readable", ~amounts.has_junk(columns))
+    typed = read_amounts(lines, columns, lambda name: F.when(F.col("is_readable"), amounts.screened_number(name)))
+    flagged = compute_once(typed, "is_kept", F.col("is_readable") & is_active(typed, ROW_ACTIVITY))
+    years = unpivot_years(flagged.withColumn("has_null", any_null([*pia.values()])), YEAR_ACTIVITY)
+
+    is_kept = F.col("is_kept")
+    in_gold = is_kept & (sum_of(YEAR_ACTIVITY) > 0)
+    by_year = years.groupBy(YEAR).agg(
+        F.count("*").alias("raw_rows"),
+        F.count_if("is_readable").alias("homogenized_rows"),
+        F.count_if(is_kept).alias("filtered_rows"),
+        F.count_if(is_kept & F.col("has_null")).alias("null_rows"),
+        F.count_if(in_gold).alias("gold_rows"),
+        F.count_distinct(F.when(in_gold, super_key(IDENTITY))).alias("gold_keys"),
+        amounts.total(F.when(is_kept, F.col("pia"))).alias("filtered_pia"),
+        amounts.total(F.when(in_gold, F.col("pia"))).alias("gold_pia"),
+    )
+    summary = by_year.agg(
+        *(F.zeroifnull(F.max(n)).alias(n) for n in ("raw_rows", "homogenized_rows", "filtered_rows", "null_rows")),
+        *(F.zeroifnull(F.sum(n)).alias(n) for n in ("gold_rows", "gold_keys")),
+        *amounts.totals("filtered_pia", "gold_pia"),
+        *(F.max(F.when(F.col(YEAR) == year, F.col("filtered_pia"))).alias(pia[year]) for year in pia),
+        *(F.max(F.when(F.col(YEAR) == year, F.col("gold_pia"))).alias(f"gold_{year}") for year in pia),
+    )
+    return _verdicts(summary, pia)
+
+
+def _opening_budgets(table: DataFrame) -> dict[int, str]:
+    return {column.year: column.name for column in Layout.of(table.columns).only(["pia"]).amounts}
+
+
+def _verdicts(summary: DataFrame, pia: dict[int, str]) -> DataFrame:
     pairs = {
         ROW_COUNT_CHECK: ("raw_rows", "homogenized_rows"),
         FILTER_CHECK: ("homogenized_rows", "filtered_rows"),

@@ -12,11 +12,11 @@ from spendloom.functions.columns import any_null, compute_once
 from spendloom.functions.keys import fact_key
 from spendloom.layout import SOURCE_KEY, UNIT, YEAR, Layout
 from spendloom.operators.cleaning import read_amounts, screen_rows
-from spendloom.operators.constraints import ForeignKey, count_orphans, primary_key_violations
+from spendloom.operators.constraints import ForeignKey, count_null_keys, count_orphans, primary_key_violations
 from spendloom.operators.materiality import materiality, pair_totals, side_by_side
 from spendloom.operators.reshape import conditional_totals, conform, melt_nonzero, melt_positive, precedence_levels
 from spendloom.operators.totals import column_totals, table_counts
-from spendloom.plans.dimensions import INSTITUTION, JOIN_CODES, DimensionTables, natural_keys
+from spendloom.plans.dimensions import DIMENSIONS, INSTITUTION, JOIN_CODES, DimensionTables, natural_keys
 from spendloom.plans.star import FACT_KEY, GRAIN, winning_amount
 from spendloom.sources.warehouse import Warehouse
 
@@ -69,6 +69,14 @@ def orphan_report(bronze: DataFrame, members: DimensionTables) -> DataFrame:
     return count_orphans(bronze, [ForeignKey(UNIT, [UNIT], members[INSTITUTION]), *natural_keys(members)])
 
 
+def own_orphan_report(bronze: DataFrame) -> DataFrame:
+    """:func:`orphan_report` against dimensions built from ``bronze`` itself, in one scan and without a join.
+
+    Such dimensions hold every key, so a row is lost exactly if one of its codes is null.
+    """
+    return count_null_keys(bronze, {UNIT: [UNIT], **{dimension.name: dimension.key for dimension in DIMENSIONS}})
+
+
 def amount_fates(bronze: DataFrame) -> DataFrame:
     """Count and sum the non-zero cells of bronze by what becomes of them on the way to the fact."""
     is_rejected = F.isnull(SOURCE_KEY) | amounts.has_junk(Layout.of(bronze.columns).amount_names)

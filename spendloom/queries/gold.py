@@ -73,7 +73,7 @@ def gold_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_route_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that rows and money are conserved from raw to gold, with a verdict per check."""
-    return gold_audits.audit_layers(gold.staged_layers(_raw(spark, data_dir)))
+    return gold_audits.audit_route(_raw(spark, data_dir))
 
 
 def unit_materiality(spark: SparkSession, data_dir: str) -> DataFrame:

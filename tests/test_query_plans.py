@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from spendloom.operators import reshape
-from spendloom.plans import budget_reports, gold, revisions, star
+from spendloom.operators import grain, reshape
+from spendloom.plans import budget_reports, gold, gold_audits, revisions, star, star_audits
 from spendloom.runtime import session_setting
 from spendloom.sources.parquet import read_table
 from tests.support.tables import physical_plan
@@ -45,6 +45,19 @@ def test_the_fact_scans_bronze_once_and_shuffles_once(table):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_the_route_audit_and_the_orphan_count_scan_once_and_join_nothing(table):
+    for report in (gold_audits.audit_route(table("spend_raw")), star_audits.own_orphan_report(table("spend_bronze"))):
+        plan = physical_plan(report)
+        assert plan.count("Scan ") == 1
+        assert "Join " not in plan
+
+
+def test_varying_columns_are_counted_on_digests_and_not_on_text(table):
+    plan = physical_plan(grain.varying_columns(table("spend_raw"), "key_value", ["meta_nombre"]))
+    assert "FileScan" not in plan
+    assert "digests" in plan
+
+
 def test_one_row_per_key_is_chosen_before_the_shuffle(table):
     below_shuffle = physical_plan(revisions.newest_versions(table("spend_revisions"))).partition("Exchange")[2]
     assert "WindowGroupLimit" in below_shuffle

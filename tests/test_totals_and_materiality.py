@@ -43,7 +43,7 @@ def test_control_figures(spark):
     table = frame(spark, "key string, a decimal(18,2), b decimal(18,2), c decimal(18,2)", rows)
 
     assert_rows(totals.column_totals(table, ["a", "b", "c"]), [(3, 12, None)])
-    assert_rows(totals.grand_total(table, ["a", "b", "c"]), [(15,)])
+    assert_rows(table.agg(totals.grand_total(["a", "b", "c"])), [(15,)])
     assert_rows(totals.key_uniqueness(table, ["key"]), [(3, 1)])
     assert_rows(totals.null_rows(table, ["a", "b"]), [(3, 2)])
     assert_rows(totals.filter_impact(table, F.col("a") > 1), [(3, 1, 2)])
