@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.errors import SpendloomError
 from spendloom.plans import runs, silver, star_reports
-from spendloom.queries import catalog, gold, history, loads, profiles, reports, star, streams
+from spendloom.queries import catalog, folders, gold, history, loads, profiles, reports, star, streams
 from spendloom.runtime import build_session
 from spendloom.sources.landing import read_records
 from spendloom.sources.warehouse import Warehouse
@@ -25,7 +25,7 @@ _OPTION_HELP = {
     "separator": "the field separator of the dictionary",
     "url": "the JDBC URL of the target database",
     "table": "the name of the target table",
-    "loads": "how many times to load the table",
+    "mode": "replace or append",
 }
 
 
@@ -33,7 +33,7 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of :mod:`spendloom.queries`, by name."""
     return {
         name: function
-        for module in (loads, profiles, gold, star, history, reports, catalog, streams)
+        for module in (folders, loads, profiles, gold, star, history, reports, catalog, streams)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -76,6 +76,11 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--interval", help="keep looking this often, such as '10 minutes', instead of once")
     watch.set_defaults(command=_watch)
 
+    compact = commands.add_parser("compact", help="merge the folders that a stream has appended to a dataset")
+    compact.add_argument("out_dir", help="the root of the warehouse")
+    compact.add_argument("dataset", help="the dataset, whose stream must be stopped")
+    compact.set_defaults(command=_compact)
+
     query = commands.add_parser("query", help="run a named job or report on a data folder")
     names = query.add_subparsers(required=True, metavar="NAME")
     for name, function in named_queries().items():
@@ -112,3 +117,10 @@ def _load(
 
 def _watch(spark: SparkSession, landing: str, out_dir: str, interval: str | None) -> None:
     ingest_new_files(landing, Warehouse(spark, out_dir), interval=interval).awaitTermination()
+
+
+def _compact(spark: SparkSession, out_dir: str, dataset: str) -> None:
+    warehouse = Warehouse(spark, out_dir)
+    warehouse.require(dataset)
+    warehouse.compact(dataset)
+    print("No longer needed:", *warehouse.superseded(dataset), sep="\n")

@@ -19,6 +19,7 @@ from spendloom.operators.constraints import ForeignKey, verify_primary_key
 from spendloom.operators.duplicates import most_common
 from spendloom.operators.joins import lookup_join, null_safe_lookup_join
 from spendloom.operators.ordering import surrogate_ids
+from spendloom.operators.reshape import union_all
 from spendloom.runtime import measure, run_together
 from spendloom.sources.warehouse import Release, Warehouse
 
@@ -111,36 +112,47 @@ def build_dimensions(bronze: DataFrame, dimensions: Sequence[Dimension] = DIMENS
     return dict(zip(dimensions, tables))
 
 
-def write_dimension(release: Release, dimension: Dimension, table: DataFrame) -> DataFrame:
-    """Store a dimension in a release, and stop unless its id is a primary key."""
-    stored = release.write(dimension.table, table)
-    verify_primary_key(stored, [dimension.id_column])
-    return stored
+def verify_ids(tables: DimensionTables) -> None:
+    """Stop unless the id of each dimension is its primary key. All are checked in one pass."""
+    ids = (table.select(F.lit(each.name), each.id_column).toDF("dimension", "id") for each, table in tables.items())
+    verify_primary_key(union_all(ids), ["dimension", "id"])
 
 
 def load_dimension(bronze: DataFrame, warehouse: Warehouse, dimension: Dimension) -> DataFrame:
     """Replace a dimension that is published on its own."""
     with warehouse.publish(dimension.table) as release:
-        return write_dimension(release, dimension, dimension.build(bronze))
+        stored = release.write(dimension.table, dimension.build(bronze))
+        verify_ids({dimension: stored})
+    return stored
 
 
 def extend_dimension(rows: DataFrame, warehouse: Warehouse, dimension: Dimension, dataset: str) -> DataFrame:
-    """Append the members that ``dataset`` does not have yet, leaving stored rows and ids alone.
+    """Append the members that ``dataset`` does not have yet, and return the dimension afterwards.
 
-    Returns the dimension afterwards; ``is_new`` marks what this call added.
+    ``is_new`` marks the members that any extension has added since the dimension was built.
     """
     with warehouse.publish(dataset, update=True) as release:
-        known = dimension.ids_by_key(release.read(dimension.table))
-        last_id = release.tables[dimension.table].n_rows
-        unknown = null_safe_lookup_join(dimension.members(rows), known, dimension.key, "left_anti")
-        release.append(dimension.table, dimension.numbered(unknown, start=last_id + 1))
-    return release.read(dimension.table).withColumn("is_new", F.col(dimension.id_column) > last_id)
+        n_members = warehouse.require(dataset).tables[dimension.table].n_rows
+        n_first = release.notes.setdefault(f"{dimension.table}_first_members", n_members)
+        return append_members(release, dimension, rows).withColumn("is_new", F.col(dimension.id_column) > n_first)
+
+
+def append_members(release: Release, dimension: Dimension, rows: DataFrame) -> DataFrame:
+    """Give the next ids to the keys of ``rows`` that a stored dimension lacks, leaving its rows alone."""
+    known = dimension.ids_by_key(release.read(dimension.table))
+    unknown = dimension.members(null_safe_lookup_join(rows, known, dimension.key, "left_anti"))
+    release.append(dimension.table, dimension.numbered(unknown, start=release.tables[dimension.table].n_rows + 1))
+    return release.read(dimension.table)
 
 
 class DimensionLookups:
-    """The ids of every dimension by natural key, measured once and then joined to any rows."""
+    """The ids of every dimension by natural key, measured once and then joined to any rows.
+
+    For a dimension too large to broadcast, hot keys are counted in ``source``, the rows before screening.
+    """
 
-    def __init__(self, tables: DimensionTables) -> None:
+    def __init__(self, tables: DimensionTables, source: DataFrame | None = None) -> None:
+        self._source = source
         frames = [dimension.ids_by_key(table) for dimension, table in tables.items()]
         measured = run_together(frames[0].sparkSession, *(partial(measure, frame) for frame in frames))
         self._lookups = dict(zip(tables, measured))
@@ -148,8 +160,9 @@ class DimensionLookups:
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the ids. A row that does not match every dimension is dropped."""
+        source = rows if self._source is None else self._source
         for dimension, lookup in self._lookups.items():
-            rows = lookup_join(rows, lookup, dimension.key)
+            rows = lookup_join(rows, lookup, dimension.key, keys_like=source)
         return rows
 
 

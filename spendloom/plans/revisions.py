@@ -13,7 +13,7 @@ from spendloom.operators.reshape import union_all
 from spendloom.plans.ingest import BRONZE
 from spendloom.plans.rejects import set_aside
 from spendloom.runtime import checkpoint
-from spendloom.sources.warehouse import Warehouse
+from spendloom.sources.warehouse import Release, Warehouse
 
 REJECTED_REVISIONS = "rejected_revisions"
 CHANGE_KIND = "change_kind"
@@ -46,15 +46,17 @@ def merge_revisions(table: DataFrame, revisions: DataFrame) -> DataFrame:
 
 
 def upsert_revisions(revisions: DataFrame, warehouse: Warehouse, *, strict: bool = False) -> DataFrame:
-    """Merge a delivery into the stored bronze table, and return the table afterwards.
+    """Merge a delivery into the published bronze table, and return the table afterwards."""
+    with warehouse.publish(BRONZE, update=True) as release:
+        return merge_into(release, revisions, strict=strict)
 
-    Junk rows and rows without a source key are set aside.
-    """
+
+def merge_into(release: Release, revisions: DataFrame, *, strict: bool = False) -> DataFrame:
+    """Merge a delivery into the bronze table of a draft release. Junk and keyless rows are set aside."""
     accepted, rejected = screen_rows(revisions, [SOURCE_KEY])
-    with warehouse.publish(BRONZE, update=True) as release:
 
-        def write_merged() -> None:
-            release.write(BRONZE, merge_revisions(release.read(BRONZE), accepted))
+    def write_merged() -> None:
+        release.write(BRONZE, merge_revisions(release.read(BRONZE), accepted))
 
-        set_aside(release, rejected, write_merged, strict=strict, table=REJECTED_REVISIONS)
+    set_aside(release, rejected, write_merged, strict=strict, table=REJECTED_REVISIONS)
     return release.read(BRONZE)

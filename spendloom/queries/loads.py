@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.layout import BRONZE_COLUMNS, SOURCE_KEY
+from spendloom.layout import BRONZE_COLUMNS, SOURCE_KEY, Layout
+from spendloom.operators import cleaning
 from spendloom.operators.ordering import cluster_by
 from spendloom.operators.reshape import conform
 from spendloom.plans import file_checks, ingest, revisions, runs, silver, star_reports
 from spendloom.plans.dimensions import JOIN_CODES
+from spendloom.plans.rejects import publish_rejects
 from spendloom.queries.results import pack_amounts
 from spendloom.sources import jdbc
 from spendloom.sources.csv_records import FILE
@@ -95,12 +99,14 @@ def silver_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revision_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """Store bronze, then bring it up to date with the newest version of each republished line.
+    """Bring bronze up to date with the newest version of each republished line, on top of earlier deliveries.
 
-    Returns the merged table; ``change_kind`` tells kept rows from updated and inserted ones.
+    Bronze is stored first if ``out_dir`` has none. Returns the merged table; ``change_kind`` tells kept
+    rows from updated and inserted ones.
     """
-    warehouse = Warehouse(spark, out_dir)
-    bronze = warehouse.write_table(ingest.BRONZE, read_table(spark, data_dir, "spend_bronze", spread=True))
+    warehouse, bronze = Warehouse(spark, out_dir), read_table(spark, data_dir, "spend_bronze", spread=True)
+    if warehouse.current(ingest.BRONZE) is None:
+        warehouse.write_table(ingest.BRONZE, bronze)
     merged = revisions.upsert_revisions(read_table(spark, data_dir, "spend_revisions"), warehouse, strict=strict)
     return pack_amounts(conform(merged, [*bronze.columns, "arrival_id", revisions.CHANGE_KIND]))
 
@@ -123,16 +129,46 @@ def csv_export_round_trip(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def database_bulk_load(
-    spark: SparkSession, data_dir: str, url: str | None = None, table: str = "spend_bronze", loads: int = 2
+    spark: SparkSession, data_dir: str, url: str | None = None, table: str = "spend_bronze", mode: str = "replace"
 ) -> DataFrame:
-    """Bulk-load bronze into a database table, replacing it each time, and read it back.
+    """Bulk-load bronze into a database table, replacing it or appending to it, and read it back.
 
-    Loading twice shows that a rerun does not double the table. Without a JDBC ``url`` the target is
-    a database inside this process.
+    Without a JDBC ``url`` this is a rehearsal on a database inside this process. That one is filled once
+    beforehand, so the result shows what ``mode`` does to a table that is already there.
     """
     database = jdbc.Database(url) if url else jdbc.embedded_database(spark)
     bronze = read_table(spark, data_dir, "spend_bronze", spread=True)
-    for _ in range(loads):
-        jdbc.write_jdbc(bronze, database, table, mode="replace")
+    target = jdbc.Table(table, indexed=SOURCE_KEY)
+    if not url:
+        jdbc.write_jdbc(bronze, database, target)
+    jdbc.write_jdbc(bronze, database, target, mode)
     # Source keys are hexadecimal, so these cuts give ranges of about equal size.
-    return pack_amounts(jdbc.read_jdbc(spark, database, table, SOURCE_KEY, cuts=[*"123456789ABCDEF"]))
+    return pack_amounts(jdbc.read_jdbc(spark, database, table, SOURCE_KEY, cuts="123456789ABCDEF"))
+
+
+def amounts_blank_as_zero(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Type the amounts of the long-run extract with blanks as 0, so that columns can be added up.
+
+    Junk rows are set aside.
+    """
+    return _typed(spark, data_dir, "spend_history", cleaning.amounts_blank_as_zero, out_dir, strict)
+
+
+def amounts_blank_as_null(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Type the amounts of bronze with blanks as null, so that an unreported figure differs from 0.
+
+    Junk rows are set aside.
+    """
+    return _typed(spark, data_dir, "spend_bronze", cleaning.amounts_blank_as_null, out_dir, strict)
+
+
+def _typed(
+    spark: SparkSession, data_dir: str, table: str, policy: Callable[..., DataFrame], out_dir: str | None, strict: bool
+) -> DataFrame:
+    screened = cleaning.screen_rows(read_table(spark, data_dir, table, spread=True))
+    accepted = publish_rejects(Warehouse(spark, out_dir), f"typed_{table}", screened, strict=strict)
+    return pack_amounts(policy(accepted, Layout.of(accepted.columns).amount_names))

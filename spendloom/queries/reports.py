@@ -1,11 +1,12 @@
-"""Budget reports and models on the raw extract and its gold table."""
+"""Budget reports and models on the extracts and the gold table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendloom.layout import Layout
 from spendloom.models import execution_rate, peer_groups, unusual_lines
-from spendloom.plans import budget_reports, gold
+from spendloom.plans import budget_reports, gold, month_ends
 from spendloom.sources.parquet import read_table
 
 
@@ -18,6 +19,12 @@ def execution_rate_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     return budget_reports.unit_execution(_gold(spark, data_dir))
 
 
+def month_end_execution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each unit's budget and accruals of the latest year as they were known at every month end."""
+    bronze, revisions = (read_table(spark, data_dir, name) for name in ("spend_bronze", "spend_revisions"))
+    return month_ends.execution_at_month_ends(bronze, revisions, Layout.of(revisions.columns).years[-1])
+
+
 def institution_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give yearly subtotals by level of government, sector, agency and unit, for drilling down."""
     return budget_reports.roll_up_institutions(_gold(spark, data_dir))

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spendloom.layout import Layout
+from spendloom.layout import YEAR, Layout
 from spendloom.operators import constraints
-from spendloom.plans import dimensions, star, star_audits, star_reports
+from spendloom.plans import dimensions, star, star_audits, star_database, star_refresh, star_reports
 from spendloom.plans.dimensions import CLASSIFIER, GEOGRAPHY, INSTITUTION, PROGRAM
+from spendloom.runtime import checkpoint
+from spendloom.sources import jdbc
 from spendloom.sources.parquet import read_table
 from spendloom.sources.warehouse import Warehouse
 
@@ -40,12 +43,14 @@ def dim_program(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def dimension_extend_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the institution dimension, then append the units that only the revisions have.
+    """Append the units that only the revisions have to the institution dimension.
 
-    New units are numbered after the old ones, so stored facts keep pointing at the right member.
+    The dimension is built first if ``out_dir`` has none. New units are numbered after the old ones, so
+    stored facts keep pointing at the right member.
     """
     warehouse = Warehouse(spark, out_dir)
-    dimensions.load_dimension(_bronze(spark, data_dir), warehouse, INSTITUTION)
+    if warehouse.current(INSTITUTION.table) is None:
+        dimensions.load_dimension(_bronze(spark, data_dir), warehouse, INSTITUTION)
     delivery = read_table(spark, data_dir, "spend_revisions")
     return dimensions.extend_dimension(delivery, warehouse, INSTITUTION, dataset=INSTITUTION.table)
 
@@ -68,6 +73,34 @@ def fact_insert_ignore(
     return star.append_delivery(read_table(spark, data_dir, "spend_revisions"), warehouse, strict=strict)
 
 
+def star_refresh_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+    """Carry the revisions through bronze, the dimensions and the fact, correcting amounts but no id.
+
+    Bronze and its star are stored first if ``out_dir`` has none. One row per key of the first or the
+    refreshed fact, with both amounts and what has become of it.
+    """
+    warehouse = Warehouse(spark, out_dir)
+    star_refresh.store_first_star(_bronze(spark, data_dir, spread=True), warehouse, strict=strict)
+    refreshed = star_refresh.refresh_star(read_table(spark, data_dir, "spend_revisions"), warehouse, strict=strict)
+    first_fact = warehouse.read(star_refresh.REFRESHED_STAR, star_refresh.FIRST_FACT)
+    return star_refresh.fact_changes(first_fact, refreshed.fact)
+
+
+def star_database_load(spark: SparkSession, data_dir: str, url: str | None = None, mode: str = "replace") -> DataFrame:
+    """Publish the star to a database as typed, keyed tables, and read the fact back with its members' codes.
+
+    The dimensions and the earliest year go in with ``mode``, and the later years are appended. Without a
+    JDBC ``url`` the target is a database inside this process.
+    """
+    database = jdbc.Database(url) if url else jdbc.embedded_database(spark)
+    tables, fact = star.build_star(_bronze(spark, data_dir, spread=True))
+    fact = checkpoint(fact)
+    is_earliest = F.col(YEAR) == F.lit(fact.agg(F.min(YEAR)).first()[0])
+    star_database.publish_star(star.Star(tables, fact.where(is_earliest)), database, mode)
+    star_database.publish_star(star.Star({}, fact.where(~is_earliest)), database, "append")
+    return star_database.with_codes(star_database.read_star(spark, database))
+
+
 def dimension_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the members that each dimension gets from bronze, in one row."""
     return star_audits.count_members(dimensions.distinct_keys(_bronze(spark, data_dir)))
@@ -83,8 +116,7 @@ def label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per dimension and for all four together, the bronze rows that the fact's joins lose."""
-    bronze = _bronze(spark, data_dir)
-    return star_audits.orphan_report(bronze, dimensions.distinct_keys(bronze))
+    return star_audits.own_orphan_report(_bronze(spark, data_dir))
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,13 +1,22 @@
-"""Well-formed CSV files and JDBC tables. The awkward text here is made up for the tests."""
+"""CSV scans, clustered files and JDBC tables. The awkward text here is made up for the tests."""
 
+from collections import Counter
+from decimal import Decimal
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 
 from spendloom import Warehouse
 from spendloom.errors import ConstraintError, MissingInputError
+from spendloom.layout import BRONZE_COLUMNS
+from spendloom.plans.dimensions import JOIN_CODES
+from spendloom.queries import loads
+from spendloom.runtime import session_setting
 from spendloom.sources import csv_files, jdbc
-from tests.support.tables import assert_rows, frame
+from tests.support.tables import assert_rows, frame, rows_of, stored_rows
 
 LINE_BREAKS = ["a\nb", "a\r\nb", "\r", "a\r"]
 AWKWARD = [None, "", " ", " a ", '"', '""', 'a"b', "a,b", *LINE_BREAKS, "\\", 'a\\"', "#", "NaN", "007"]
@@ -44,8 +53,35 @@ def test_a_spreadsheet_export_loses_its_byte_order_mark(spark, tmp_path):
 def test_files_with_different_headers_are_not_matched_by_position(spark, tmp_path):
     (tmp_path / "a.csv").write_text("key,pim_2024\nk,1\n")
     (tmp_path / "b.csv").write_text("key,pim_2025\nk,2\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        csv_files.scan_lossy_csv(spark, str(tmp_path)).collect()
+    assert_rows(csv_files.scan_lossy_csv(spark, str(tmp_path)), [("k", "1", None), ("k", None, "2")])
+
+
+def test_a_scan_shares_a_file_with_line_breaks_among_tasks_and_sets_long_records_aside(spark, tmp_path):
+    path, aside = tmp_path / "t.csv", str(tmp_path / "aside")
+    path.write_bytes(b"a,b,c\n" + b'1,"x\ny",3\n' * 30 + b"4,5,6,7\n")
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", 64):
+        table = csv_files.scan_text_csv(spark, str(path), rejected_to=aside)
+
+    assert table.rdd.getNumPartitions() >= 5
+    assert_rows(table, [("1", "x\ny", "3")] * 30)
+    assert_rows(spark.read.parquet(aside).select("record_no", "raw_record"), [(62, b"4,5,6,7")])
+
+
+def test_clustered_files_hold_separate_sorted_ranges_of_all_rows(spark, medium_data, warehouse):
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        report = rows_of(loads.bronze_clustered_layout(spark, medium_data, warehouse.root))
+    (folder,) = warehouse.require("bronze_clustered").paths("bronze_clustered")
+    files = sorted(Path(folder).glob("*.parquet"))
+    keys = [key for file in files for key in rows_of(pq.read_table(file, columns=[*JOIN_CODES]))]
+
+    assert len(files) > 4
+    assert keys == sorted(keys, key=lambda key: [(code is None, code) for code in key])
+    source = Counter(tuple(map(row.get, JOIN_CODES)) for row in stored_rows(medium_data, "spend_bronze"))
+    assert Counter(keys) == source == {tuple(key): n_rows for *key, n_rows, _ in report}
+
+    unit, place = keys[len(keys) // 2][0], BRONZE_COLUMNS.index("sec_ejec")
+    bounds = (pq.read_metadata(file).row_group(0).column(place).statistics for file in files)
+    assert sum(bound.min <= unit <= bound.max for bound in bounds) <= 2
 
 
 def test_a_missing_file_is_named(spark, tmp_path):
@@ -59,16 +95,17 @@ def database(spark):
 
 
 def test_database_load_appends_and_replaces_without_changing_text(spark, database):
-    rows = [(text, text) for text in [*AWKWARD, "Ñ" * 40_000, "it's", "m", "z"]]
+    rows = [(text and text[:100], text) for text in [*AWKWARD, "Ñ" * 40_000, "it's", "m", "z"]]
+    lines = jdbc.Table("lines", indexed="key")
     table = frame(spark, "key string, `order` string", rows)
 
     def stored():
         return jdbc.read_jdbc(spark, database, "lines", "key", cuts=["0", "it'", "m"])
 
-    jdbc.write_jdbc(table, database, "lines", mode="append")
-    jdbc.write_jdbc(table, database, "lines", mode="append")
+    jdbc.write_jdbc(table, database, lines, mode="append")
+    jdbc.write_jdbc(table, database, lines, mode="append")
     assert_rows(stored(), rows * 2)
-    jdbc.write_jdbc(table, database, "lines", mode="replace")
+    jdbc.write_jdbc(table, database, lines, mode="replace")
     assert_rows(stored(), rows)
 
 
@@ -85,4 +122,25 @@ def test_a_load_that_does_not_count_right_leaves_the_old_table(spark, database,
 
     with pytest.raises(ConstraintError, match="2 rows reached the database instead of 1"):
         jdbc.write_jdbc(doubled, database, "counted")
-    assert_rows(jdbc.read_jdbc(spark, database, "counted", "key", cuts=["m"]), [("old",)])
+    assert_rows(jdbc.read_jdbc(spark, database, "counted", "key", cuts=[]), [("old",)])
+
+
+def test_typed_tables_keep_their_values_and_the_database_enforces_their_keys(spark, database):
+    units, facts = jdbc.Table("units", "id"), jdbc.Table("facts", "key", references={"id": "units"})
+    schema, rows = "key string, id int, monto decimal(18,2)", [("a", 1, Decimal("9999999999999999.99")), ("b", 2, None)]
+    for _ in range(2):
+        jdbc.write_tables([(units, frame(spark, "id int", [(1,), (2,)])), (facts, frame(spark, schema, rows))], database)
+
+    for refused in (("a", 1, None), ("c", 9, None)):
+        batch = [(units, frame(spark, "id int", [(3,)])), (facts, frame(spark, schema, [refused]))]
+        with pytest.raises(ConstraintError):
+            jdbc.write_tables(batch, database, "append")
+    stored = jdbc.read_jdbc(spark, database, "facts", "key", cuts="b")
+    assert stored.dtypes == [("key", "string"), ("id", "int"), ("monto", "decimal(18,2)")]
+    assert_rows(stored, rows)
+    assert_rows(jdbc.read_jdbc(spark, database, "units", "id", cuts=[2]), [(1,), (2,)])
+
+
+def test_a_named_database_is_loaded_once_per_call(spark, small_data, database):
+    counts = [loads.database_bulk_load(spark, small_data, database.url, mode="append").count() for _ in range(2)]
+    assert counts == [n * len(stored_rows(small_data, "spend_bronze")) for n in (1, 2)]

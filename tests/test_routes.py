@@ -63,6 +63,8 @@ def test_the_audit_reaches_every_verdict(spark):
         *(review, review, immaterial, review),
     ]
 
+    assert_rows(gold_audits.audit_route(sound.raw), rows_of(gold_audits.audit_layers(sound)))
+
     broken = sound._replace(
         raw=sound.raw.limit(1),
         filtered=sound.filtered.withColumn("pia_2022", F.lit(None).cast("decimal(18,2)")),
@@ -145,7 +147,7 @@ def test_a_delivery_adds_each_key_once_and_new_units_after_the_dimension_is_exte
 
     assert_rows(deliver(), [("old", 1, 1, None), ("new", 1, 2, 2)])
     assert_rows(extend(), [("10", 1, False), ("05", 2, True)])
-    assert_rows(extend(), [("10", 1, False), ("05", 2, False)])
+    assert_rows(extend(), [("10", 1, False), ("05", 2, True)])
     assert_rows(deliver(), [("old", 1, 1, None), ("new", 1, 2, 2), ("elsewhere", 2, 3, 4)])
     assert_rows(warehouse.read("star", star.REJECTED_DELIVERY).select("arrival_id"), [(5,)])
 

@@ -128,6 +128,16 @@ def test_command_line_loads_a_folder_of_real_files(spark, warehouse, tmp_path, c
     assert "DEVENGADO" in capsys.readouterr().out
 
 
+def test_command_line_compacts_a_dataset(spark, warehouse, capsys):
+    for _ in range(2):
+        warehouse.write_table("log", spark.range(2), mode="append")
+
+    assert cli.main(["compact", warehouse.root, "log"]) == 0
+    assert len(warehouse.require("log").paths("log")) == 1
+    assert warehouse.read("log").count() == 4
+    assert capsys.readouterr().out.count("/log/log/") == 2
+
+
 def test_command_line_saves_a_result_and_reports_errors(spark, small_data, tmp_path, capsys):
     assert cli.main(["query", "filter_impact", small_data, "--save", str(tmp_path / "impact")]) == 0
     assert spark.read.parquet(str(tmp_path / "impact")).count() == 1
