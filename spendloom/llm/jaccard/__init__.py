@@ -2,7 +2,7 @@
 
 ``ordering`` counts all shingles and picks the boundary between small and large sets. ``candidates``
 enumerates pairs of rare shingles for the small sets and scans inverted lists for the large ones.
-``verification`` compares the candidates exactly, in tiles of bounded size.
+``verification`` compares the candidates exactly, in ``tiles`` of bounded size.
 """
 
 from __future__ import annotations
@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from spendloom.llm.documents import texts_of
 from spendloom.llm.jaccard.candidates import neighbourhoods, shared_postings
+from spendloom.llm.jaccard.counting import count_links
 from spendloom.llm.jaccard.ordering import count_shingles
 from spendloom.llm.jaccard.settings import Similarity, Tuning
 from spendloom.llm.jaccard.verification import spanning_links
 from spendloom.operators.components import component_roots
 from spendloom.runtime import measure
 
-__all__ = ["Similarity", "Tuning", "similar_groups"]
+__all__ = ["Similarity", "Tuning", "count_links", "similar_groups"]
 
 
 def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), tuning: Tuning = Tuning()) -> DataFrame:

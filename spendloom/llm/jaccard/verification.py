@@ -8,30 +8,25 @@ over are then compared with the other blocks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm.jaccard.settings import Similarity, Tuning
-from spendloom.llm.tasks import Batches, map_rows, rows_of, small_batches
-from spendloom.llm.words import shingle_sets
-from spendloom.operators.joins import broadcast_if_small, lookup_join
+from spendloom.llm.jaccard.tiles import all_blocks, block_count, map_tiles, own_block
+from spendloom.operators.joins import lookup_join
 from spendloom.runtime import measure
 
-_MATRIX_CELLS = 1 << 22
-
 
 def spanning_links(texts: DataFrame, members: DataFrame, similarity: Similarity, tuning: Tuning) -> DataFrame:
     """Pairs (``doc_id``, ``root``) that connect exactly what the similar pairs within the neighbourhoods do."""
     members = measure(members).compact
     pivot = F.max_by("doc_id", F.struct("votes", F.xxhash64("doc_id"))).alias("pivot")
-    members = lookup_join(members, members.groupBy("hood").agg(pivot, _n_blocks(tuning).alias("n_blocks")), ["hood"])
+    members = lookup_join(members, members.groupBy("hood").agg(pivot, block_count(tuning).alias("n_blocks")), ["hood"])
     is_pivot = F.col("doc_id") == F.col("pivot")
-    own_tiles = F.when(is_pivot, _all_blocks("n_blocks")).otherwise(F.array(_own_block("n_blocks")))
+    own_tiles = F.when(is_pivot, all_blocks("n_blocks")).otherwise(F.array(own_block("n_blocks")))
     placed = members.select("hood", F.explode(own_tiles).alias("tile"), "doc_id", is_pivot.alias("is_pivot"))
     compared = measure(_compare_tiles(texts, placed, similarity)).compact
 
@@ -44,10 +39,10 @@ def spanning_links(texts: DataFrame, members: DataFrame, similarity: Similarity,
 
 def _across_blocks(left_over: DataFrame, members: DataFrame, tuning: Tuning) -> DataFrame:
     """One tile for each block of left-over members with each block of their neighbourhood."""
-    counts = measure(left_over.groupBy("hood").agg(_n_blocks(tuning).alias("n_left")))
+    counts = measure(left_over.groupBy("hood").agg(block_count(tuning).alias("n_left")))
     sides = [
-        (left_over, _own_block("n_left"), F.explode(_all_blocks("n_blocks"))),
-        (members, F.explode(_all_blocks("n_left")), _own_block("n_blocks")),
+        (left_over, own_block("n_left"), F.explode(all_blocks("n_blocks"))),
+        (members, F.explode(all_blocks("n_left")), own_block("n_blocks")),
     ]
     rows, columns = (
         lookup_join(side, counts, ["hood"]).select("hood", "doc_id", "n_blocks", row.alias("i"), column.alias("j"))
@@ -56,59 +51,16 @@ def _across_blocks(left_over: DataFrame, members: DataFrame, tuning: Tuning) ->
     return rows.union(columns).selectExpr("hood", "i * n_blocks + j AS tile", "doc_id", "false AS is_pivot").distinct()
 
 
-def _n_blocks(tuning: Tuning) -> Column:
-    return F.ceil(F.greatest(F.count("*") / tuning.block_docs, F.sum("size") / tuning.block_shingles))
-
-
-def _own_block(n_blocks: str) -> Column:
-    return F.pmod(F.xxhash64("hood", "doc_id"), F.col(n_blocks))
-
-
-def _all_blocks(n_blocks: str) -> Column:
-    return F.sequence(F.lit(0), F.col(n_blocks) - 1)
-
-
 def _compare_tiles(texts: DataFrame, placed: DataFrame, similarity: Similarity) -> DataFrame:
     """For each member of each tile, the smallest ``doc_id`` it is connected to there, and whether to the pivot."""
 
-    def with_sets(batches: Batches) -> Iterator[tuple]:
-        for batch in small_batches(batches, "text"):
-            sets = shingle_sets(batch["text"], similarity.shingle_words)
-            yield from ((*row, shingles) for row, shingles in zip(rows_of([batch.drop_columns("text")]), sets))
-
-    def compare(batches: Batches) -> Iterator[tuple]:
-        for _, tile in groupby(with_sets(batches), key=itemgetter(0, 1)):
-            hoods, _, ids, is_pivot, sets = zip(*tile)
-            sizes = np.array([len(shingles) for shingles in sets])
-            roots = _first_connected(similarity.links(_overlaps(sets), sizes[:, None] + sizes))
-            pivot_roots = {root for root, flag in zip(roots, is_pivot) if flag}
-            yield from zip(hoods, ids, (ids[root] for root in roots), (root in pivot_roots for root in roots))
-
-    tiles = texts.join(broadcast_if_small(placed), "doc_id").select("hood", "tile", "doc_id", "is_pivot", "text")
-    in_order = tiles.repartition("hood", "tile").sortWithinPartitions("hood", "tile", "doc_id")
-    return map_rows(in_order, compare, "hood long, doc_id long, root long, with_pivot boolean")
-
-
-def _overlaps(sets: tuple[np.ndarray, ...]) -> np.ndarray:
-    """The intersection size of every two different sets, as a product of membership matrices.
-
-    Shingles that one set or all sets have need no column, which leaves few for near copies.
-    """
-    n = len(sets)
-    owner = np.repeat(np.arange(n), [len(shingles) for shingles in sets])
-    _, shingle, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    overlaps = np.full((n, n), np.count_nonzero(holders == n))
-
-    has_column = (holders > 1) & (holders < n)
-    cells = has_column[shingle]
-    row, column = owner[cells], (np.cumsum(has_column) - 1)[shingle[cells]]
-    n_columns, step = np.count_nonzero(has_column), _MATRIX_CELLS // n + 1
-    for first in range(0, n_columns, step):
-        inside = (column >= first) & (column < first + step)
-        membership = np.zeros((n, min(step, n_columns - first)), np.float32)
-        membership[row[inside], column[inside] - first] = 1
-        overlaps += (membership @ membership.T).astype(np.int64)
-    return overlaps
+    def connect(linked: np.ndarray, *columns: Sequence) -> Iterator[tuple]:
+        hoods, _, ids, is_pivot = columns
+        roots = _first_connected(linked)
+        pivot_roots = {root for root, flag in zip(roots, is_pivot) if flag}
+        return zip(hoods, ids, (ids[root] for root in roots), (root in pivot_roots for root in roots))
+
+    return map_tiles(texts, placed, similarity, connect, "hood long, doc_id long, root long, with_pivot boolean")
 
 
 def _first_connected(linked: np.ndarray) -> list[int]:

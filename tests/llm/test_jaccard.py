@@ -1,11 +1,12 @@
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from spendloom.llm.jaccard import Similarity, Tuning, similar_groups, verification
+from spendloom.llm.jaccard import Similarity, Tuning, count_links, similar_groups, verification
 from spendloom.llm.jaccard.ordering import cheapest_boundary
 from spendloom.llm.words import shingle_sets
 from tests.llm.support import documents, prose
@@ -19,14 +20,19 @@ def shingles(text, width):
     return {tuple(words[start : start + width]) for start in range(max(1, len(words) - width + 1))} - {()}
 
 
-def brute_force(rows, similarity):
+def similar_pairs(rows, similarity):
     sets = {doc_id: shingles(text, similarity.shingle_words) for doc_id, text in rows}
-    group = {doc_id: doc_id for doc_id in sets}
     for a, b in combinations(sets, 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= similarity.percent * len(sets[a] | sets[b]):
-            low, high = sorted([group[a], group[b]])
-            group = {doc_id: low if root == high else root for doc_id, root in group.items()}
-    return [(doc_id, len(sets[doc_id]), group[doc_id]) for doc_id, _ in rows]
+            yield a, b
+
+
+def brute_force(rows, similarity):
+    group = {doc_id: doc_id for doc_id, _ in rows}
+    for a, b in similar_pairs(rows, similarity):
+        low, high = sorted([group[a], group[b]])
+        group = {doc_id: low if root == high else root for doc_id, root in group.items()}
+    return [(doc_id, len(shingles(text, similarity.shingle_words)), group[doc_id]) for doc_id, text in rows]
 
 
 def families(seed):
@@ -59,6 +65,14 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, similarity, tuning):
     assert_rows(similar_groups(documents(spark, rows), similarity, tuning), brute_force(rows, similarity))
 
 
+def test_every_link_is_counted_once(spark):
+    similarity, rows = Similarity(2, 80), [*families(7), (2000, None), (2001, " "), (2002, " "), (None, "no id")]
+    links = Counter(chain(*similar_pairs(rows, similarity)))
+    rows += rows[:40]
+    counted = count_links(documents(spark, rows), similarity, Tuning(**SMALL_LIMITS))
+    assert_rows(counted, [(doc_id, links[doc_id]) for doc_id, _ in rows])
+
+
 def test_odd_rows_and_the_exact_threshold(spark, either_scale):
     long, twelve = prose(random.Random(1), 60_000), "a b c d e f g h i j k l"
     texts = [None, None, "", " \t", "One", "oNE\n", "É", "é", "one one", "a\xa0b", "a b", long, long + " end"]
@@ -104,3 +118,4 @@ def test_longer_lists_move_the_boundary_up():
 
 def test_no_documents_give_no_groups(spark):
     assert_rows(similar_groups(documents(spark, [])), [])
+    assert_rows(count_links(documents(spark, [])), [])
