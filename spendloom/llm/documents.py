@@ -27,8 +27,8 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def repeated(docs: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each row of ``docs`` as many times as ``counts`` (``doc_id``, ``copies``) says."""
-    rows = docs.select("doc_id", F.struct("*").alias("document"))
-    wanted = counts.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    joined = rows.join(broadcast_if_small(wanted), "doc_id")
+    """Each row of ``docs`` as many times as ``counts`` (``doc_id``, ``copies``) says at most, null being an id."""
+    key = F.struct("doc_id").alias("key")
+    wanted = counts.where("copies > 0").groupBy(key).agg(F.max("copies").alias("copies"))
+    joined = docs.select(key, F.struct("*").alias("document")).join(broadcast_if_small(wanted), "key")
     return joined.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")

@@ -20,7 +20,7 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def adam(start: Weights, gradient: Callable[[Weights], Weights], steps: int, rate: float, decay: float = 0.0) -> Weights:
+def adam(start: Weights, gradient: Callable[[Weights], Weights], steps: int, rate: float, decay: float = 0) -> Weights:
     """Minimise by Adam with decoupled weight decay; the learning rate falls linearly to zero."""
     weights = {name: values.copy() for name, values in start.items()}
     mean = {name: np.zeros_like(values) for name, values in start.items()}

@@ -18,7 +18,7 @@ from spendloom.llm.words import Words, utf8_values
 
 # Words consist of ASCII letters and digits and of all characters beyond ASCII.
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
-_DETECTION = "struct<rule int, label string, priority int, word long, n_words int, start long, end long, counts boolean>"
+_DETECTION = "rule int, label string, priority int, word long, n_words int, start long, end long, counts boolean"
 
 
 class Detection(NamedTuple):
@@ -89,7 +89,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
         for batch in small_batches(batches, "text"):
             yield batch["doc_id"], *zip(*map(scanner.scan, utf8_values(batch["text"])))
 
-    scanned = map_columns(texts_of(docs), scan, f"doc_id long, n_words long, detections array<{_DETECTION}>")
+    scanned = map_columns(texts_of(docs), scan, f"doc_id long, n_words long, detections array<struct<{_DETECTION}>>")
     counted = F.filter("detections", lambda detection: detection["counts"])
     score = F.coalesce(F.array_max("detections.priority"), F.lit(0)) / 100
     return scanned.withColumns({"labels": F.sort_array(F.array_distinct(counted["label"])), "score": score})

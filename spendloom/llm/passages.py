@@ -57,7 +57,8 @@ def describe_passages(texts: pa.Array) -> Bags:
     The features are the shares of each kind of character, of hashed words and of word lengths, the shares
     of words and four-word runs that occur again in the same text, and the lengths of passage and text.
     """
-    words = Words.of(utf8_values(texts))
+    values = utf8_values(texts)
+    words = Words.of(values)
     counts = np.maximum(1, -(-words.counts // PASSAGE_WORDS))
     n = int(counts.sum())
     text = np.repeat(np.arange(len(counts)), words.counts)
@@ -69,7 +70,7 @@ def describe_passages(texts: pa.Array) -> Bags:
 
     # A word owns the white space that follows it, unless it ends its text.
     spans = np.where(np.diff(text, append=-1) == 0, np.diff(words.starts, append=0), words.lengths)
-    byte_kinds = np.frombuffer(b"".join(value.strip() for value in utf8_values(texts)).translate(_KIND_OF_BYTE), np.uint8)
+    byte_kinds = np.frombuffer(b"".join(map(bytes.strip, values)).translate(_KIND_OF_BYTE), np.uint8)
     hashes = words.hashes()
     columns = [
         shares(np.repeat(passage, spans), byte_kinds, _N_BYTE_KINDS),

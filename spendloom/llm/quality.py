@@ -50,8 +50,8 @@ class AttentionPass:
         d_energy = d_passage * ((encoded - bags.spread(self._pooled)) @ weights["score"])
         d_gated = np.outer(d_energy, weights["attend"])
         d_content, d_gate = d_gated * gate * (1 - content**2), d_gated * content * gate * (1 - gate)
-        d_encoded = np.outer(d_passage, weights["score"]) + d_content @ weights["content"].T + d_gate @ weights["gate"].T
-        d_input = d_encoded * (1 - encoded**2)
+        through_attention = d_content @ weights["content"].T + d_gate @ weights["gate"].T
+        d_input = (np.outer(d_passage, weights["score"]) + through_attention) * (1 - encoded**2)
         return {
             "encode": bags.features.T @ d_input,
             "encode_bias": d_input.sum(axis=0),
@@ -89,7 +89,12 @@ def initial_weights(random: np.random.Generator) -> Weights:
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, max_docs: int = 8000, max_passages: int = 80_000, steps: int = 800, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    max_docs: int = 8000,
+    max_passages: int = 80_000,
+    steps: int = 800,
+    seed: int = 0,
 ) -> QualityModel:
     """Fit on ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label``), where 1 is good and 0 is bad.
 

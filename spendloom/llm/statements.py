@@ -2,7 +2,8 @@
 
 EXACT_COPIES_SQL = r"""
 WITH normalised AS (
-    SELECT doc_id, length(coalesce(text, '')) AS n, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS bare
+    SELECT doc_id, length(coalesce(text, '')) AS n,
+           regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS bare
     FROM documents
 )
 SELECT doc_id, first(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,

@@ -64,7 +64,8 @@ class Encoder:
         if len(missing):
             spelled = words.spell(missing[first])
             ids, counts = map(np.concatenate, zip(*map(self._together, batched(spelled, _WORDS_PER_CALL))))
-            new = np.rec.fromarrays([new_hashes, self._remember(ids) + np.cumsum(counts) - counts, counts], entries.dtype)
+            starts = self._remember(ids) + np.cumsum(counts) - counts
+            new = np.rec.fromarrays([new_hashes, starts, counts], entries.dtype)
             self._slots[new_hashes >> self._slot_shift], entries[missing] = new, new[which]
         return entries
 

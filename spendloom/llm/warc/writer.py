@@ -70,8 +70,9 @@ def write_warc(pages: DataFrame, path: str, layout: ArchiveLayout = ArchiveLayou
         raise ConcurrentWriteError(f"There is an archive in {path} already.")
     files.make_folder(f"{path}/{PENDING}")
 
-    rows = pages.select(F.col("page_id").cast("long"), or_empty("url"), or_empty("html").cast("binary").alias("payload"))
-    rows = rows.dropna().withColumn("digest", F.unhex(F.sha2("payload", 256)))
+    payload = or_empty("html").cast("binary").alias("payload")
+    rows = pages.select(F.col("page_id").cast("long"), or_empty("url"), payload).dropna(subset="page_id")
+    rows = rows.withColumn("digest", F.unhex(F.sha2("payload", 256)))
     listing = checkpoint(rows.select("page_id", "url", "digest", F.length("payload").alias("n_bytes")))
     equal = listing.where(F.col("n_bytes") >= layout.min_revisit_bytes).groupBy("digest")
     originals = equal.agg(F.min(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n")).where("n > 1")

@@ -21,7 +21,8 @@ def brute_force(rows):
 
 def test_odd_rows(spark, either_scale):
     long = prose(random.Random(1), 150_000)
-    texts = [None, "", " \t\n\x0b\x0c\r", "ab", "a b", "a\nb", "A b", "a\xa0b", "😀😀", "😀 😀", long, f" {long}", long + "x"]
+    texts = [None, "", " \t\n\x0b\x0c\r", "ab", "a b", "a\nb", "A b", "a\xa0b", "😀😀", "😀 😀"]
+    texts += [long, f" {long}", long + "x"]
     rows = [*enumerate(texts), (3, "ab"), (4, "a b"), (None, "ab ")]
     assert_rows(find_copies(documents(spark, rows)), brute_force(rows))
 

@@ -41,6 +41,13 @@ def test_without_labels_only_letterless_documents_go(spark):
     assert_rows(corpus_pipeline.keep_identified_languages(spark, docs, "").select("doc_id"), [(1,)])
 
 
+def test_the_later_stages_take_nulls_in_every_column(spark):
+    rows = [(1, None, None, None, None), (2, "", None, None, None), (None, "no id", None, None, None)]
+    docs = with_clashing_columns(frame(spark, SCHEMA, rows))
+    for (_, stage), ids in zip(corpus_pipeline.STAGES[1:], [[1, None], [1, 2, None], [None], [1, 2, None]]):
+        assert_rows(stage(spark, docs, "").select("doc_id"), [(doc_id,) for doc_id in ids])
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     stored(spark, tmp_path, [])
     assert_rows(corpus_pipeline.run(spark, str(tmp_path)), [])

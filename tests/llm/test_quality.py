@@ -29,7 +29,8 @@ def test_a_texts_passages_do_not_depend_on_its_neighbours():
     texts = ["a b a b a b", " \n", "a b a b", prose(random.Random(1), 129) + "  ", "", "\0 É!"]
     together = describe_passages(pa.array(texts))
     assert together.counts.tolist() == [1, 1, 1, 3, 1, 1]
-    assert np.array_equal(together.features, np.vstack([describe_passages(pa.array([text])).features for text in texts]))
+    alone = [describe_passages(pa.array([text])).features for text in texts]
+    assert np.array_equal(together.features, np.vstack(alone))
 
 
 def test_held_out_documents_get_their_label(spark, medium_data):
@@ -43,7 +44,8 @@ def test_attention_finds_the_one_bad_passage_and_odd_rows_are_scored(spark):
     chance = random.Random(5)
 
     def text(n_passages, spam_at=None):
-        return " ".join(prose(chance, 64, "BUY$ NOW! 99%") if n == spam_at else prose(chance, 64) for n in range(n_passages))
+        spam = prose(chance, 64, "BUY$ NOW! 99%")
+        return " ".join(spam if n == spam_at else prose(chance, 64) for n in range(n_passages))
 
     training = [(n, text(6, None if n % 2 else chance.randrange(6))) for n in range(120)] + [(200, None)]
     labels = [(n, n % 2) for n in range(120)] + [(0, 0), (1, None), (3, 7), (None, 1), (200, 0), (200, 1), (999, 1)]

@@ -1,10 +1,9 @@
 """The jobs whose result SQL can state give the rows that DuckDB gives."""
 
-import duckdb
 import pytest
 
 from spendloom.llm import queries, statements
-from tests.support.tables import assert_rows, rows_of
+from tests.support.tables import assert_rows, rows_of, run_sql
 
 
 @pytest.mark.parametrize(
@@ -17,8 +16,5 @@ from tests.support.tables import assert_rows, rows_of
     ids=["copies", "licenses", "archive"],
 )
 def test_job_matches_its_sql(spark, medium_data, job, statement):
-    with duckdb.connect() as connection:
-        for name in ("documents", "pages"):
-            connection.read_parquet(f"{medium_data}/{name}.parquet").create_view(name)
-        expected = connection.sql(statement).to_arrow_table()
+    expected = run_sql(medium_data, statement)
     assert_rows(job(spark, medium_data).select(expected.column_names), rows_of(expected))
