@@ -3,19 +3,26 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last
 return rows of ``docs`` unchanged. Stages hand over through Parquet in the cluster's shared folder, so a
 lost executor never sets the job back by more than one stage.
+
+Every stage reads whole texts, passes further columns through whatever their names, and turns an empty
+table into an empty one. A row without ``doc_id`` cannot be named, so the first three stages never drop it.
+
+Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUT_DIR``.
 """
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.llm.documents import repeated, without
+from spendloom.llm.documents import or_empty, repeated, without
 from spendloom.llm.exact_dedup import drop_copies
 from spendloom.llm.jaccard import Similarity, similar_groups
 from spendloom.llm.language_id import LETTER, fit_languages, identify_languages
 from spendloom.llm.queries import held_out, packing_plan, weighted_mix
-from spendloom.runtime import scratch_folder
+from spendloom.runtime import build_session, scratch_folder
 from spendloom.sources.parquet import read_table
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -23,33 +30,46 @@ NEAR_COPIES = Similarity(shingle_words=5, percent=80)
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, and those that no language claims with at least even odds.
+    """Drop the documents without a letter, null texts too, and those that no language claims with even odds.
 
-    If no document has a label to learn from, only those without a letter go.
+    A null ``lang`` is only not learned from. If no document has a label, just those without a letter go.
     """
     model = fit_languages(docs.where(~held_out()))
     if not model.references:
-        return docs.where(F.col("text").rlike(LETTER))
+        return without(docs, docs.where(~or_empty("text").rlike(LETTER)))
     return without(docs, identify_languages(docs, model).where(F.col("score") < MIN_LANGUAGE_SCORE))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the longest of the documents that are equal but for white space."""
+    """Keep the longest of the documents that are equal but for white space, then the smallest id.
+
+    A null text equals an empty one, and of a repeated row one copy stays.
+    """
     return drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that is linked by sharing 80% of five-word shingles."""
+    """Keep the smallest id of each group that is linked by sharing 80% of five-word shingles.
+
+    Texts without words, null ones too, all stay, and the copies of a repeated row share their fate.
+    """
     return without(docs, similar_groups(docs, NEAR_COPIES).where("component_id != doc_id"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the weighted mix of the sources uses it, from never to three times."""
+    """Return each document as often as the weighted mix of the sources uses it, from never to three times.
+
+    Null is a source, and a text without words is never used. Each copy of a repeated row comes back as often
+    as the most used one.
+    """
     return repeated(docs, weighted_mix(docs).documents)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row its sequence and offset; a repeated document is placed each time."""
+    """Give each piece of each row its sequence and offset.
+
+    A repeated document is placed each time, and a null or empty text is just its end marker.
+    """
     return packing_plan(docs)
 
 
@@ -70,3 +90,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    data_dir, out_dir = sys.argv[1:]
+    run(build_session(), data_dir).write.parquet(out_dir)
