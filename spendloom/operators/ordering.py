@@ -80,6 +80,7 @@ def with_earlier(
     rows = measure(df)
     n_ranges = math.ceil(rows.n_rows / rows_per_task(df.sparkSession))
     valued = rows.frame.withColumns({name: value for name, (_, value) in figures.items()})
+    in_range = ["_range", *within]
 
     def scanned(frame: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
         earlier = Window.partitionBy(*groups).orderBy(*sort_order(order)).rowsBetween(Window.unboundedPreceding, -1)
@@ -87,13 +88,13 @@ def with_earlier(
 
     if n_ranges <= 1:
         ranged = valued.coalesce(1).withColumn("_range", F.spark_partition_id())
-        return scanned(ranged, ["_range", *within], order_by).drop("_range")
+        return scanned(ranged, in_range, order_by).drop("_range")
 
     # Range bounds come from a sample, so they are fixed here before they are used twice.
     ranged = valued.repartitionByRange(n_ranges, *sort_order([*within, *order_by]))
     ranged = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
-    totals = ranged.groupBy("_range", *within).agg(*(combine(name).alias(name) for name, (combine, _) in figures.items()))
+    totals = ranged.groupBy(*in_range).agg(*(combine(name).alias(name) for name, (combine, _) in figures.items()))
     # What came before enters each range as one more row, which sorts first.
     carried = scanned(totals, within, ["_range"]).withColumn("_carried", F.lit(True))
     both = ranged.unionByName(carried, allowMissingColumns=True).repartitionById(n_ranges, "_range")
-    return scanned(both, ["_range", *within], ["_carried", *order_by]).where("_carried IS NULL").drop("_range", "_carried")
+    return scanned(both, in_range, ["_carried", *order_by]).where("_carried IS NULL").drop("_range", "_carried")

@@ -59,5 +59,6 @@ def _versions(bronze: DataFrame, revisions: DataFrame, year: int) -> DataFrame:
 def _changes(versions: DataFrame) -> DataFrame:
     """What each month did to its line's figures; nothing, if a newer version had landed before."""
     by_month = Window.partitionBy(*LINE_KEY).orderBy(F.asc_nulls_first("month"))
-    known = versions.withColumn("now", F.max("version").over(by_month)).withColumn("before", F.lag("now").over(by_month))
+    known = versions.withColumn("now", F.max("version").over(by_month))
+    known = known.withColumn("before", F.lag("now").over(by_month))
     return known.selectExpr(UNIT, "month", *(f"now.{name} - coalesce(before.{name}, 0) AS {name}" for name in _FIGURES))

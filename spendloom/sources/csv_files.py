@@ -36,7 +36,9 @@ READ_BACK_OPTIONS = {**WRITE_OPTIONS, "nullValue": _UNUSED_NULL_MARK, "enforceSc
 logger = logging.getLogger(__name__)
 
 
-def scan_lossy_csv(spark: SparkSession, path: str, *, separator: str = ",", rejected_to: str | None = None) -> DataFrame:
+def scan_lossy_csv(
+    spark: SparkSession, path: str, *, separator: str = ",", rejected_to: str | None = None
+) -> DataFrame:
     """Read a file, folder or pattern as text, with U+FFFD for invalid UTF-8. Only an unquoted empty field is null.
 
     Records with damaged quoting or too many fields are written, with a warning, to the new Parquet folder

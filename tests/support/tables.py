@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -13,7 +14,6 @@ from pyspark.sql.types import StructType
 
 from spendloom import Layout
 from spendloom.layout import BRONZE_COLUMNS
-from tests.support.rough_data import EXTRACTS, OTHER_TABLES
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
@@ -69,8 +69,8 @@ def stored_rows(data_dir: str, table: str) -> list[dict]:
 def run_sql(data_dir: str, statement: str, **replaced: pa.Table) -> pa.Table:
     """Run DuckDB over the tables of a data folder, some of them perhaps replaced."""
     with duckdb.connect() as connection:
-        for name in (*EXTRACTS, *OTHER_TABLES):
-            path = f"{data_dir}/{name}.parquet"
+        for file in Path(data_dir).glob("*.parquet"):
+            name, path = file.stem, str(file)
             table = connection.from_arrow(replaced[name]) if name in replaced else connection.read_parquet(path)
             table.create_view(name)
         return connection.sql(statement).to_arrow_table()

@@ -173,7 +173,7 @@ def test_streamed_registry(spark, data_dir, responses):
 def test_an_element_that_is_no_object_leaves_its_neighbours_alone(spark):
     elements = ["x", {"name": "b 2024", "resources": [1, {}]}, 7, [{"name": "nested"}]]
     body = json.dumps({"success": True, "result": {"results": elements, "resources": elements, "count": 4}})
-    schema = "request_id long, requested_at timestamp, endpoint string, subject string, content_type string, body string"
+    schema = "request_id int, requested_at timestamp, endpoint string, subject string, content_type string, body string"
     log = frame(spark, schema, [(1, moment(1), endpoint, "s", "json", body) for endpoint in ("search", "package")])
 
     assert_rows(

@@ -149,7 +149,8 @@ def test_a_dictionary_without_a_needed_column_stops(spark):
 
 
 def test_files_are_assembled_across_blocks_whatever_their_line_breaks(spark, tmp_path, either_scale):
-    records = [b"key,label", b"", b'"' + b"long\r\n" * 40 + b'",\xff', b'"a\n","\nb"', b'"""",x'] * 5 + [b'z,"cut', b"off"]
+    records = [b"key,label", b"", b'"' + b"long\r\n" * 40 + b'",\xff', b'"a\n","\nb"', b'"""",x'] * 5
+    records += [b'z,"cut', b"off"]
     (tmp_path / "v2 é+%").mkdir()
     (tmp_path / "v2 é+%" / "unix.csv").write_bytes(b"\n".join(records) + b"\n")
     (tmp_path / "windows.csv").write_bytes(b"\r\n".join(records))

@@ -128,8 +128,9 @@ def test_a_load_that_does_not_count_right_leaves_the_old_table(spark, database,
 def test_typed_tables_keep_their_values_and_the_database_enforces_their_keys(spark, database):
     units, facts = jdbc.Table("units", "id"), jdbc.Table("facts", "key", references={"id": "units"})
     schema, rows = "key string, id int, monto decimal(18,2)", [("a", 1, Decimal("9999999999999999.99")), ("b", 2, None)]
+    first = [(units, frame(spark, "id int", [(1,), (2,)])), (facts, frame(spark, schema, rows))]
     for _ in range(2):
-        jdbc.write_tables([(units, frame(spark, "id int", [(1,), (2,)])), (facts, frame(spark, schema, rows))], database)
+        jdbc.write_tables(first, database)
 
     for refused in (("a", 1, None), ("c", 9, None)):
         batch = [(units, frame(spark, "id int", [(3,)])), (facts, frame(spark, schema, [refused]))]

@@ -147,7 +147,8 @@ def test_label_variants_merge_and_a_foreign_label_does_not(spark):
 )
 def test_a_longer_name_needs_evidence_to_beat_the_usual_one(spark, usual, longer, n_longer, preferred):
     rows = extract(spark, RAW_COLUMNS, *({"ejecutora_nombre": name} for name in [usual] * 500 + [longer] * n_longer))
-    assert_rows(labels.match_labels({"only": rows}).where("kind = 'unit'").select("preferred_label"), [(preferred,)] * 2)
+    matched = labels.match_labels({"only": rows})
+    assert_rows(matched.where("kind = 'unit'").select("preferred_label"), [(preferred,)] * 2)
 
 
 def test_each_code_has_exactly_one_preferred_label(spark, rough_data):

@@ -53,7 +53,8 @@ def test_two_deliveries_merge_like_one(spark, rough_data, halves, warehouse):
 
 
 def test_further_deliveries_change_no_member_of_a_dimension(spark, halves, warehouse):
-    first, second, again = (set(rows_of(star.dimension_extend_ids(spark, halves[n], warehouse.root))) for n in (0, 1, 1))
+    deliveries = [*halves, halves[1]]
+    first, second, again = (set(rows_of(star.dimension_extend_ids(spark, data, warehouse.root))) for data in deliveries)
     assert any(is_new for *_, is_new in first)
     assert first < second == again
 
@@ -66,4 +67,5 @@ def test_a_refreshed_star_builds_on_earlier_deliveries_and_keeps_its_ids(spark,
     (_, first_units), (changes, units) = map(refresh, halves)
     amounts = ["fact_key", "monto", "old_monto"]
     assert first_units < units
-    assert_rows(changes.select(amounts), rows_of(run_sql(rough_data, sql.statement("star_refresh_run")).select(amounts)))
+    at_once = run_sql(rough_data, sql.statement("star_refresh_run"))
+    assert_rows(changes.select(amounts), rows_of(at_once.select(amounts)))
