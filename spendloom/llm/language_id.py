@@ -18,13 +18,12 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm.documents import or_empty, texts_of
 from spendloom.llm.tasks import Batches, map_columns, small_batches
 from spendloom.llm.words import utf8_values
-from spendloom.operators.joins import broadcast_if_small
 from spendloom.runtime import measure
 
 UNDETERMINED = "und"
@@ -32,7 +31,7 @@ LETTER = r"\p{L}"
 # A text is parsed in windows of this many bytes, side by side. No phrase spans two of them.
 WINDOW_BYTES = 512
 
-_PASSAGE_CHARS = 256
+_LINE_CHARS = 256
 _PADDING = b"\0"
 _PHRASE_LENGTH_BITS = 8
 _LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
@@ -99,33 +98,37 @@ class LanguageModel:
 
 
 def fit_languages(
-    labelled: DataFrame, docs_per_language: int = 500, passages_per_language: int = 256, max_languages: int = 200
+    labelled: DataFrame, docs_per_language: int = 500, reference_chars: int = 65_536, max_languages: int = 200
 ) -> LanguageModel:
     """Learn from a sample of ``labelled`` (``doc_id``, ``text``, ``lang``) that is drawn by hash.
 
-    Per language, up to ``docs_per_language`` documents are cut into passages of 256 characters, and up to
-    ``passages_per_language`` distinct ones make its reference. Its automaton takes about 15 MB in each
-    Python worker at the default size, so more than ``max_languages`` labels are an error. Rows with a null
-    label or ``doc_id``, or without a letter, teach nothing.
+    About ``docs_per_language`` documents of each language are cut into lines, and distinct ones of at most
+    ``reference_chars`` characters in all make its reference. Lines that several languages have are
+    boilerplate and come last. An automaton takes about 15 MB in each Python worker at the default size, so
+    more than ``max_languages`` labels are an error. Rows with a null label, or without a letter, teach nothing.
     """
 
-    def first_per_language(df: DataFrame, key: str, n: int) -> DataFrame:
-        by_hash = Window.partitionBy("lang").orderBy(F.xxhash64(key), key)
-        return df.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= n).drop("place")
+    def drawn(df: DataFrame, key: str, size: Column, wanted: int) -> DataFrame:
+        """Rows of about the ``wanted`` total size per language. Each task filters its own."""
+        totals = df.groupBy("lang").agg(F.sum(size)).limit(max_languages + 1).collect()
+        if len(totals) > max_languages:
+            raise ValueError(f"There are more language labels than max_languages={max_languages}.")
+        rates = F.create_map(*(F.lit(value) for language, total in totals for value in (language, wanted / total)))
+        with_draw = df.withColumn("draw", F.shiftrightunsigned(F.xxhash64(key), 11) / 2.0**53)
+        return with_draw.where(F.col("draw") < rates.cast("map<string, double>")[F.col("lang")])
+
+    rows = labelled.select("doc_id", F.col("lang").cast("string"), or_empty("text")).dropna(subset="lang")
+    line = F.explode_outer(F.regexp_extract_all("text", F.lit(f".{{1,{_LINE_CHARS}}}"), 0)).alias("line")
+    lines = drawn(rows, "doc_id", F.lit(1), docs_per_language).select("lang", line).where(F.col("line").rlike(LETTER))
+    distinct = lines.groupBy("line").agg(F.collect_set("lang").alias("langs"))
+    sample = measure(distinct.selectExpr("line", "size(langs) AS n_langs", "explode(langs) AS lang")).compact
 
-    rows = labelled.select("doc_id", F.col("lang").cast("string"), or_empty("text")).dropna(subset=["doc_id", "lang"])
-    chosen = measure(first_per_language(rows.select("doc_id", "lang"), "doc_id", docs_per_language))
-    if (n_languages := chosen.compact.select("lang").distinct().count()) > max_languages:
-        raise ValueError(f"{n_languages} language labels are more than max_languages={max_languages}.")
-
-    passage = F.explode_outer(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_CHARS}}}"), 0))
-    sample = rows.join(broadcast_if_small(chosen), ["doc_id", "lang"], "left_semi")
-    passages = sample.select("lang", passage.alias("passage")).where(F.col("passage").rlike(LETTER)).distinct()
     by_language = defaultdict(list)
-    for language, text in sorted(first_per_language(passages, "passage", passages_per_language).collect()):
+    candidates = drawn(sample, "line", F.length("line"), 2 * reference_chars).select("n_langs", "draw", "line", "lang")
+    for *_, text, language in sorted(candidates.collect()):
         by_language[language].append(text)
-    references = normalise(pa.array([" ".join(texts) for texts in by_language.values()], pa.string()))
-    return LanguageModel(dict(zip(by_language, references)))
+    references = [" ".join(texts)[:reference_chars] for texts in by_language.values()]
+    return LanguageModel(dict(zip(by_language, normalise(pa.array(references, pa.string())))))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

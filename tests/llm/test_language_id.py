@@ -70,5 +70,5 @@ def test_without_labels_nothing_is_identified(spark):
 
 
 def test_a_label_column_with_too_many_values_is_refused(spark):
-    with pytest.raises(ValueError, match="3 language labels"):
+    with pytest.raises(ValueError, match="more language labels"):
         fit_languages(labelled(spark, [(n, "x", str(n)) for n in range(3)]), max_languages=2)
