@@ -3,11 +3,15 @@
 Similar sets share several shingles within their rare-first prefixes. A small set is filed under every
 pair of its prefix, so that meeting another set once is enough. A large set is filed under each shingle
 of its prefix, and has to meet another set in ``hits`` of these inverted lists.
+
+Similar sets also have similar sizes, so each band of sizes has lists of its own. An entry that could
+match a set of the next band is filed there too, as a guest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -24,6 +28,17 @@ from spendloom.runtime import measure
 _SHINGLES_PER_HIT = 200
 
 
+class _Entries(NamedTuple):
+    """Arrays with one element per entry. ``frequency`` bounds the length of its list."""
+
+    owner: np.ndarray
+    signature: np.ndarray
+    frequency: np.ndarray
+    size: np.ndarray
+    hits: np.ndarray
+    largest: np.ndarray
+
+
 def shared_postings(texts: DataFrame, order: ShingleOrder, similarity: Similarity, tuning: Tuning) -> DataFrame:
     """The entries of all lists that hold several sets, and the first entry of every set.
 
@@ -33,21 +48,25 @@ def shared_postings(texts: DataFrame, order: ShingleOrder, similarity: Similarit
     """
     shared = texts.sparkSession.sparkContext.broadcast(order)
     piece_length = tuning.list_piece + 2 * int(np.median(order.counters))
+    band_starts = similarity.band_starts()
 
     def post(batches: Batches) -> Iterator[tuple]:
         for batch in small_batches(batches, "text"):
             sets = shingle_sets(batch["text"], similarity.shingle_words)
-            owner, signature, frequency, size, hits, largest = _entries(sets, shared.value, similarity)
-            ids = batch["doc_id"].to_numpy()[owner]
-            n_pieces = frequency // piece_length + 1
+            entries, is_guest = _in_bands(_entries(sets, shared.value, similarity), band_starts)
+            ids = batch["doc_id"].to_numpy()[entries.owner]
+            n_pieces = entries.frequency // piece_length + 1
             piece = np.where(n_pieces > 1, 1 + scramble(ids.view(np.uint64)) % n_pieces, 0)
             is_first = np.zeros(len(ids), np.bool_)
-            is_first[np.unique(owner, return_index=True)[1]] = True
-            yield signature.view(np.int64), piece, ids, size, hits, largest, is_first
+            is_first[np.unique(entries.owner, return_index=True)[1]] = True
+            signatures = entries.signature.view(np.int64)
+            yield signatures, piece, ids, entries.size, entries.hits, entries.largest, is_guest, is_first
 
-    schema = "signature long, piece int, doc_id long, size int, hits int, largest long, is_first boolean"
+    schema = (
+        "signature long, piece int, doc_id long, size int, hits int, largest long, is_guest boolean, is_first boolean"
+    )
     length = F.count("*").over(Window.partitionBy("signature", "piece"))
-    crowded = F.when((F.col("piece") > 0) | (F.col("length") > tuning.short_list), True).when(F.col("length") > 1, False)
+    crowded = F.expr(f"CASE WHEN piece > 0 OR length > {tuning.short_list} THEN true WHEN length > 1 THEN false END")
     entries = map_columns(texts, post, schema).withColumn("length", length).withColumn("crowded", crowded)
     return entries.where("crowded IS NOT NULL OR is_first").drop("piece", "length")
 
@@ -68,6 +87,7 @@ def _scanned_members(postings: DataFrame) -> DataFrame:
     pairs = measure(
         postings.alias("a")
         .join(postings.alias("b"), F.expr(can_match))
+        .where("NOT (a.is_guest AND b.is_guest)")
         .groupBy(F.col("a.doc_id").alias("low"), F.col("b.doc_id").alias("high"))
         .agg(
             F.max("a.size").alias("low_size"),
@@ -90,8 +110,8 @@ def _crowded_members(postings: DataFrame) -> DataFrame:
     return members.where("least_size <= largest AND size <= most_size").select("hood", "doc_id", "size")
 
 
-def _entries(sets: list[np.ndarray], order: ShingleOrder, similarity: Similarity) -> tuple[np.ndarray, ...]:
-    """Per entry: index of its set, signature, bound on the list's length, set size, hits, largest partner."""
+def _entries(sets: list[np.ndarray], order: ShingleOrder, similarity: Similarity) -> _Entries:
+    """The entries of the large sets' single shingles and of the small sets' pairs."""
     sizes = np.array([len(shingles) for shingles in sets])
     is_small = sizes <= order.boundary
     overlap = np.minimum(SUBSET_SIZE + ~is_small * (sizes // _SHINGLES_PER_HIT), similarity.least_overlap(sizes))
@@ -108,7 +128,7 @@ def _entries(sets: list[np.ndarray], order: ShingleOrder, similarity: Similarity
 
     last = np.concatenate([single, later])
     owners = owner[last]
-    return (
+    return _Entries(
         owners,
         np.concatenate([prefixes[single], combine(prefixes[earlier], prefixes[later])]),
         order.frequencies(prefixes[np.concatenate([single, earlier])]),
@@ -118,6 +138,15 @@ def _entries(sets: list[np.ndarray], order: ShingleOrder, similarity: Similarity
     )
 
 
+def _in_bands(entries: _Entries, band_starts: np.ndarray) -> tuple[_Entries, np.ndarray]:
+    """The entries under signatures of their own band, then the guests, and which is which."""
+    own, reached = np.searchsorted(band_starts, [entries.size, entries.largest], side="right")
+    picked = np.concatenate([np.arange(len(own)), np.flatnonzero(reached > own)])
+    is_guest = np.arange(len(picked)) >= len(own)
+    banded = _Entries(*(column[picked] for column in entries))
+    return banded._replace(signature=combine(banded.signature, (own[picked] + is_guest).view(np.uint64))), is_guest
+
+
 def _rarest(shingles: np.ndarray, n: int, order: ShingleOrder) -> np.ndarray:
     """The first ``n`` of a sorted set by frequency, then by hash."""
     keys = order.frequencies(shingles).astype(np.uint64) << 32 | np.arange(len(shingles), dtype=np.uint64)

@@ -41,6 +41,13 @@ class Similarity:
         most_overlap = np.minimum(size, size - position + hits - 1)
         return most_overlap * (100 + self.percent) // self.percent - size
 
+    def band_starts(self) -> np.ndarray:
+        """The smallest size of each band, such that similar sets lie in the same or in neighbouring bands."""
+        starts = [1]
+        while starts[-1] < 2**31:
+            starts.append(starts[-1] * 100 // min(self.percent, 99) + 1)
+        return np.array(starts)
+
 
 @dataclass(frozen=True)
 class Tuning:
