@@ -138,12 +138,14 @@ def database_bulk_load(
     """
     database = jdbc.Database(url) if url else jdbc.embedded_database(spark)
     bronze = read_table(spark, data_dir, "spend_bronze", spread=True)
-    target = jdbc.Table(table, indexed=SOURCE_KEY)
+    keys_fit_an_index = bronze.where(F.octet_length(SOURCE_KEY) > jdbc.KEY_CHARACTERS).isEmpty()
+    target = jdbc.Table(table, indexed=SOURCE_KEY if keys_fit_an_index else None)
     if not url:
         jdbc.write_jdbc(bronze, database, target)
     jdbc.write_jdbc(bronze, database, target, mode)
     # Source keys are hexadecimal, so these cuts give ranges of about equal size.
-    return pack_amounts(jdbc.read_jdbc(spark, database, table, SOURCE_KEY, cuts="123456789ABCDEF"))
+    cuts = "123456789ABCDEF" if keys_fit_an_index else ""
+    return pack_amounts(jdbc.read_jdbc(spark, database, table, SOURCE_KEY, cuts))
 
 
 def amounts_blank_as_zero(
