@@ -22,14 +22,21 @@ from spendloom.sources.files import Files
 
 Batches = Iterable[pa.RecordBatch]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_PER_BATCH = 256
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied_contexts: WeakSet[SparkContext] = WeakSet()
 
 
 def map_columns(df: DataFrame, task: Callable[[Batches], Iterable[tuple]], schema: str) -> DataFrame:
-    """Run ``task`` on each partition. It yields tuples of equally long columns, in the order of ``schema``."""
-    _ship_package(df.sparkSession)
+    """Run ``task`` on each partition. It yields tuples of equally long columns, in the order of ``schema``.
+
+    Spark's Arrow batches of long texts take up to 64 MB, several times over and outside the JVM's heap. So
+    a session that has not chosen a size of its own gets a smaller one.
+    """
+    spark = df.sparkSession
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "4m"))
+    _ship_package(spark)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:

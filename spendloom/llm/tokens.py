@@ -30,7 +30,7 @@ class Encoder:
 
     A tokenizer that drops white space encodes each word on its own. Then only the words that are not
     remembered by their 64-bit hash are sent to it, which is several times faster. The memory for that is
-    fixed, at 100 MB by default. Any other tokenizer gets the whole texts.
+    fixed, at under 100 MB by default. Any other tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str, slot_bits: int = 22, remembered_ids: int = 1 << 23) -> None:
@@ -42,7 +42,8 @@ class Encoder:
         self._separator_id = separator[0] if is_wordwise and len(separator) == 1 else None
         self._slot_shift = 64 - slot_bits
         self._slots = np.zeros(1 << slot_bits, [("hash", np.uint64), ("start", np.int32), ("count", np.int32)])
-        self._ids, self._n_ids = np.zeros(remembered_ids, np.uint32), 0
+        id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values()))
+        self._ids, self._n_ids = np.zeros(remembered_ids, id_type), 0
 
     def encode(self, texts: pa.Array) -> Encoded:
         """The ids of the texts."""
@@ -51,7 +52,8 @@ class Encoder:
         words = Words.of(utf8_values(texts))
         entries = self._look_up(words)
         ids = self._ids[np.repeat(entries["start"], entries["count"]) + positions_within(entries["count"])]
-        return ids, np.diff(np.append(0, np.cumsum(entries["count"]))[np.cumsum(words.counts)], prepend=0)
+        text_ends = np.append(0, np.cumsum(entries["count"]))[np.cumsum(words.counts)]
+        return ids.astype(np.uint32), np.diff(text_ends, prepend=0)
 
     def _look_up(self, words: Words) -> np.ndarray:
         """For each word, where its ids are remembered. A new word takes the slot of any earlier one."""
