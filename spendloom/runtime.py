@@ -35,6 +35,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording the Python call site of every expression dominates planning on wide tables.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # The jobs run many similar plans, and Spark keeps the compiled code of only 100 by default.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        # With a class loader per session, tasks ask for every class name over the network while compiling.
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     builder = SparkSession.builder.appName("spendloom").config(map={**recommended, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
