@@ -36,24 +36,25 @@ def _is_usual_zero(cell: str) -> str:
     return f"({cell} = '0.0' OR {cell} = '0')"
 
 
-def _cents(cell: str) -> str:
-    """A well-formed number as money; null if it is too large.
+def _magnitude(cell: str) -> str:
+    """The rough size of a number that has an exponent, and 1 for any other.
 
     A double tells at once whether an exponent of any length puts it far out of range. The decimal cast
     would take minutes over ``1e-99999999``, and takes ``0e50`` for an overflow.
     """
-    size = f"IF(contains({cell}, 'e') OR contains({cell}, 'E'), abs(try_cast({cell} AS DOUBLE)), 1D)"
-    return f"CASE WHEN {size} < 1e-3 THEN {_ZERO} WHEN {size} < 1e17 THEN try_cast({cell} AS {MONEY}) END"
+    return f"IF(contains({cell}, 'e') OR contains({cell}, 'E'), abs(try_cast({cell} AS DOUBLE)), 1D)"
 
 
 def _screened_number(cell: str) -> str:
     # The prefixes of '0.0' cover most cells.
-    return f"coalesce(IF(startswith('0.0', {cell}), NULL, {_cents(cell)}), {_ZERO})"
+    is_zero = f"startswith('0.0', {cell}) OR {_magnitude(cell)} < 1e-3"
+    return f"coalesce(IF({is_zero}, NULL, try_cast({cell} AS {MONEY})), {_ZERO})"
 
 
 def _number(cell: str) -> str:
-    is_number = rf"{cell} RLIKE r'\A{_NUMBER}\z'"
-    return f"CASE WHEN {_is_usual_zero(cell)} THEN {_ZERO} WHEN {is_number} THEN {_cents(cell)} END"
+    size = _magnitude(cell)
+    value = f"CASE WHEN {size} < 1e-3 THEN {_ZERO} WHEN {size} < 1e17 THEN try_cast({cell} AS {MONEY}) END"
+    return rf"CASE WHEN {_is_usual_zero(cell)} THEN {_ZERO} WHEN {cell} RLIKE r'\A{_NUMBER}\z' THEN {value} END"
 
 
 def _is_junk(cell: str) -> str:
