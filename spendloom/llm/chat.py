@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.columns import compute_once
 from spendloom.llm.documents import or_empty
+from spendloom.operators.joins import lookup_join
+from spendloom.operators.ordering import with_weight_before
+from spendloom.runtime import measure
 
 _START, _UNKNOWN = 0, 1
 
@@ -134,8 +137,8 @@ class _Machine:
 def format_chats(turns: DataFrame, template: ChatTemplate | None = None, turns_per_part: int = 256) -> DataFrame:
     """Validate and format ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
-    Returns a row for every ``turns_per_part`` turn numbers of a conversation, so that an endless one is
-    shared among tasks: ``conv_id``, ``part`` (from 0), ``n_turns``, ``text``, its ``segments`` with their
+    Returns a conversation in parts of at most ``turns_per_part`` turns, so that an endless one is shared among
+    tasks: ``conv_id``, ``part`` (from 0), its ``n_turns``, ``n_parts``, ``text``, its ``segments`` with their
     loss flags, and ``in_order``, which tells for each turn whether its role may speak there. Two flags hold
     for the whole conversation: ``well_ordered``, and ``complete`` if it also ends in a closing role.
 
@@ -145,8 +148,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate | None = None, turns_p
     An empty table gives an empty result.
     """
     template = template or ChatTemplate()
-    block = F.floor(F.col("turn").cast("long") / turns_per_part).alias("block")
-    rows = turns.select(F.struct("conv_id", block).alias("key"), "turn", or_empty("role"), or_empty("text"))
+    rows = _in_parts(turns, turns_per_part)
     parts = rows.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
     checked = parts.join(_run_machine(rows, _Machine(template.roles)), "key")
     segments = F.flatten(F.transform("turns", lambda turn: template.segments(turn["role"], turn["text"])))
@@ -154,6 +156,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate | None = None, turns_p
         "key.conv_id",
         "part",
         F.size("turns").cast("long").alias("n_turns"),
+        "n_parts",
         F.array_join("segments.text", "").alias("text"),
         "segments",
         "in_order",
@@ -162,11 +165,28 @@ def format_chats(turns: DataFrame, template: ChatTemplate | None = None, turns_p
     )
 
 
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Give each turn the ``key`` of its part: a block of turn numbers, and a slice of that block.
+
+    Only a block that null or repeated numbers overfill has several slices, and only its turns are ranked.
+    """
+    block = F.floor(F.col("turn").cast("long") / turns_per_part).alias("block")
+    key = F.struct("conv_id", block, F.lit(0).cast("long").alias("slice")).alias("key")
+    rows = turns.select(key, "turn", or_empty("role"), or_empty("text"))
+    overfull = measure(rows.groupBy("key").count().where(F.col("count") > turns_per_part).select("key"))
+    if overfull.n_rows == 0:
+        return rows
+    tied = lookup_join(rows, overfull, ["key"], "left_semi").withColumn("copy", F.monotonically_increasing_id())
+    ranked = with_weight_before(tied, ["turn", "role", "text", "copy"], F.lit(1), "place", within=["key"])
+    sliced = ranked.withColumn("key", F.col("key").withField("slice", F.floor(F.col("place") / turns_per_part)))
+    return lookup_join(rows, overfull, ["key"], "left_anti").union(sliced.select(*rows.columns))
+
+
 def _run_machine(rows: DataFrame, machine: _Machine) -> DataFrame:
     """Step through the roles alone. Each part starts in the state in which the one before it ended."""
     roles = F.sort_array(F.collect_list(F.struct("turn", "role")))["role"]
     parts = rows.groupBy("key").agg(F.transform(roles, machine.state_after).alias("states"))
-    in_sequence = Window.partitionBy("key.conv_id").orderBy(F.asc_nulls_last("key.block"))
+    in_sequence = Window.partitionBy("key.conv_id").orderBy(F.asc_nulls_last("key.block"), "key.slice")
     whole = in_sequence.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     exit_state = F.element_at("states", -1)
 
@@ -175,6 +195,7 @@ def _run_machine(rows: DataFrame, machine: _Machine) -> DataFrame:
 
     return (
         parts.withColumn("part", F.row_number().over(in_sequence) - 1)
+        .withColumn("n_parts", F.count("*").over(whole))
         .withColumn("entry_state", F.lag(exit_state, 1, _START).over(in_sequence))
         .withColumn("in_order", F.transform("states", step))
         .withColumn("well_ordered", F.min(F.array_min("in_order")).over(whole))

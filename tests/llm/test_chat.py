@@ -73,6 +73,16 @@ def test_the_machine_judges_the_order_also_across_parts(spark, turns_per_part):
     assert max(part[2] for part in parts) <= turns_per_part
 
 
+def test_null_and_repeated_turn_numbers_do_not_overfill_a_part(spark, either_scale):
+    rows = [(1, turn, "user", f"text {n % 4}") for turn in (0, 1, None) for n in range(13)] + [(1, 7, "user", "alone")]
+    parts = format_chats(turns(spark, rows), turns_per_part=5).orderBy("part").collect()
+    in_order = sorted(rows, key=lambda row: (row[1] is None, row[1:]))
+
+    assert [(part.part, part.n_parts) for part in parts] == [(n, len(parts)) for n in range(len(parts))]
+    assert max(part.n_turns for part in parts) == 5
+    assert "".join(part.text for part in parts) == "".join(f"<turn>user<text>{row[3]}</turn>" for row in in_order)
+
+
 def test_another_template_has_its_own_roles_and_markers(spark):
     roles = {"q": Role(("a",), may_open=True), "a": Role((), may_close=True, trained=True)}
     template = ChatTemplate(roles, "[", "|", "]", reserved=(), escape_mark="%", train_on_turn_end=True)
