@@ -75,12 +75,19 @@ def nearest_in_block(queries: Vectors, rows: Vectors, k: int) -> Iterator[tuple[
         bar = np.partition(rough, -n_listed)[:, -n_listed, None] - _ROUNDING_MARGIN
         query, row = np.nonzero((rough >= bar) & (queries.ids[first : first + step, None] != rows.ids))
         query += first
-        products = (queries.values[query, :dimension] * rows.values[row]).sum(axis=1)
+        products = _dot_products(queries.values[:, :dimension], query, rows.values, row)
         scores = products / (query_norms[query] * row_norms[row])
         best = np.lexsort((rows.ids[row], -scores, query))[positions_within(np.bincount(query - first)) < k]
         yield queries.ids[query[best]], rows.ids[row[best]], scores[best]
 
 
+def _dot_products(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
+    """The product of each listed pair, a few at a time, since ties can put a whole block on the short list."""
+    step = _SCORES_AT_ONCE // right.shape[1] + 1
+    pairs = (slice(first, first + step) for first in range(0, len(left_rows) + 1, step))
+    return np.concatenate([(left[left_rows[some]] * right[right_rows[some]]).sum(axis=1) for some in pairs])
+
+
 def _without_surplus_copies(rows: Vectors, n: int) -> Vectors:
     """Of equal vectors, only the ``n`` smallest distinct ids can win a tie."""
     values = np.ascontiguousarray(rows.values)

@@ -1,3 +1,4 @@
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -5,6 +6,7 @@ import numpy as np
 from spendloom.llm import queries
 from spendloom.llm.graph_partition import balanced_parts, neighbour_graph
 from spendloom.llm.neighbours import build_index, search
+from spendloom.llm.vectors import Vectors, nearest_in_block
 from tests.llm.support import with_clashing_columns
 from tests.support.tables import assert_rows, frame, rows_of, stored_rows
 
@@ -57,6 +59,18 @@ def test_clustered_vectors_need_few_probes_and_all_probes_are_exact_in_spite_of_
     assert_rows(search(replace(index, n_probes=len(index.part_sizes)), asking, block_values=12 * 40), exact)
 
 
+def test_a_block_in_which_all_cosines_tie_is_ranked_in_bounded_memory():
+    orthogonal = Vectors(np.arange(400), np.eye(400))
+    tracemalloc.start()
+    ((query_ids, vec_ids, _),) = nearest_in_block(orthogonal, orthogonal, 2)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert query_ids.tolist() == sorted([*range(400)] * 2)
+    assert vec_ids.tolist() == [1, 2, 0, 2, *[0, 1] * 398]
+    assert peak_bytes < 100_000_000
+
+
 def test_unusable_vectors_take_no_part_and_fewer_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(1, [3e200, 4e200]), (2, [1e-200]), (2, [1e-200]), (3, [0.0, 2.0]), (None, [1.0, 1.0])]
