@@ -15,29 +15,27 @@ from __future__ import annotations
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spendloom.llm.documents import or_empty, repeated, without
 from spendloom.llm.exact_dedup import drop_copies
 from spendloom.llm.jaccard import Similarity, similar_groups
-from spendloom.llm.language_id import LETTER, fit_languages, identify_languages
+from spendloom.llm.language_id import LETTER, fit_languages, identify_languages, is_rejected
 from spendloom.llm.queries import held_out, packing_plan, weighted_mix
 from spendloom.runtime import build_session, scratch_folder
 from spendloom.sources.parquet import read_table
 
-MIN_LANGUAGE_SCORE = 0.5
 NEAR_COPIES = Similarity(shingle_words=5, percent=80)
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, null texts too, and those that no language claims with even odds.
+    """Drop the documents without a letter, null texts too, and those that fit none of the learned languages.
 
     A null ``lang`` is only not learned from. If no document has a label, just those without a letter go.
     """
     model = fit_languages(docs.where(~held_out()))
     if not model.references:
         return without(docs, docs.where(~or_empty("text").rlike(LETTER)))
-    return without(docs, identify_languages(docs, model).where(F.col("score") < MIN_LANGUAGE_SCORE))
+    return without(docs, identify_languages(docs, model).where(is_rejected()))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

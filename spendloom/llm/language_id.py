@@ -156,6 +156,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return map_columns(flagged, predict, "doc_id long, lang_pred string, score double, bits_per_byte double")
 
 
+def is_rejected(min_score: float = 0.5, unclaimed_bits: float = 8.0, foreign_bits: float = 16.0) -> Column:
+    """Whether a row of :func:`identify_languages` is in none of the learned languages.
+
+    That holds without a letter, and above ``foreign_bits`` per byte, which only an unlearned script costs. A
+    low score alone is no reason, as a short or bilingual text fits several languages well: it counts only
+    if even the best of them needs over ``unclaimed_bits`` per byte, by default more than the plain text.
+    """
+    most_bits = F.when(F.col("score") < min_score, unclaimed_bits).otherwise(foreign_bits)
+    return F.isnull("bits_per_byte") | (F.col("bits_per_byte") > most_bits)
+
+
 def normalise(texts: pa.Array) -> list[bytes]:
     """Lower-cased words without ASCII digits or punctuation, with one space around each."""
     lowered = utf8_values(pc.utf8_lower(texts))

@@ -36,6 +36,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
     assert_rows(packed.where("piece = 0").select("doc_id"), [(n,) for n in mixed.elements()])
 
 
+def test_a_word_that_all_languages_have_stays_and_an_unlearned_script_goes(spark):
+    chance, syllables = random.Random(2), {"aa": "ka lo mi", "bb": "sch ei ung ber zu", "cc": "ti ra po"}
+    rows = [(n, f"de {prose(chance, 80, syllables[lang])}", lang) for n, lang in enumerate([*syllables] * 8)]
+    rows += [(100, "De.", None), (101, prose(chance, 500, "жи ла но ть"), None)]
+    docs = frame(spark, "doc_id long, text string, lang string", rows)
+    kept = corpus_pipeline.keep_identified_languages(spark, docs, "")
+    assert_rows(kept, rows[:-1])
+
+
 def test_without_labels_only_letterless_documents_go(spark):
     docs = frame(spark, SCHEMA, [(1, "text", None, None, None), (2, "42", None, None, None), (3, *[None] * 4)])
     assert_rows(corpus_pipeline.keep_identified_languages(spark, docs, "").select("doc_id"), [(1,)])
