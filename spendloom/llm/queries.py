@@ -40,18 +40,23 @@ def held_out() -> Column:
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, then parse the output again and digest the turns and the text under the loss mask."""
+    """Format conversations, then parse the output again and digest the turns and the text under the loss mask.
+
+    Only the conversations that have several parts are shuffled again, to put those together.
+    """
     template = ChatTemplate()
     lines = F.transform(template.parse(F.col("text")), lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     read_back = F.struct(
-        "part", F.array_join(lines, "").alias("turns"), template.trained_text(F.col("segments")).alias("trained")
+        "part", F.array_join("lines", "").alias("turns"), template.trained_text(F.col("segments")).alias("trained")
     )
-    conversations = format_chats(turns, template).groupBy("conv_id", "well_ordered", "complete")
-    totals = conversations.agg(
-        F.sort_array(F.collect_list(read_back)).alias("parts"),
-        F.sum(F.size(lines)).alias("n_turns"),
-        F.sum(F.length("text")).alias("formatted_chars"),
+    parts = format_chats(turns, template).withColumn("lines", lines)
+    conversation = ["conv_id", "well_ordered", "complete"]
+    sizes = {"n_turns": F.size("lines"), "formatted_chars": F.length("text")}
+    several = parts.where("n_parts > 1").groupBy(*conversation)
+    joined = several.agg(
+        F.sort_array(F.collect_list(read_back)).alias("parts"), *(F.sum(size).alias(n) for n, size in sizes.items())
     )
+    totals = joined.union(parts.where("n_parts = 1").select(*conversation, F.array(read_back), *sizes.values()))
     return totals.select(
         "conv_id",
         "n_turns",
