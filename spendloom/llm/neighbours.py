@@ -77,7 +77,7 @@ def build_index(
     usable = usable_vectors(vectors)
     n_rows, dimension = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
     router = _fit_router(usable, n_rows, dimension or 1, sample_rows, seed)
-    rows = checkpoint(_routed(usable, router, np.ones_like(router.weights["bias"]), n_probes=1, least_rows=0))
+    rows = _routed(usable, router, np.ones_like(router.weights["bias"]), n_probes=1, least_rows=0)
     part_sizes = np.zeros(len(router.weights["bias"]), np.int64)
     for part, size in rows.groupBy("part").count().collect():
         part_sizes[part] = size
@@ -96,7 +96,7 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 5, block_values: int
     task's memory however popular the part is.
     """
     dimension = index.router.dimension
-    visits = checkpoint(_routed(usable_vectors(queries), index.router, index.part_sizes, index.n_probes, k + 1))
+    visits = _routed(usable_vectors(queries), index.router, index.part_sizes, index.n_probes, k + 1)
     block_rows = max(1, block_values // dimension)
     n_row_blocks = F.get(F.lit((-(-index.part_sizes // block_rows)).tolist()), F.col("part"))
     # One row per part, which the size of the router's sample bounds.
@@ -138,7 +138,10 @@ def _drawn(rows: DataFrame, n: int, seed: int) -> pa.Table:
 
 
 def _routed(rows: DataFrame, router: Router, part_sizes: np.ndarray, n_probes: int, least_rows: int) -> DataFrame:
-    """Each row once for each ``part`` among its ``n_probes`` likeliest, and more until they hold ``least_rows``."""
+    """Each row once for each ``part`` among its ``n_probes`` likeliest, and more until they hold ``least_rows``.
+
+    The routes are stored, with one copy of a vector however many parts it visits.
+    """
 
     def route(batches: Batches) -> Iterator[tuple]:
         for batch in batches:
@@ -149,7 +152,8 @@ def _routed(rows: DataFrame, router: Router, part_sizes: np.ndarray, n_probes: i
             yield batch["vec_id"], batch["embedding"], pa.ListArray.from_arrays(offsets, ranking[visited])
 
     schema = f"vec_id long, embedding {rows.schema['embedding'].dataType.simpleString()}, parts array<int>"
-    return map_columns(rows, route, schema).select("vec_id", "embedding", F.explode("parts").alias("part"))
+    routes = checkpoint(map_columns(rows, route, schema))
+    return routes.select("vec_id", "embedding", F.explode("parts").alias("part"))
 
 
 def _calibrated(index: VectorIndex, k: int, target_recall: float, n_rows: int, seed: int) -> VectorIndex:
