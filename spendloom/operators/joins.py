@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.columns import quote, struct_of
-from spendloom.runtime import Measured, checkpoint, measure, rows_per_task
+from spendloom.runtime import Measured, broadcast_bytes, checkpoint, measure, rows_per_task
 
 # Bounds the broadcast list of salted keys. Any other key holds under 1/50,000 of the rows and is
 # joined unsalted.
 MAX_SALTED_KEYS = 50_000
 
+# A Bloom filter is a table of blocks of 64-bit words. With the fewest keys per block it lets under 1% of
+# other keys through, and with the most about 40%.
+_BLOCK_WORDS, _BLOCK_BYTES = 16, 192
+_FEWEST_KEYS_PER_BLOCK, _MOST_KEYS_PER_BLOCK = 32, 512
+
 
 def lookup_join(
     rows: DataFrame,
@@ -59,11 +64,31 @@ def broadcast_if_small(df: DataFrame | Measured) -> DataFrame:
 
 
 def narrow_to_keys(rows: DataFrame, keys: Measured, on: Sequence[str]) -> DataFrame:
-    """Drop the rows that cannot match ``keys`` if that takes no shuffle; otherwise keep them all.
+    """Drop rows that cannot match ``keys``, as many as can be told without shuffling ``rows``.
 
     This only saves work ahead of a join that does the real matching.
     """
-    return rows.join(F.broadcast(keys.compact.select(*on)), [*on], "left_semi") if keys.fits_broadcast else rows
+    if keys.fits_broadcast:
+        return rows.join(F.broadcast(keys.compact.select(*on)), [*on], "left_semi")
+    return bloom_split(rows, keys, on)[0]
+
+
+def bloom_split(rows: DataFrame, keys: Measured, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may match ``keys`` and those that cannot, told apart where they lie.
+
+    The filter stays within the broadcast limit, and serves some ninety times as many keys as would fit
+    there themselves. With still more keys, or keys of other types, every row may match.
+    """
+    n_blocks = min(broadcast_bytes(rows.sparkSession) // _BLOCK_BYTES, keys.n_rows // _FEWEST_KEYS_PER_BLOCK + 1)
+    if keys.n_rows >= n_blocks * _MOST_KEYS_PER_BLOCK or rows.select(*on).dtypes != keys.frame.select(*on).dtypes:
+        return rows, rows.limit(0)
+    draw = f"xxhash64({', '.join(map(quote, on))})"
+    block, word = F.expr(f"pmod({draw} >> 16, {n_blocks})"), F.expr(f"int(pmod({draw} >> 12, {_BLOCK_WORDS}))")
+    bits = F.expr(f"shiftleft(1L, int({draw} & 63)) | shiftleft(1L, int(({draw} >> 6) & 63))")
+    words = F.array(*(F.bit_or(F.when(word == place, bits).otherwise(0)) for place in range(_BLOCK_WORDS)))
+    bloom = F.broadcast(checkpoint(keys.compact.groupBy(block.alias("_block")).agg(words.alias("_words"))))
+    is_set = (block == bloom["_block"]) & (F.get(bloom["_words"], word).bitwiseAND(bits) == bits)
+    return rows.join(bloom, is_set, "left_semi"), rows.join(bloom, is_set, "left_anti")
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str, keys_like: DataFrame) -> DataFrame:
