@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.operators.joins import broadcast_if_small
+from spendloom.operators.joins import bloom_split, broadcast_if_small
+from spendloom.runtime import measure
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 
@@ -21,9 +22,14 @@ def texts_of(docs: DataFrame) -> DataFrame:
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is not in ``dropped``. Texts move only if that list is large."""
-    ids = broadcast_if_small(dropped.select(F.col("doc_id").alias("dropped_id")))
-    return docs.join(ids, docs["doc_id"] == ids["dropped_id"], "left_anti")
+    """The rows of ``docs`` whose ``doc_id`` is not in ``dropped``.
+
+    Texts move only if that list is too large to broadcast, and then only those that its Bloom filter suspects.
+    """
+    ids = measure(dropped.select("doc_id"))
+    listed = broadcast_if_small(ids).toDF("dropped_id")
+    suspects, cleared = (docs, docs.limit(0)) if ids.fits_broadcast else bloom_split(docs, ids, ["doc_id"])
+    return suspects.join(listed, F.col("doc_id") == listed["dropped_id"], "left_anti").union(cleared)
 
 
 def repeated(docs: DataFrame, counts: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from spendloom.llm.jaccard.settings import Similarity, Tuning
 from spendloom.llm.tasks import Batches, map_rows, rows_of, small_batches
 from spendloom.llm.words import shingle_sets
-from spendloom.operators.joins import broadcast_if_small
+from spendloom.operators.joins import bloom_split, broadcast_if_small
+from spendloom.runtime import measure
 
 _MATRIX_CELLS = 1 << 22
 
@@ -52,7 +53,9 @@ def map_tiles(
             sizes = np.array([len(shingles) for shingles in sets])
             yield from summarise(similarity.links(overlaps(sets), sizes[:, None] + sizes), *columns)
 
-    tiles = texts.join(broadcast_if_small(placed), "doc_id").select(*placed.columns, "text")
+    places = measure(placed)
+    wanted = texts if places.fits_broadcast else bloom_split(texts, places, ["doc_id"])[0]
+    tiles = wanted.join(broadcast_if_small(places), "doc_id").select(*placed.columns, "text")
     return map_rows(tiles.repartition("hood", "tile").sortWithinPartitions("hood", "tile", "doc_id"), compare, schema)
 
 
