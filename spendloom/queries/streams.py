@@ -16,37 +16,38 @@ from spendloom.streaming.backfill import backfill
 from spendloom.streaming.current_totals import CURRENT_TOTALS, track_current_totals
 from spendloom.streaming.daily_quality import DAILY_QUALITY, monitor_daily_quality
 from spendloom.streaming.fact_feed import STREAMED_FACT, feed_fact
-from spendloom.streaming.resource_registry import RESOURCE_REGISTRY, track_resources
+from spendloom.streaming.resource_registry import RESOURCE_REGISTRY, read_registry, track_resources
 
 StreamingJob = Callable[[DataFrame, Warehouse], StreamingQuery]
 
 
-def _catch_up(log: DataFrame, order_by: str, job: StreamingJob, dataset: str, out_dir: str | None) -> DataFrame:
+def _catch_up(log: DataFrame, order_by: str, job: StreamingJob, dataset: str, out_dir: str | None) -> Warehouse:
     warehouse = Warehouse(log.sparkSession, out_dir)
     backfill(log, order_by, f"{warehouse.root}/{dataset}/backfill", lambda stream: job(stream, warehouse))
-    return warehouse.read(dataset)
+    return warehouse
 
 
 def stream_fact_insert_ignore(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build a fact from the revisions as they arrived; the first amount seen for a key stays."""
     job = partial(feed_fact, dimensions=build_dimensions(read_table(spark, data_dir, "spend_bronze")))
-    return _catch_up(read_table(spark, data_dir, "spend_revisions"), "arrival_id", job, STREAMED_FACT, out_dir)
+    revisions = read_table(spark, data_dir, "spend_revisions")
+    return _catch_up(revisions, "arrival_id", job, STREAMED_FACT, out_dir).read(STREAMED_FACT)
 
 
 def stream_current_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Maintain each unit's totals for the latest year over the newest version of every line."""
     revisions = read_table(spark, data_dir, "spend_revisions")
     job = partial(track_current_totals, year=Layout.of(revisions.columns).years[-1])
-    return _catch_up(revisions, "arrival_id", job, CURRENT_TOTALS, out_dir)
+    return _catch_up(revisions, "arrival_id", job, CURRENT_TOTALS, out_dir).read(CURRENT_TOTALS)
 
 
 def stream_daily_quality(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Maintain per publication day the rows received, and the late, junk, keyless and repeated ones."""
     revisions = read_table(spark, data_dir, "spend_revisions")
-    return _catch_up(revisions, "arrival_id", monitor_daily_quality, DAILY_QUALITY, out_dir)
+    return _catch_up(revisions, "arrival_id", monitor_daily_quality, DAILY_QUALITY, out_dir).read(DAILY_QUALITY)
 
 
 def stream_resource_registry(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Maintain the span of time over which the catalog has listed each resource."""
     responses = read_table(spark, data_dir, "catalog_responses")
-    return _catch_up(responses, "request_id", track_resources, RESOURCE_REGISTRY, out_dir)
+    return read_registry(_catch_up(responses, "request_id", track_resources, RESOURCE_REGISTRY, out_dir))

@@ -2,7 +2,7 @@
 
 The totals are a sum over the newest version of each line. A new version has to take back what the
 old one contributed, which chained streaming aggregations cannot do. So the winning versions are kept
-in an append-only table, and each batch adds only its differences to the totals.
+in a table of their own, and each batch adds only its differences to the totals.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from spendloom.operators.joins import null_safe_lookup_join
 from spendloom.plans.revisions import newest_versions
 from spendloom.runtime import checkpoint, run_together
 from spendloom.sources.warehouse import Release, Warehouse
-from spendloom.streaming.sink import add_to_totals, publish_batches
+from spendloom.streaming.sink import add_to_totals, append_versions, publish_batches
 
 CURRENT_TOTALS = "current_totals"
 LINE_VERSIONS = "line_versions"
@@ -51,7 +51,7 @@ def _apply_versions(batch: DataFrame, release: Release) -> None:
         changes = _contribution(after, 1).unionByName(_contribution(before, -1))
     run_together(
         release.spark,
-        lambda: release.append(LINE_VERSIONS, winners),
+        lambda: append_versions(release, LINE_VERSIONS, winners, newest_versions),
         lambda: add_to_totals(release, CURRENT_TOTALS, changes, [UNIT]),
     )
 

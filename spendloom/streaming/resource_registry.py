@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendloom.plans.catalog import dataset_answers, resources_of
-from spendloom.runtime import checkpoint, session_setting
+from spendloom.runtime import session_setting
 from spendloom.sources.warehouse import Release, Warehouse
-from spendloom.streaming.sink import publish_batches
+from spendloom.streaming.sink import append_versions, publish_batches
 
 RESOURCE_REGISTRY = "resource_registry"
 
@@ -23,7 +23,8 @@ def track_resources(
 
     The figures live in Spark's state store, without a watermark, because an answer that is logged
     late may still move ``first_seen`` back. The first start fixes the number of ``state_partitions``
-    for good; the default is one per core.
+    for good; the default is one per core. A batch stores only the resources that it changes, so the
+    registry is read with :func:`read_registry`.
     """
     spark = responses.sparkSession
     ids = F.array_distinct(F.array_compact(resources_of(F.col("payload"))["id"]))
@@ -38,10 +39,16 @@ def track_resources(
         return publish_batches(registry, warehouse, RESOURCE_REGISTRY, _upsert, interval=interval, output_mode="update")
 
 
+def read_registry(warehouse: Warehouse) -> DataFrame:
+    """One row per dataset and resource id, as of the last published batch."""
+    return _current(warehouse.read(RESOURCE_REGISTRY))
+
+
 def _upsert(changed: DataFrame, release: Release) -> None:
-    stored = release.get(RESOURCE_REGISTRY)
-    if stored is not None:
-        # Reading the batch twice would update the state twice.
-        changed = checkpoint(changed)
-        changed = stored.join(changed, [*_RESOURCE], "left_anti").unionByName(changed)
-    release.write(RESOURCE_REGISTRY, changed)
+    append_versions(release, RESOURCE_REGISTRY, changed, _current)
+
+
+def _current(versions: DataFrame) -> DataFrame:
+    """Each figure only ever moves one way, so its extreme is its latest value."""
+    extremes = {"first_seen": F.min, "last_seen": F.max, "n_responses": F.max}
+    return versions.groupBy(*_RESOURCE).agg(*(extreme(name).alias(name) for name, extreme in extremes.items()))

@@ -6,13 +6,14 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from spendloom.runtime import session_setting
 from spendloom.streaming.backfill import backfill
 from spendloom.streaming.current_totals import CURRENT_TOTALS, track_current_totals
 from spendloom.streaming.daily_quality import DAILY_QUALITY, monitor_daily_quality
 from spendloom.streaming.new_files import ingest_new_files
-from spendloom.streaming.sink import publish_batches
+from spendloom.streaming.sink import append_versions, publish_batches
 from tests.support import plain_csv
 from tests.support.tables import assert_rows, moment, revisions
 
@@ -54,6 +55,20 @@ def test_a_batch_that_was_published_but_not_committed_is_not_applied_twice(spark
     assert warehouse.read("log").count() == 4
 
 
+def test_versions_are_appended_until_their_table_has_doubled(spark, warehouse):
+    def current(versions):
+        return versions.groupBy("id").agg(F.max("version").alias("version"))
+
+    stored_rows = []
+    for version, n_changed in enumerate([4, 2, 2, 1]):
+        with warehouse.publish("log", update=True) as release:
+            append_versions(release, "log", spark.range(n_changed).withColumn("version", F.lit(version)), current)
+        stored_rows.append(warehouse.read("log").count())
+
+    assert stored_rows == [4, 6, 8, 4]
+    assert_rows(warehouse.read("log"), [(0, 3), (1, 2), (2, 0), (3, 0)])
+
+
 def test_a_newer_version_replaces_a_line_and_a_late_older_one_does_not(spark, warehouse, tmp_path):
     feed = revisions(
         spark,
