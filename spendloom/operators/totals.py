@@ -22,14 +22,14 @@ def grand_total(columns: Sequence[str]) -> Column:
     return amounts.total(sum(F.zeroifnull(quote(name)) for name in columns))
 
 
-def key_uniqueness(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``n_rows`` beside ``n_keys``, the exact number of distinct keys without a null."""
-    return df.agg(F.count("*").alias("n_rows"), F.count_distinct(*key).alias("n_keys"))
+def key_uniqueness(df: DataFrame, key: Sequence[str], *figures: Column) -> DataFrame:
+    """``n_rows`` beside ``n_keys``, the exact number of distinct keys without a null, and any further aggregates."""
+    return df.agg(F.count("*").alias("n_rows"), F.count_distinct(*key).alias("n_keys"), *figures)
 
 
-def null_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``n_rows`` beside ``n_null_rows``, the rows with a null in any of ``columns``."""
-    return df.agg(F.count("*").alias("n_rows"), F.count_if(any_null(columns)).alias("n_null_rows"))
+def null_rows(columns: Sequence[str]) -> Column:
+    """The number of rows with a null in any of ``columns``, as an aggregate."""
+    return F.count_if(any_null(columns))
 
 
 def filter_impact(df: DataFrame, keep: Column) -> DataFrame:

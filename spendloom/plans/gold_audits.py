@@ -13,7 +13,7 @@ from spendloom.operators.cleaning import amounts_lenient, is_active, read_amount
 from spendloom.operators.duplicates import REPEATS
 from spendloom.operators.materiality import materiality, pair_totals, side_by_side
 from spendloom.operators.reshape import union_all, unpivot_years
-from spendloom.operators.totals import grand_total
+from spendloom.operators.totals import grand_total, null_rows
 from spendloom.plans.gold import IDENTITY, ROW_ACTIVITY, SUPER_ID, YEAR_ACTIVITY, StagedLayers, clean_text
 
 # The published wording of the audit's checks. Check 3 says PIM, but has always compared the PIA.
@@ -45,7 +45,7 @@ def audit_layers(layers: StagedLayers) -> DataFrame:
         layers.homogenized.agg(F.count("*").alias("homogenized_rows")),
         layers.filtered.agg(
             F.count("*").alias("filtered_rows"),
-            F.count_if(any_null([*pia.values()])).alias("null_rows"),
+            null_rows([*pia.values()]).alias("null_rows"),
             grand_total([*pia.values()]).alias("filtered_pia"),
             *amounts.totals(*pia.values()),
         ),

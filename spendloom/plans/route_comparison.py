@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from spendloom.functions import amounts
 from spendloom.layout import MEASURES, RAW_LINE_KEY, SHORT_MEASURE_NAMES, SOURCE_KEY, YEAR
-from spendloom.operators.materiality import side_by_side
 from spendloom.operators.reshape import union_all
 from spendloom.operators.totals import key_uniqueness, null_rows
 from spendloom.plans import gold, silver, star
@@ -46,12 +45,10 @@ def key_candidates(raw: DataFrame) -> DataFrame:
         (gold.GOLD, gold.staged_gold(raw).accepted, [gold.SUPER_ID]),
         (gold.UNIFIED_GOLD, gold.unified_gold(raw).accepted, [gold.SUPER_ID]),
     ]
-    report = union_all(_key_figures(*candidate) for candidate in candidates).fillna(0)
+    report = union_all(_key_figures(*candidate) for candidate in candidates)
     return report.withColumn("is_primary_key", F.col("n_rows") == F.col("n_keys"))
 
 
 def _key_figures(name: str, table: DataFrame, key: Sequence[str]) -> DataFrame:
-    figures = key_uniqueness(table, key)
-    if any(table.schema[column].nullable for column in key):
-        figures = side_by_side(figures, null_rows(table, key).drop("n_rows"))
+    figures = key_uniqueness(table, key, null_rows(key).alias("n_null_rows"))
     return figures.select(F.lit(name).alias("table_name"), F.lit(", ".join(key)).alias("key_columns"), "*")

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from spendloom.operators import grain, reshape
-from spendloom.plans import budget_reports, gold, gold_audits, revisions, star, star_audits
+from spendloom.plans import budget_reports, gold, gold_audits, revisions, route_comparison, star, star_audits
 from spendloom.runtime import session_setting
 from spendloom.sources.parquet import read_table
 from tests.support.tables import physical_plan
@@ -52,6 +52,13 @@ def test_the_route_audit_and_the_orphan_count_scan_once_and_join_nothing(table):
         assert "Join " not in plan
 
 
+def test_each_candidate_key_takes_one_scan_that_reads_no_label(table):
+    plan = physical_plan(route_comparison.key_candidates(table("spend_raw")))
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
+    assert len(scans) == 4
+    assert "_nombre" not in "".join(scans)
+
+
 def test_varying_columns_are_counted_on_digests_and_not_on_text(table):
     plan = physical_plan(grain.varying_columns(table("spend_raw"), "key_value", ["meta_nombre"]))
     assert "FileScan" not in plan

@@ -45,6 +45,6 @@ def test_control_figures(spark):
     assert_rows(totals.column_totals(table, ["a", "b", "c"]), [(3, 12, None)])
     assert_rows(table.agg(totals.grand_total(["a", "b", "c"])), [(15,)])
     assert_rows(totals.key_uniqueness(table, ["key"]), [(3, 1)])
-    assert_rows(totals.null_rows(table, ["a", "b"]), [(3, 2)])
+    assert_rows(table.agg(F.count("*"), totals.null_rows(["a", "b"])), [(3, 2)])
     assert_rows(totals.filter_impact(table, F.col("a") > 1), [(3, 1, 2)])
     assert_rows(totals.table_counts({"all": table, "none": table.limit(0)}), [(3, 0)])
