@@ -17,6 +17,7 @@ REFERS_TO_PAGE_ID = "WARC-Refers-To-Page-ID"
 
 _VERSION_LINE = b"WARC/1.1\r\n"
 _BLANK_LINE = b"\r\n\r\n"
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -72,21 +73,14 @@ def info_record(name: str, date: str) -> Record:
     return Record({**fields, "Content-Type": "application/warc-fields"}, block)
 
 
-def page_record(page: Page, payload: bytes, date: str, original: Page | None = None) -> Record:
-    """A response, or if ``original`` has the same payload, a revisit that keeps only the HTTP header."""
-    digest = labelled_digest(payload)
-    fields = {
-        "WARC-Type": "revisit" if original else "response",
-        "WARC-Record-ID": page.record_id(digest, date),
-        "WARC-Date": date,
-        "WARC-Target-URI": page.uri,
-        PAGE_ID: str(page.page_id),
-        "WARC-Payload-Digest": digest,
-        "Content-Type": "application/http; msgtype=response",
-    }
-    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
-    if not original:
-        return Record(fields, head + payload)
+def page_record(page: Page, payload: bytes, date: str) -> Record:
+    """A response with the whole payload."""
+    return Record(_page_fields("response", page, labelled_digest(payload), date), _HTTP_HEAD % len(payload) + payload)
+
+
+def revisit_record(page: Page, sha256: bytes, n_bytes: int, date: str, original: Page) -> Record:
+    """A revisit of ``original``. It keeps only the HTTP header, so the payload's digest and length are enough."""
+    digest = f"sha256:{sha256.hex()}"
     reference = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": original.record_id(digest, date),
@@ -94,7 +88,7 @@ def page_record(page: Page, payload: bytes, date: str, original: Page | None = N
         "WARC-Refers-To-Date": date,
         REFERS_TO_PAGE_ID: str(original.page_id),
     }
-    return Record(fields | reference, head)
+    return Record(_page_fields("revisit", page, digest, date) | reference, _HTTP_HEAD % n_bytes)
 
 
 def parse_records(stream: BinaryIO) -> Iterator[Record]:
@@ -109,6 +103,18 @@ def parse_records(stream: BinaryIO) -> Iterator[Record]:
         yield Record(fields, block)
 
 
+def _page_fields(record_type: str, page: Page, payload_digest: str, date: str) -> dict[str, str]:
+    return {
+        "WARC-Type": record_type,
+        "WARC-Record-ID": page.record_id(payload_digest, date),
+        "WARC-Date": date,
+        "WARC-Target-URI": page.uri,
+        PAGE_ID: str(page.page_id),
+        "WARC-Payload-Digest": payload_digest,
+        "Content-Type": "application/http; msgtype=response",
+    }
+
+
 def _parse_fields(lines: list[bytes]) -> dict[str, str]:
     return {name: value.strip() for name, _, value in (line.decode().partition(":") for line in lines)}
 

@@ -16,16 +16,16 @@ from dataclasses import dataclass
 from itertools import count, groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendloom.errors import ConcurrentWriteError
 from spendloom.llm.documents import or_empty
 from spendloom.llm.tasks import Batches, map_rows, rows_of, small_batches
 from spendloom.llm.warc.folder import MANIFEST, MANIFEST_SCHEMA, PENDING, ArchiveFolder
-from spendloom.llm.warc.records import Page, info_record, labelled_digest, page_record
+from spendloom.llm.warc.records import Page, info_record, labelled_digest, page_record, revisit_record
 from spendloom.operators.joins import lookup_join
-from spendloom.runtime import checkpoint
+from spendloom.runtime import checkpoint, measure
 from spendloom.sources.files import Files
 
 _HEADER_BYTES = 500
@@ -74,19 +74,38 @@ def write_warc(pages: DataFrame, path: str, layout: ArchiveLayout = ArchiveLayou
     rows = pages.select(F.col("page_id").cast("long"), or_empty("url"), payload).dropna(subset="page_id")
     rows = rows.withColumn("digest", F.unhex(F.sha2("payload", 256)))
     listing = checkpoint(rows.select("page_id", "url", "digest", F.length("payload").alias("n_bytes")))
-    equal = listing.where(F.col("n_bytes") >= layout.min_revisit_bytes).groupBy("digest")
-    originals = equal.agg(F.min(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n")).where("n > 1")
-    rows = lookup_join(rows, originals, ["digest"], "left").select("page_id", "url", "payload", "original")
 
     bounds = _range_bounds(listing, layout)
-    shards = _compressed_records(rows, bounds, layout).repartitionById(len(bounds) + 1, "shard")
-    in_order = shards.sortWithinPartitions("url", "page_id", "record").select("shard", "record")
+    records = _compressed_records(_record_contents(rows, listing, layout), bounds, layout)
     draft = f"{path}/{PENDING}/{MANIFEST}-{uuid.uuid4().hex}"
-    _write_shards(in_order, path, layout).write.json(draft)
+    _write_shards(_in_shards(records, len(bounds) + 1), path, layout).write.json(draft)
     if not files.move(draft, f"{path}/{MANIFEST}"):
         raise ConcurrentWriteError(f"Another job finished an archive in {path} first.")
 
 
+def _record_contents(rows: DataFrame, listing: DataFrame, layout: ArchiveLayout) -> DataFrame:
+    """A row with the ``payload`` for each response, and one with the ``original`` for each revisit.
+
+    Payloads are never shuffled to meet the originals. If those are too many to broadcast, every page gets a
+    response, and a page's revisit displaces it once both have reached their shard.
+    """
+    equal = listing.where(F.col("n_bytes") >= layout.min_revisit_bytes).groupBy("digest")
+    groups = equal.agg(F.min(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
+    originals = measure(groups.where("n > 1").drop("n"))
+    is_revisit = F.expr("original IS NOT NULL AND page_id != original.page_id")
+    if originals.fits_broadcast:
+        rows = lookup_join(rows, originals, ["digest"], "left").where(~is_revisit).drop("original")
+    return rows.unionByName(lookup_join(listing, originals, ["digest"]).where(is_revisit), allowMissingColumns=True)
+
+
+def _in_shards(records: DataFrame, n_shards: int) -> DataFrame:
+    """Each shard in a partition of its own and in order, without the responses that a revisit displaces."""
+    order = ["shard", "url", "page_id", "digest"]
+    has_revisit = F.max("is_revisit").over(Window.partitionBy(*order))
+    shards = records.repartitionById(n_shards, "shard").withColumn("has_revisit", has_revisit)
+    return shards.where("is_revisit = has_revisit").sortWithinPartitions(*order).select("shard", "record")
+
+
 def _range_bounds(listing: DataFrame, layout: ArchiveLayout) -> list[tuple[str, int]]:
     """Keys that cut the pages into ranges of about equal bytes, from a sample drawn by hash and weighted by size."""
     weight = F.col("n_bytes") + _HEADER_BYTES
@@ -101,12 +120,16 @@ def _compressed_records(rows: DataFrame, bounds: list[tuple[str, int]], layout:
     shared_bounds = rows.sparkSession.sparkContext.broadcast(bounds)
 
     def build(batches: Batches) -> Iterator[tuple]:
-        for page_id, url, payload, first in rows_of(small_batches(batches, "payload")):
-            original = Page(**first) if first and first["page_id"] != page_id else None
-            record = page_record(Page(page_id, url), payload, layout.date, original)
-            yield bisect_right(shared_bounds.value, (url, page_id)), url, page_id, layout.compress(record.to_bytes())
-
-    return map_rows(rows, build, "shard int, url string, page_id long, record binary")
+        for page_id, url, digest, payload, n_bytes, original in rows_of(small_batches(batches, "payload")):
+            if original:
+                record = revisit_record(Page(page_id, url), digest, n_bytes, layout.date, Page(**original))
+            else:
+                record = page_record(Page(page_id, url), payload, layout.date)
+            shard = bisect_right(shared_bounds.value, (url, page_id))
+            yield shard, url, page_id, digest, bool(original), layout.compress(record.to_bytes())
+
+    schema = "shard int, url string, page_id long, digest binary, is_revisit boolean, record binary"
+    return map_rows(rows.select("page_id", "url", "digest", "payload", "n_bytes", "original"), build, schema)
 
 
 def _write_shards(records: DataFrame, path: str, layout: ArchiveLayout) -> DataFrame:

@@ -4,14 +4,16 @@ import gzip
 import hashlib
 import io
 import random
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
 
 from spendloom.errors import ConcurrentWriteError, MissingInputError
-from spendloom.llm.warc import ArchiveLayout, read_manifest, read_warc, write_warc
+from spendloom.llm.warc import ArchiveLayout, read_manifest, read_warc, write_warc, writer
 from spendloom.llm.warc.records import DamagedArchiveError, Page, page_record, parse_records
+from spendloom.runtime import BROADCAST_BYTES, session_setting
 from spendloom.sources.files import Files
 from tests.llm.support import prose, with_clashing_columns
 from tests.support.tables import assert_rows, frame, rows_of
@@ -69,6 +71,29 @@ def test_a_stopped_write_is_invisible_and_its_repetition_gives_the_same_bytes(sp
         rows_of(read_warc(spark, str(tmp_path)))
 
 
+def test_without_a_broadcast_payloads_move_once_and_compressed(spark, archive, tmp_path, monkeypatch, capsys):
+    write_shards = writer._write_shards
+
+    def explained(records, *settings):
+        records.explain("formatted")
+        return write_shards(records, *settings)
+
+    monkeypatch.setattr(writer, "_write_shards", explained)
+    own_limit = "spark.sql.autoBroadcastJoinThreshold"
+    with session_setting(spark, BROADCAST_BYTES, -1), session_setting(spark, own_limit, -1):
+        write_warc(pages(spark, PAGES), str(tmp_path), LAYOUT)
+
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out))
+    assert (shuffled.count("payload#"), shuffled.count("record#")) == (0, 1)
+    assert contents(tmp_path) == contents(archive)
+
+
+def test_a_revisit_displaces_no_other_payload_under_the_same_id_and_address(spark, tmp_path, either_scale):
+    write_warc(pages(spark, [(1, "u", "a" * 100), (2, "u", "a" * 100), (2, "u", "b" * 101)]), str(tmp_path), LAYOUT)
+    found = read_warc(spark, str(tmp_path)).select("page_id", "payload_bytes", "refers_to")
+    assert_rows(found, [(1, 100, None), (2, 100, 1), (2, 101, None)])
+
+
 def test_odd_pages_come_back_whole(spark, tmp_path, either_scale):
     lookalike, long = "x\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n", prose(random.Random(1), 200_000)
     htmls = [None, "", "a" * 99, "a" * 99, "é" * 50, "é" * 50, lookalike, long]
