@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.operators.joins import bloom_split, broadcast_if_small
+from spendloom.operators.joins import bloom_split, broadcast_if_small, lookup_join, narrow_to_keys
 from spendloom.runtime import measure
 
 WHITESPACE = " \t\n\x0b\x0c\r"
@@ -32,6 +32,16 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return suspects.join(listed, F.col("doc_id") == listed["dropped_id"], "left_anti").union(cleared)
 
 
+def split_by_own_id(docs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The rows that their ``doc_id`` names alone, and those whose id is shared or null, if there are any."""
+    unclear = measure(docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").select("doc_id"))
+    if unclear.n_rows == 0:
+        return docs, None
+    rows = narrow_to_keys(docs.select("doc_id", F.struct("*").alias("row")), unclear, ["doc_id"])
+    shared = lookup_join(rows, unclear, ["doc_id"], "left_semi").select("row.*")
+    return without(docs.dropna(subset="doc_id"), unclear.frame), shared.union(docs.where(F.isnull("doc_id")))
+
+
 def repeated(docs: DataFrame, counts: DataFrame) -> DataFrame:
     """Each row of ``docs`` as many times as ``counts`` (``doc_id``, ``copies``) says at most, null being an id."""
     key = F.struct("doc_id").alias("key")

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions.columns import compute_once
-from spendloom.llm.documents import WHITESPACE, texts_of, without
-from spendloom.operators.joins import broadcast_if_small, lookup_join, narrow_to_keys
+from spendloom.llm.documents import WHITESPACE, or_empty, split_by_own_id, texts_of, without
+from spendloom.operators.joins import lookup_join, narrow_to_keys
 from spendloom.runtime import checkpoint, measure
 
 
@@ -76,23 +76,25 @@ def find_copies(docs: DataFrame, ignore: str = WHITESPACE, chunking: Chunking =
 
 
 def drop_copies(docs: DataFrame, ignore: str = WHITESPACE, chunking: Chunking = Chunking()) -> DataFrame:
-    """The rows that :func:`find_copies` keeps, with all their columns. Of rows that share a ``doc_id``, one stays."""
-    by_id = find_copies(docs, ignore, chunking).groupBy("doc_id")
-    exceptions = checkpoint(by_id.agg(F.max("kept").alias("kept"), F.count("*").alias("n")).where("NOT kept OR n > 1"))
-    repeats = measure(exceptions.where("kept").select("doc_id"))
-    if repeats.n_rows == 0:
-        return without(docs, exceptions)
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(broadcast_if_small(repeats), "doc_id", "left_semi")
-    one_each = rows.groupBy("doc_id").agg(F.max_by("row", F.to_json("row")).alias("row")).select("row.*")
-    return without(docs, exceptions).union(one_each)
+    """Exactly one row of each group of :func:`find_copies`, the one that it keeps, with all its columns.
+
+    Rows whose ``doc_id`` is shared or null are told apart by their texts, so no text is lost for its id.
+    """
+    verdicts = find_copies(docs, ignore, chunking)
+    named, others = split_by_own_id(docs)
+    kept = without(named, verdicts.where("NOT kept"))
+    if others is None:
+        return kept
+    digest = F.sha2(_normalised(or_empty("text"), ignore), 256).alias("text_sha256")
+    rows = others.select(F.col("doc_id").cast("long"), digest, F.struct("*").alias("row"))
+    longest = F.max_by("row", F.struct(F.length(or_empty("row.text")), F.to_json("row"))).alias("row")
+    wanted = verdicts.where("kept").select(_row_key()).distinct()
+    return kept.union(rows.groupBy(_row_key()).agg(longest).join(wanted, "row_key", "left_semi").select("row.*"))
 
 
 def chunk_recipes(docs: DataFrame, ignore: str = WHITESPACE, chunking: Chunking = Chunking()) -> DataFrame:
     """Per row: ``doc_id``, ``n_chars``, ``text_sha256`` and ``recipe``, its verified chunk identifiers in order."""
-    normalised = F.col("text")
-    for character in ignore:
-        normalised = F.replace(normalised, F.lit(character))
-    chunked = compute_once(texts_of(docs), "normalised", normalised).select(
+    chunked = compute_once(texts_of(docs), "normalised", _normalised(F.col("text"), ignore)).select(
         "doc_id",
         F.length("text").alias("n_chars"),
         F.sha2("normalised", 256).alias("text_sha256"),
@@ -131,6 +133,12 @@ def _with_variants(drafts: DataFrame, chunks: DataFrame) -> DataFrame:
     return drafts.select("*", _row_key()).join(variants, "row_key", "left")
 
 
+def _normalised(text: Column, ignore: str) -> Column:
+    for character in ignore:
+        text = F.replace(text, F.lit(character))
+    return text
+
+
 def _row_key() -> Column:
     return F.struct("doc_id", "text_sha256").alias("row_key")
 

@@ -50,5 +50,11 @@ def test_dropping_copies_keeps_all_columns_and_one_of_each_repeated_row(spark):
     assert_rows(kept, rows_of(documents(spark, [(2, "a b"), (3, "c")])))
 
 
+def test_rows_with_a_shared_or_null_id_stay_or_go_by_their_own_text(spark, either_scale):
+    staying = [(0, "z copy"), (1, "unique"), (2, "good"), (2, None), (3, "a  b"), (None, "first"), (None, "second")]
+    going = [(1, "z copy"), (3, "ab"), (4, "a b"), (None, "good"), (None, "first")]
+    assert_rows(drop_copies(documents(spark, going + staying)), rows_of(documents(spark, staying)))
+
+
 def test_no_documents_give_no_copies(spark):
     assert_rows(find_copies(documents(spark, [])), [])
