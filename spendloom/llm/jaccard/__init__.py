@@ -10,16 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.llm.documents import texts_of
 from spendloom.llm.jaccard.candidates import neighbourhoods, shared_postings
 from spendloom.llm.jaccard.counting import count_links
+from spendloom.llm.jaccard.keys import KeyedDocs
 from spendloom.llm.jaccard.ordering import count_shingles
 from spendloom.llm.jaccard.settings import Similarity, Tuning
 from spendloom.llm.jaccard.verification import spanning_links
 from spendloom.operators.components import component_roots
-from spendloom.runtime import measure
+from spendloom.operators.joins import lookup_join
+from spendloom.runtime import checkpoint, measure
 
-__all__ = ["Similarity", "Tuning", "count_links", "similar_groups"]
+__all__ = ["Similarity", "Tuning", "count_links", "drop_similar", "similar_groups"]
 
 
 def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), tuning: Tuning = Tuning()) -> DataFrame:
@@ -30,20 +31,43 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), tunin
     threshold or is already known to be connected. Shingles are compared by their 64-bit hashes.
 
     A null text or one without words has no shingles and is linked with nothing. A text shorter than a
-    shingle is one shingle. Repeated rows get the same answer each time; different texts under one
-    ``doc_id`` count as one document with all their links and the largest size. A null ``doc_id`` takes
-    no part and gets 0 and null. An empty table gives an empty result.
+    shingle is one shingle. Repeated rows get the same answer each time, and different texts under one
+    ``doc_id`` are different documents. A null ``doc_id`` takes part, and names its group only if that has
+    no other. An empty table gives an empty result.
     """
-    texts = texts_of(docs).dropna(subset="doc_id")
+    keyed = KeyedDocs.of(docs.select("doc_id", "text"))
+    return keyed.per_row(_groups(keyed, similarity, tuning).drop("first_key"))
+
+
+def drop_similar(docs: DataFrame, similarity: Similarity = Similarity(), tuning: Tuning = Tuning()) -> DataFrame:
+    """Of each group of :func:`similar_groups`, one document with the smallest ``doc_id``, with all its columns.
+
+    The copies of a repeated row are one document, and stay or go together.
+    """
+    keyed = KeyedDocs.of(docs)
+    return keyed.without(_groups(keyed, similarity, tuning).where("key != first_key"))
+
+
+def _groups(keyed: KeyedDocs, similarity: Similarity, tuning: Tuning) -> DataFrame:
+    """Per ``key``: ``n_shingles``, ``component_id`` and ``first_key``, the key of a document with that id."""
+    texts = keyed.texts
     order = count_shingles(texts, similarity, tuning)
     postings = measure(shared_postings(texts, order, similarity, tuning)).compact
     links = spanning_links(texts, neighbourhoods(postings), similarity, tuning)
 
     sizes = postings.where("is_first").groupBy("doc_id").agg(F.max("size").cast("long").alias("size"))
     roots = component_roots(links).withColumnRenamed("node", "doc_id")
-    return (
-        docs.select(F.col("doc_id").cast("long"))
+    groups = (
+        texts.select("doc_id")
         .join(sizes, "doc_id", "left")
         .join(roots, "doc_id", "left")
-        .selectExpr("doc_id", "coalesce(size, 0) AS n_shingles", "coalesce(root, doc_id) AS component_id")
+        .selectExpr("doc_id AS key", "coalesce(size, 0) AS n_shingles", "coalesce(root, doc_id) AS root")
     )
+    if keyed.others is None:
+        return groups.selectExpr("key", "n_shingles", "root AS component_id", "root AS first_key")
+
+    # Hashed keys do not sort as their ids do, so the smallest id of each group is still to be found.
+    members = checkpoint(groups.join(keyed.ids.distinct(), "key"))
+    firsts = members.groupBy("root").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "key")).alias("first"))
+    named = lookup_join(members, firsts, ["root"])
+    return named.selectExpr("key", "n_shingles", "first.doc_id AS component_id", "first.key AS first_key")

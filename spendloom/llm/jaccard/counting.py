@@ -8,8 +8,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.llm.documents import WHITESPACE, texts_of
+from spendloom.llm.documents import WHITESPACE
 from spendloom.llm.jaccard.candidates import neighbourhoods, shared_postings
+from spendloom.llm.jaccard.keys import KeyedDocs
 from spendloom.llm.jaccard.ordering import count_shingles
 from spendloom.llm.jaccard.settings import Similarity, Tuning
 from spendloom.llm.jaccard.tiles import all_blocks, block_count, map_tiles, overlaps, own_block
@@ -23,11 +24,12 @@ def count_links(docs: DataFrame, similarity: Similarity = Similarity(), tuning:
     Equal texts are compared once and counted by weight. Among different texts every candidate pair has to
     be looked at, so unlike grouping, this takes time in the square of a family's size, in bounded tasks.
 
-    A ``doc_id`` stands for one text, so repeated rows count once and get the same answer. A row without
-    words or ``doc_id`` has no links, and an empty table gives an empty result.
+    Repeated rows count once and get the same answer, and different texts under one ``doc_id``, null too, are
+    different documents. A row without words has no links, and an empty table gives an empty result.
     """
-    texts = texts_of(docs).where(F.isnotnull("doc_id") & F.col("text").rlike(f"[^{WHITESPACE}]"))
-    digests = measure(texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")).distinct()).compact
+    keyed = KeyedDocs.of(docs.select("doc_id", "text"))
+    texts = keyed.texts.where(F.col("text").rlike(f"[^{WHITESPACE}]"))
+    digests = measure(texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))).compact
     classes = measure(digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("weight")))
     distinct = texts.join(broadcast_if_small(classes), "doc_id", "left_semi")
 
@@ -38,7 +40,8 @@ def count_links(docs: DataFrame, similarity: Similarity = Similarity(), tuning:
     among_copies = classes.compact.selectExpr("digest", "weight - 1 AS n")
     both = among_copies.union(lookup_join(found, classes, ["doc_id"], keys_like=placed).select("digest", "n"))
     counted = lookup_join(digests, both.groupBy("digest").agg(F.sum("n").alias("n_links")), ["digest"])
-    return texts_of(docs).join(counted, "doc_id", "left").select("doc_id", "n_links").fillna({"n_links": 0})
+    answers = keyed.texts.join(counted, "doc_id", "left")
+    return keyed.per_row(answers.selectExpr("doc_id AS key", "coalesce(n_links, 0) AS n_links"))
 
 
 def _in_all_tiles(members: DataFrame, tuning: Tuning) -> DataFrame:
@@ -62,5 +65,4 @@ def _weigh_links(linked: np.ndarray, *columns: Sequence) -> Iterator[tuple]:
     _, _, ids, block, other, earlier_hoods, weights = columns
     met_before = overlaps([np.array(hoods, np.int64) for hoods in earlier_hoods]) > 0
     counts_here = linked & ~met_before & np.equal.outer(other, block) & np.not_equal.outer(ids, ids)
-    distinct_ids, once = np.unique(ids, return_index=True)
-    return zip(distinct_ids, counts_here[np.ix_(once, once)] @ np.take(weights, once))
+    return zip(ids, counts_here @ np.array(weights))

@@ -6,11 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from spendloom.llm.jaccard import Similarity, Tuning, count_links, similar_groups, verification
+from spendloom.llm.jaccard import Similarity, Tuning, count_links, drop_similar, similar_groups, verification
 from spendloom.llm.jaccard.ordering import cheapest_boundary
 from spendloom.llm.words import shingle_sets
 from tests.llm.support import documents, prose
-from tests.support.tables import assert_rows
+from tests.support.tables import assert_rows, rows_of
 
 SMALL_LIMITS = {"sketch_bits": 12, "short_list": 3, "list_piece": 10, "block_docs": 6}
 
@@ -78,7 +78,7 @@ def test_odd_rows_and_the_exact_threshold(spark, either_scale):
     texts = [None, None, "", " \t", "One", "oNE\n", "É", "é", "one one", "a\xa0b", "a b", long, long + " end"]
     rows = list(enumerate([*texts, twelve, twelve[:-2], twelve[:-4]]))
     rows += rows[3:6]
-    expected = [*brute_force(rows, Similarity(3, 90)), (None, 0, None)]
+    expected = [*brute_force(rows, Similarity(3, 90)), (None, 1, 4)]
     assert_rows(similar_groups(documents(spark, [*rows, (None, "one")]), Similarity(3, 90)), expected)
 
 
@@ -99,6 +99,24 @@ def test_a_large_family_is_verified_in_bounded_tiles_without_comparing_all_its_p
     assert sum(size * size for size in tile_sizes) < len(rows) ** 2 / 5
 
 
+def test_texts_under_a_shared_or_null_id_are_documents_of_their_own(spark):
+    a, b, c, d = (prose(random.Random(seed), 100) for seed in range(4))
+    staying = [(1, a), (5, b), (5, c), (None, d)]
+    going = [(5, f"{a} end"), (9, f"{b} end"), (None, f"{c} end")]
+    docs = documents(spark, staying + going)
+
+    groups = [(1, 96, 1), (5, 96, 5), (5, 96, 5), (None, 96, None), (5, 97, 1), (9, 97, 5), (None, 97, 5)]
+    assert_rows(similar_groups(docs), groups)
+    assert_rows(drop_similar(docs), rows_of(documents(spark, staying)))
+
+
+def test_a_row_that_repeats_too_often_for_one_tile_is_compared_once(spark):
+    text = prose(random.Random(5), 30)
+    copies = spark.range(200_000).selectExpr("7L AS doc_id", f"'{text}' AS text")
+    groups = similar_groups(copies.union(documents(spark, [(3, f"{text} end")]).select("doc_id", "text")))
+    assert_rows(groups.groupBy("doc_id", "component_id").count(), [(3, 3, 1), (7, 3, 200_000)])
+
+
 def test_hashed_shingles_tell_the_same_sets_apart_as_the_words_do():
     chance = random.Random(4)
     pieces = ["a", "A", "\0", "é", "abcdefgh", "abcdefg", " ", " ", "\n", "\x0b", "\x1c"]
