@@ -5,7 +5,7 @@ return rows of ``docs`` unchanged. Stages hand over through Parquet in the clust
 lost executor never sets the job back by more than one stage.
 
 Every stage reads whole texts, passes further columns through whatever their names, and turns an empty
-table into an empty one. A row without ``doc_id`` cannot be named, so the first three stages never drop it.
+table into an empty one. No row is dropped for the text of another one with the same ``doc_id``, null included.
 
 Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUT_DIR``.
 """
@@ -16,10 +16,10 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendloom.llm.documents import or_empty, repeated, without
+from spendloom.llm.documents import repeated
 from spendloom.llm.exact_dedup import drop_copies
-from spendloom.llm.jaccard import Similarity, similar_groups
-from spendloom.llm.language_id import LETTER, fit_languages, identify_languages, is_rejected
+from spendloom.llm.jaccard import Similarity, drop_similar
+from spendloom.llm.language_id import drop_unidentified, fit_languages
 from spendloom.llm.queries import held_out, packing_plan, weighted_mix
 from spendloom.runtime import build_session, scratch_folder
 from spendloom.sources.parquet import read_table
@@ -32,10 +32,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     A null ``lang`` is only not learned from. If no document has a label, just those without a letter go.
     """
-    model = fit_languages(docs.where(~held_out()))
-    if not model.references:
-        return without(docs, docs.where(~or_empty("text").rlike(LETTER)))
-    return without(docs, identify_languages(docs, model).where(is_rejected()))
+    return drop_unidentified(docs, fit_languages(docs.where(~held_out())))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,7 +48,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Texts without words, null ones too, all stay, and the copies of a repeated row share their fate.
     """
-    return without(docs, similar_groups(docs, NEAR_COPIES).where("component_id != doc_id"))
+    return drop_similar(docs, NEAR_COPIES)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

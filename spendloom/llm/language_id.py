@@ -18,11 +18,11 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.llm.documents import or_empty, texts_of
-from spendloom.llm.tasks import Batches, map_columns, small_batches
+from spendloom.llm.tasks import Batches, small_batches, struct_column
 from spendloom.llm.words import utf8_values
 from spendloom.runtime import measure
 
@@ -143,28 +143,46 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     if not model.references:
         unknown = {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "bits_per_byte": F.lit(None).cast("double")}
         return texts.select("doc_id").withColumns(unknown)
-    shared = docs.sparkSession.sparkContext.broadcast(LanguageModel(model.references))
+    return texts.withColumn("language", _language(docs.sparkSession, model)).select("doc_id", "language.*")
+
+
+def drop_unidentified(
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.5,
+    unclaimed_bits: float = 8.0,
+    foreign_bits: float = 16.0,
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, but for those whose ``text`` is in none of the learned languages.
+
+    That holds without a letter, and above ``foreign_bits`` per byte, which only an unlearned script costs, and
+    only if every reference has some hundred bytes. A low score alone is no reason, as a short or bilingual
+    text fits several languages well: it counts only if even the best of them needs over ``unclaimed_bits``
+    per byte, by default more than the plain text.
+
+    Each row is judged by its own text, whatever its id, in one pass without a join. If the model knows no
+    language, just the texts without a letter go.
+    """
+    if not model.references:
+        return docs.where(or_empty("text").rlike(LETTER))
+    language = _language(docs.sparkSession, model)
+    most_bits = F.when(language["score"] < min_score, unclaimed_bits).otherwise(foreign_bits)
+    return docs.where(language["bits_per_byte"] <= most_bits)
+
+
+def _language(spark: SparkSession, model: LanguageModel) -> Column:
+    """``lang_pred``, ``score`` and ``bits_per_byte`` of the column ``text``."""
+    shared = spark.sparkContext.broadcast(LanguageModel(model.references))
 
     def predict(batches: Batches) -> Iterator[tuple]:
         for batch in small_batches(batches, "text", 1 << 21):
             languages, scores, bits = shared.value.predict(batch["text"])
             blank = ~batch["has_letter"].to_numpy(zero_copy_only=False)
             languages[blank], scores[blank] = UNDETERMINED, 0.0
-            yield batch["doc_id"], languages, scores, pa.array(bits, mask=blank)
-
-    flagged = texts.withColumn("has_letter", F.col("text").rlike(LETTER))
-    return map_columns(flagged, predict, "doc_id long, lang_pred string, score double, bits_per_byte double")
+            yield languages, scores, pa.array(bits, mask=blank)
 
-
-def is_rejected(min_score: float = 0.5, unclaimed_bits: float = 8.0, foreign_bits: float = 16.0) -> Column:
-    """Whether a row of :func:`identify_languages` is in none of the learned languages.
-
-    That holds without a letter, and above ``foreign_bits`` per byte, which only an unlearned script costs. A
-    low score alone is no reason, as a short or bilingual text fits several languages well: it counts only
-    if even the best of them needs over ``unclaimed_bits`` per byte, by default more than the plain text.
-    """
-    most_bits = F.when(F.col("score") < min_score, unclaimed_bits).otherwise(foreign_bits)
-    return F.isnull("bits_per_byte") | (F.col("bits_per_byte") > most_bits)
+    inputs = F.struct(or_empty("text"), or_empty("text").rlike(LETTER).alias("has_letter"))
+    return struct_column(spark, inputs, predict, "lang_pred string, score double, bits_per_byte double")
 
 
 def normalise(texts: pa.Array) -> list[bytes]:

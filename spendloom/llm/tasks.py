@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -29,24 +30,34 @@ _supplied_contexts: WeakSet[SparkContext] = WeakSet()
 
 
 def map_columns(df: DataFrame, task: Callable[[Batches], Iterable[tuple]], schema: str) -> DataFrame:
-    """Run ``task`` on each partition. It yields tuples of equally long columns, in the order of ``schema``.
-
-    Spark's Arrow batches of long texts take up to 64 MB, several times over and outside the JVM's heap. So
-    a session that has not chosen a size of its own gets a smaller one.
-    """
-    spark = df.sparkSession
-    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "4m"))
-    _ship_package(spark)
+    """Run ``task`` on each partition. It yields tuples of equally long columns, in the order of ``schema``."""
+    _prepare(df.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
-        for columns in task(batch for batch in batches if batch.num_rows):
-            arrays = [_as_arrow(column, field.type) for column, field in zip(columns, arrow_schema, strict=True)]
-            yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+        return (_as_batch(columns, arrow_schema) for columns in task(batch for batch in batches if batch.num_rows))
 
     return df.mapInArrow(run, schema)
 
 
+def struct_column(
+    spark: SparkSession, inputs: Column, task: Callable[[Batches], Iterable[tuple]], schema: str
+) -> Column:
+    """Like :func:`map_columns`, as an expression, for a task that answers each row of the struct ``inputs`` in turn.
+
+    The rest of the row stays in the JVM, so the answer needs no join to find its way back.
+    """
+    _prepare(spark)
+    struct = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(struct)
+
+    def run(rows: pa.Array) -> pa.Array:
+        answers = task([pa.RecordBatch.from_struct_array(rows)])
+        return pa.concat_arrays([_as_batch(columns, arrow_schema).to_struct_array() for columns in answers])
+
+    return F.arrow_udf(run, struct)(inputs)
+
+
 def map_rows(df: DataFrame, task: Callable[[Batches], Iterable[tuple]], schema: str) -> DataFrame:
     """Like :func:`map_columns`, for a task that yields one row at a time."""
     return map_columns(df, lambda batches: (zip(*rows) for rows in batched(task(batches), _ROWS_PER_BATCH)), schema)
@@ -77,10 +88,24 @@ def rows_of(batches: Batches) -> Iterator[tuple]:
         yield from zip(*(column.to_pylist() for column in batch.columns))
 
 
+def _as_batch(columns: Iterable, schema: pa.Schema) -> pa.RecordBatch:
+    arrays = [_as_arrow(column, field.type) for column, field in zip(columns, schema, strict=True)]
+    return pa.RecordBatch.from_arrays(arrays, schema=schema)
+
+
 def _as_arrow(column: object, kind: pa.DataType) -> pa.Array:
     return column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Spark's Arrow batches of long texts take up to 64 MB, several times over and outside the JVM's heap.
+
+    So a session that has not chosen a size of its own gets a smaller one.
+    """
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, "4m"))
+    _ship_package(spark)
+
+
 def _ship_package(spark: SparkSession) -> None:
     """Make the library importable on the executors, unless it was submitted as an archive already."""
     context = spark.sparkContext

@@ -4,9 +4,15 @@ import numpy as np
 import pytest
 
 from spendloom.llm import queries
-from spendloom.llm.language_id import LanguageModel, SuffixAutomaton, fit_languages, identify_languages
+from spendloom.llm.language_id import (
+    LanguageModel,
+    SuffixAutomaton,
+    drop_unidentified,
+    fit_languages,
+    identify_languages,
+)
 from tests.llm.support import documents, prose, with_clashing_columns
-from tests.support.tables import assert_rows, frame, rows_of, stored_rows
+from tests.support.tables import assert_rows, frame, physical_plan, rows_of, stored_rows
 
 # Made-up languages.
 SYLLABLES = {"aa": "ka lo mi ren tu", "bb": "sch ei ung ber zu", "cc": "да ни ко ст ве", "dd": "山 川 日 月 木"}
@@ -64,6 +70,15 @@ def test_a_tie_goes_to_the_first_label(spark):
     assert_rows(identify_languages(documents(spark, []), model), [])
 
 
+def test_rows_are_dropped_by_their_own_text_in_one_pass(spark):
+    staying, going = [(1, "kalo miren"), (None, "miren")], [(1, None), (1, "жила ноть"), (None, "42")]
+    kept = drop_unidentified(documents(spark, staying + going), LanguageModel({"aa": b" kalo miren " * 500}))
+    plan = physical_plan(kept)
+
+    assert (plan.count("ArrowEvalPython"), plan.count("Join"), plan.count("Exchange")) == (1, 0, 0)
+    assert_rows(kept, rows_of(documents(spark, staying)))
+
+
 def test_without_labels_nothing_is_identified(spark):
     model = fit_languages(labelled(spark, []))
     assert_rows(identify_languages(documents(spark, [(1, "text")]), model), [(1, "und", 0, None)])
