@@ -46,7 +46,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
             n_found = 0
             with io.BufferedReader(ArchiveFolder(path).open(name), 1 << 20) as stream:
                 for record in parse_records(stream):
-                    if PAGE_ID in record.fields:
+                    if record.fields["WARC-Type"] in ("response", "revisit"):
                         n_found += 1
                         yield *_page_columns(record), name
             if n_found != n_pages:
@@ -59,9 +59,9 @@ def _page_columns(record: Record) -> tuple:
     fields, (http_fields, body) = record.fields, record.http_message()
     is_response = fields["WARC-Type"] == "response"
     if is_response and labelled_digest(body) != fields["WARC-Payload-Digest"]:
-        raise DamagedArchiveError(f"The payload of page {fields[PAGE_ID]} does not match its digest.")
+        raise DamagedArchiveError(f"The payload of record {fields['WARC-Record-ID']} does not match its digest.")
     return (
-        int(fields[PAGE_ID]),
+        int(fields[PAGE_ID]) if PAGE_ID in fields else None,
         len(body) if is_response else int(http_fields["Content-Length"]),
         fields["WARC-Payload-Digest"].partition(":")[2],
         fields["WARC-Type"],

@@ -29,13 +29,15 @@ class DamagedArchiveError(SpendloomError):
 class Page:
     """What names a page in an archive."""
 
-    page_id: int
+    page_id: int | None
     url: str | None
 
     @property
     def uri(self) -> str:
         """The address as a header can hold it, or a stand-in if there is none."""
-        return quote(self.url, safe=string.punctuation) if self.url else f"urn:page:{self.page_id}"
+        if self.url:
+            return quote(self.url, safe=string.punctuation)
+        return f"urn:page:{'unknown' if self.page_id is None else self.page_id}"
 
     def record_id(self, payload_digest: str, date: str) -> str:
         """An id that follows from the record's content, so that a revisit can name it without a lookup."""
@@ -109,7 +111,7 @@ def _page_fields(record_type: str, page: Page, payload_digest: str, date: str) -
         "WARC-Record-ID": page.record_id(payload_digest, date),
         "WARC-Date": date,
         "WARC-Target-URI": page.uri,
-        PAGE_ID: str(page.page_id),
+        **({} if page.page_id is None else {PAGE_ID: str(page.page_id)}),
         "WARC-Payload-Digest": payload_digest,
         "Content-Type": "application/http; msgtype=response",
     }

@@ -30,6 +30,7 @@ from spendloom.sources.files import Files
 
 _HEADER_BYTES = 500
 _SAMPLE_PER_SHARD, _LARGEST_SAMPLE = 100, 1_000_000
+_ORDER = ("url", "page_id", "digest")
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,8 @@ def write_warc(pages: DataFrame, path: str, layout: ArchiveLayout = ArchiveLayou
 
     Null HTML is empty, a null or empty address becomes ``urn:page:<id>``, and white space, control and
     non-ASCII characters in an address are percent-encoded. Each copy of a repeated row gets the same
-    record. A row without ``page_id`` is left out. An empty table gives an archive without files.
+    record. A row without ``page_id`` is archived too; it may revisit another but is never revisited. An empty
+    table gives an archive without files.
     """
     files = Files(pages.sparkSession)
     path = files.qualified(path)
@@ -71,7 +73,7 @@ def write_warc(pages: DataFrame, path: str, layout: ArchiveLayout = ArchiveLayou
     files.make_folder(f"{path}/{PENDING}")
 
     payload = or_empty("html").cast("binary").alias("payload")
-    rows = pages.select(F.col("page_id").cast("long"), or_empty("url"), payload).dropna(subset="page_id")
+    rows = pages.select(F.col("page_id").cast("long"), or_empty("url"), payload)
     rows = rows.withColumn("digest", F.unhex(F.sha2("payload", 256)))
     listing = checkpoint(rows.select("page_id", "url", "digest", F.length("payload").alias("n_bytes")))
 
@@ -90,9 +92,10 @@ def _record_contents(rows: DataFrame, listing: DataFrame, layout: ArchiveLayout)
     response, and a page's revisit displaces it once both have reached their shard.
     """
     equal = listing.where(F.col("n_bytes") >= layout.min_revisit_bytes).groupBy("digest")
-    groups = equal.agg(F.min(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
+    first = F.min(F.when(F.isnotnull("page_id"), F.struct("page_id", "url")))
+    groups = equal.agg(first.alias("original"), F.count("*").alias("n"))
     originals = measure(groups.where("n > 1").drop("n"))
-    is_revisit = F.expr("original IS NOT NULL AND page_id != original.page_id")
+    is_revisit = F.expr("original IS NOT NULL AND page_id IS DISTINCT FROM original.page_id")
     if originals.fits_broadcast:
         rows = lookup_join(rows, originals, ["digest"], "left").where(~is_revisit).drop("original")
     return rows.unionByName(lookup_join(listing, originals, ["digest"]).where(is_revisit), allowMissingColumns=True)
@@ -100,23 +103,28 @@ def _record_contents(rows: DataFrame, listing: DataFrame, layout: ArchiveLayout)
 
 def _in_shards(records: DataFrame, n_shards: int) -> DataFrame:
     """Each shard in a partition of its own and in order, without the responses that a revisit displaces."""
-    order = ["shard", "url", "page_id", "digest"]
+    order = ["shard", *_ORDER]
     has_revisit = F.max("is_revisit").over(Window.partitionBy(*order))
     shards = records.repartitionById(n_shards, "shard").withColumn("has_revisit", has_revisit)
     return shards.where("is_revisit = has_revisit").sortWithinPartitions(*order).select("shard", "record")
 
 
-def _range_bounds(listing: DataFrame, layout: ArchiveLayout) -> list[tuple[str, int]]:
+def _sort_key(url: str, page_id: int | None, digest: bytes) -> tuple:
+    """A record's place in the archive. As in Spark, a null id comes first."""
+    return url, -math.inf if page_id is None else page_id, bytes(digest)
+
+
+def _range_bounds(listing: DataFrame, layout: ArchiveLayout) -> list[tuple]:
     """Keys that cut the pages into ranges of about equal bytes, from a sample drawn by hash and weighted by size."""
     weight = F.col("n_bytes") + _HEADER_BYTES
     n_shards = max(layout.min_shards, math.ceil((listing.agg(F.sum(weight)).first()[0] or 0) / layout.shard_bytes))
-    draw = F.shiftrightunsigned(F.xxhash64("page_id"), 1) / weight
-    sample = listing.orderBy(draw, "url", "page_id").limit(min(n_shards * _SAMPLE_PER_SHARD, _LARGEST_SAMPLE))
-    keys = sorted(map(tuple, sample.select("url", "page_id").collect()))
+    draw = F.shiftrightunsigned(F.xxhash64(*_ORDER), 1) / weight
+    sample = listing.orderBy(draw, *_ORDER).limit(min(n_shards * _SAMPLE_PER_SHARD, _LARGEST_SAMPLE))
+    keys = sorted(_sort_key(*row) for row in sample.select(*_ORDER).collect())
     return sorted({keys[len(keys) * shard // n_shards] for shard in range(1, n_shards)}) if keys else []
 
 
-def _compressed_records(rows: DataFrame, bounds: list[tuple[str, int]], layout: ArchiveLayout) -> DataFrame:
+def _compressed_records(rows: DataFrame, bounds: list[tuple], layout: ArchiveLayout) -> DataFrame:
     shared_bounds = rows.sparkSession.sparkContext.broadcast(bounds)
 
     def build(batches: Batches) -> Iterator[tuple]:
@@ -125,7 +133,7 @@ def _compressed_records(rows: DataFrame, bounds: list[tuple[str, int]], layout:
                 record = revisit_record(Page(page_id, url), digest, n_bytes, layout.date, Page(**original))
             else:
                 record = page_record(Page(page_id, url), payload, layout.date)
-            shard = bisect_right(shared_bounds.value, (url, page_id))
+            shard = bisect_right(shared_bounds.value, _sort_key(url, page_id, digest))
             yield shard, url, page_id, digest, bool(original), layout.compress(record.to_bytes())
 
     schema = "shard int, url string, page_id long, digest binary, is_revisit boolean, record binary"

@@ -99,7 +99,7 @@ def test_odd_pages_come_back_whole(spark, tmp_path, either_scale):
     htmls = [None, "", "a" * 99, "a" * 99, "é" * 50, "é" * 50, lookalike, long]
     rows = [(n, ["http://a b/\r\nWARC-Type: x", None][n % 2], html) for n, html in enumerate(htmls)]
     rows.append(rows[5])
-    write_warc(pages(spark, [*rows, (None, None, "no id")]), str(tmp_path), LAYOUT)
+    write_warc(pages(spark, rows), str(tmp_path), LAYOUT)
 
     def expected(n, url, html):
         payload, uri = (html or "").encode(), "http://a%20b/%0D%0AWARC-Type:%20x" if url else f"urn:page:{n}"
@@ -109,6 +109,16 @@ def test_odd_pages_come_back_whole(spark, tmp_path, either_scale):
     assert_rows(read_warc(spark, str(tmp_path)).drop("file"), [expected(*row) for row in rows])
 
 
+def test_pages_without_an_id_are_archived_and_spread_over_the_shards(spark, tmp_path, either_scale):
+    nameless = [(None, None, "x" * n) for n in range(60)]
+    copies = [(7, None, "a" * 100), (None, None, "a" * 100), (None, None, "b" * 101), (None, None, "b" * 101)]
+    write_warc(pages(spark, nameless + copies), str(tmp_path), LAYOUT)
+
+    found = read_warc(spark, str(tmp_path)).select("page_id", "payload_bytes", "refers_to")
+    assert_rows(found, [(7, 100, None), (None, 100, 7), *((None, n, None) for n in [*range(60), 101, 101])])
+    assert read_manifest(spark, str(tmp_path)).select("shard").distinct().count() == LAYOUT.min_shards
+
+
 def test_an_altered_or_cut_record_is_noticed():
     record = page_record(Page(1, None), b"payload", LAYOUT.date).to_bytes()
     for damaged in (record.replace(b"payload\r", b"PAYLOAD\r"), record[:-6], b"junk" + record):
