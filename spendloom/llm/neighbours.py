@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by learned partitions (Dong, Indyk, Razenshteyn and Wagner, 2020).
 
 The neighbour graph of a sample is cut into balanced parts, and a small classifier learns to tell in
-which parts a vector's neighbours lie. Every row is indexed under its most probable part. A query visits
-its several most probable parts, where the rows are ranked by their exact cosine.
+which parts a vector's neighbours lie (see ``routing``). Every row is indexed under its most probable part.
+A query visits its several most probable parts, where the rows are ranked by their exact cosine.
 
 Inputs have ``vec_id`` and ``embedding``. Rows take no part if the id is null, or if the vector is null,
 empty, zero, or holds a null or non-finite component. Shorter vectors are padded with zeros.
@@ -10,7 +10,6 @@ empty, zero, or holds a null or non-finite component. Shorter vectors are padded
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -19,32 +18,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.llm.graph_partition import balanced_parts, fit_classifier, neighbour_graph
-from spendloom.llm.learning import Weights
+from spendloom.functions.columns import constant_array
+from spendloom.llm.routing import Router, fit_router
 from spendloom.llm.tasks import Batches, map_columns
-from spendloom.llm.vectors import MATCH_SCHEMA, Vectors, best_matches, nearest_in_block, usable_vectors
+from spendloom.llm.vectors import (
+    MATCH_SCHEMA,
+    Vectors,
+    best_matches,
+    drawn_vectors,
+    nearest_in_block,
+    usable_vectors,
+    vector_schema,
+)
 from spendloom.runtime import checkpoint
 
-_GRAPH_DEGREE = 10
-_SAMPLE_ROWS_PER_PART = 32
-
-
-@dataclass(frozen=True)
-class Router:
-    """The classifier from vectors to parts."""
-
-    weights: Weights
-
-    @property
-    def dimension(self) -> int:
-        """The length of the longest indexed vector."""
-        return len(self.weights["slope"])
-
-    def logits(self, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-        """For each row, the higher the more of its neighbours a part is expected to hold."""
-        directions = Vectors.of(rows, self.dimension).directions(self.dimension)
-        return directions @ self.weights["slope"] + self.weights["bias"]
-
 
 @dataclass(frozen=True)
 class VectorIndex:
@@ -65,20 +52,21 @@ def build_index(
     k: int = 5,
     target_recall: float = 0.97,
     sample_rows: int = 8192,
+    router_weights: int = 1 << 24,
     calibration_rows: int = 400,
     seed: int = 0,
 ) -> VectorIndex:
     """Index every usable row.
 
-    The router is fitted on at most ``sample_rows`` distinct vectors, drawn by hash, with one part per 32 of
-    them at most. Then the ``k`` true neighbours of at most ``calibration_rows`` rows are found by brute force
-    over all rows, and the number of probes is set to the least that finds ``target_recall`` of them.
+    The number of parts grows with the square root of the table, until the router has about ``router_weights``
+    weights. Each of its classifiers is fitted on at most ``sample_rows`` vectors, drawn by hash. Then the ``k``
+    true neighbours of at most ``calibration_rows`` rows are found by brute force over all rows, and the
+    number of probes is set to the least that finds ``target_recall`` of them.
     """
     usable = usable_vectors(vectors)
-    n_rows, dimension = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    router = _fit_router(usable, n_rows, dimension or 1, sample_rows, seed)
-    rows = _routed(usable, router, np.ones_like(router.weights["bias"]), n_probes=1, least_rows=0)
-    part_sizes = np.zeros(len(router.weights["bias"]), np.int64)
+    router = fit_router(usable, sample_rows, router_weights, seed)
+    rows = checkpoint(router.assign(usable))
+    part_sizes = np.zeros(router.n_parts, np.int64)
     for part, size in rows.groupBy("part").count().collect():
         part_sizes[part] = size
     index = VectorIndex(rows, router, part_sizes)
@@ -96,10 +84,10 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 5, block_values: int
     task's memory however popular the part is.
     """
     dimension = index.router.dimension
-    visits = _routed(usable_vectors(queries), index.router, index.part_sizes, index.n_probes, k + 1)
+    visits = _visits(usable_vectors(queries), index, k + 1)
     block_rows = max(1, block_values // dimension)
-    n_row_blocks = F.get(F.lit((-(-index.part_sizes // block_rows)).tolist()), F.col("part"))
-    # One row per part, which the size of the router's sample bounds.
+    n_row_blocks = F.get(constant_array((-(-index.part_sizes // block_rows)).tolist(), "long"), F.col("part"))
+    # One row per part, which the size of the router bounds.
     grid = visits.groupBy("part").agg(n_row_blocks.alias("n_row"), F.ceil(F.count("*") / block_rows).alias("n_query"))
     grid = F.broadcast(checkpoint(grid.where("n_row > 0")))
 
@@ -119,45 +107,27 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 5, block_values: int
     return best_matches(tiles.applyInArrow(rerank, MATCH_SCHEMA), k)
 
 
-def _fit_router(usable: DataFrame, n_rows: int, dimension: int, sample_rows: int, seed: int) -> Router:
-    drawn = Vectors.of(_drawn(usable, sample_rows, seed), dimension)
-    sample = np.unique(drawn.directions(dimension).astype(np.float32), axis=0)
-    n_parts = min(math.isqrt(n_rows) // 2, len(sample) // _SAMPLE_ROWS_PER_PART)
-    if n_parts < 2:
-        return Router({"slope": np.zeros((dimension, 1)), "bias": np.zeros(1)})
-    random = np.random.default_rng(seed)
-    graph = neighbour_graph(sample, _GRAPH_DEGREE)
-    return Router(fit_classifier(sample, balanced_parts(graph, n_parts, random)[graph], n_parts, random))
-
-
-def _drawn(rows: DataFrame, n: int, seed: int) -> pa.Table:
-    """At most ``n`` rows, chosen on their ids alone so that only the chosen vectors travel."""
-    ids = rows.select("vec_id").orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(n)
-    chosen = rows.join(F.broadcast(ids), "vec_id", "left_semi")
-    return chosen.groupBy("vec_id").agg(F.min("embedding").alias("embedding")).toArrow().sort_by("vec_id")
-
-
-def _routed(rows: DataFrame, router: Router, part_sizes: np.ndarray, n_probes: int, least_rows: int) -> DataFrame:
-    """Each row once for each ``part`` among its ``n_probes`` likeliest, and more until they hold ``least_rows``.
+def _visits(queries: DataFrame, index: VectorIndex, least_rows: int) -> DataFrame:
+    """Each query once for each ``part`` among its ``n_probes`` likeliest, and more until they hold ``least_rows``.
 
     The routes are stored, with one copy of a vector however many parts it visits.
     """
+    router, part_sizes, n_probes = index.router, index.part_sizes, index.n_probes
 
     def route(batches: Batches) -> Iterator[tuple]:
-        for batch in batches:
-            ranking = np.argsort(-router.logits(batch), axis=1, kind="stable")
+        for rows, logits in router.scored(batches):
+            ranking = np.argsort(-logits, axis=1, kind="stable")
             sizes = part_sizes[ranking]
             visited = (np.arange(len(part_sizes)) < n_probes) | (np.cumsum(sizes, axis=1) - sizes < least_rows)
             offsets = pa.array([0, *np.cumsum(visited.sum(axis=1))], pa.int32())
-            yield batch["vec_id"], batch["embedding"], pa.ListArray.from_arrays(offsets, ranking[visited])
+            yield rows["vec_id"], rows["embedding"], pa.ListArray.from_arrays(offsets, ranking[visited])
 
-    schema = f"vec_id long, embedding {rows.schema['embedding'].dataType.simpleString()}, parts array<int>"
-    routes = checkpoint(map_columns(rows, route, schema))
+    routes = checkpoint(map_columns(queries, route, f"{vector_schema(queries)}, parts array<int>"))
     return routes.select("vec_id", "embedding", F.explode("parts").alias("part"))
 
 
 def _calibrated(index: VectorIndex, k: int, target_recall: float, n_rows: int, seed: int) -> VectorIndex:
-    sample = _drawn(index.rows, n_rows, seed)
+    sample = drawn_vectors(index.rows, n_rows, seed)
     dimension = index.router.dimension
     probes = Vectors.of(sample, dimension)
 
@@ -168,6 +138,8 @@ def _calibrated(index: VectorIndex, k: int, target_recall: float, n_rows: int, s
     true_neighbours = best_matches(map_columns(index.rows, brute_force, MATCH_SCHEMA), k)
     found = index.rows.join(F.broadcast(true_neighbours), "vec_id").select("query_id", "vec_id", "part")
     found = found.distinct().toArrow()
+    if not found.num_rows:
+        return replace(index, n_probes=index.router.n_parts)
     visit_number = np.argsort(np.argsort(-index.router.logits(sample), axis=1, kind="stable"), axis=1) + 1
     needed = visit_number[np.searchsorted(probes.ids, found["query_id"].to_numpy()), found["part"].to_numpy()]
     n_probes = int(np.quantile(needed, target_recall, method="higher"))

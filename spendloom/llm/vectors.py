@@ -26,6 +26,18 @@ def usable_vectors(df: DataFrame) -> DataFrame:
     return df.select(F.col("vec_id").cast("long"), "embedding").where(F.isnotnull("vec_id") & finite & nonzero)
 
 
+def vector_schema(vectors: DataFrame) -> str:
+    """The two columns of :func:`usable_vectors`, as part of a schema."""
+    return f"vec_id long, embedding {vectors.schema['embedding'].dataType.simpleString()}"
+
+
+def drawn_vectors(rows: DataFrame, n: int, seed: int) -> pa.Table:
+    """At most ``n`` rows, chosen on their ids alone so that only the chosen vectors travel."""
+    ids = rows.select("vec_id").orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(n)
+    chosen = rows.join(F.broadcast(ids), "vec_id", "left_semi")
+    return chosen.groupBy("vec_id").agg(F.min("embedding").alias("embedding")).toArrow().sort_by("vec_id")
+
+
 def best_matches(matches: DataFrame, k: int) -> DataFrame:
     """Each query's ``k`` best of ``matches``, with their ``rank``. Every task drops the rest before the shuffle."""
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -59,6 +59,18 @@ def test_clustered_vectors_need_few_probes_and_all_probes_are_exact_in_spite_of_
     assert_rows(search(replace(index, n_probes=len(index.part_sizes)), asking, block_values=12 * 40), exact)
 
 
+def test_a_table_that_outgrows_the_sample_has_its_parts_divided_again(spark):
+    rows = list(enumerate(clustered(6400).tolist()))
+    index = build_index(vectors(spark, rows), sample_rows=256)
+    exact = brute_force(rows, range(0, 6400, 200))
+
+    assert len(index.router.n_children) == 256 // 32
+    assert len(index.part_sizes) > 3 * len(index.router.n_children)
+    assert index.part_sizes.sum() == len(rows)
+    assert index.n_probes <= len(index.part_sizes) / 4
+    assert recall(search(index, vectors(spark, rows[::200])), exact) >= 0.9
+
+
 def test_a_block_in_which_all_cosines_tie_is_ranked_in_bounded_memory():
     orthogonal = Vectors(np.arange(400), np.eye(400))
     tracemalloc.start()
