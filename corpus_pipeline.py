@@ -16,7 +16,7 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendloom.llm.documents import repeated
+from spendloom.llm.documents import has_words
 from spendloom.llm.exact_dedup import drop_copies
 from spendloom.llm.jaccard import Similarity, drop_similar
 from spendloom.llm.language_id import drop_unidentified, fit_languages
@@ -57,7 +57,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Null is a source, and a text without words is never used. Each copy of a repeated row comes back as often
     as the most used one.
     """
-    return repeated(docs, weighted_mix(docs).documents)
+    return weighted_mix(docs).take(docs.where(has_words()))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,6 +16,11 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
 
 
+def has_words() -> Column:
+    """Whether the column ``text`` holds anything but white space."""
+    return or_empty("text").rlike(f"[^{WHITESPACE}]")
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, with null read as the empty text."""
     return docs.select(F.col("doc_id").cast("long"), or_empty("text"))
@@ -40,11 +45,3 @@ def split_by_own_id(docs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     rows = narrow_to_keys(docs.select("doc_id", F.struct("*").alias("row")), unclear, ["doc_id"])
     shared = lookup_join(rows, unclear, ["doc_id"], "left_semi").select("row.*")
     return without(docs.dropna(subset="doc_id"), unclear.frame), shared.union(docs.where(F.isnull("doc_id")))
-
-
-def repeated(docs: DataFrame, counts: DataFrame) -> DataFrame:
-    """Each row of ``docs`` as many times as ``counts`` (``doc_id``, ``copies``) says at most, null being an id."""
-    key = F.struct("doc_id").alias("key")
-    wanted = counts.where("copies > 0").groupBy(key).agg(F.max("copies").alias("copies"))
-    joined = docs.select(key, F.struct("*").alias("document")).join(broadcast_if_small(wanted), "key")
-    return joined.select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.llm.documents import WHITESPACE
+from spendloom.llm.documents import has_words
 from spendloom.llm.jaccard.candidates import neighbourhoods, shared_postings
 from spendloom.llm.jaccard.keys import KeyedDocs
 from spendloom.llm.jaccard.ordering import count_shingles
@@ -28,7 +28,7 @@ def count_links(docs: DataFrame, similarity: Similarity = Similarity(), tuning:
     different documents. A row without words has no links, and an empty table gives an empty result.
     """
     keyed = KeyedDocs.of(docs.select("doc_id", "text"))
-    texts = keyed.texts.where(F.col("text").rlike(f"[^{WHITESPACE}]"))
+    texts = keyed.texts.where(has_words())
     digests = measure(texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"))).compact
     classes = measure(digests.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("weight")))
     distinct = texts.join(broadcast_if_small(classes), "doc_id", "left_semi")

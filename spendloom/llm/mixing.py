@@ -5,6 +5,9 @@ the size of its queue up to and including it, divided by the source's target. So
 sources are interleaved so that every stretch of the mix has the target proportions, and the mix is cut
 where the budget is used up. Only ids and sizes are shuffled, and all running totals are taken in sorted
 ranges of bounded size, so a dominant source is spread over many tasks.
+
+What the mix takes of a source is the front of its queue. So the last entry taken, the source's cut, tells
+of every document how often it is used, and the texts need not move to be mixed.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm.documents import WHITESPACE, or_empty
@@ -27,11 +30,24 @@ class Mix:
 
     ``schedule`` has a row per use of a document: ``doc_id``, ``source``, ``size``, ``epoch`` (from 0),
     ``finish_time`` and ``start``, the summed size of all earlier uses. ``documents`` has a row per input
-    row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source`` and ``copies``.
+    row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source`` and ``copies``. ``cuts`` has
+    a row per ``source`` that is used, with its last use as ``cut``.
     """
 
     schedule: DataFrame
     documents: DataFrame
+    cuts: DataFrame
+    seed: int
+
+    def take(self, docs: DataFrame) -> DataFrame:
+        """Each row of ``docs``, with all its columns, as often as the mix uses it.
+
+        ``docs`` (``doc_id``, ``source``) are the documents that were mixed, without those of size 0. Rows
+        that agree in both columns, null being a value, all come back as often as the most used one.
+        """
+        rows = docs.select("doc_id", F.col("source").cast("string"), F.struct("*").alias("document"))
+        uses = F.explode(F.array_repeat(F.lit(0), _copies(self.seed)))
+        return null_safe_lookup_join(rows, self.cuts, ["source"]).select("document", uses).select("document.*")
 
 
 def word_sizes(docs: DataFrame) -> DataFrame:
@@ -57,7 +73,8 @@ def mix_sources(sizes: DataFrame, weights: DataFrame, share: float = 1.0, max_ep
     document whose size is null or 0. Repeated rows are separate documents. An empty table gives an empty mix.
     """
     size = F.coalesce(F.col("size").cast("long"), F.lit(0)).alias("size")
-    rows = measure(sizes.select("doc_id", "source", size, F.monotonically_increasing_id().alias("row"))).compact
+    typed = sizes.select("doc_id", F.col("source").cast("string"), size)
+    rows = measure(typed.withColumn("row", F.monotonically_increasing_id())).compact
     budget = share * (rows.agg(F.sum("size")).first()[0] or 0)
     rows = null_safe_lookup_join(rows, source_targets(rows, weights, budget, max_epochs), ["source"])
 
@@ -65,11 +82,15 @@ def mix_sources(sizes: DataFrame, weights: DataFrame, share: float = 1.0, max_ep
     merged = with_weight_before(_with_finish_times(rows, max_epochs, seed), order, F.col("size"), "start")
     schedule = merged.where(F.col("start") < budget)
 
-    uses = schedule.groupBy("row").agg(F.count("*").alias("copies"))
-    documents = rows.join(uses, "row", "left").fillna({"copies": 0}).withColumn("taken", F.expr("size * copies"))
+    last_use = F.max_by(F.struct("epoch", "doc_id", "size", "row"), "start").alias("cut")
+    cuts = measure(schedule.groupBy("source").agg(last_use)).compact
+    copies = F.when(F.col("size") > 0, _copies(seed, "size", "row")).otherwise(0).cast("long")
+    counted = null_safe_lookup_join(rows, cuts, ["source"], "left").withColumn("copies", copies)
     return Mix(
         schedule.select("doc_id", "source", "size", "epoch", "finish_time", "start"),
-        documents.select("doc_id", "size", "source_size", "target", "taken", "source", "copies"),
+        counted.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"),
+        cuts,
+        seed,
     )
 
 
@@ -99,7 +120,21 @@ def _with_finish_times(rows: DataFrame, max_epochs: int, seed: int) -> DataFrame
     n_epochs = F.least(F.ceil(F.try_divide("target", "source_size")), F.lit(max_epochs)).cast("int")
     epoch = F.explode(F.sequence(F.lit(0), n_epochs - 1)).alias("epoch")
     queued = rows.where("size > 0 AND target > 0").select("row", "doc_id", "source", "size", "target", epoch)
-    shuffled = queued.withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "doc_id"))
+    shuffled = queued.withColumn("draw", _draw(seed, "epoch", "doc_id"))
     order = ["epoch", "draw", "doc_id", "size", "row"]
     summed = with_weight_before(shuffled, order, F.col("size"), "before", within=["source"])
     return summed.selectExpr("row", "doc_id", "source", "size", "epoch", "(before + size) / target AS finish_time")
+
+
+def _copies(seed: int, *tie_breaks: str) -> Column:
+    """A row is used in every epoch before that of its source's ``cut``, and in that one unless it is queued later."""
+
+    def place(of: str) -> Column:
+        draw = _draw(seed, "cut.epoch", f"{of}doc_id").alias("draw")
+        return F.struct(draw, *(f"{of}{name}" for name in ("doc_id", *tie_breaks)))
+
+    return F.coalesce(F.col("cut.epoch") + (place("") <= place("cut.")).cast("int"), F.lit(0))
+
+
+def _draw(seed: int, epoch: str, doc_id: str) -> Column:
+    return F.xxhash64(F.lit(seed), epoch, doc_id)

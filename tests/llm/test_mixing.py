@@ -4,11 +4,12 @@ from itertools import accumulate
 
 import pytest
 
+from spendloom.llm.documents import has_words
 from spendloom.llm.mixing import mix_sources
 from spendloom.llm.queries import weighted_mix
-from spendloom.runtime import ROWS_PER_TASK, session_setting
+from spendloom.runtime import BROADCAST_BYTES, ROWS_PER_TASK, session_setting
 from tests.llm.support import with_clashing_columns
-from tests.support.tables import assert_rows, frame, rows_of
+from tests.support.tables import assert_rows, frame, physical_plan, rows_of
 
 SOURCES = {"hot": 150, "b": 30, "Z": 40, "é": 2, "": 25, None: 1}
 
@@ -69,6 +70,27 @@ def test_the_schedule_is_gapless_and_fair_in_its_first_half_too(mix):
     assert (abs(halves - wholes / 2) <= 30).all()
 
 
+def test_a_document_has_as_many_copies_as_uses_in_the_schedule(mix):
+    copies = rows_of(mix.documents.select("doc_id", "copies"))
+    assert_rows(mix.schedule.select("doc_id"), [(doc_id,) for doc_id, n in copies for _ in range(n)])
+
+
+def test_the_cut_may_fall_between_the_copies_of_a_repeated_row(spark):
+    sizes = frame(spark, "doc_id long, source string, size long", [(None, None, 1)] * 4)
+    mixed = mix_sources(sizes, frame(spark, "source string, weight double", [(None, 1.0)]), share=1.5)
+    assert_rows(mixed.documents.select("copies"), [(2,), (2,), (1,), (1,)])
+
+
+def test_texts_are_taken_where_they_lie_even_if_their_ids_are_too_many_to_broadcast(spark, rows, mix):
+    docs = sourced(spark, rows)
+    with session_setting(spark, BROADCAST_BYTES, 1000):
+        taken = mix.take(docs.where(has_words()))
+    most = dict(rows_of(mix.documents.groupBy("doc_id").max("copies")))
+
+    assert "Exchange hashpartitioning" not in physical_plan(taken)
+    assert_rows(taken, [row for row in rows_of(docs) for _ in range(most[row[0]])])
+
+
 def test_partitioning_changes_nothing(spark, rows, mix):
     with session_setting(spark, ROWS_PER_TASK, 40):
         again = weighted_mix(sourced(spark, rows[::-1]).repartition(3))
