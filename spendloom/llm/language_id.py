@@ -46,16 +46,15 @@ class SuffixAutomaton:
         self._column = np.full(256, unseen, np.uint8)
         self._column[[*alphabet, *_PADDING]] = range(padding + 1)
 
-        moves = _suffix_moves(self._column[np.frombuffer(reference, np.uint8)].tolist())
-        target = np.zeros((len(moves), width), np.int32)
-        for row, move in zip(target, moves):
-            for symbol, state in move.items():
-                row[symbol] = state
+        target = _suffix_moves(self._column[np.frombuffer(reference, np.uint8)].tolist(), width)
         opens_phrase = target == 0
         opens_phrase[0] = True
         opens_phrase[:, padding] = False
+        np.copyto(target, target[0].copy(), where=opens_phrase)
         # An entry holds the start of the next state's row and, in its lowest bit, whether a phrase begins.
-        self._table = (np.where(opens_phrase, target[0], target) * (2 * width) + opens_phrase).ravel()
+        target *= 2 * width
+        target += opens_phrase
+        self._table = target.ravel()
         self.bits_per_phrase = math.log2(len(reference)) + _PHRASE_LENGTH_BITS
 
     def count_phrases(self, windows: np.ndarray) -> np.ndarray:
@@ -191,31 +190,32 @@ def normalise(texts: pa.Array) -> list[bytes]:
     return [b" %b " % b" ".join(text.translate(_LETTERS_ONLY).split()) for text in lowered]
 
 
-def _suffix_moves(symbols: list[int]) -> list[dict[int, int]]:
-    """The transitions of each state of the suffix automaton, built online (Blumer et al., 1985)."""
-    moves: list[dict[int, int]] = [{}]
+def _suffix_moves(symbols: list[int], n_symbols: int) -> np.ndarray:
+    """The suffix automaton's next state by state and symbol, or 0 for none, built online (Blumer et al., 1985)."""
+    table = np.zeros((2 * len(symbols) + 1, n_symbols), np.int32)
+    moves = memoryview(table)
     link, longest, last = [-1], [0], 0
 
-    def add_state(length: int, suffix_link: int, transitions: dict[int, int]) -> int:
-        moves.append(transitions)
+    def add_state(length: int, suffix_link: int) -> int:
         link.append(suffix_link)
         longest.append(length)
-        return len(moves) - 1
+        return len(link) - 1
 
     for symbol in symbols:
-        state, last = last, add_state(longest[last] + 1, 0, {})
-        while state >= 0 and symbol not in moves[state]:
-            moves[state][symbol] = last
+        state, last = last, add_state(longest[last] + 1, 0)
+        while state >= 0 and not moves[state, symbol]:
+            moves[state, symbol] = last
             state = link[state]
         if state < 0:
             continue
-        reached = moves[state][symbol]
+        reached = moves[state, symbol]
         if longest[reached] == longest[state] + 1:
             link[last] = reached
             continue
-        clone = add_state(longest[state] + 1, link[reached], dict(moves[reached]))
-        while state >= 0 and moves[state][symbol] == reached:
-            moves[state][symbol] = clone
+        clone = add_state(longest[state] + 1, link[reached])
+        table[clone] = table[reached]
+        while state >= 0 and moves[state, symbol] == reached:
+            moves[state, symbol] = clone
             state = link[state]
         link[reached] = link[last] = clone
-    return moves
+    return table[: len(link)]

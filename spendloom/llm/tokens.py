@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -94,6 +95,19 @@ class Encoder:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
+@dataclass(frozen=True)
+class _SharedTokenizer:
+    """A tokenizer file as a broadcast value. A Python worker keeps its encoder only as long as the broadcast."""
+
+    definition: str
+
+    @cached_property
+    def encoder(self) -> Encoder:
+        """An encoder that keeps to the one core that its task has."""
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return Encoder(self.definition)
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int) -> DataFrame:
     """Encode ``docs`` (``doc_id``, ``text``), end each with ``end_id``, and cut it after every ``max_tokens`` ids.
 
@@ -102,11 +116,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
     ``end_id``. Each copy of a repeated row gives its pieces, and an empty table gives none.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Files(spark).read_text(tokenizer_file))
+    shared = spark.sparkContext.broadcast(_SharedTokenizer(Files(spark).read_text(tokenizer_file)))
 
     def cut(batches: Batches) -> Iterator[tuple]:
         for batch in small_batches(batches, "text", 1 << 18):
-            ids, counts = _encoder(definition.value).encode(batch["text"])
+            ids, counts = shared.value.encoder.encode(batch["text"])
             ids, n_ids = np.insert(ids, np.cumsum(counts), end_id).astype("<u4", copy=False), counts + 1
             n_pieces = -(-n_ids // max_tokens)
             owner, piece = np.repeat(np.arange(len(n_ids)), n_pieces), positions_within(n_pieces)
@@ -115,10 +129,3 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
             yield batch["doc_id"].take(owner), piece, piece * max_tokens, lengths, contents
 
     return map_columns(texts_of(docs), cut, "doc_id long, piece int, start long, length long, token_ids binary")
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    """One encoder per Python worker, which keeps to the one core that its task has."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
