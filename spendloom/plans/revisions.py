@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.functions.columns import struct_of
 from spendloom.layout import LINE_KEY, SOURCE_KEY
 from spendloom.operators.cleaning import screen_rows
 from spendloom.operators.duplicates import distinct_on
-from spendloom.operators.joins import null_safe_lookup_join
+from spendloom.operators.joins import bloom_split, null_safe_lookup_join
 from spendloom.operators.reshape import union_all
 from spendloom.plans.ingest import BRONZE
 from spendloom.plans.rejects import set_aside
-from spendloom.runtime import checkpoint
+from spendloom.runtime import Measured, checkpoint, measure
 from spendloom.sources.warehouse import Release, Warehouse
 
 REJECTED_REVISIONS = "rejected_revisions"
@@ -41,10 +42,19 @@ def merge_revisions(table: DataFrame, revisions: DataFrame) -> DataFrame:
     originals = table.where(kind != "inserted").select(*LINE_KEY)
     replaced = null_safe_lookup_join(originals, revised_lines, LINE_KEY, "left_semi").distinct()
     merged = null_safe_lookup_join(newest, replaced.withColumn(CHANGE_KIND, F.lit("updated")), LINE_KEY, "left")
-    kept = null_safe_lookup_join(table.where(kind == "kept"), revised_lines, LINE_KEY, "left_anti")
+    kept = _without_lines(table.where(kind == "kept"), measure(revised_lines))
     return union_all([kept, merged.fillna({CHANGE_KIND: "inserted"})])
 
 
+def _without_lines(rows: DataFrame, lines: Measured) -> DataFrame:
+    """The rows of all other lines. If ``lines`` is too large to broadcast, only its likely rows are shuffled."""
+    if lines.fits_broadcast:
+        is_listed = struct_of(LINE_KEY) == F.col("_line")
+        return rows.join(F.broadcast(lines.compact.select(struct_of(LINE_KEY).alias("_line"))), is_listed, "left_anti")
+    likely, others = bloom_split(rows, lines, LINE_KEY)
+    return union_all([others, null_safe_lookup_join(likely, lines.frame, LINE_KEY, "left_anti")])
+
+
 def upsert_revisions(revisions: DataFrame, warehouse: Warehouse, *, strict: bool = False) -> DataFrame:
     """Merge a delivery into the published bronze table, and return the table afterwards."""
     with warehouse.publish(BRONZE, update=True) as release:

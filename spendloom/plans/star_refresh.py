@@ -7,15 +7,16 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.functions.keys import fact_key
 from spendloom.layout import SOURCE_KEY, YEAR
 from spendloom.operators.cleaning import screen_rows
 from spendloom.plans.dimensions import DIMENSIONS, append_members
 from spendloom.plans.ingest import BRONZE
 from spendloom.plans.revisions import merge_into
-from spendloom.plans.star import FACT, FACT_KEY, Star, star_fact, write_star
+from spendloom.plans.star import FACT, FACT_KEY, GRAIN, Star, star_fact, write_star
 from spendloom.runtime import run_together
 from spendloom.sources.warehouse import Warehouse
 
@@ -48,8 +49,19 @@ def refresh_star(delivery: DataFrame, warehouse: Warehouse, *, strict: bool = Fa
 
 
 def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """One row per key of either fact, with ``old_monto`` and whether it was inserted, deleted, updated or kept."""
-    before, after = (fact.select(FACT_KEY, F.struct("*").alias(side)) for fact, side in ((old, "old"), (new, "new")))
+    """One row per key of either fact, with ``old_monto`` and whether it was inserted, deleted, updated or kept.
+
+    A fact key is the hash of the grain and does not compress, so rows are paired by their grain and hashed
+    afterwards. The facts of one source key, at most one per year and type, travel together.
+    """
+    values, is_new = [name for name in new.columns if name not in (FACT_KEY, *GRAIN)], F.col("is_new")
+
+    def version(side: Column) -> Column:
+        return F.when(F.bool_or(side), F.struct(*(F.max(F.when(side, F.col(name))).alias(name) for name in values)))
+
+    both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    grouped = both.drop(FACT_KEY).repartition(SOURCE_KEY).groupBy(*GRAIN)
+    paired = grouped.agg(version(~is_new).alias("old"), version(is_new).alias("new"))
     kind = (
         F.when(F.isnull("old"), "inserted")
         .when(F.isnull("new"), "deleted")
@@ -57,5 +69,5 @@ def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         .otherwise("updated")
     )
     row = F.coalesce("new", "old").withField("monto", F.col("new.monto"))
-    paired = before.join(after, FACT_KEY, "full").withColumn("row", row)
-    return paired.select("row.*", F.col("old.monto").alias("old_monto"), kind.alias("change_kind"))
+    rows = paired.withColumn("row", row).select(fact_key(GRAIN).alias(FACT_KEY), *GRAIN, "row.*", "old", "new")
+    return rows.select(*new.columns, F.col("old.monto").alias("old_monto"), kind.alias("change_kind"))
