@@ -15,7 +15,7 @@ from spendloom.layout import SOURCE_KEY, YEAR
 from spendloom.operators.cleaning import screen_rows
 from spendloom.plans.dimensions import DIMENSIONS, append_members
 from spendloom.plans.ingest import BRONZE
-from spendloom.plans.revisions import merge_into
+from spendloom.plans.revisions import CHANGE_KIND, merge_into
 from spendloom.plans.star import FACT, FACT_KEY, GRAIN, Star, star_fact, write_star
 from spendloom.runtime import run_together
 from spendloom.sources.warehouse import Warehouse
@@ -40,7 +40,9 @@ def refresh_star(delivery: DataFrame, warehouse: Warehouse, *, strict: bool = Fa
     """
     with warehouse.publish(REFRESHED_STAR, update=True) as release:
         merged = merge_into(release, delivery, strict=strict)
-        tables = run_together(release.spark, *(partial(append_members, release, each, merged) for each in DIMENSIONS))
+        # The dimensions already hold the keys of all kept rows. Those rows fill files of their own, which are skipped.
+        revised = merged.where(F.col(CHANGE_KIND) != "kept")
+        tables = run_together(release.spark, *(partial(append_members, release, each, revised) for each in DIMENSIONS))
         fact = star_fact(screen_rows(merged, [SOURCE_KEY]).accepted, dict(zip(DIMENSIONS, tables)), merged)
         release.write(FACT, fact, partition_by=[YEAR])
         star = Star.of(release)
