Shuffle one row per key and year in fact_pivot_to_wide

Symptom: fact_pivot_to_wide shuffled 161 MB for 31 MB of Parquet.
Evidence: choosing the winning amounts sent 2,212,983 rows (86 MB), each with its own copy of the source key, and scattered a key's facts, so the pivot's shuffle compressed badly too (76 MB).
Fix: fact_amounts groups by source key and year and splits the types into rows after the shuffle. The pivot keeps the session's partition count, so its smaller shuffle is not merged into larger tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 455 -> 450 s, shuffle 1.97 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 302 -> 84 MB; at 6 GB of input CPU 2242 -> 1731 s, shuffle 12.25 -> 4.08 GB, spill 3.00 -> 0.00 GB, read 1.47 -> 1.47 GB, longest task 46 -> 33 s, peak JVM execution memory of a task 638 -> 168 MB; with hot keys, at 1 GB of input CPU 511 -> 457 s, shuffle 1.96 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 302 -> 84 MB.

@@ -35,7 +35,9 @@ def pivot_to_wide(fact: DataFrame, layout: Layout) -> DataFrame:
     columns = sorted(layout.amounts, key=lambda column: (column.year, stage.get(column.measure, len(stage))))
     cells = dict.fromkeys((first_word(column), column.year) for column in columns)
     # A key has at most one fact per cell, and those narrow rows are cheaper to move than half-empty wide ones.
-    return conditional_totals(fact.repartition(SOURCE_KEY), cells, by=[SOURCE_KEY])
+    # Without a count Spark merges partitions by their compressed size, which hides how much memory their sums take.
+    n_partitions = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return conditional_totals(fact.repartition(n_partitions, SOURCE_KEY), cells, by=[SOURCE_KEY])
 
 
 def spend_by_department(star: Star) -> DataFrame:
